@@ -1,4 +1,4 @@
-"""Comparing results with expected rows or with DuckDB SQL."""
+"""Building small DataFrames, and comparing results with expected rows or with DuckDB SQL."""
 
 import math
 from collections.abc import Iterable, Sequence
@@ -6,7 +6,13 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from tests.tables import LAYOUTS
+from tillwatch.schemas import ddl
 
 
 def _plain(value):
@@ -29,9 +35,9 @@ def sql_rows(data_dir: str, statement: str) -> list[tuple]:
 def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for table in Path(data_dir).glob("*.parquet"):
-            files = table / "*.parquet" if table.is_dir() else table
-            connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{files}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         result = connection.execute(statement)
         names = [column[0] for column in result.description]
         return names, [tuple(map(_plain, row)) for row in result.fetchall()]
@@ -64,3 +70,21 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, statement: str) -> None
     names, expected = run_sql(data_dir, statement)
     assert actual.columns == names
     assert_rows(actual, expected)
+
+
+def frame(spark: SparkSession, schema: str, values: Iterable[Sequence]) -> DataFrame:
+    """A DataFrame of literal rows. Going through Arrow spares the tests a Python worker."""
+    layout = to_arrow_schema(StructType.fromDDL(schema))
+    named = [dict(zip(layout.names, row, strict=False)) for row in values]
+    return spark.createDataFrame(pa.Table.from_pylist(named, layout), schema)
+
+
+def table(spark: SparkSession, name: str, values: Iterable[Sequence]) -> DataFrame:
+    """Literal rows in the layout of an input table; columns left out at the end are null."""
+    return frame(spark, ddl(LAYOUTS[name]), values)
+
+
+def final_plan(df: DataFrame) -> str:
+    """The physical plan as it was run, after adaptive execution."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

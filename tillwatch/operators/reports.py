@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import finite, finite_sum, holds, or_zero
 from tillwatch.functions.times import parse_time, utc_date
-from tillwatch.operators.keys import top_per_group
+from tillwatch.operators.keys import sum_per_key, top_per_group
 from tillwatch.operators.layout import merge_feeds
 from tillwatch.workspace import checkpoint
 
@@ -124,4 +124,8 @@ def loss_rollup(served: DataFrame) -> DataFrame:
         F.count_distinct("flagged_client").alias("flagged_clients"),
         F.sum("amount").alias("flagged_amount"),
     )
-    return cube.fillna("all", ["trx_month", "daypart"])
+    # The cube of an empty table has no rows, yet the grand total must always be there.
+    keys = ["trx_month", "daypart"]
+    zeros = [F.lit(0).alias(name) for name in cube.columns if name not in keys]
+    grand_total = served.sparkSession.range(1, numPartitions=1).select(*zeros)
+    return sum_per_key(merge_feeds(cube, grand_total).fillna("all", keys), keys)

@@ -160,7 +160,7 @@ def relabel_after_watchlist_update(
     table = KeyedTable(spark, f"{output}/labelled", layout, key="trx_id", version="revision")
     watchlist = read_table(spark, data_dir, "terminal_watchlist")
     is_new = F.col("start_day") >= first_new_day
-    if table.next_number() == 0:
+    if table.last_number() is None:
         flagged = fraud_rules.flag_amount_and_terminal(
             _transactions(spark, data_dir), watchlist.where(~is_new), rules
         )

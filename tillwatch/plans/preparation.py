@@ -130,7 +130,7 @@ def refresh_client_profiles(
         key="client_id",
         version="revision",
     )
-    if table.next_number() == 0:
+    if table.last_number() is None:
         table.revise(registered)
     observed = profiles.observed_profiles(read_table(spark, data_dir, "card_transactions"))
     table.revise(profiles.profile_changes(table.read(), observed))

@@ -1,14 +1,11 @@
 """Keeping and auditing the served table."""
 
-from itertools import pairwise
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators import served
-from tillwatch.operators.statistics import quantiles
 from tillwatch.schemas import SERVED
-from tillwatch.sources.merge_table import KeyedTable, upsert_by_key
+from tillwatch.sources.merge_table import KeyedTable, MergeTable, upsert_by_key
 from tillwatch.sources.tables import read_table, save_table
 from tillwatch.workspace import new_folder
 
@@ -18,26 +15,26 @@ def upsert_served_table(
 ) -> DataFrame:
     """Bring a keyed table up to date with the write log, in increments, and compact it.
 
-    Only writes newer than the table's last are applied. The final increment is offered twice, as
-    after a lost acknowledgement, and the table takes it once.
+    An increment is numbered by the last write it covers, so a later run knows where to go on. The
+    final one is offered twice, as after a lost acknowledgement, and the table takes it once.
     """
     output = output or new_folder(spark, "served")
     layout = {**SERVED, "write_seq": "bigint"}
     table = KeyedTable(spark, f"{output}/served", layout, "trx_id", "write_seq")
-    rejects = f"{output}/rejects"
+    rejects = MergeTable(spark, f"{output}/rejects", layout, lambda rows: rows.distinct())
 
     sequence = F.col("write_seq")
     log = read_table(spark, data_dir, "served_log")
-    applied = table.increments().agg(F.max(sequence)).first()[0]
+    applied = table.last_number()
     pending = log if applied is None else log.where(sequence > applied)
-    shares = [(number + 1) / increments for number in range(increments)]
-    first, ends = pending.agg(F.min(sequence), quantiles(sequence, shares)).first()
+    first, last = pending.agg(F.min(sequence), F.max(sequence)).first()
     if first is not None:
-        ranges = pairwise([first - 1, *ends])
-        for number, (after, last) in enumerate(ranges, start=table.next_number()):
-            rows = pending.where(sequence.between(after + 1, last))
-            upsert_by_key(rows, table, number, rejects)
-        upsert_by_key(rows, table, number, rejects)
+        width = (last - first) // increments + 1
+        for start in range(first, last + 1, width):
+            end = min(start + width - 1, last)
+            increment = log.where(sequence.between(start, end))
+            upsert_by_key(increment, end, table, rejects)
+        upsert_by_key(increment, end, table, rejects)
     table.compact()
     table.vacuum()
     return table.read().select(*SERVED)

@@ -102,10 +102,9 @@ def write_json_records(records: DataFrame, path: str, *partition_by: str) -> Non
 
 def preview(df: DataFrame, rows: int = 20) -> None:
     """Print the first rows of a table, or of each batch that a stream has waiting."""
-    if df.isStreaming:
-        console = df.writeStream.format("console").options(numRows=rows, truncate=False)
-        console.trigger(availableNow=True).start(
-            checkpointLocation=new_folder(df.sparkSession, "preview")
-        ).awaitTermination()
-    else:
+    if not df.isStreaming:
         df.show(rows, truncate=False)
+        return
+    printer = df.writeStream.foreachBatch(lambda batch, _: preview(batch, rows))
+    checkpoint = new_folder(df.sparkSession, "preview")
+    printer.trigger(availableNow=True).start(checkpointLocation=checkpoint).awaitTermination()

@@ -28,7 +28,7 @@ class _Part(NamedTuple):
 
     @property
     def name(self) -> str:
-        return f"increments-{self.first}-{self.last}"
+        return f"increments_{self.first}_{self.last}"
 
 
 class MergeTable:
@@ -59,13 +59,14 @@ class MergeTable:
             raise ValueError(f"{self.folder.path} was written under another stream checkpoint")
         self.folder.mark(marker)
 
-    def next_number(self) -> int:
-        """The number after that of the last increment; 0 for a new table."""
-        return max((part.last + 1 for part in self._parts()), default=0)
+    def last_number(self) -> int | None:
+        """The number of the last increment; None for a new table."""
+        return max((part.last for part in self._parts()), default=None)
 
     def add(self, rows: DataFrame, number: int) -> None:
         """Add increment ``number`` atomically. An increment that is already in is skipped."""
-        if number < self.next_number():
+        last = self.last_number()
+        if last is not None and number <= last:
             return
         self._write(rows, _Part(number, number))
         live = self._live_parts()
@@ -95,7 +96,7 @@ class MergeTable:
             self.folder.discard_own(part.name)
 
     def _parts(self) -> list[_Part]:
-        found = (re.fullmatch(r"increments-(\d+)-(\d+)", name) for name in self.folder.names())
+        found = (re.fullmatch(r"increments_(-?\d+)_(-?\d+)", name) for name in self.folder.names())
         return [_Part(int(match[1]), int(match[2])) for match in found if match]
 
     def _live_parts(self) -> list[_Part]:
@@ -153,14 +154,12 @@ class KeyedTable(MergeTable):
 
     def revise(self, rows: DataFrame) -> None:
         """Add the next increment, with its number as the version of rows that carry none."""
-        number = self.next_number()
+        number = (self.last_number() or 0) + 1
         self.add(rows.withColumn(self.version, F.lit(number)), number)
 
 
-def upsert_by_key(rows: DataFrame, table: KeyedTable, number: int, rejects: str) -> None:
+def upsert_by_key(rows: DataFrame, number: int, table: KeyedTable, rejects: MergeTable) -> None:
     """Apply increment ``number`` to a keyed table; rows without a key go to ``rejects``."""
     keyless = F.col(table.key).isNull()
-    Folder(rows.sparkSession, rejects).publish(
-        f"increment={number}", rows.where(keyless).write.parquet
-    )
+    rejects.add(rows.where(keyless), number)
     table.add(rows.where(~keyless), number)

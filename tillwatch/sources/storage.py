@@ -48,6 +48,10 @@ class Folder:
     def _address(self) -> str:
         return self._files.makeQualified(self._location).toString() + "/"
 
+    def create(self) -> None:
+        """Create the folder unless it exists."""
+        self._files.mkdirs(self._location)
+
     def mark(self, name: str) -> None:
         """Create an empty marker file unless it exists."""
         self._files.createNewFile(self._child(name))

@@ -85,6 +85,12 @@ def from_kafka_rows(rows: DataFrame) -> DataFrame:
     )
 
 
+def create_topic(spark: SparkSession, topic: str) -> None:
+    """Make a folder topic exist, so that consumers can start before its first message."""
+    if not kafka_options(topic, "topic"):
+        Folder(spark, topic).create()
+
+
 def write_topic(messages: DataFrame, topic: str, part: str, topic_format: str = "parquet") -> None:
     """Publish messages. A folder takes each ``part`` once; Kafka may get a replayed one again."""
     if options := kafka_options(topic, "topic"):

@@ -10,7 +10,7 @@ from tillwatch.operators import decode
 from tillwatch.sources import feeds
 from tillwatch.sources.storage import Folder
 from tillwatch.sources.tables import Pace, read_parts
-from tillwatch.sources.topic import encode_messages, scan_topic, write_topic
+from tillwatch.sources.topic import create_topic, encode_messages, scan_topic, write_topic
 from tillwatch.streaming.runner import Batch, run_stream
 
 _MANIFEST = "file_path string, line_count bigint, empty_lines bigint, text_bytes bigint"
@@ -58,6 +58,7 @@ def run_ingest_stream(records: DataFrame, outputs: IngestOutputs, pace: Pace = P
         if outputs.manifest:
             batch.append(feeds.ingest_manifest(batch.rows), outputs.manifest)
 
+    create_topic(records.sparkSession, outputs.topic)
     run_stream(records, outputs.checkpoint, handle, pace)
 
 
