@@ -268,9 +268,13 @@ class _AwkwardRows(random.Random):
             return self.choice([self._csv(self._numbers()), self._damaged(record), both_names])
 
         sources = [self.mostly(self.randrange(8), 2, share=0.3) for _ in range(500)]
+        lines = [(source, line()) for source in sources]
+        for _ in range(30):
+            spread = self._object(MASKED_NAMES).replace(',"V', ',\n  "V', self.randrange(4))
+            lines += [(8, text) for text in (spread + self.mostly("", "\n", "\n# note")).split("\n")]
         return [
-            (source, number, "file" if source % 2 else "http", at(source), line())
-            for number, source in enumerate(sources, start=1)
+            (source, number, "file" if source % 2 else "http", at(source), text)
+            for number, (source, text) in enumerate(lines, start=1)
         ]
 
     def history_lines(self):

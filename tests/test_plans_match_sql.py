@@ -6,16 +6,15 @@ import importlib.util
 import pytest
 
 from tests.support import assert_matches_sql
-from tillwatch.cli import PLAN_MODULES
+from tillwatch.cli import commands
 
 
 def plans_with_sql():
-    for module in PLAN_MODULES:
-        if importlib.util.find_spec(f"{module.__name__}_sql"):
-            statements = vars(importlib.import_module(f"{module.__name__}_sql"))
-            for name, plan in vars(module).items():
-                if name[0].islower() and callable(plan) and name.upper() in statements:
-                    yield pytest.param(plan, statements[name.upper()], id=name)
+    for plan in commands().values():
+        beside = f"{plan.__module__}_sql"
+        statements = vars(importlib.import_module(beside)) if importlib.util.find_spec(beside) else {}
+        if statement := statements.get(plan.__name__.upper()):
+            yield pytest.param(plan, statement, id=plan.__name__)
 
 
 @pytest.mark.parametrize(("plan", "statement"), list(plans_with_sql()))

@@ -53,6 +53,24 @@ def with_recent_count(events: DataFrame, seconds: int) -> DataFrame:
     return with_trailing_totals(events, _CARD_TIMELINE, {"recent": F.lit(1)}, spans)
 
 
+def card_testing(
+    transactions: DataFrame, probes: int, probe_amount: float, strike_amount: float, seconds: int
+) -> DataFrame:
+    """Charges of ``strike_amount`` or more that follow ``probes`` tiny ones within ``seconds``."""
+    if probe_amount >= strike_amount:
+        raise ValueError(f"a probe of {probe_amount} is not below the strike of {strike_amount}")
+    amount = finite("trx_amount")
+    is_probe, is_strike = (amount > 0) & (amount <= probe_amount), amount >= strike_amount
+    counted = with_trailing_totals(
+        card_events(transactions.where(is_probe | is_strike), "trx_amount"),
+        _CARD_TIMELINE,
+        {"probe": is_probe.cast("int")},
+        {"count": seconds * MICROS},
+    )
+    strikes = counted.where(is_strike & (F.col("probe_count") >= probes))
+    return strikes.select("trx_id", "client_id", "trx_amount", "probe_count")
+
+
 def _quick_successors(
     events: DataFrame, keys: Sequence[str], seconds: int, *remembered: str
 ) -> DataFrame:

@@ -5,11 +5,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numbers import finite, holds, or_zero
+from tillwatch.functions.numbers import finite, finite_sum, holds, or_zero
+from tillwatch.functions.times import utc_date
 from tillwatch.operators.joins import lookup
+from tillwatch.operators.keys import sum_per_key
 from tillwatch.operators.ordering import Series, with_running_totals
 from tillwatch.operators.rules import Rules, flag_amount_and_terminal, is_large_amount
-from tillwatch.operators.watchlists import flag_watchlist
+from tillwatch.operators.watchlists import entries, flag_watchlist, join_watchlist
 
 # An investigation takes this many days to produce a label.
 LABEL_DELAY_DAYS = 7
@@ -160,3 +162,48 @@ def common_points_of_purchase(history: DataFrame, days: int) -> DataFrame:
         .where(F.col("victim_count") > 0)
         .withColumn("victim_share", F.col("victim_count") / F.col("client_count"))
     )
+
+
+def entry_yield(history: DataFrame, watchlist: DataFrame, subject: str, days: int) -> DataFrame:
+    """Per watchlist entry, the closed cases and the fraud that fell within its days."""
+    daily = (
+        history.where(is_labelled())
+        .groupBy(subject, "trx_days")
+        .agg(
+            F.count("*").alias("known_count"),
+            F.count_if(_is_fraud()).alias("fraud_count"),
+            finite_sum(F.when(_is_fraud(), F.col("trx_amount"))).alias("fraud_amount"),
+        )
+    )
+    entry = [subject, "start_day"]
+    found = sum_per_key(join_watchlist(daily, watchlist, subject, days).drop("trx_days"), entry)
+    every_entry = entries(watchlist, subject).join(found, entry, "left").fillna(0)
+    return every_entry.withColumn("fraud_rate", F.try_divide("fraud_count", "known_count"))
+
+
+def recall_by_scenario(served: DataFrame, history: DataFrame) -> DataFrame:
+    """Per kind of fraud, how many cases the served verdict caught, missed or never judged."""
+    frauds = history.where(_is_fraud()).join(served.select("trx_id", "prediction"), "trx_id", "left")
+    caught, missed = F.count_if(F.col("prediction") == 1), F.count_if(F.col("prediction") == 0)
+    return frauds.groupBy("fraud_scenario").agg(
+        caught.alias("caught"),
+        missed.alias("missed"),
+        (F.count("*") - caught - missed).alias("unjudged"),
+        F.try_divide(caught, caught + missed).alias("recall_rate"),
+        finite_sum(F.when(F.col("prediction") == 0, F.col("trx_amount"))).alias("missed_amount"),
+    )
+
+
+def queue_precision(queue: DataFrame, history: DataFrame) -> DataFrame:
+    """Per date of a review queue, the share of its cards that really were defrauded that day."""
+    defrauded = (
+        history.where(_is_fraud())
+        .select(utc_date("trx_datetime").alias("trx_date"), "client_id", F.lit(True).alias("hit"))
+        .distinct()
+    )
+    return (
+        queue.join(defrauded, ["trx_date", "client_id"], "left")
+        .groupBy("trx_date")
+        .agg(F.count("*").alias("queued_clients"), F.count("hit").alias("defrauded_clients"))
+        .withColumn("precision_rate", F.col("defrauded_clients") / F.col("queued_clients"))
+    )

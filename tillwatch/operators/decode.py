@@ -129,6 +129,23 @@ def text_bytes(column: str = "line_text") -> Column:
     return or_zero(F.octet_length(column))
 
 
+def multiline_records(lines: DataFrame) -> DataFrame:
+    """The usable JSON records that span several lines, as ingest rows numbered by their first line.
+
+    An ingest that reads each line alone quarantines these. One that is complete on its first line
+    and merely followed by blank ones is left out, since that ingest has published it.
+    """
+    whole = F.btrim("record_text", F.lit(" \t\r\n"))
+    spanning = (
+        assemble_records(lines)
+        .where(F.col("record_text").startswith("{") & whole.contains("\n"))
+        .select("source_id", F.col("first_line_no").alias("line_no"), whole.alias("line_text"))
+    )
+    arrivals = lines.select("source_id", "line_no", "received_at")
+    records = feed_records(spanning.join(arrivals, ["source_id", "line_no"]))
+    return records.where(F.col("problem").isNull())
+
+
 def payload_records(payloads: DataFrame) -> DataFrame:
     """One ingest row per object in the posted bodies, and one for each body that is unreadable.
 

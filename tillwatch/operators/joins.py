@@ -6,6 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.session import shuffle_partitions
+from tillwatch.workspace import stash_counted
+
+# The most rows of a narrow dimension that a stream broadcasts: some tens of megabytes.
+BROADCAST_ROWS = 500_000
+
+_STREAM_LANES = 16
 
 
 def lookup(
@@ -23,13 +29,23 @@ def lookup(
     sees to that: its partitioning is shared with no aggregation before or after the join.
     """
     if not nulls_match:
-        for key in keys:
-            dimension = dimension.where(F.col(key).isNotNull())
+        dimension = dimension.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
     twins = {key: f"_dimension_{key}" for key in keys}
-    conditions = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
-    if where is not None:
-        conditions.append(where)
-    return facts.join(dimension.withColumnsRenamed(twins), conditions, how).drop(*twins.values())
+    same_key = F.expr(" AND ".join(f"`{key}` <=> `{twin}`" for key, twin in twins.items()))
+    condition = same_key if where is None else same_key & where
+    return facts.join(dimension.withColumnsRenamed(twins), condition, how).drop(*twins.values())
+
+
+def stream_lookup(stream: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join a stream to a static dimension, which is computed once and not for every batch.
+
+    The dimension is broadcast if its counted rows are few, and met in a salted join otherwise.
+    """
+    fixed, size = stash_counted(dimension)
+    if size <= BROADCAST_ROWS:
+        return stream.join(F.broadcast(fixed), list(keys), "left")
+    salt = F.spark_partition_id()
+    return salted_join(stream, fixed.hint("merge"), keys, salt, _STREAM_LANES, "left")
 
 
 def salted_join(

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
 from tillwatch.functions.numbers import ColumnOrName
 
@@ -16,12 +15,7 @@ def distinct_transactions(transactions: DataFrame, *columns: ColumnOrName) -> Da
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """The whole row with the greatest ``version`` of each key."""
-    values = [name for name in df.columns if name not in keys]
-    grouped = df.groupBy(*keys)
-    if isinstance(df.schema[version].dataType, NumericType):
-        # One aggregate per column lets Spark prune unused ones and aggregate in a hash table.
-        return grouped.agg(*[F.max_by(name, version).alias(name) for name in values])
-    return grouped.agg(F.max_by(F.struct(*values), version).alias("_row")).select(*keys, "_row.*")
+    return top_per_group(df, keys, [F.desc(version)], 1, "_place").drop("_place")
 
 
 def top_per_group(

@@ -83,7 +83,7 @@ def with_trailing_totals(
     return _cumulate(df, series, measures, lags=[0, *spans.values()]).select(
         *df.columns,
         *[
-            (F.col(f"_until0_{name}") - F.col(f"_until{index}_{name}")).alias(f"{name}_{span}")
+            F.expr(f"_until0_{name} - _until{index}_{name} AS {name}_{span}")
             for name in measures
             for index, span in enumerate(spans, start=1)
         ],
@@ -134,26 +134,24 @@ def _with_cuts(df: DataFrame, series: Series, count: int) -> DataFrame:
 def _with_pieces(df: DataFrame, series: Series, lags: Sequence[int]) -> DataFrame:
     """Add ``_piece<i>``: the piece that holds the row's place in the order plus ``lags[i]``."""
     count = min(_CUTS_PER_PARTITION * shuffle_partitions(df.sparkSession), _MAX_CUTS) - 1
-    first, *others = series.sort_columns
+    own_place = f"struct({', '.join(series.sort_columns)})"
     places = {
-        f"_piece{index}": F.struct((F.col(first) + lag).alias(first) if lag else first, *others)
+        f"_piece{index}": f"struct(_order0 + {lag} AS _order0)" if lag else own_place
         for index, lag in enumerate(lags)
     }
     found = _with_cuts(df, series, count).withColumns(
         {**series.sort_columns, **dict.fromkeys(places, F.lit(0))}
     )
-
-    def passes(name: str, step: int) -> Column:
-        return F.get("_cuts", F.col(name) + (step - 1)) < places[name]
-
     # A binary search for the number of cuts before each place, one bit at a time.
     for step in (2**bit for bit in reversed(range(count.bit_length()))):
         found = found.withColumns(
-            {name: F.col(name) + F.when(passes(name, step), step).otherwise(0) for name in places}
+            {
+                n: F.expr(f"{n} + if(get(_cuts, {n} + {step - 1}) < {place}, {step}, 0)")
+                for n, place in places.items()
+            }
         )
     pieces = {
-        name: 2 * F.col(name) + F.when(F.get("_cuts", name) == place, 1).otherwise(0)
-        for name, place in places.items()
+        n: F.expr(f"2 * {n} + if(get(_cuts, {n}) = {place}, 1, 0)") for n, place in places.items()
     }
     return found.withColumns({**pieces, "_divided": F.col("_cuts").isNotNull()}).drop("_cuts")
 
@@ -161,63 +159,70 @@ def _with_pieces(df: DataFrame, series: Series, lags: Sequence[int]) -> DataFram
 def _cumulate(
     df: DataFrame, series: Series, measures: Mapping[str, Column], lags: Sequence[int]
 ) -> DataFrame:
-    """Add ``_until<i>_<measure>``, summed up to ``lags[i]`` before the row, and ``_total_<measure>``.
+    """Add ``_until<i>_<measure>``, the sum up to ``lags[i]`` before the row, and ``_total_<measure>``.
 
     For each lag, a row starts to count in the piece that holds its own place plus the lag, so it is
     copied there. Later pieces get its share through the table of piece totals.
     """
-    piece_keys = [*series.keys, "_piece"]
     homes = F.array_distinct(F.array(*[f"_piece{index}" for index in range(len(lags))]))
-    copies = _with_pieces(df, series, lags).withColumn("_piece", F.explode(homes))
-    shares = {
-        (f"{index}_{name}", lag): F.when(F.col("_piece") == F.col(f"_piece{index}"), measure)
-        for index, lag in enumerate(lags)
-        for name, measure in measures.items()
-    }
-    on_cut = F.col("_piece") % 2 == 1
-
-    group = Window.partitionBy(*series.keys).orderBy("_piece")
-    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    carried = (
-        copies.where("_divided")
-        .groupBy(*piece_keys)
-        .agg(*[or_zero(F.sum(share)).alias(label) for (label, _), share in shares.items()])
-        .select(
-            *piece_keys,
+    shares = {f"{index}_{name}": (index, name) for index in range(len(lags)) for name in measures}
+    copies = (
+        _with_pieces(df, series, lags)
+        .withColumns({f"_value_{name}": value for name, value in measures.items()})
+        .withColumn("_piece", F.explode(homes))
+        .selectExpr(
+            "*",
+            "_piece % 2 = 1 AS _on_cut",
             *[
-                (or_zero(F.sum(label).over(earlier)) + or_zero(F.when(on_cut, F.col(label)))).alias(
-                    f"_carried{label}"
-                )
-                for label, _ in shares
+                f"if(_piece = _piece{index}, coalesce(_value_{name}, 0), 0) AS _share{share}"
+                for share, (index, name) in shares.items()
             ],
-            *[F.sum(f"0_{name}").over(whole).alias(f"_group_{name}") for name in measures],
         )
     )
-
-    # Rows on a cut all tie and need only the carried sums, so they may go to any task.
-    scatter = F.when(on_cut, F.hash(*series.row_id))
-    piece = Window.partitionBy(*piece_keys, "_scatter").orderBy(*series.sort_columns)
-    whole_piece = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    local = copies.withColumn("_scatter", scatter).select(
+    lag_of = {share: lags[index] for share, (index, _) in shares.items()}
+    originals = _sum_within_pieces(copies, series, lag_of).where("_piece = _piece0")
+    carried = F.broadcast(_sum_across_pieces(copies, series, list(shares)))
+    return lookup(originals, carried, [*series.keys, "_piece"], nulls_match=True).selectExpr(
         "*",
         *[
-            F.sum(share)
-            .over(piece.rangeBetween(Window.unboundedPreceding, -lag))
-            .alias(f"_local{label}")
-            for (label, lag), share in shares.items()
+            f"coalesce(_carried{s}, 0) + if(_on_cut, 0, coalesce(_local{s}, 0)) AS _until{s}"
+            for s in shares
         ],
-        *[F.sum(value).over(whole_piece).alias(f"_all_{name}") for name, value in measures.items()],
+        *[f"coalesce(_group0_{name}, _whole0_{name}) AS _total_{name}" for name in measures],
     )
 
-    originals = local.where(F.col("_piece") == F.col("_piece0"))
-    until = {
-        f"_until{label}": or_zero(f"_carried{label}")
-        + or_zero(F.when(~on_cut, F.col(f"_local{label}")))
-        for label, _ in shares
-    }
-    totals = {
-        f"_total_{name}": or_zero(F.coalesce(f"_group_{name}", f"_all_{name}")) for name in measures
-    }
-    joined = lookup(originals, F.broadcast(carried), piece_keys, nulls_match=True)
-    return joined.withColumns({**until, **totals})
+
+def _sum_within_pieces(copies: DataFrame, series: Series, lag_of: Mapping[str, int]) -> DataFrame:
+    """Add each share's ``_local`` sum up to its lag before the row, and its ``_whole`` sum."""
+    # Rows on a cut all tie and need only the carried sums, so they may go to any task.
+    scattered = copies.withColumn("_scatter", F.when(F.col("_on_cut"), F.hash(*series.row_id)))
+    piece = Window.partitionBy(*series.keys, "_piece", "_scatter").orderBy(*series.sort_columns)
+    whole = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    until = {lag: piece.rangeBetween(Window.unboundedPreceding, -lag) for lag in set(lag_of.values())}
+    sums = []
+    for share, lag in lag_of.items():
+        summed = F.sum(f"_share{share}")
+        sums.append(summed.over(until[lag]).alias(f"_local{share}"))
+        if lag == 0:
+            sums.append(summed.over(whole).alias(f"_whole{share}"))
+    return scattered.select("*", *sums)
+
+
+def _sum_across_pieces(copies: DataFrame, series: Series, shares: Sequence[str]) -> DataFrame:
+    """Per piece of a divided group, each share's ``_carried`` sum before it and its ``_group`` sum.
+
+    A cut carries its own rows too. The result has at most three rows for each cut.
+    """
+    partition = f"PARTITION BY {', '.join(series.keys)}" if series.keys else ""
+    so_far = f"OVER ({partition} ORDER BY _piece)"
+    return (
+        copies.where("_divided")
+        .groupBy(*series.keys, "_piece", "_on_cut")
+        .agg(*[F.expr(f"sum(_share{s}) AS _sum{s}") for s in shares])
+        .selectExpr(
+            *series.keys,
+            "_piece",
+            *[f"sum(_sum{s}) {so_far} - if(_on_cut, 0, _sum{s}) AS _carried{s}" for s in shares],
+            *[f"sum(_sum{s}) OVER ({partition}) AS _group{s}" for s in shares],
+        )
+    )

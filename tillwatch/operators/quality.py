@@ -2,11 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import finite, floor_div
-from tillwatch.functions.times import DAY, midnight_second
+from tillwatch.functions.times import DAY, midnight_second, utc_date
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.layout import merge_feeds
 from tillwatch.schemas import ORIGIN, TRANSACTION
@@ -64,3 +64,18 @@ def resend_audit(payload_records: DataFrame, line_records: DataFrame) -> DataFra
         )
         .where(F.col("payload_records") + F.col("line_records") > 1)
     )
+
+
+def ingest_outcomes(**feeds: DataFrame) -> DataFrame:
+    """Per named feed of ingest rows and date of arrival, the rows published and refused, by reason."""
+    outcome = F.coalesce("problem", F.lit("published")).alias("outcome")
+    received = utc_date("ingested_at").alias("received_date")
+    counted = (
+        merge_feeds(
+            *[rows.select(F.lit(name).alias("feed"), received, outcome) for name, rows in feeds.items()]
+        )
+        .groupBy("feed", "received_date", "outcome")
+        .agg(F.count("*").alias("records"))
+    )
+    that_day = F.sum("records").over(Window.partitionBy("feed", "received_date"))
+    return counted.withColumn("share", F.col("records") / that_day)

@@ -72,7 +72,7 @@ def pick_candidate(
     """Add ``name``: a uniformly drawn element of the array ``candidates``; drop rows without one.
 
     A long list may come in several rows, each with the list's ``total`` length and the number of
-    elements ``skipped`` before its part. Only the row whose part holds the draw is kept.
+    elements ``skipped`` before its part. Only a row whose part holds the draw is kept.
     """
     position = candidate_position(key, F.col(total) if total else F.array_size(candidates))
     index = position - F.col(skipped) if skipped else position

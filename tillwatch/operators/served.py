@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import finite
-from tillwatch.operators.keys import latest_per_key
 from tillwatch.operators.layout import without_non_finite
 from tillwatch.operators.ordering import Series, with_previous, with_running_totals
 from tillwatch.workspace import stash
@@ -13,8 +12,12 @@ _VERSIONED = ["client_id", "terminal_id", "trx_amount", "prediction"]
 
 
 def current_rows(log: DataFrame) -> DataFrame:
-    """Each transaction's last write. Writes without an id are ignored."""
-    return latest_per_key(log.where(F.col("trx_id").isNotNull()), ["trx_id"], "write_seq")
+    """Each transaction's last write. Writes without an id are ignored.
+
+    With one aggregate per column, Spark reads only what a report uses, and needs no sort for it.
+    """
+    last = [F.max_by(name, "write_seq").alias(name) for name in log.columns if name != "trx_id"]
+    return log.where(F.col("trx_id").isNotNull()).groupBy("trx_id").agg(*last)
 
 
 def version_history(log: DataFrame) -> DataFrame:

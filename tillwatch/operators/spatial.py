@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions import geometry
 from tillwatch.functions.geometry import box, point
-from tillwatch.functions.numbers import finite, floor_div, holds
+from tillwatch.functions.numbers import finite, floor_div
 from tillwatch.operators.joins import lookup, spread_by
 from tillwatch.operators.ordering import Series, with_running_totals
-from tillwatch.operators.sampling import pick_candidate
+from tillwatch.operators.sampling import candidate_position, pick_candidate
 from tillwatch.operators.watchlists import entries
-from tillwatch.workspace import checkpoint
+from tillwatch.workspace import checkpoint, stash
 
 # A terminal is near a home if it is strictly closer than this.
 HOME_RADIUS = 5.0
@@ -214,18 +214,23 @@ def assign_near_terminal(
     pairs = _within(
         addresses.select(*_SPOT).distinct(), sites(terminals), radius, block_order="terminal_id"
     )
-    parts = pairs.groupBy(*_CELL, "lane", "block", *_SPOT).agg(
-        F.sort_array(F.collect_list("terminal_id")).alias("part")
+    parts = stash(
+        pairs.groupBy(*_CELL, "lane", "block", *_SPOT).agg(
+            F.sort_array(F.collect_list("terminal_id")).alias("part"), F.count("*").alias("length")
+        )
     )
     whole_list = Window.partitionBy(*_SPOT)
-    length = F.size("part")
-    lists = parts.select(
+    contents = parts.select(
         *_SPOT,
-        "part",
-        (F.sum(length).over(whole_list.orderBy("block")) - length).alias("skipped"),
-        F.sum(length).over(whole_list).cast("int").alias("candidates"),
+        "block",
+        "length",
+        (F.sum("length").over(whole_list.orderBy("block")) - F.col("length")).alias("skipped"),
+        F.sum("length").over(whole_list).cast("int").alias("candidates"),
     )
-    offered = lookup(lookup(drafts, addresses, ["client_id"], "inner"), lists, _SPOT, "inner")
+    index = candidate_position("draft_id", F.col("candidates")) - F.col("skipped")
+    placed = lookup(drafts, addresses, ["client_id"], "inner")
+    placed = lookup(placed, contents, _SPOT, "inner", where=index.between(0, F.col("length") - 1))
+    offered = lookup(placed, parts.select(*_SPOT, "block", "part"), [*_SPOT, "block"])
     picked = pick_candidate(offered, "part", "draft_id", "terminal_id", "skipped", "candidates")
     return picked.select(*drafts.columns, "terminal_id", "candidates")
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import finite_sum, floor_div, holds
-from tillwatch.operators.joins import lookup, salted_join
+from tillwatch.operators.joins import lookup, stream_lookup
 from tillwatch.operators.keys import distinct_transactions
 
 
@@ -18,6 +18,16 @@ def entries(watchlist: DataFrame, subject: str) -> DataFrame:
     return watchlist.select("start_day", subject).dropna().distinct()
 
 
+def by_kind(terminals: DataFrame, clients: DataFrame) -> DataFrame:
+    """Stack results for the two watchlists, naming each row's ``kind`` and ``subject_id``."""
+
+    def named(rows: DataFrame, kind: str) -> DataFrame:
+        subjects = rows.withColumnRenamed(f"{kind}_id", "subject_id")
+        return subjects.select(F.lit(kind).alias("kind"), "*")
+
+    return named(terminals, "terminal").unionByName(named(clients, "client"))
+
+
 def _block(day: str, days: int) -> Column:
     if days < 1:
         raise ValueError(f"an entry must cover at least one day, got {days}")
@@ -44,24 +54,15 @@ def _coverage(watchlist: DataFrame, subject: str, days: int) -> DataFrame:
 
 
 def flag_watchlist(
-    transactions: DataFrame,
-    watchlist: DataFrame,
-    subject: str,
-    days: int,
-    name: str,
-    stream_lanes: int = 16,
+    transactions: DataFrame, watchlist: DataFrame, subject: str, days: int, name: str
 ) -> DataFrame:
     """Add the flag ``name``: whether an entry covers the row's subject on its ``trx_days``.
 
-    Overlapping entries add no rows. A stream is spread over ``stream_lanes`` tasks per subject.
+    Overlapping entries add no rows. The transactions may be a stream.
     """
-    keys = [subject, "_block"]
+    join = stream_lookup if transactions.isStreaming else lookup
     facts = transactions.withColumn("_block", _block("trx_days", days))
-    coverage = _coverage(watchlist, subject, days)
-    if transactions.isStreaming:
-        joined = salted_join(facts, coverage, keys, F.spark_partition_id(), stream_lanes, "left")
-    else:
-        joined = lookup(facts, coverage, keys)
+    joined = join(facts, _coverage(watchlist, subject, days), [subject, "_block"])
     day = F.col("trx_days")
     covered = holds((day >= F.col("_from")) | (day < F.col("_until")))
     return joined.select(*transactions.columns, covered.alias(name))
@@ -74,20 +75,22 @@ def flag_terminal_watchlist(
     return flag_watchlist(transactions, watchlist, "terminal_id", days, name)
 
 
-def join_client_watchlist(transactions: DataFrame, watchlist: DataFrame, days: int) -> DataFrame:
-    """One row per transaction and ``start_day`` of an entry that covers it: overlaps are kept.
-
-    Copies of rows and entries are removed after the join, when few rows are left.
-    """
+def join_watchlist(rows: DataFrame, watchlist: DataFrame, subject: str, days: int) -> DataFrame:
+    """Each row once per ``start_day`` of an entry that covers it: overlaps are kept."""
     age = F.col("trx_days").cast("bigint") - F.col("start_day")
     listed = lookup(
-        transactions.withColumn("_block", _block("trx_days", days)),
-        _by_block(entries(watchlist, "client_id"), "client_id", days),
-        ["client_id", "_block"],
+        rows.withColumn("_block", _block("trx_days", days)),
+        _by_block(entries(watchlist, subject), subject, days),
+        [subject, "_block"],
         "inner",
         where=age.between(0, days - 1),
     )
-    return listed.select("start_day", *transactions.columns).distinct()
+    return listed.select("start_day", *rows.columns)
+
+
+def join_client_watchlist(transactions: DataFrame, watchlist: DataFrame, days: int) -> DataFrame:
+    """The transactions of watched cards. Copies go after the join, when few rows are left."""
+    return join_watchlist(transactions, watchlist, "client_id", days).distinct()
 
 
 def watch_periods(watchlist: DataFrame, subject: str, days: int) -> DataFrame:

@@ -4,10 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.operators import backtests, statistics
+from tillwatch.operators import backtests, reports, statistics
 from tillwatch.operators.backtests import LABEL_DELAY_DAYS
 from tillwatch.operators.rules import Rules
 from tillwatch.operators.served import current_rows
+from tillwatch.operators.watchlists import by_kind
 from tillwatch.sources.tables import read_table
 
 
@@ -15,6 +16,10 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "labelled_history")
 
 
+def _served(spark: SparkSession, data_dir: str) -> DataFrame:
+    return current_rows(read_table(spark, data_dir, "served_log"))
+
+
 def rule_backtest(
     spark: SparkSession,
     data_dir: str,
@@ -38,8 +43,7 @@ def amount_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def served_confusion_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deployed model's verdicts against the labels that came later, day by day."""
-    served = current_rows(read_table(spark, data_dir, "served_log"))
-    return backtests.confusion_by_day(served, _history(spark, data_dir))
+    return backtests.confusion_by_day(_served(spark, data_dir), _history(spark, data_dir))
 
 
 def amount_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,3 +62,25 @@ def terminal_delayed_risk(
 def common_points_of_purchase(spark: SparkSession, data_dir: str, days: int = 14) -> DataFrame:
     """Candidates for the watchlist: terminals whose customers are soon defrauded elsewhere."""
     return backtests.common_points_of_purchase(_history(spark, data_dir), days)
+
+
+def watchlist_entry_yield(spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> DataFrame:
+    """The fraud found under each watchlist entry, which tells true alarms from false ones."""
+    history = _history(spark, data_dir)
+    terminals = read_table(spark, data_dir, "terminal_watchlist")
+    clients = read_table(spark, data_dir, "client_watchlist")
+    return by_kind(
+        backtests.entry_yield(history, terminals, "terminal_id", rules.terminal_watch_days),
+        backtests.entry_yield(history, clients, "client_id", rules.client_watch_days),
+    )
+
+
+def recall_by_scenario(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which kinds of fraud the deployed model misses, and how much money goes with them."""
+    return backtests.recall_by_scenario(_served(spark, data_dir), _history(spark, data_dir))
+
+
+def review_queue_precision(spark: SparkSession, data_dir: str, length: int = 10) -> DataFrame:
+    """How many cards in each day's review queue were worth an investigator's time."""
+    queue = reports.review_queue(_served(spark, data_dir), length)
+    return backtests.queue_precision(queue, _history(spark, data_dir))

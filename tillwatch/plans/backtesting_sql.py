@@ -1,6 +1,7 @@
 """The back-testing plans' results in DuckDB SQL."""
 
-from tillwatch.plans.sql_fragments import CURRENT_ROWS, large, listed
+from tillwatch.plans.dashboard_sql import DAILY_REVIEW_QUEUE
+from tillwatch.plans.sql_fragments import CURRENT_ROWS, finite, large, listed, utc
 
 RULE_BACKTEST = f"""
 WITH flags AS (
@@ -83,3 +84,39 @@ FROM (
 )
 GROUP BY terminal_id HAVING victim_count > 0
 """
+
+WATCHLIST_ENTRY_YIELD = " UNION ALL ".join(
+    f"""
+    SELECT '{kind}' AS kind, w.{kind}_id AS subject_id, start_day, count(trx_id) AS known_count,
+        count(*) FILTER (is_fraud = 1) AS fraud_count,
+        coalesce(sum({finite("trx_amount")}) FILTER (is_fraud = 1), 0) AS fraud_amount,
+        fraud_count / nullif(known_count, 0) AS fraud_rate
+    FROM (SELECT DISTINCT * FROM {kind}_watchlist) w
+    LEFT JOIN labelled_history h ON h.{kind}_id = w.{kind}_id AND is_fraud IN (0, 1)
+        AND trx_days::BIGINT - start_day BETWEEN 0 AND {days - 1}
+    WHERE w.{kind}_id IS NOT NULL AND start_day IS NOT NULL GROUP BY w.{kind}_id, start_day
+    """
+    for kind, days in (("terminal", 28), ("client", 14))
+)
+
+RECALL_BY_SCENARIO = f"""
+SELECT fraud_scenario, count(*) FILTER (prediction = 1) AS caught,
+    count(*) FILTER (prediction = 0) AS missed, count(*) - caught - missed AS unjudged,
+    caught / nullif(caught + missed, 0) AS recall_rate,
+    coalesce(sum({finite("h.trx_amount")}) FILTER (prediction = 0), 0) AS missed_amount
+FROM labelled_history h LEFT JOIN {CURRENT_ROWS} USING (trx_id)
+WHERE is_fraud = 1 GROUP BY fraud_scenario
+"""
+
+REVIEW_QUEUE_PRECISION = f"""
+SELECT trx_date, count(*) AS queued_clients, count(*) FILTER (hit) AS defrauded_clients,
+    defrauded_clients / queued_clients AS precision_rate
+FROM (
+    SELECT trx_date, EXISTS (
+        SELECT 1 FROM labelled_history h WHERE is_fraud = 1 AND h.client_id = q.client_id
+            AND {utc("h.trx_datetime")}::DATE = q.trx_date
+    ) AS hit
+    FROM ({DAILY_REVIEW_QUEUE}) q
+)
+GROUP BY trx_date
+"""

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.functions.times import DAY
 from tillwatch.operators import activity
 from tillwatch.operators.spatial import HOME_RADIUS
 from tillwatch.sources.tables import read_table
@@ -41,3 +42,16 @@ def off_profile_transactions(
         radius,
         deviations,
     )
+
+
+def card_testing_strikes(
+    spark: SparkSession,
+    data_dir: str,
+    probes: int = 2,
+    probe_amount: float = 5.0,
+    strike_amount: float = 50.0,
+    seconds: int = DAY,
+) -> DataFrame:
+    """Sizeable charges soon after several tiny ones, the way a thief tries out a stolen number."""
+    transactions = read_table(spark, data_dir, "card_transactions")
+    return activity.card_testing(transactions, probes, probe_amount, strike_amount, seconds)

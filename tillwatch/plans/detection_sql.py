@@ -51,3 +51,9 @@ SELECT trx_id, client_id, terminal_id,
 FROM {TRANSACTIONS} LEFT JOIN cardholders USING (client_id) LEFT JOIN {SITES} USING (terminal_id)
 WHERE far_from_home OR unusual_amount
 """
+
+CARD_TESTING_STRIKES = f"""
+SELECT trx_id, client_id, trx_amount,
+    count(*) FILTER (amount > 0 AND amount <= 5) OVER {_past(1)} AS probe_count
+FROM {_EVENTS} QUALIFY amount >= 50 AND probe_count >= 2
+"""

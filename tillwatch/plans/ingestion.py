@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwatch.operators import decode, quality
 from tillwatch.schemas import RECORD
 from tillwatch.sources.tables import Pace, read_raw_table, read_table, save_table, table_path
-from tillwatch.sources.topic import encode_messages
+from tillwatch.sources.topic import encode_messages, own_records
 from tillwatch.streaming import ingest
 from tillwatch.streaming.scoring import archive_topic
 from tillwatch.workspace import new_folder
@@ -57,7 +57,7 @@ def recover_legacy_messages(
     recovered = decode.recover_messages(read_raw_table(spark, data_dir, "topic_messages"))
     messages = encode_messages(recovered, F.array("msg_offset"), "msg_offset", "naming")
     stored = save_table(messages, f"{output or new_folder(spark, 'recovered')}/topic")
-    return decode.decode_messages(stored).select(
+    return own_records(stored).select(
         F.col("msg_source").cast("bigint").alias("msg_offset"),
         F.col("msg_format").alias("naming"),
         *RECORD,
@@ -76,3 +76,17 @@ def feed_resend_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         decode.payload_records(read_raw_table(spark, data_dir, "wire_payloads")),
         decode.feed_records(read_raw_table(spark, data_dir, "feed_lines")),
     )
+
+
+def recover_multiline_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that were posted over several lines, which the line-by-line ingest cannot read."""
+    lines = read_table(spark, data_dir, "feed_lines").where(F.col("channel") == "http")
+    return decode.multiline_records(lines).select("source_id", "line_no", *RECORD, "ingested_at")
+
+
+def ingest_outcomes_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each feed is published or refused each day, and why, to spot a broken sender."""
+    return quality.ingest_outcomes(
+        wire_payloads=decode.payload_records(read_raw_table(spark, data_dir, "wire_payloads")),
+        feed_lines=decode.feed_records(read_raw_table(spark, data_dir, "feed_lines")),
+    )

@@ -8,6 +8,7 @@ from tillwatch.plans.sql_fragments import (
     lenient_record,
     member,
     utc,
+    valid_json,
 )
 from tillwatch.schemas import CURRENT_NAMES, LEGACY_NAMES, MASKED_NAMES, RECORD, Layout
 
@@ -24,32 +25,56 @@ def _members(naming: Layout) -> str:
     return ", ".join(f"{member(naming[field], kind)} AS {field}" for field, kind in RECORD.items())
 
 
-INGEST_PAYLOAD_STREAM = f"""
-WITH bodies AS (
-    SELECT delivery_id, received_at,
-        if(json_type(valid) = 'ARRAY', json_extract(valid, '$[*]'), [valid::JSON]) AS elements
-    FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS valid FROM wire_payloads)
-), objects AS (
-    SELECT delivery_id, received_at, unnest(elements) AS doc FROM bodies
-    WHERE len(list_filter(elements, lambda e: json_type(e) IS DISTINCT FROM 'OBJECT')) = 0
-)
-SELECT delivery_id, {lenient_record("texts")}, {utc("received_at")} AS ingested_at
-FROM (SELECT *, {_texts(MASKED_NAMES)} AS texts FROM objects) WHERE trx_id IS NOT NULL
-"""
+_PAYLOAD_ROWS = f"""(
+    WITH bodies AS (
+        SELECT delivery_id, received_at,
+            if(json_type(valid) = 'ARRAY', json_extract(valid, '$[*]'), [valid::JSON]) AS elements,
+            len(list_filter(elements, lambda e: json_type(e) IS DISTINCT FROM 'OBJECT')) > 0 AS bad
+        FROM (SELECT *, {valid_json("body")} AS valid FROM wire_payloads)
+    ), objects AS (
+        SELECT delivery_id, received_at, bad, unnest(if(bad, [NULL], elements)) AS doc FROM bodies
+    )
+    SELECT delivery_id, {lenient_record("texts")}, {utc("received_at")} AS ingested_at,
+        CASE WHEN bad THEN 'invalid_body' WHEN trx_id IS NULL THEN 'missing_id' END AS problem
+    FROM (SELECT *, {_texts(MASKED_NAMES)} AS texts FROM objects)
+)"""
+
+
+def _line_rows(lines: str) -> str:
+    return f"""(
+        WITH routed AS (
+            SELECT *, if(line_text LIKE '{{%}}', 'json', 'csv') AS line_format,
+                {valid_json("line_text")} AS doc
+            FROM {lines}
+        ), split AS (
+            SELECT *, CASE line_format WHEN 'json' THEN {_texts(MASKED_NAMES, CURRENT_NAMES)}
+                ELSE {csv_fields("line_text")} END AS texts
+            FROM routed
+        )
+        SELECT source_id, line_no, line_format, {lenient_record("texts")},
+            {utc("received_at")} AS ingested_at,
+            CASE WHEN line_text IS NULL THEN 'missing_line'
+                WHEN line_format = 'json' AND doc IS NULL THEN 'invalid_json'
+                WHEN len(texts) <> 8 THEN 'wrong_field_count'
+                WHEN trx_id IS NULL THEN 'missing_id' END AS problem
+        FROM split
+    )"""
+
+
+INGEST_PAYLOAD_STREAM = f"SELECT * EXCLUDE (problem) FROM {_PAYLOAD_ROWS} WHERE problem IS NULL"
 
 INGEST_FEED_STREAM = f"""
-WITH routed AS (
-    SELECT *, if(line_text LIKE '{{%}}', 'json', 'csv') AS line_format,
-        CASE WHEN json_valid(line_text) THEN line_text END AS doc
-    FROM feed_lines
-), split AS (
-    SELECT *, if(
-        line_format = 'json', {_texts(MASKED_NAMES, CURRENT_NAMES)}, {csv_fields("line_text")}
-    ) AS texts
-    FROM routed
+SELECT * EXCLUDE (line_no, problem) FROM {_line_rows("feed_lines")} WHERE problem IS NULL
+"""
+
+INGEST_OUTCOMES_BY_DAY = f"""
+SELECT feed, ingested_at::DATE AS received_date, coalesce(problem, 'published') AS outcome,
+    count(*) AS records, count(*) / sum(count(*)) OVER (PARTITION BY feed, received_date) AS share
+FROM (
+    SELECT 'wire_payloads' AS feed, ingested_at, problem FROM {_PAYLOAD_ROWS}
+    UNION ALL SELECT 'feed_lines', ingested_at, problem FROM {_line_rows("feed_lines")}
 )
-SELECT source_id, line_format, {lenient_record("texts")}, {utc("received_at")} AS ingested_at
-FROM split WHERE len(texts) = 8 AND trx_id IS NOT NULL
+GROUP BY feed, received_date, outcome
 """
 
 DECODE_TOPIC_MESSAGES = f"""
@@ -91,3 +116,14 @@ SELECT trx_id, count(delivery_id) AS payload_records, count(source_id) AS line_r
 FROM (({INGEST_PAYLOAD_STREAM}) UNION ALL BY NAME ({INGEST_FEED_STREAM}))
 GROUP BY trx_id HAVING count(*) > 1
 """
+
+_SPANNING_RECORDS = f"""(
+    SELECT l.* REPLACE (regexp_replace(record_text, '\\s+$', '') AS line_text)
+    FROM ({ASSEMBLE_MULTILINE_RECORDS}) r
+    JOIN feed_lines l ON l.source_id = r.source_id AND l.line_no = r.first_line_no
+    WHERE regexp_matches(record_text, '^[{{].*\\n\\s*\\S')
+)"""
+
+RECOVER_MULTILINE_RECORDS = f"""
+SELECT * EXCLUDE (line_format, problem) FROM {_line_rows(_SPANNING_RECORDS)} WHERE problem IS NULL
+"""

@@ -9,10 +9,10 @@ from tillwatch.functions.numbers import finite
 from tillwatch.operators import rules as fraud_rules
 from tillwatch.operators import watchlists
 from tillwatch.operators.keys import distinct_transactions
-from tillwatch.operators.layout import merge_feeds
 from tillwatch.operators.ordering import assign_chronological_ids
 from tillwatch.operators.rules import Rules
 from tillwatch.operators.sampling import sample_exact_fraction
+from tillwatch.plans.preparation import prepare_transactions
 from tillwatch.schemas import TRANSACTION
 from tillwatch.sources.merge_table import KeyedTable
 from tillwatch.sources.tables import read_table, save_table
@@ -32,15 +32,6 @@ def _watchlists(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     return terminals, read_table(spark, data_dir, "client_watchlist")
 
 
-def _by_kind(terminals: DataFrame, clients: DataFrame) -> DataFrame:
-    return merge_feeds(
-        *[
-            rows.select(F.lit(kind).alias("kind"), "*").withColumnRenamed(f"{kind}_id", "subject_id")
-            for kind, rows in (("terminal", terminals), ("client", clients))
-        ]
-    )
-
-
 def _save_with_report(labelled: DataFrame, output: str) -> DataFrame:
     stored = save_table(labelled, f"{output}/labelled")
     for rule in save_table(fraud_rules.rule_hit_counts(stored), f"{output}/rule_hits").collect():
@@ -48,23 +39,36 @@ def _save_with_report(labelled: DataFrame, output: str) -> DataFrame:
     return stored
 
 
-def build_labelled_dataset(
-    spark: SparkSession, data_dir: str, output: str | None = None, rules: Rules = Rules()
-) -> DataFrame:
-    """Draw daily watchlists, apply the three rules, and write the rows renumbered in time order."""
-    transactions = _transactions(spark, data_dir)
-    drawn = fraud_rules.draw_watchlists(
-        transactions,
-        read_table(spark, data_dir, "cardholders"),
-        read_table(spark, data_dir, "terminals"),
-        rules,
-    )
+def _draw(transactions: DataFrame, data_dir: str, rules: Rules) -> tuple[DataFrame, DataFrame]:
+    cardholders = read_table(transactions.sparkSession, data_dir, "cardholders")
+    terminals = read_table(transactions.sparkSession, data_dir, "terminals")
+    return fraud_rules.draw_watchlists(transactions, cardholders, terminals, rules)
+
+
+def _build_dataset(transactions: DataFrame, data_dir: str, output: str, rules: Rules) -> DataFrame:
+    drawn = _draw(transactions, data_dir, rules)
     labelled = fraud_rules.label_transactions(transactions, *drawn, rules)
     numbered = assign_chronological_ids(
         labelled.withColumnRenamed("trx_id", "source_trx_id"), "trx_id", tiebreak="source_trx_id"
     )
-    stored = _save_with_report(numbered, output or new_folder(spark, "dataset"))
-    return stored.select("source_trx_id", *TRANSACTION, *_LABELS)
+    return _save_with_report(numbered, output).select("source_trx_id", *TRANSACTION, *_LABELS)
+
+
+def build_labelled_dataset(
+    spark: SparkSession, data_dir: str, output: str | None = None, rules: Rules = Rules()
+) -> DataFrame:
+    """Draw daily watchlists, apply the three rules, and write the rows numbered in time order."""
+    output = output or new_folder(spark, "dataset")
+    return _build_dataset(_transactions(spark, data_dir), data_dir, output, rules)
+
+
+def build_dataset_from_drafts(
+    spark: SparkSession, data_dir: str, output: str | None = None, rules: Rules = Rules()
+) -> DataFrame:
+    """Go all the way from purchase drafts to a labelled, numbered data set for training."""
+    output = output or new_folder(spark, "dataset")
+    prepared = prepare_transactions(spark, data_dir, output).withColumnRenamed("draft_id", "trx_id")
+    return _build_dataset(prepared, data_dir, output, rules)
 
 
 def label_transactions(
@@ -110,13 +114,7 @@ def join_client_watchlist(
 
 def draw_daily_watchlists(spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> DataFrame:
     """A repeatable draw of terminals and cards for every day, as watchlists or audit samples."""
-    drawn = fraud_rules.draw_watchlists(
-        _transactions(spark, data_dir),
-        read_table(spark, data_dir, "cardholders"),
-        read_table(spark, data_dir, "terminals"),
-        rules,
-    )
-    return _by_kind(*drawn)
+    return watchlists.by_kind(*_draw(_transactions(spark, data_dir), data_dir, rules))
 
 
 def sample_exact_third(spark: SparkSession, data_dir: str, denominator: int = 3) -> DataFrame:
@@ -130,7 +128,7 @@ def merge_watchlist_periods(
 ) -> DataFrame:
     """The unbroken periods during which each terminal and each card was under watch."""
     terminals, clients = _watchlists(spark, data_dir)
-    return _by_kind(
+    return watchlists.by_kind(
         watchlists.watch_periods(terminals, "terminal_id", rules.terminal_watch_days),
         watchlists.watch_periods(clients, "client_id", rules.client_watch_days),
     )

@@ -1,5 +1,6 @@
 """The labelling plans' results in DuckDB SQL."""
 
+from tillwatch.plans.preparation_sql import PREPARE_TRANSACTIONS
 from tillwatch.plans.sql_fragments import TRANSACTIONS, finite, large, listed, utc
 
 
@@ -52,6 +53,11 @@ SELECT t.trx_id AS source_trx_id,
 FROM {_labelled(_DRAWN_TERMINALS, _DRAWN_CLIENTS)} t
 """
 
+BUILD_DATASET_FROM_DRAFTS = f"""
+WITH card_transactions AS (SELECT * RENAME (draft_id AS trx_id) FROM ({PREPARE_TRANSACTIONS}))
+{BUILD_LABELLED_DATASET}
+"""
+
 LABEL_TRANSACTIONS = f"""
 SELECT trx_id, client_id, terminal_id, trx_days, trx_amount, picks, is_fraud, fraud_scenario
 FROM {_LABELLED}

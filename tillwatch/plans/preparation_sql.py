@@ -7,6 +7,7 @@ from tillwatch.plans.sql_fragments import (
     member,
     parsed_time,
     utc,
+    valid_json,
 )
 
 _SECONDS = "(trx_days::BIGINT * 86400 + second_of_day)"
@@ -36,10 +37,7 @@ SELECT event_id AS trx_id, whole AS trx_datetime, user_id AS client_id,
     {member("k", "bigint")} AS terminal_id, {finite("value")} AS trx_amount,
     date_diff('second', TIMESTAMP '2024-01-01', whole) AS trx_seconds,
     floor(trx_seconds / 86400)::INT AS trx_days, (hour(whole) < 7)::INT AS on_night
-FROM (
-    SELECT *, date_trunc('second', ts) AS whole, CASE WHEN json_valid(props) THEN props END AS doc
-    FROM events
-)
+FROM (SELECT *, date_trunc('second', ts) AS whole, {valid_json("props")} AS doc FROM events)
 """
 
 FILTER_TIME_OF_DAY = """

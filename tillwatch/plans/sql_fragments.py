@@ -45,9 +45,17 @@ ASSIGNED_DRAFTS = f"""(
 
 DECIMAL_NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
-MESSAGE_OBJECTS = """(
-    SELECT msg_offset, CASE WHEN json_valid(body) AND regexp_matches(body, '^\\s*\\{') THEN body END AS doc
-    FROM (SELECT msg_offset, try(decode(msg_value)) AS body FROM topic_messages)
+
+def valid_json(text: str) -> str:
+    """The text if it is valid JSON, else null. DuckDB alone would allow NaN and trailing commas."""
+    outside_strings = rf"""regexp_replace({text}, '"([^"\\]|\\.)*"', '0', 'g')"""
+    lax = rf"regexp_matches({outside_strings}, '(?i),\s*[\]}}]|nan|inf')"
+    return f"(CASE WHEN json_valid({text}) AND NOT {lax} THEN {text} END)"
+
+
+MESSAGE_OBJECTS = f"""(
+    SELECT msg_offset, CASE WHEN json_type(body) = 'OBJECT' THEN body END AS doc
+    FROM (SELECT msg_offset, {valid_json("try(decode(msg_value))")} AS body FROM topic_messages)
 )"""
 
 

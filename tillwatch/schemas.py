@@ -34,6 +34,7 @@ LEGACY_NAMES = {
     "on_night": "TX_DURING_NIGHT",
 }
 INGEST_TIME_NAME = "@timestamp"
+MESSAGE_NAMES = {**CURRENT_NAMES, "ingested_at": INGEST_TIME_NAME}
 
 # An unlabelled purchase.
 TRANSACTION = {

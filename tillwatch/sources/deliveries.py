@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.times import DAY, midnight_second, utc_date
 from tillwatch.operators.layout import wire_records
 from tillwatch.schemas import MASKED_NAMES, RECORD, ddl
+from tillwatch.session import shuffle_partitions
 from tillwatch.sources.feeds import write_json_records
 from tillwatch.sources.storage import Folder
 from tillwatch.sources.tables import read_parts, save_table
@@ -51,8 +52,9 @@ def export_new_dates(
     if cutoff:
         due = due.where(time < _midnight(cutoff, days_later=1))
     due = due.where(_outside(_dates(deliveries.names())))
-    # Rebalancing gives a date one file, or several of a good size if it is large.
-    records = wire_records(due, "trx_date").hint("rebalance", "trx_date")
+    # Ranges give a small date one file and share a large one among tasks.
+    tasks = shuffle_partitions(labelled.sparkSession)
+    records = wire_records(due.repartitionByRange(tasks, "trx_date", "trx_id"), "trx_date")
     written = deliveries.publish_partitions(
         lambda path: write_json_records(records, path, "trx_date")
     )
@@ -79,9 +81,9 @@ def _midnight(day: date, days_later: int = 0) -> Column:
 def _outside(delivered: Sequence[date]) -> Column:
     """Whether a row's date is not among the sorted dates, in a form that Parquet can prune by."""
     numbered = groupby(enumerate(delivered), key=lambda pair: pair[1] - timedelta(days=pair[0]))
-    runs = [[day for _, day in run] for _, run in numbered]
+    runs = sorted(([day for _, day in run] for _, run in numbered), key=len, reverse=True)
     time = F.col("trx_datetime")
-    outside = ~F.col("trx_date").isin(list(delivered))
-    for run in sorted(runs, key=len)[-_SKIPPED_RUNS:]:
+    outside = ~F.col("trx_date").isin([day for run in runs[_SKIPPED_RUNS:] for day in run])
+    for run in runs[:_SKIPPED_RUNS]:
         outside &= (time < _midnight(run[0])) | (time >= _midnight(run[-1], days_later=1))
     return outside

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.operators.keys import latest_per_key
 from tillwatch.operators.layout import mask_columns
-from tillwatch.schemas import CURRENT_NAMES, INGEST_TIME_NAME, Layout
+from tillwatch.schemas import MESSAGE_NAMES, Layout
 from tillwatch.sources.merge_table import KeyedTable
 
 
@@ -22,7 +22,7 @@ class SearchIndex:
         self.options = {
             "es.nodes": address.netloc,
             "es.resource": address.path.strip("/"),
-            "es.mapping.id": CURRENT_NAMES["trx_id"],
+            "es.mapping.id": MESSAGE_NAMES["trx_id"],
             **dict(parse_qsl(address.query)),
         }
 
@@ -32,8 +32,7 @@ class SearchIndex:
     def documents(self, rows: DataFrame) -> DataFrame:
         """The last row of each transaction under the wire names, so that no two tasks race."""
         latest = latest_per_key(rows.select(*self.layout), ["trx_id"], "msg_position")
-        naming = {**CURRENT_NAMES, "ingested_at": INGEST_TIME_NAME}
-        return mask_columns(latest.drop("msg_position"), naming)
+        return mask_columns(latest.drop("msg_position"), MESSAGE_NAMES)
 
     def add(self, rows: DataFrame, number: int) -> None:
         """Index one batch."""

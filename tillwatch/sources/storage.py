@@ -16,13 +16,17 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
         self._made: set[str] = set()
 
     def _child(self, name: str):
         return self._location.suffix(f"/{name}")
 
+    def exists(self) -> bool:
+        """Whether anything is at the path."""
+        return self._files.exists(self._location)
+
     def is_file(self) -> bool:
         """Whether the path names a single file instead of a folder."""
         return self._files.isFile(self._location)
@@ -37,15 +41,16 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
 
-    def size(self, name: str) -> int:
-        """The number of bytes under an entry."""
+    def size(self, name: str = "") -> int:
+        """The number of bytes under an entry, or under the path itself."""
         return self._files.getContentSummary(self._child(name)).getLength()
 
     def encloses(self, path: str) -> bool:
         """Whether ``path`` is this folder or lies inside it."""
-        return Folder(self.spark, path)._address().startswith(self._address())
+        return Folder(self.spark, path).address().startswith(self.address())
 
-    def _address(self) -> str:
+    def address(self) -> str:
+        """The full URI of the folder, ending in a slash."""
         return self._files.makeQualified(self._location).toString() + "/"
 
     def create(self) -> None:

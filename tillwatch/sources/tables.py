@@ -13,6 +13,9 @@ from tillwatch.sources.storage import Folder
 # Unless told otherwise, a stream works off a backlog in batches of this much input per core.
 _BATCH_BYTES_PER_CORE = 256 * 2**20
 
+# The usual size of a Parquet row group, the smallest piece that a scan task can be given.
+_ROW_GROUP_BYTES = 128 * 2**20
+
 _VERSION = re.compile(r"v\d{6}")
 
 
@@ -72,7 +75,7 @@ def read_parts(
     spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet"
 ) -> DataFrame:
     """Read all parts that were published under ``path``; there may be none yet."""
-    if not Folder(spark, path).names():
+    if not Folder(spark, path).exists():
         return empty_table(spark, schema)
     return spark.read.load(path, file_format, schema, recursiveFileLookup=True)
 
@@ -104,15 +107,14 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, pace: Pace = Pac
 
 
 def spread_single_file(df: DataFrame, path: str) -> DataFrame:
-    """Deal the rows read from ``path`` out to all cores if it is a single file.
+    """Deal the rows read from ``path`` out to all cores if it is a single small file.
 
-    One file often makes one scan task, which is too few for costly parsing. A folder of files is
-    left as it is, so large tables are not shuffled.
+    Such a file makes too few scan tasks for costly parsing. Large tables are not shuffled.
     """
-    spark = df.sparkSession
-    if Folder(spark, path).is_file():
-        return df.repartition(spark.sparkContext.defaultParallelism)
-    return df
+    source = Folder(df.sparkSession, path)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    small = source.is_file() and source.size() < cores * _ROW_GROUP_BYTES
+    return df.repartition(cores) if small else df
 
 
 def read_raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -9,7 +9,8 @@ from urllib.parse import parse_qsl, urlsplit
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.schemas import CURRENT_NAMES, INGEST_TIME_NAME, ddl
+from tillwatch.operators.layout import restore_columns
+from tillwatch.schemas import MESSAGE_NAMES, RECORD, ddl
 from tillwatch.sources.storage import Folder
 from tillwatch.sources.tables import Pace, file_stream, read_parts, spread_single_file, stream_path
 
@@ -46,10 +47,7 @@ def encode_messages(
     records: DataFrame, position: Column, source: str, source_format: str
 ) -> DataFrame:
     """One JSON message per record under the current names, tagged with where it came from."""
-    body = F.struct(
-        *[F.col(field).alias(name) for field, name in CURRENT_NAMES.items()],
-        F.col("ingested_at").alias(INGEST_TIME_NAME),
-    )
+    body = F.struct(*[F.col(field).alias(name) for field, name in MESSAGE_NAMES.items()])
     return records.select(
         position.alias("msg_position"),
         F.col("trx_id").cast("string").alias("msg_key"),
@@ -59,6 +57,15 @@ def encode_messages(
     )
 
 
+def own_records(messages: DataFrame) -> DataFrame:
+    """Undo ``encode_messages``. Messages written here need none of the strict decoder's checks."""
+    layout = {**RECORD, "ingested_at": "timestamp"}
+    schema = ddl({MESSAGE_NAMES[field]: kind for field, kind in layout.items()})
+    body = F.from_json(F.col("msg_value").cast("string"), schema, _JSON_OPTIONS)
+    parsed = messages.withColumn("body", body).select("msg_source", "msg_format", "body.*")
+    return restore_columns(parsed, MESSAGE_NAMES)
+
+
 def to_kafka_rows(messages: DataFrame) -> DataFrame:
     """Messages as the Kafka connector takes them, with those of one key in order in one task."""
     headers = [

@@ -10,7 +10,13 @@ from tillwatch.operators import decode
 from tillwatch.sources import feeds
 from tillwatch.sources.storage import Folder
 from tillwatch.sources.tables import Pace, read_parts
-from tillwatch.sources.topic import create_topic, encode_messages, scan_topic, write_topic
+from tillwatch.sources.topic import (
+    create_topic,
+    encode_messages,
+    own_records,
+    scan_topic,
+    write_topic,
+)
 from tillwatch.streaming.runner import Batch, run_stream
 
 _MANIFEST = "file_path string, line_count bigint, empty_lines bigint, text_bytes bigint"
@@ -133,5 +139,5 @@ def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
 
 
 def published_records(spark: SparkSession, topic: str) -> DataFrame:
-    """The records in a folder topic, decoded from its messages as a consumer would."""
-    return decode.decode_messages(scan_topic(spark, topic))
+    """The records that were published to a folder topic, read back from its messages."""
+    return own_records(scan_topic(spark, topic))
