@@ -7,6 +7,9 @@ from tillwatch.session import build_session
 
 pytest.register_assert_rewrite("tests.support")
 
+# Many small plans run once each, which the quick compiler handles best.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,10 +18,15 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
-            "spark.driver.memory": "3g",
-            # Many small plans run once each, which the quick compiler handles best.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.memory": "2g",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.buffer.pageSize": "1m",
+            # Without Hadoop's native library, the defaults start several processes per local file.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.sql.streaming.checkpointFileManagerClass": (
+                "org.apache.spark.sql.execution.streaming.checkpointing"
+                ".FileSystemBasedCheckpointFileManager"
+            ),
             # No result may depend on the session's zone, so the tests run in an awkward one.
             "spark.sql.session.timeZone": "America/New_York",
         },
@@ -41,7 +49,8 @@ def awkward_dir(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
-    return tables.write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(tables.LAYOUTS, []))
+    no_rows = {name: [] for name in tables.LAYOUTS}
+    return tables.write_tables(tmp_path_factory.mktemp("empty"), **no_rows)
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])

@@ -10,62 +10,12 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tillwatch.schemas import (
-    CURRENT_NAMES,
-    HISTORY,
-    LEGACY_NAMES,
-    MASKED_NAMES,
-    RECORD,
-    SERVED,
-    TRANSACTION,
-)
+from tillwatch.schemas import CURRENT_NAMES, HISTORY, LEGACY_NAMES, MASKED_NAMES, RECORD, TABLES
 
 START = datetime(2024, 7, 2, tzinfo=UTC)
 
-LAYOUTS = {
-    "cardholders": {
-        "client_id": "bigint",
-        "x_client_coordinate": "double",
-        "y_client_coordinate": "double",
-        "average_amount": "double",
-        "amount_std_dev": "double",
-        "avg_transactions_per_day": "double",
-    },
-    "terminals": {
-        "terminal_id": "bigint",
-        "x_terminal_coordinate": "double",
-        "y_terminal_coordinate": "double",
-    },
-    "card_transactions": {**TRANSACTION, "posted_at": "timestamp"},
-    "purchase_drafts": {
-        "draft_id": "bigint",
-        "client_id": "bigint",
-        "trx_days": "int",
-        "second_of_day": "int",
-        "raw_amount": "double",
-    },
-    "terminal_watchlist": {"start_day": "int", "terminal_id": "bigint"},
-    "client_watchlist": {"start_day": "int", "client_id": "bigint"},
-    "labelled_history": HISTORY,
-    "history_lines": {"file_id": "bigint", "line_no": "bigint", "line_text": "string"},
-    "wire_payloads": {"delivery_id": "bigint", "received_at": "timestamp", "body": "string"},
-    "feed_lines": {
-        "source_id": "bigint",
-        "line_no": "bigint",
-        "channel": "string",
-        "received_at": "timestamp",
-        "line_text": "string",
-    },
-    "topic_messages": {"msg_offset": "bigint", "appended_at": "timestamp", "msg_value": "binary"},
-    "served_log": {"write_seq": "bigint", "batch_id": "bigint", **SERVED},
-    "events": {
-        "event_id": "bigint",
-        "ts": "timestamp_ntz",
-        "user_id": "bigint",
-        "value": "double",
-        "props": "string",
-    },
-}
+# Foreign events come with times that have no zone.
+LAYOUTS = {**TABLES, "events": {**TABLES["events"], "ts": "timestamp_ntz"}}
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -97,7 +47,7 @@ def write_tables(folder: Path, **tables: Sequence[dict | tuple]) -> str:
 
 
 def awkward_tables(seed: int = 0) -> dict[str, list]:
-    """All tables, full of boundary values, nulls and repeats, with one key on a third of the rows."""
+    """All tables, full of boundary values, nulls and repeats, with a third of rows on one key."""
     maker = _AwkwardRows(seed)
     tables = {name: getattr(maker, name)() for name in LAYOUTS}
     for rows in tables.values():
@@ -110,7 +60,8 @@ class _AwkwardRows(random.Random):
         return self.choice(odd) if self.random() < share else usual
 
     def client(self):
-        return self.mostly(self.mostly(self.randrange(-3, 40), 3, share=0.35), None, 2**40, share=0.05)
+        usual = self.mostly(self.randrange(-3, 40), 3, share=0.35)
+        return self.mostly(usual, None, 2**40, share=0.05)
 
     def terminal(self):
         return self.mostly(self.mostly(self.randrange(80), 17, share=0.35), None, -9, share=0.05)
@@ -122,7 +73,8 @@ class _AwkwardRows(random.Random):
 
     def place(self):
         usual = (self.randrange(-12, 13) * 1.0, self.randrange(-8, 9) * 1.0)
-        odd = [(None, 1.0), (nan, 1.0), (2.0, inf), (0.0, -0.0), (3.0, 4.0), (1e9, -1e9), (60.5, 7.25)]
+        odd = [(None, 1.0), (nan, 1.0), (2.0, inf), (0.0, -0.0), (3.0, 4.0)]
+        odd += [(1e9, -1e9), (60.5, 7.25)]
         return self.mostly(usual, *odd, share=0.3)
 
     def purchase(self, trx_id):
@@ -168,7 +120,8 @@ class _AwkwardRows(random.Random):
 
     def _watchlist(self, subject):
         odd_days = [None, 124, 138, 151, 152, 162, 180, -20, 2**31 - 1, -(2**31)]
-        rows = [(self.mostly(self.randrange(190), *odd_days, share=0.5), subject()) for _ in range(70)]
+        days = (self.mostly(self.randrange(190), *odd_days, share=0.5) for _ in range(70))
+        rows = [(day, subject()) for day in days]
         return rows + rows[:8]
 
     def terminal_watchlist(self):
@@ -243,7 +196,7 @@ class _AwkwardRows(random.Random):
         return "{" + ",".join([*members, '"v0":1,"note":"é,}"']) + "}"
 
     def _damaged(self, text):
-        harms = [text[:-5], text + " ", text + text, text + "]", text.replace('"', "'"), f"[{text}]"]
+        harms = [text[:-5], text + " ", text * 2, text + "]", text.replace('"', "'"), f"[{text}]"]
         return self.mostly(text, *harms, None, "", "{}", "null", "plain words", share=0.25)
 
     def _csv(self, values):
@@ -271,7 +224,8 @@ class _AwkwardRows(random.Random):
         lines = [(source, line()) for source in sources]
         for _ in range(30):
             spread = self._object(MASKED_NAMES).replace(',"V', ',\n  "V', self.randrange(4))
-            lines += [(8, text) for text in (spread + self.mostly("", "\n", "\n# note")).split("\n")]
+            spread += self.mostly("", "\n", "\n# note")
+            lines += [(8, text) for text in spread.split("\n")]
         return [
             (source, number, "file" if source % 2 else "http", at(source), text)
             for number, (source, text) in enumerate(lines, start=1)
@@ -292,6 +246,8 @@ class _AwkwardRows(random.Random):
             time = self.mostly("2024-07-02T23:59:00.123Z", "unknown", None, 5)
             namings = [CURRENT_NAMES] * 4 + [LEGACY_NAMES, MASKED_NAMES]
             text = self._damaged(self._object(*namings, **{"@timestamp": time}))
-            return text and self.mostly(text.encode(), text.encode("latin-1", "replace"), share=0.05)
+            if not text:
+                return self.choice([None, b""])
+            return self.mostly(text.encode(), text.encode("latin-1", "replace"), share=0.05)
 
-        return [(7 * number, at(number), value() or self.choice([None, b""])) for number in range(500)]
+        return [(7 * number, at(number), value()) for number in range(500)]

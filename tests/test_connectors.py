@@ -20,7 +20,7 @@ def test_a_kafka_address_gives_the_connector_options():
 
 
 def test_messages_of_one_key_go_to_kafka_in_order(spark):
-    messages = [(None, [position], "7", bytes([position]), "a.csv", "csv") for position in (3, 1, 2)]
+    messages = [(None, [place], "7", bytes([place]), "a.csv", "csv") for place in (3, 1, 2)]
     sent = topic.to_kafka_rows(frame(spark, ddl(topic.MESSAGE), messages).repartition(3))
     assert dict(sent.dtypes)["headers"] == "array<struct<key:string,value:binary>>"
     assert rows(sent.select("key", "value")) == [("7", b"\x01"), ("7", b"\x02"), ("7", b"\x03")]
@@ -32,7 +32,8 @@ def test_kafka_offsets_become_positions(spark):
 
 
 def test_the_index_gets_one_document_per_transaction_under_the_wire_names(spark):
-    index = open_store(spark, "elasticsearch://search.example:9200/payments?es.net.ssl=true", SERVED)
+    target = "elasticsearch://search.example:9200/payments?es.net.ssl=true"
+    index = open_store(spark, target, SERVED)
     assert index.options == {
         "es.nodes": "search.example:9200",
         "es.resource": "payments",

@@ -25,7 +25,11 @@ def test_only_text_enclosed_in_braces_is_json(spark):
 
 def test_lines_join_the_record_opened_before_them(spark):
     lines = feed(spark, ["x", None, '{"a":', " {1}", '{"a":2}'])
-    expected = [(1, 1, 2, "x\n", "csv"), (1, 3, 2, '{"a":\n {1}', "json"), (1, 5, 1, '{"a":2}', "json")]
+    expected = [
+        (1, 1, 2, "x\n", "csv"),
+        (1, 3, 2, '{"a":\n {1}', "json"),
+        (1, 5, 1, '{"a":2}', "json"),
+    ]
     assert_rows(decode.assemble_records(lines), expected)
 
 
@@ -93,7 +97,8 @@ def test_a_mistyped_member_is_null_and_leaves_the_others(spark):
         b'{"TRX_ID": 1, "TRX_AMOUNT": "2"}': ("incomplete", 1, None),
         b'{"trx_id": 1, "TRX_AMOUNT": true}': ("incomplete", None, None),
     }
-    broken = [None, b"", b"null", b'[{"TRX_ID": 1}]', b'{"TRX_ID": 1} x', b'{"TRX_ID": 1, "a": "\xff"}']
+    broken = [None, b"", b"null", b'[{"TRX_ID": 1}]', b'{"TRX_ID": 1} x']
+    broken.append(b'{"TRX_ID": 1, "a": "\xff"}')
     expected |= dict.fromkeys(broken, ("unreadable", None, None))
     decoded = decode.decode_messages(frame(spark, "msg_value binary", [(v,) for v in expected]))
     status = decode.message_status(["trx_id", "trx_amount"])
@@ -105,13 +110,14 @@ def test_a_mistyped_member_is_null_and_leaves_the_others(spark):
 
 def test_training_files_bind_by_position_and_mark_bad_lines(spark, tmp_path):
     good = '1,2024-07-02 06:59:59,7,42,"300.01",25199,0,1.0,1,,1'
-    lines = ["any,names", good, "", "any,names", "2" + good[1:] + ",extra", "3,noon,7", "4," * 30_000]
+    lines = ["any,names", good, "", "any,names", f"2{good[1:]},extra", "3,noon,7", "4," * 30_000]
     (tmp_path / "a.csv").write_text("\n".join(lines))
     (tmp_path / "b.csv").write_bytes(f"{good}\r\n5{good[1:]}\r\n".encode())
     history = read_training_csv(spark, str(tmp_path))
     assert_rows(
         history.select("trx_id", "client_id", "malformed"),
-        [(1, 7, False), (None, None, True), (2, 7, True), (3, 7, True), (4, 4, True), (5, 7, False)],
+        [(1, 7, False), (5, 7, False)]
+        + [(None, None, True), (2, 7, True), (3, 7, True), (4, 4, True)],
     )
     assert_rows(
         history.where("trx_id = 5"),

@@ -30,7 +30,8 @@ def test_a_delivery_has_exactly_the_masked_members_and_lands_once(history, tmp_p
 def test_missed_dates_are_caught_up_and_delivered_ones_left_alone(spark, history, tmp_path):
     folder, rejects = tmp_path / "dates", str(tmp_path / "rejects")
     gap = history.where("trx_id <> 3")
-    assert deliveries.export_new_dates(gap, str(folder), rejects, date(2024, 7, 4)) == [date(2024, 7, 2)]
+    cutoff = date(2024, 7, 4)
+    assert deliveries.export_new_dates(gap, str(folder), rejects, cutoff) == [date(2024, 7, 2)]
     assert deliveries.export_new_dates(gap, str(folder), rejects) == [date(2024, 7, 5)]
     before = files_of(folder)
     assert deliveries.export_new_dates(history, str(folder), rejects) == [date(2024, 7, 3)]

@@ -15,7 +15,8 @@ def test_time_of_day_filter_is_open_at_both_ends(spark):
 
 
 def test_event_time_rolls_over_and_does_not_overflow(spark):
-    drafts = frame(spark, "trx_days int, second_of_day int", [(182, 86399), (0, -1), (2**31 - 1, 0)])
+    times = [(182, 86399), (0, -1), (2**31 - 1, 0)]
+    drafts = frame(spark, "trx_days int, second_of_day int", times)
     expected = [
         (182, 86399, 15811199, datetime(2024, 12, 31, 23, 59, 59)),
         (0, -1, -1, datetime(2024, 7, 1, 23, 59, 59)),

@@ -24,8 +24,10 @@ def test_batch_summary(spark, data_dir):
     found = {row[:2]: row[2:] for row in rows(dashboard.batch_summary(spark, data_dir))}
     for column in ("trx_amount", "trx_seconds", "on_night", "prediction"):
         exact = f"list({column}::DOUBLE ORDER BY {column}) FILTER (isfinite({column}))"
-        for batch, values in sql_rows(data_dir, f"SELECT batch_id, {exact} FROM served_log GROUP BY 1"):
-            n, mean, deviation, least, p25, p50, p75, greatest = figures = found.pop((batch, column))
+        statement = f"SELECT batch_id, {exact} FROM served_log GROUP BY 1"
+        for batch, values in sql_rows(data_dir, statement):
+            figures = found.pop((batch, column))
+            n, mean, deviation, least, p25, p50, p75, greatest = figures
             if not values:
                 assert figures == (0, *[None] * 7)
                 continue

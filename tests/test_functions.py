@@ -99,6 +99,7 @@ def test_strict_integers_allow_only_a_sign(spark):
 
 def test_draws_can_be_reproduced_outside_spark(spark):
     expected = {
-        key: int(hashlib.md5(f"near:0:{key}".encode()).hexdigest()[:13], 16) for key in (7, -1, 2**62)
+        key: int(hashlib.md5(f"near:0:{key}".encode()).hexdigest()[:13], 16)
+        for key in (7, -1, 2**62)
     }
     check(spark, "bigint", lambda key: hashing.draw("near", F.lit(0), key), expected)

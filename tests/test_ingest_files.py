@@ -54,7 +54,8 @@ def test_a_restart_reads_only_new_files_however_old_they_look(spark, tmp_path, o
     assert_rows(ingest.published_records(spark, outputs.topic).select("trx_id"), [(1,), (1,), (2,)])
     set_aside = ingest.read_quarantine(spark, outputs.quarantine).select("raw_text")
     assert_rows(set_aside, [("",), ("né",), ('{"V0":3}',)])
-    listed = {Path(row[0]).name: row[1:] for row in rows(ingest.read_manifest(spark, outputs.manifest))}
+    manifest = rows(ingest.read_manifest(spark, outputs.manifest))
+    listed = {Path(row[0]).name: row[1:] for row in manifest}
     assert listed == {"a.csv": (4, 1, 2 * len(line(1)) + 3), "b.csv": (2, 0, len(line(2)) + 8)}
 
 
@@ -71,14 +72,16 @@ def test_a_job_will_not_read_its_own_staging_files(spark, tmp_path, outputs):
         ingest.ingest_feed(spark, source, replace(outputs, staging=f"file:{source}/staged"))
 
 
-def test_corrections_win_across_lines_files_and_streams_that_share_a_topic(spark, tmp_path, outputs):
-    land(tmp_path / "lines", "z.txt", "\n".join([line(1, 1), line(2, 1), line(3, 1), line(1, 2)]), 100)
+def test_corrections_win_across_lines_files_and_streams(spark, tmp_path, outputs):
+    first_file = "\n".join([line(1, 1), line(2, 1), line(3, 1), line(1, 2)])
+    land(tmp_path / "lines", "z.txt", first_file, 100)
     ingest.ingest_feed(spark, land(tmp_path / "lines", "a.txt", line(2, 3), 200), outputs)
     bodies = land(tmp_path / "bodies", "b.json", '{"V0": 3, "V4": 4, "V6": 0}', 300)
     ingest.ingest_payloads(spark, bodies, replace(outputs, checkpoint=str(tmp_path / "other")))
 
     history = land(tmp_path / "history", "h.csv", "header\n1,,,,5,,,1,,,\n2,,,,5,,,0,,,")
-    route = scoring.Route(outputs.topic, *(str(tmp_path / name) for name in ("served", "bad", "state")))
+    places = [str(tmp_path / name) for name in ("served", "rejects", "state")]
+    route = scoring.Route(outputs.topic, *places)
     scoring.train_and_score(spark, history, route, AMOUNT_AND_LABEL, history_format="csv")
     served = served_table(spark, route.target, SERVED).read()
     expected = [(1, 2.0, 1.0), (2, 3.0, 1.0), (3, 4.0, 0.0)]

@@ -143,7 +143,8 @@ def test_a_period_without_two_known_classes_has_no_model(spark, tmp_path):
         {"trx_id": day, "trx_days": day, "trx_amount": 5.0, "is_fraud": label}
         for day, label in [(20, 0.0), (21, 1.0), (28, 0.0)]
     ]
-    report = modelling.walk_forward_backtest(spark, write_tables(tmp_path, labelled_history=history))
+    folder = write_tables(tmp_path, labelled_history=history)
+    report = modelling.walk_forward_backtest(spark, folder)
     assert_rows(report, [(1, 1, 1, None, None, None)])
 
 
@@ -178,7 +179,8 @@ def test_behaviour_scores_ignore_young_labels_and_later_listings(spark, awkward_
 
 
 def test_segments_are_a_settled_clustering_in_order_of_amount(spark, data_dir):
-    _, counts, amounts, nights, labels = np.array(rows(modelling.client_segments(spark, data_dir))).T
+    found = rows(modelling.client_segments(spark, data_dir))
+    _, counts, amounts, nights, labels = np.array(found).T
     points = np.column_stack([np.log(counts), amounts, nights])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(labels) == set(range(5))
@@ -207,7 +209,8 @@ def test_planted_anomalies_rank_first_for_the_right_reasons(spark, tmp_path):
         }
         return {"trx_id": trx_id, "client_id": client, **usual, **odd}
 
-    planted = [purchase(3000, 1, trx_amount=250.0, terminal_id=None), purchase(3001, 2, terminal_id=7)]
+    planted = [purchase(3000, 1, trx_amount=250.0, terminal_id=None)]
+    planted += [purchase(3001, 2, terminal_id=7)]
     planted += [purchase(3002 + n, 3, trx_datetime=at(12 * 3600 + n)) for n in range(4)]
     folder = write_tables(
         tmp_path,
@@ -252,6 +255,7 @@ def test_the_served_row_is_that_of_the_latest_scorable_message(spark, data_dir,
 
 def test_label_free_scoring_keeps_the_latest_probability(spark, awkward_dir):
     line = newton_fit(*examples(awkward_dir))
-    latest = latest_messages(awkward_dir, "trx_id, msg_offset, trx_amount", ["trx_id", "trx_amount"])
+    columns = "trx_id, msg_offset, trx_amount"
+    latest = latest_messages(awkward_dir, columns, ["trx_id", "trx_amount"])
     expected = [(*row, *verdict(line, row[-1])) for row in latest]
     assert_rows(live.stream_score_without_label(spark, awkward_dir), expected, TOLERANCE)

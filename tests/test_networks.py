@@ -11,8 +11,8 @@ LINK = "client_id bigint, terminal_id bigint, trx_days int"
 
 def test_a_long_chain_and_a_big_star_contract_in_few_steps(spark, monkeypatch):
     steps = []
-    stash = components.stash_counted
-    monkeypatch.setattr(components, "stash_counted", lambda df: steps.append(1) or stash(df))
+    stash = components.stash
+    monkeypatch.setattr(components, "stash", lambda df: steps.append(1) or stash(df))
     chain, star = range(2000), range(2000, 4000)
     edges = [*pairwise(chain), *[(star[-1], leaf) for leaf in star], (0, 1)]
     labelled = components.with_component(
@@ -39,7 +39,8 @@ def test_rings_in_a_sparse_random_graph(spark, tmp_path):
         for number in range(330)
     ]
     folder = write_tables(tmp_path, labelled_history=frauds)
-    assert_matches_sql(investigation.fraud_rings(spark, folder), folder, investigation_sql.FRAUD_RINGS)
+    rings = investigation.fraud_rings(spark, folder)
+    assert_matches_sql(rings, folder, investigation_sql.FRAUD_RINGS)
 
 
 def test_hops_follow_the_shortest_path_to_the_smallest_source(spark):

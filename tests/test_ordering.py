@@ -47,7 +47,8 @@ def test_previous_row_is_found_across_cuts(df, events):
     for number, key, _, _ in sorted(events, key=lambda event: (event[2], event[0])):
         expected.append((number, last.get(key)))
         last[key] = number
-    assert_rows(with_previous(df, BY_TIME_AND_ID, {"before": "id"}).select("id", "before"), expected)
+    found = with_previous(df, BY_TIME_AND_ID, {"before": "id"})
+    assert_rows(found.select("id", "before"), expected)
 
 
 def test_running_totals_include_ties(df, events):
@@ -74,7 +75,7 @@ def test_trailing_totals_are_open_at_the_far_end(df, events):
     expected = [
         (
             number,
-            *[total(events, lambda k, t: k == key and 0 <= time - t < span) for span in spans.values()],
+            *[total(events, lambda k, t: k == key and 0 <= time - t < n) for n in spans.values()],
         )
         for number, key, time, _ in events
     ]

@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from tests.support import final_plan
 from tillwatch.operators.joins import lookup
-from tillwatch.plans import backtesting, dashboard, detection, ingestion, labelling, preparation, proximity
+from tillwatch.plans import (
+    backtesting,
+    dashboard,
+    detection,
+    ingestion,
+    labelling,
+    preparation,
+    proximity,
+)
 from tillwatch.session import temporary_settings
 
 # What a cluster's sizes lead to: no table can be broadcast, and a hot partition is oversized.
@@ -19,7 +27,8 @@ LARGE_TABLES = {
 
 
 def test_a_hot_key_is_split_even_between_aggregations_on_that_key(spark):
-    facts = spark.range(0, 50_000, 1, 8).selectExpr("if(id % 10 = 0, id, 3) AS key", "hash(id) AS n")
+    ids = spark.range(0, 50_000, 1, 8)
+    facts = ids.selectExpr("if(id % 10 = 0, id, 3) AS key", "hash(id) AS n")
     dimension = spark.range(100).groupBy(F.col("id").alias("key")).count()
     with temporary_settings(spark, LARGE_TABLES):
         joined = lookup(facts, dimension, ["key"]).groupBy("key").agg(F.max("n"), F.max("count"))
@@ -38,7 +47,8 @@ def test_a_hot_key_is_split_even_between_aggregations_on_that_key(spark):
 )
 def test_joins_need_neither_a_broadcast_nor_all_pairs(spark, awkward_dir, plan):
     with temporary_settings(spark, LARGE_TABLES):
-        assert not re.search("Broadcast|Cartesian|SinglePartition", final_plan(plan(spark, awkward_dir)))
+        executed = final_plan(plan(spark, awkward_dir))
+    assert not re.search("Broadcast|Cartesian|SinglePartition", executed)
 
 
 def test_a_panel_reads_only_its_columns_and_reduces_before_it_shuffles(spark, awkward_dir):

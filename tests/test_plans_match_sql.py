@@ -12,7 +12,9 @@ from tillwatch.cli import commands
 def plans_with_sql():
     for plan in commands().values():
         beside = f"{plan.__module__}_sql"
-        statements = vars(importlib.import_module(beside)) if importlib.util.find_spec(beside) else {}
+        if not importlib.util.find_spec(beside):
+            continue
+        statements = vars(importlib.import_module(beside))
         if statement := statements.get(plan.__name__.upper()):
             yield pytest.param(plan, statement, id=plan.__name__)
 

@@ -18,7 +18,8 @@ def test_a_distance_of_exactly_the_radius_is_out(spark):
 
 def test_the_plane_has_no_bounds(spark):
     places = [(1, 1e300, -1e300), (2, 2e300, -1e300), (3, -1.7e308, 1.7e308)]
-    pairs = spatial.radius_join(table(spark, "cardholders", places), table(spark, "terminals", places))
+    cardholders, terminals = table(spark, "cardholders", places), table(spark, "terminals", places)
+    pairs = spatial.radius_join(cardholders, terminals)
     assert_rows(pairs, [(1, 1, 0.0), (2, 2, 0.0), (3, 3, 0.0)])
 
 

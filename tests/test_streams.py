@@ -87,7 +87,8 @@ def test_a_late_row_joins_two_sessions(arrive):
 
 
 def test_a_late_row_alerts_a_transaction_seen_earlier(arrive):
-    assert not rows(arrive(live.stream_velocity_alerts, card_transactions=uses(600, 700, 800, 1100)))
+    four_uses = uses(600, 700, 800, 1100)
+    assert not rows(arrive(live.stream_velocity_alerts, card_transactions=four_uses))
     alerts = arrive(live.stream_velocity_alerts, card_transactions=uses(500, 501))
     assert_rows(alerts.select("trx_id", "recent_count"), [(800, 5), (1100, 5)])
 
@@ -102,12 +103,14 @@ def test_a_lateness_limit_drops_only_rows_behind_it(arrive):
 
 def test_a_rewrite_lowers_a_maximum_and_removes_an_emptied_card(arrive):
     def writes(*values):
-        return [dict(zip(("write_seq", "trx_id", "client_id", "trx_amount"), row)) for row in values]
+        names = ("write_seq", "trx_id", "client_id", "trx_amount")
+        return [dict(zip(names, row, strict=True)) for row in values]
 
     arrive(live.stream_client_panels, served_log=writes((2, 1, None, 90.0), (3, 2, None, 40.0)))
     arrive(live.stream_client_panels, served_log=writes((4, 3, 8, 5.0), (1, 2, 9, 999.0)))
     report = arrive(live.stream_client_panels, served_log=writes((5, 1, None, 1.0), (6, 3, 7, 5.0)))
-    assert_rows(report.select("client_id", "trx_count", "max_amount"), [(None, 2, 40.0), (7, 1, 5.0)])
+    expected = [(None, 2, 40.0), (7, 1, 5.0)]
+    assert_rows(report.select("client_id", "trx_count", "max_amount"), expected)
 
 
 def test_heavy_terminals_are_found_even_if_light_in_most_batches(arrive):
@@ -174,7 +177,8 @@ def test_online_learning_equals_a_fresh_fit_on_the_latest_labels(spark, arrive,
     with failure_after_write(2):
         arrive(plan, topic_messages=messages(1000, *revised, (5000, 1.0)))
     scored = arrive(plan).where("trx_id IN (1299, 5000)")
-    assert_rows(scored.select("trx_id", "model_version", "prediction"), [(1299, 0, 0.0), (5000, 1, 1.0)])
+    expected = [(1299, 0, 0.0), (5000, 1, 1.0)]
+    assert_rows(scored.select("trx_id", "model_version", "prediction"), expected)
 
     known = [(row["trx_amount"], row["is_fraud"]) for row in HISTORY]
     known += [(amount, float(label)) for _, amount, label in revised + wave[20:]]

@@ -82,7 +82,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = subcommands.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)
         _add_options(command, job)
-        command.add_argument("--save", metavar="PATH", help="write the result instead of showing it")
+        command.add_argument("--save", metavar="PATH", help="write the result, not show it")
     return parser
 
 

@@ -1,6 +1,10 @@
 """Arithmetic that tolerates dirty values."""
 
+import json
 import math
+import operator
+from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +20,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def integer_array(values: Iterable[int], kind: str) -> Column:
+    """A constant array, sent as one text where ``lit`` would make a JVM call per element."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{kind}>")
+
+
 def finite(value: ColumnOrName) -> Column:
     """The value, or null if it is NaN or infinite."""
     return F.when(F.abs(value) < math.inf, as_column(value))
@@ -26,6 +35,16 @@ def holds(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def all_of(conditions: Iterable[Column]) -> Column:
+    """Whether all the conditions hold."""
+    return reduce(operator.and_, conditions)
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether any of the conditions holds."""
+    return reduce(operator.or_, conditions)
+
+
 def or_zero(value: ColumnOrName) -> Column:
     """The value, or 0 if it is null."""
     return F.coalesce(value, F.lit(0))

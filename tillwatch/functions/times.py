@@ -35,12 +35,6 @@ def instant(epoch_seconds: Column) -> Column:
     return F.timestamp_seconds(F.when(in_range, epoch_seconds))
 
 
-def wall_clock_seconds(time: ColumnOrName) -> Column:
-    """The epoch second of a timestamp without a zone, read as UTC."""
-    days = F.unix_date(as_column(time).cast("date")).cast("bigint")
-    return days * DAY + F.hour(time) * HOUR + F.minute(time) * 60 + F.second(time)
-
-
 def second_of_day(time: ColumnOrName) -> Column:
     """Seconds since midnight UTC."""
     return F.pmod(F.unix_seconds(time), F.lit(DAY))

@@ -90,7 +90,7 @@ def anomaly_scores(
 
 
 def _with_records(rows: DataFrame) -> DataFrame:
-    """Add the totals of the row's ``card`` and ``terminal``, and its card's ``uses`` in its slot."""
+    """Add the totals of the row's ``card`` and ``terminal``, and the card's ``uses`` in a slot."""
     size = F.col("size")
     totals = [
         F.count("*").alias("rows"),
@@ -120,7 +120,7 @@ def _amount_surprise(record: Column, population: Row) -> Column:
 
 
 def _place_surprise(population: Row) -> Column:
-    """Paying far from home is no surprise at a terminal where everybody does, such as a web shop."""
+    """Paying far from home is no surprise where everybody does, such as at a web shop."""
     terminal = F.col("terminal")
     others_far = terminal["far"] - 1 + _PRIOR_ROWS * population.far_share
     return F.when(F.col("far"), -F.log(others_far / (terminal["rows"] - 1 + _PRIOR_ROWS)))

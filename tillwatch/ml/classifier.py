@@ -9,7 +9,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numbers import finite, or_zero
+from tillwatch.functions.numbers import all_of, finite, or_zero
 from tillwatch.operators.backtests import is_labelled
 from tillwatch.sources.tables import current_version, publish_version
 
@@ -28,7 +28,7 @@ FINE_TOLERANCE = 1e-10
 
 def is_usable(features: Sequence[str]) -> Column:
     """Whether a row can be learnt from: its label is 0 or 1 and all its features are finite."""
-    return F.least(is_labelled(), *[finite(name).isNotNull() for name in features])
+    return is_labelled() & all_of(finite(name).isNotNull() for name in features)
 
 
 def tally(rows: DataFrame, features: Sequence[str], *by: Column | str) -> DataFrame:

@@ -102,7 +102,7 @@ def fit_summary(model: PipelineModel, examples: DataFrame) -> DataFrame:
 
 
 def holdout(history: DataFrame, first_test_day: int) -> DataFrame:
-    """One row: the amount model's quality from ``first_test_day`` on, trained on the days before."""
+    """One row: the amount model's quality from ``first_test_day`` on, trained on earlier days."""
     held_out = (F.col("trx_days") >= first_test_day).alias("held_out")
     examples = checkpoint(classifier.tally(history, AMOUNT_ONLY, held_out))
     training = examples.where(~F.col("held_out"))
@@ -167,7 +167,8 @@ def walk_forward(history: DataFrame, period_days: int, label_delay: int) -> Data
         )
     )
     # At most four rows per period.
-    sizes = examples.groupBy("period_no", "known_from", "is_fraud").agg(_rows().alias("n")).collect()
+    groups = examples.groupBy("period_no", "known_from", "is_fraud")
+    sizes = groups.agg(_rows().alias("n")).collect()
     periods = sorted({size.period_no for size in sizes} - {0})
     known = {period: [size for size in sizes if size.known_from <= period] for period in periods}
     models = _fit_each(

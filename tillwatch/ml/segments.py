@@ -59,7 +59,7 @@ def _standardised(habits: DataFrame) -> DataFrame:
         "nightliness": F.col("night_share"),
     }
     spreads = habits.agg(
-        *[F.struct(F.avg(axis), F.stddev(axis), F.min(axis) < F.max(axis)) for axis in axes.values()]
+        *[F.struct(F.avg(x), F.stddev(x), F.min(x) < F.max(x)) for x in axes.values()]
     ).first()
     scaled = {
         name: (axis - mean) / deviation if varies and deviation else F.lit(0.0)

@@ -28,7 +28,10 @@ def _is_fraud() -> Column:
 
 def _with_rates(df: DataFrame, caught: Column, flagged: Column, frauds: Column) -> DataFrame:
     return df.withColumns(
-        {"precision_rate": F.try_divide(caught, flagged), "recall_rate": F.try_divide(caught, frauds)}
+        {
+            "precision_rate": F.try_divide(caught, flagged),
+            "recall_rate": F.try_divide(caught, frauds),
+        }
     )
 
 
@@ -112,7 +115,7 @@ def confusion_by_day(served: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def delayed_risk(history: DataFrame, subject: str, days: int, delay: int) -> DataFrame:
-    """Per subject and day with a row, the fraud rate of the ``days`` days ending ``delay`` before."""
+    """Per subject and day in use, the fraud rate of the ``days`` days ending ``delay`` before."""
     # The window sees one row per day, so the calendar bounds it however busy the subject is.
     known = (
         Window.partitionBy(subject)
@@ -183,7 +186,8 @@ def entry_yield(history: DataFrame, watchlist: DataFrame, subject: str, days: in
 
 def recall_by_scenario(served: DataFrame, history: DataFrame) -> DataFrame:
     """Per kind of fraud, how many cases the served verdict caught, missed or never judged."""
-    frauds = history.where(_is_fraud()).join(served.select("trx_id", "prediction"), "trx_id", "left")
+    verdicts = served.select("trx_id", "prediction")
+    frauds = history.where(_is_fraud()).join(verdicts, "trx_id", "left")
     caught, missed = F.count_if(F.col("prediction") == 1), F.count_if(F.col("prediction") == 0)
     return frauds.groupBy("fraud_scenario").agg(
         caught.alias("caught"),

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.joins import lookup
-from tillwatch.workspace import stash_counted
+from tillwatch.workspace import stash
 
 
 def with_component(nodes: DataFrame, edges: DataFrame, node: str) -> DataFrame:
@@ -19,11 +19,11 @@ def with_component(nodes: DataFrame, edges: DataFrame, node: str) -> DataFrame:
     ``edges`` has the 64-bit node ids ``a`` and ``b``. A node without edges is its own component.
     """
     moves = []
-    edges, remaining = stash_counted(_simplify(edges))
-    while remaining:
+    edges = stash(_simplify(edges))
+    while not edges.isEmpty():
         move = _choose_groups(edges, seed=len(moves))
         moves.append(move)
-        edges, remaining = stash_counted(_simplify(_follow(_follow(edges, "a", move), "b", move)))
+        edges = stash(_simplify(_follow(_follow(edges, "a", move), "b", move)))
 
     labelled = nodes.withColumn("component", F.col(node))
     if not moves:
@@ -56,4 +56,5 @@ def _choose_groups(edges: DataFrame, seed: int) -> DataFrame:
 def _follow(df: DataFrame, column: str, move: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` with their groups; nodes that ``move`` lacks stay."""
     step = move.select(F.col("member").alias(column), F.col("group").alias("_group"))
-    return lookup(df, step, [column]).withColumn(column, F.coalesce("_group", column)).drop("_group")
+    joined = lookup(df, step, [column])
+    return joined.withColumn(column, F.coalesce("_group", column)).drop("_group")

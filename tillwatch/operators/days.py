@@ -20,6 +20,12 @@ def day_count(df: DataFrame) -> int:
     return 0 if last is None else max(last + 1, 0)
 
 
+def days_leading_up_to(df: DataFrame, reach: int) -> list[int]:
+    """The days from 0 on that have a row within ``reach`` days, counting themselves."""
+    used = df.select("trx_days").where(F.col("trx_days") >= 0).distinct().collect()
+    return sorted({day - back for (day,) in used for back in range(min(reach, day + 1))})
+
+
 def day_spine(spark: SparkSession, days: int) -> DataFrame:
     """``trx_days`` from 0 up to, but not including, ``days``."""
     return spark.range(days).select(F.col("id").cast("int").alias("trx_days"))

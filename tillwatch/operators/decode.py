@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions import documents, text
-from tillwatch.functions.numbers import ColumnOrName, as_column, floor_div, holds, or_zero
+from tillwatch.functions.numbers import ColumnOrName, any_of, as_column, floor_div, holds, or_zero
 from tillwatch.operators.enrich import with_ingest_time
 from tillwatch.operators.layout import restore_columns
 from tillwatch.operators.ordering import Series, with_running_totals
@@ -105,7 +105,10 @@ def feed_records(lines: DataFrame, accept_json: bool = True) -> DataFrame:
 
     JSON members may have masked or current names. See ``_ingest_rows`` for the columns.
     """
-    routed = route_by_format(lines) if accept_json else lines.withColumn("line_format", F.lit("csv"))
+    if accept_json:
+        routed = route_by_format(lines)
+    else:
+        routed = lines.withColumn("line_format", F.lit("csv"))
     is_json = F.col("line_format") == "json"
     names = [*MASKED_NAMES.values(), *CURRENT_NAMES.values()]
     parsed = parse_json_lines(routed, F.when(is_json, F.col("line_text")), names)
@@ -202,7 +205,7 @@ def history_records(lines: DataFrame) -> DataFrame:
         parse_csv_lines(lines, "line_text", HISTORY),
         {name: text.strict_value(csv[name], kind) for name, kind in HISTORY.items()},
     )
-    unreadable = F.greatest(*[csv[name].isNotNull() & F.col(name).isNull() for name in HISTORY])
+    unreadable = any_of(csv[name].isNotNull() & F.col(name).isNull() for name in HISTORY)
     return typed.select(
         *HISTORY, (~F.col("right_width") | unreadable).alias("malformed"), "right_width"
     )
@@ -222,7 +225,7 @@ def decode_messages(messages: DataFrame, layout: Layout = RECORD) -> DataFrame:
 
 def message_status(required: Iterable[str]) -> Column:
     """``unreadable``, ``incomplete`` if a ``required`` field is null, or ``ok``."""
-    lacking = F.greatest(F.lit(False), *[F.col(field).isNull() for field in required])
+    lacking = any_of(F.col(field).isNull() for field in required)
     return F.when(~F.col("readable"), "unreadable").when(lacking, "incomplete").otherwise("ok")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.session import shuffle_partitions
-from tillwatch.workspace import stash_counted
+from tillwatch.workspace import stash
 
 # The most rows of a narrow dimension that a stream broadcasts: some tens of megabytes.
 BROADCAST_ROWS = 500_000
@@ -41,8 +41,8 @@ def stream_lookup(stream: DataFrame, dimension: DataFrame, keys: Sequence[str])
 
     The dimension is broadcast if its counted rows are few, and met in a salted join otherwise.
     """
-    fixed, size = stash_counted(dimension)
-    if size <= BROADCAST_ROWS:
+    fixed = stash(dimension)
+    if fixed.count() <= BROADCAST_ROWS:
         return stream.join(F.broadcast(fixed), list(keys), "left")
     salt = F.spark_partition_id()
     return salted_join(stream, fixed.hint("merge"), keys, salt, _STREAM_LANES, "left")

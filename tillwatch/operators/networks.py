@@ -1,6 +1,6 @@
 """Cases and suspicion in the network of cards, terminals and listings."""
 
-from itertools import product
+from itertools import count, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from tillwatch.operators.joins import lookup
 from tillwatch.operators.layout import merge_feeds
 from tillwatch.operators.spatial import HOME_RADIUS, check_radius, sites, tiled_join
 from tillwatch.operators.watchlists import entries
-from tillwatch.workspace import checkpoint, stash, stash_counted
+from tillwatch.workspace import checkpoint, stash
 
 # Risk spreading writes its state out after this many steps, so that its lineage stays short.
 _STEPS_PER_STASH = 5
@@ -109,7 +109,7 @@ def _cluster_links(
         return df.toDF(*[f"to_{name}" for name in df.columns])
 
     def days_between(first: str, last: str) -> Column:
-        """From the days ``first`` to ``last`` to the neighbouring cluster's; at most 0 if they meet."""
+        """The gap between the days ``first`` to ``last`` and those of the neighbouring cluster."""
         after = F.col(first).cast("bigint") - F.col("to_last_day")
         return F.greatest(after, F.col("to_start_day").cast("bigint") - F.col(last))
 
@@ -188,21 +188,21 @@ def exposure_hops(transactions: DataFrame, watchlist: DataFrame, days: int) -> D
     recent = transactions.where(F.col("trx_days") > today - days)
     links = stash(payment_links(recent))
 
-    def next_layer(frontier: DataFrame, via: str, to: str, behind: DataFrame | None):
+    def next_layer(frontier: DataFrame, via: str, to: str, behind: DataFrame) -> DataFrame:
         reached = lookup(links, frontier, [via], "inner").groupBy(to)
         layer = reached.agg(F.min("source_terminal_id").alias("source_terminal_id"))
-        return stash_counted(layer if behind is None else layer.join(behind, to, "left_anti"))
+        return stash(layer.join(behind, to, "left_anti"))
 
     terminals = (
         watchlist.where(F.col("start_day").between(today - days + 1, today))
         .select("terminal_id", F.col("terminal_id").alias("source_terminal_id"))
         .distinct()
     )
-    clients, layers, size = None, [], 1
-    while size:
-        clients, size = next_layer(terminals, "terminal_id", "client_id", clients)
-        hops = F.lit(2 * len(layers) + 1).alias("hops")
-        layers.append(clients.select("client_id", hops, "source_terminal_id"))
-        if size:
-            terminals, size = next_layer(clients, "client_id", "terminal_id", terminals)
+    clients, layers = links.limit(0), []
+    for hops in count(1, step=2):
+        clients = next_layer(terminals, "terminal_id", "client_id", behind=clients)
+        layers.append(clients.select("client_id", F.lit(hops).alias("hops"), "source_terminal_id"))
+        if clients.isEmpty():
+            break
+        terminals = next_layer(clients, "client_id", "terminal_id", behind=terminals)
     return merge_feeds(*layers)

@@ -6,7 +6,7 @@ into *pieces*. A group gets cuts in proportion to its size, so most get none. Wi
 piece, and what crosses a cut is carried by a few copied rows and a small table of piece totals.
 The sample only decides where the work is divided; results are exact.
 
-Piece ``2n`` lies between the group's cuts ``n - 1`` and ``n``. Piece ``2n + 1`` is cut ``n`` itself.
+Piece ``2n`` lies between the group's cuts ``n - 1`` and ``n``. Piece ``2n + 1`` is cut ``n``.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,7 +16,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numbers import ColumnOrName, as_column, or_zero
+from tillwatch.functions.numbers import ColumnOrName, as_column, integer_array
 from tillwatch.operators.joins import lookup
 from tillwatch.session import shuffle_partitions
 from tillwatch.workspace import checkpoint
@@ -64,7 +64,7 @@ def with_previous(df: DataFrame, series: Series, values: Mapping[str, ColumnOrNa
 def with_running_totals(
     df: DataFrame, series: Series, measures: Mapping[str, Column]
 ) -> DataFrame:
-    """Add ``running_<measure>``, up to the row and its ties, and the group's ``total_<measure>``."""
+    """Add ``running_<measure>``, up to the row and its ties, and the whole ``total_<measure>``."""
     return _cumulate(df, series, measures, lags=[0]).select(
         *df.columns,
         *[F.col(f"_until0_{name}").alias(f"running_{name}") for name in measures],
@@ -100,9 +100,8 @@ def with_position(ordered: DataFrame, name: str) -> DataFrame:
     partition = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(numbered.groupBy(partition).count().collect())
     before = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
-    starts = F.expr(f"array({', '.join(f'{start}L' for start in before)})")
     row = F.col(name).bitwiseAND(2**_ROW_BITS - 1)
-    return numbered.withColumn(name, F.get(starts, partition) + row)
+    return numbered.withColumn(name, F.get(integer_array(before, "bigint"), partition) + row)
 
 
 def sort_chronologically(df: DataFrame, tiebreak: str = "trx_id") -> DataFrame:
@@ -159,7 +158,7 @@ def _with_pieces(df: DataFrame, series: Series, lags: Sequence[int]) -> DataFram
 def _cumulate(
     df: DataFrame, series: Series, measures: Mapping[str, Column], lags: Sequence[int]
 ) -> DataFrame:
-    """Add ``_until<i>_<measure>``, the sum up to ``lags[i]`` before the row, and ``_total_<measure>``.
+    """Add ``_total_<measure>`` and ``_until<i>_<measure>``, the sum up to ``lags[i]`` earlier.
 
     For each lag, a row starts to count in the piece that holds its own place plus the lag, so it is
     copied there. Later pieces get its share through the table of piece totals.
@@ -198,7 +197,7 @@ def _sum_within_pieces(copies: DataFrame, series: Series, lag_of: Mapping[str, i
     scattered = copies.withColumn("_scatter", F.when(F.col("_on_cut"), F.hash(*series.row_id)))
     piece = Window.partitionBy(*series.keys, "_piece", "_scatter").orderBy(*series.sort_columns)
     whole = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    until = {lag: piece.rangeBetween(Window.unboundedPreceding, -lag) for lag in set(lag_of.values())}
+    until = {lag: piece.rangeBetween(Window.unboundedPreceding, -lag) for lag in lag_of.values()}
     sums = []
     for share, lag in lag_of.items():
         summed = F.sum(f"_share{share}")
@@ -213,11 +212,12 @@ def _sum_across_pieces(copies: DataFrame, series: Series, shares: Sequence[str])
 
     A cut carries its own rows too. The result has at most three rows for each cut.
     """
-    partition = f"PARTITION BY {', '.join(series.keys)}" if series.keys else ""
+    group = ["_divided", *series.keys]
+    partition = f"PARTITION BY {', '.join(group)}"
     so_far = f"OVER ({partition} ORDER BY _piece)"
     return (
         copies.where("_divided")
-        .groupBy(*series.keys, "_piece", "_on_cut")
+        .groupBy(*group, "_piece", "_on_cut")
         .agg(*[F.expr(f"sum(_share{s}) AS _sum{s}") for s in shares])
         .selectExpr(
             *series.keys,

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numbers import finite, holds
+from tillwatch.functions.numbers import all_of, finite, holds
 from tillwatch.operators.keys import distinct_transactions
 
 PROFILE = ("average_amount", "amount_std_dev", "avg_transactions_per_day")
@@ -39,7 +39,8 @@ def profile_changes(stored: DataFrame, observed: DataFrame) -> DataFrame:
         return new.eqNullSafe(old) | (F.abs(new - old) <= _NOISE * (1 + F.abs(old)))
 
     before = stored.withColumnsRenamed({name: f"stored_{name}" for name in PROFILE})
-    up_to_date = F.least(*[holds(agrees(name)) for name in PROFILE], holds(F.col("outcome") != "kept"))
+    merged_before = holds(F.col("outcome") != "kept")
+    up_to_date = all_of([merged_before, *[holds(agrees(name)) for name in PROFILE]])
     outcome = F.when(F.col("outcome").isNull(), "inserted").otherwise("updated")
     return (
         observed.join(before, "client_id", "left")

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numbers import finite, floor_div
+from tillwatch.functions.numbers import any_of, finite, floor_div
 from tillwatch.functions.times import DAY, midnight_second, utc_date
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.layout import merge_feeds
@@ -28,7 +28,7 @@ def validate(
     elapsed = F.unix_seconds("trx_datetime") - midnight_second(origin)
     checks = {
         "repeated": F.col("copies") > 1,
-        "missing_field": F.greatest(*[F.col(name).isNull() for name in TRANSACTION]),
+        "missing_field": any_of(F.col(name).isNull() for name in TRANSACTION),
         "negative_amount": F.col("trx_amount") < 0,
         "unknown_client": unknown("client_id"),
         "unknown_terminal": unknown("terminal_id"),
@@ -67,12 +67,12 @@ def resend_audit(payload_records: DataFrame, line_records: DataFrame) -> DataFra
 
 
 def ingest_outcomes(**feeds: DataFrame) -> DataFrame:
-    """Per named feed of ingest rows and date of arrival, the rows published and refused, by reason."""
+    """Per named feed and date of arrival, the ingest rows published and refused, by reason."""
     outcome = F.coalesce("problem", F.lit("published")).alias("outcome")
     received = utc_date("ingested_at").alias("received_date")
     counted = (
         merge_feeds(
-            *[rows.select(F.lit(name).alias("feed"), received, outcome) for name, rows in feeds.items()]
+            *[df.select(F.lit(name).alias("feed"), received, outcome) for name, df in feeds.items()]
         )
         .groupBy("feed", "received_date", "outcome")
         .agg(F.count("*").alias("records"))

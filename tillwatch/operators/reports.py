@@ -68,7 +68,7 @@ def dashboard(
     where: Column | str | None = None,
     limits: Sequence[int | None] | None = None,
 ) -> DataFrame:
-    """All four panels in one table. ``limits`` holds each panel's row limit, or None for all rows."""
+    """All four panels in one table. ``limits`` holds each panel's row limit, or None for none."""
     limits = limits or [None] * len(_PANELS)
     if None in limits:
         scope = report_scope(served, where)

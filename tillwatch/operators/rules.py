@@ -5,13 +5,13 @@
 3. Stolen card: a fraction of what watched cards pay is picked, and its amounts are multiplied.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import finite, holds, or_zero
-from tillwatch.operators.days import day_count
 from tillwatch.operators.sampling import sample_exact_fraction, sample_keys_per_day
 from tillwatch.operators.watchlists import flag_terminal_watchlist, join_client_watchlist
 
@@ -40,7 +40,7 @@ def flag_large_amount(df: DataFrame, threshold: float = Rules.amount_threshold)
 
 
 def flag_amount_and_terminal(df: DataFrame, watchlist: DataFrame, rules: Rules) -> DataFrame:
-    """Rules 1 and 2, which judge each row alone and so also apply to streams."""
+    """Rules 1 and 2, which look at each row alone and so also apply to streams."""
     flagged = flag_large_amount(df, rules.amount_threshold)
     return flag_terminal_watchlist(flagged, watchlist, rules.terminal_watch_days)
 
@@ -109,10 +109,9 @@ def rule_hit_counts(labelled: DataFrame) -> DataFrame:
 
 
 def draw_watchlists(
-    transactions: DataFrame, cardholders: DataFrame, terminals: DataFrame, rules: Rules = Rules()
+    cardholders: DataFrame, terminals: DataFrame, days: Sequence[int], rules: Rules = Rules()
 ) -> tuple[DataFrame, DataFrame]:
-    """Draw a terminal and a client watchlist for every day up to the last transaction."""
-    days = day_count(transactions)
+    """Draw a terminal and a client watchlist with entries that start on each of the days."""
     return (
         sample_keys_per_day(terminals, "terminal_id", days, rules.terminals_per_day, tag="s2"),
         sample_keys_per_day(cardholders, "client_id", days, rules.clients_per_day, tag="s3"),
@@ -120,7 +119,7 @@ def draw_watchlists(
 
 
 def newly_listed(labelled: DataFrame, new_entries: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """The rows that new terminal listings raise to scenario 2, relabelled, with ``old_scenario``."""
+    """The rows that new terminal listings raise to scenario 2, with their ``old_scenario``."""
     below = labelled.where(F.col("fraud_scenario") < 2)
     return (
         flag_terminal_watchlist(below, new_entries, rules.terminal_watch_days, "_listed")

@@ -1,30 +1,34 @@
 """Samples of an exact size that come out the same however the rows are partitioned."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.hashing import digest, draw
-from tillwatch.functions.numbers import floor_div
+from tillwatch.functions.numbers import floor_div, integer_array
 from tillwatch.operators.joins import spread_by
 from tillwatch.operators.keys import top_per_group
 from tillwatch.operators.ordering import Series, with_running_totals
-from tillwatch.workspace import stash_counted
+from tillwatch.workspace import stash
 
 # A day's first sift lets through about this many keys for each one that is wanted.
 _SIFT_MARGIN = 32
 
 
-def sample_keys_per_day(keys: DataFrame, key: str, days: int, count: int, tag: str) -> DataFrame:
-    """Draw ``count`` of the unique ``keys`` for each ``start_day`` below ``days``, by ``draw_no``.
+def sample_keys_per_day(
+    keys: DataFrame, key: str, days: Sequence[int], count: int, tag: str
+) -> DataFrame:
+    """Draw ``count`` of the unique ``keys`` for each ``start_day`` in ``days``, by ``draw_no``.
 
     Every key is hashed once per day, but only those with small digests are ranked. Should a day
     come up short, the sift is widened until none does, so the draw is always the exact one.
     """
     population = keys.count()
-    wanted = min(count, population) * days
+    wanted = min(count, population) * len(days)
     tickets = (
-        spread_by(keys.select(key).where(F.lit(days > 0)), key)
-        .withColumn("start_day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+        spread_by(keys.select(key), key)
+        .withColumn("start_day", F.explode(integer_array(days, "int")))
         .withColumn("_digest", digest(tag, "start_day", key))
     )
     share = _SIFT_MARGIN * count / max(population, 1)
@@ -33,8 +37,8 @@ def sample_keys_per_day(keys: DataFrame, key: str, days: int, count: int, tag: s
         first = top_per_group(
             tickets.where(passed), ["start_day"], ["_digest", key], count, "draw_no"
         )
-        drawn, size = stash_counted(first.select("start_day", "draw_no", key))
-        if size == wanted or share >= 1:
+        drawn = stash(first.select("start_day", "draw_no", key))
+        if share >= 1 or drawn.count() == wanted:
             return drawn
         share *= 16
 

@@ -61,7 +61,8 @@ def with_home_distance(
         *[finite(f"{axis}_client_coordinate").alias(f"home_{axis}") for axis in _SPOT],
         *[finite(name).alias(name) for name in profile],
     )
-    located = lookup(lookup(transactions, holders, ["client_id"]), sites(terminals), ["terminal_id"])
+    located = lookup(transactions, holders, ["client_id"])
+    located = lookup(located, sites(terminals), ["terminal_id"])
     away = geometry.distance(point("home_"), point())
     return located.select(*transactions.columns, *profile, away.alias("distance"))
 
@@ -81,13 +82,10 @@ def tiled_join(
     With ``block_order``, ascending ``block`` numbers hold ascending ranges of that right column.
     """
 
-    def parts(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy(*keys).agg(F.ceil(F.count("*") / TILE_ROWS).alias(name))
-
     def each(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
-    sizes = parts(left, "_lanes").join(parts(right, "_blocks"), list(keys))
+    sizes = _tile_counts(left, right, keys)
     lanes = lookup(left, sizes, keys, "inner").select(
         *left.columns,
         F.pmod(F.xxhash64(*left.columns), "_lanes").alias("lane"),
@@ -112,6 +110,21 @@ def tiled_join(
     return merged.drop(*twins.values())
 
 
+def _tile_counts(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The number of ``_lanes`` and ``_blocks`` of each key that both sides have."""
+    is_left = F.col("is_left")
+    return (
+        left.select(*keys, F.lit(True).alias("is_left"))
+        .union(right.select(*keys, F.lit(False)))
+        .groupBy(*keys)
+        .agg(
+            F.ceil(F.count_if(is_left) / TILE_ROWS).alias("_lanes"),
+            F.ceil(F.count_if(~is_left) / TILE_ROWS).alias("_blocks"),
+        )
+        .where("_lanes > 0 AND _blocks > 0")
+    )
+
+
 def _in_own_cell(points: DataFrame, radius: float) -> DataFrame:
     return points.withColumns(
         {f"cell_{axis}": geometry.cell(F.col(axis), radius) for axis in _SPOT}

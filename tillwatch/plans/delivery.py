@@ -11,7 +11,7 @@ from tillwatch.operators import reports
 from tillwatch.schemas import MASKED_NAMES, SERVED
 from tillwatch.sources import deliveries
 from tillwatch.sources.served_store import served_table
-from tillwatch.sources.tables import Pace, read_raw_table, read_table
+from tillwatch.sources.tables import Pace, read_spread, read_table
 from tillwatch.streaming.ingest import IngestOutputs, ingest_feed
 from tillwatch.streaming.scoring import Route, run_scoring_stream
 from tillwatch.workspace import new_folder
@@ -19,20 +19,19 @@ from tillwatch.workspace import new_folder
 log = logging.getLogger(__name__)
 
 
-def daily_export(
-    spark: SparkSession, data_dir: str, output: str | None = None, delivery: str | None = None
-) -> DataFrame:
-    """Deliver the whole history to the folder ``output`` and return what that folder holds.
+def export_history(spark: SparkSession, data_dir: str, output: str, delivery: str) -> None:
+    """Deliver the whole history to the folder ``output``, unless that ``delivery`` is there."""
+    history = read_spread(spark, data_dir, "labelled_history")
+    written = deliveries.run_daily_export(history, output, delivery)
+    log.info("delivery %s %s", delivery, "was written" if written else "is already there")
 
-    The delivery is named after today unless ``delivery`` names it. It is sent twice, as a scheduler
-    would after a lost acknowledgement, and lands once.
-    """
+
+def daily_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Make today's delivery, retry it as a scheduler might, and return what the folder holds."""
     output = output or new_folder(spark, "deliveries")
-    delivery = delivery or datetime.now(UTC).date().isoformat()
-    history = read_raw_table(spark, data_dir, "labelled_history")
+    today = datetime.now(UTC).date().isoformat()
     for _ in range(2):
-        written = deliveries.run_daily_export(history, output, delivery)
-        log.info("delivery %s %s", delivery, "was written" if written else "is already there")
+        export_history(spark, data_dir, output, today)
     delivered = deliveries.read_deliveries(spark, output)
     return delivered.toDF(*[name.lower() for name in delivered.columns])
 
@@ -84,10 +83,10 @@ def delivery_to_dashboard(
     )
     route = Route(topic, f"{output}/served", f"{output}/rejects", f"{output}/scoring_checkpoint")
 
-    history = read_raw_table(spark, data_dir, "labelled_history")
+    history = read_table(spark, data_dir, "labelled_history")
     model = classifier.fit_classifier(history, classifier.AMOUNT_AND_LABEL)
     for day in range(1, days + 1):
-        deliveries.run_daily_export(history, landing, f"day-{day}")
+        export_history(spark, data_dir, landing, f"day-{day}")
         ingest_feed(spark, landing, ingest, pace=pace)
         run_scoring_stream(spark, model, route, pace)
     return reports.client_report(served_table(spark, route.target, SERVED).read())

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators import decode, quality
 from tillwatch.schemas import RECORD
-from tillwatch.sources.tables import Pace, read_raw_table, read_table, save_table, table_path
+from tillwatch.sources.tables import Pace, read_spread, read_table, save_table, table_path
 from tillwatch.sources.topic import encode_messages, own_records
 from tillwatch.streaming import ingest
 from tillwatch.streaming.scoring import archive_topic
@@ -54,7 +54,7 @@ def recover_legacy_messages(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Rewrite the messages that came under legacy or masked names as a topic that can be scored."""
-    recovered = decode.recover_messages(read_raw_table(spark, data_dir, "topic_messages"))
+    recovered = decode.recover_messages(read_spread(spark, data_dir, "topic_messages"))
     messages = encode_messages(recovered, F.array("msg_offset"), "msg_offset", "naming")
     stored = save_table(messages, f"{output or new_folder(spark, 'recovered')}/topic")
     return own_records(stored).select(
@@ -73,13 +73,13 @@ def assemble_multiline_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_resend_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions that the raw feeds delivered more than once, and whether amounts differ."""
     return quality.resend_audit(
-        decode.payload_records(read_raw_table(spark, data_dir, "wire_payloads")),
-        decode.feed_records(read_raw_table(spark, data_dir, "feed_lines")),
+        decode.payload_records(read_spread(spark, data_dir, "wire_payloads")),
+        decode.feed_records(read_spread(spark, data_dir, "feed_lines")),
     )
 
 
 def recover_multiline_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records that were posted over several lines, which the line-by-line ingest cannot read."""
+    """The records posted over several lines, which the line-by-line ingest cannot read."""
     lines = read_table(spark, data_dir, "feed_lines").where(F.col("channel") == "http")
     return decode.multiline_records(lines).select("source_id", "line_no", *RECORD, "ingested_at")
 
@@ -87,6 +87,6 @@ def recover_multiline_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_outcomes_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each feed is published or refused each day, and why, to spot a broken sender."""
     return quality.ingest_outcomes(
-        wire_payloads=decode.payload_records(read_raw_table(spark, data_dir, "wire_payloads")),
-        feed_lines=decode.feed_records(read_raw_table(spark, data_dir, "feed_lines")),
+        wire_payloads=decode.payload_records(read_spread(spark, data_dir, "wire_payloads")),
+        feed_lines=decode.feed_records(read_spread(spark, data_dir, "feed_lines")),
     )

@@ -15,7 +15,8 @@ smallest(node, root) USING KEY (node) AS (
 FRAUD_RINGS = f"""
 WITH RECURSIVE frauds AS (
     SELECT client_id, terminal_id, trx_days FROM labelled_history
-    WHERE is_fraud = 1 AND client_id IS NOT NULL AND terminal_id IS NOT NULL AND trx_days IS NOT NULL
+    WHERE is_fraud = 1
+        AND client_id IS NOT NULL AND terminal_id IS NOT NULL AND trx_days IS NOT NULL
 ), nodes AS (SELECT client_id AS node, count(*) AS n FROM frauds GROUP BY client_id),
 edges AS (
     SELECT DISTINCT f.client_id AS a, g.client_id AS b
@@ -44,7 +45,7 @@ FROM smallest s JOIN nodes n ON n.node = s.node JOIN nodes r ON r.node = s.root
 WATCHLIST_RISK_SPREAD = """
 WITH RECURSIVE links AS (
     SELECT DISTINCT client_id, terminal_id,
-        coalesce(terminal_id IN (SELECT terminal_id FROM terminal_watchlist), false)::DOUBLE AS prior
+        if(terminal_id IN (SELECT terminal_id FROM terminal_watchlist), 1, 0)::DOUBLE AS prior
     FROM card_transactions WHERE client_id IS NOT NULL AND terminal_id IS NOT NULL
 ), neighbours AS (
     SELECT 'terminal' AS kind, terminal_id AS node_id, prior, client_id AS other FROM links

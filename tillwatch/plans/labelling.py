@@ -1,6 +1,7 @@
 """Labelling ``card_transactions`` with the fraud rules, and working with the watchlists."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.numbers import finite
 from tillwatch.operators import rules as fraud_rules
 from tillwatch.operators import watchlists
+from tillwatch.operators.days import day_count, days_leading_up_to
 from tillwatch.operators.keys import distinct_transactions
 from tillwatch.operators.ordering import assign_chronological_ids
 from tillwatch.operators.rules import Rules
@@ -39,14 +41,18 @@ def _save_with_report(labelled: DataFrame, output: str) -> DataFrame:
     return stored
 
 
-def _draw(transactions: DataFrame, data_dir: str, rules: Rules) -> tuple[DataFrame, DataFrame]:
-    cardholders = read_table(transactions.sparkSession, data_dir, "cardholders")
-    terminals = read_table(transactions.sparkSession, data_dir, "terminals")
-    return fraud_rules.draw_watchlists(transactions, cardholders, terminals, rules)
+def _draw(
+    spark: SparkSession, data_dir: str, days: Sequence[int], rules: Rules
+) -> tuple[DataFrame, DataFrame]:
+    cardholders = read_table(spark, data_dir, "cardholders")
+    terminals = read_table(spark, data_dir, "terminals")
+    return fraud_rules.draw_watchlists(cardholders, terminals, days, rules)
 
 
 def _build_dataset(transactions: DataFrame, data_dir: str, output: str, rules: Rules) -> DataFrame:
-    drawn = _draw(transactions, data_dir, rules)
+    # Entries that could cover nothing are not drawn, so a wildly wrong day costs next to nothing.
+    days = days_leading_up_to(transactions, max(rules.terminal_watch_days, rules.client_watch_days))
+    drawn = _draw(transactions.sparkSession, data_dir, days, rules)
     labelled = fraud_rules.label_transactions(transactions, *drawn, rules)
     numbered = assign_chronological_ids(
         labelled.withColumnRenamed("trx_id", "source_trx_id"), "trx_id", tiebreak="source_trx_id"
@@ -114,7 +120,8 @@ def join_client_watchlist(
 
 def draw_daily_watchlists(spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> DataFrame:
     """A repeatable draw of terminals and cards for every day, as watchlists or audit samples."""
-    return watchlists.by_kind(*_draw(_transactions(spark, data_dir), data_dir, rules))
+    days = range(day_count(_transactions(spark, data_dir)))
+    return watchlists.by_kind(*_draw(spark, data_dir, days, rules))
 
 
 def sample_exact_third(spark: SparkSession, data_dir: str, denominator: int = 3) -> DataFrame:

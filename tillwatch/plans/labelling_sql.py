@@ -3,14 +3,21 @@
 from tillwatch.plans.preparation_sql import PREPARE_TRANSACTIONS
 from tillwatch.plans.sql_fragments import TRANSACTIONS, finite, large, listed, utc
 
+_ALL_DAYS = "(SELECT unnest(generate_series(0, max(trx_days))) AS d FROM card_transactions)"
 
-def _drawn(kind: str, table: str, tag: str, count: int) -> str:
+# Drafts can carry any day index, so for them only the days that can cover a row are listed.
+_DAYS_BEFORE_ROWS = """(
+    SELECT DISTINCT trx_days - back AS d FROM card_transactions, range(28) AS r(back) WHERE d >= 0
+)"""
+
+
+def _drawn(kind: str, days: str) -> str:
+    table, tag, count = ("terminals", "s2", 2) if kind == "terminal" else ("cardholders", "s3", 3)
     return f"""(
         SELECT d::INT AS start_day, {kind}_id, row_number() OVER (
             PARTITION BY d ORDER BY md5(concat_ws(':', '{tag}', d, {kind}_id)), {kind}_id
         )::INT AS draw_no
-        FROM {table}, (SELECT unnest(generate_series(0, max(trx_days))) AS d FROM card_transactions)
-        QUALIFY draw_no <= {count}
+        FROM {table}, {days} QUALIFY draw_no <= {count}
     )"""
 
 
@@ -41,21 +48,23 @@ def _labelled(terminals: str, clients: str) -> str:
     )"""
 
 
-_DRAWN_TERMINALS = _drawn("terminal", "terminals", "s2", 2)
-_DRAWN_CLIENTS = _drawn("client", "cardholders", "s3", 3)
+def _dataset(days: str) -> str:
+    return f"""
+    SELECT t.trx_id AS source_trx_id,
+        row_number() OVER (ORDER BY t.trx_datetime NULLS LAST, t.trx_id) - 1 AS trx_id,
+        {utc("t.trx_datetime")} AS trx_datetime, client_id, terminal_id, trx_amount, trx_seconds,
+        trx_days, is_fraud, fraud_scenario
+    FROM {_labelled(_drawn("terminal", days), _drawn("client", days))} t
+    """
+
+
 _LABELLED = _labelled("terminal_watchlist", "client_watchlist")
 
-BUILD_LABELLED_DATASET = f"""
-SELECT t.trx_id AS source_trx_id,
-    row_number() OVER (ORDER BY t.trx_datetime NULLS LAST, t.trx_id) - 1 AS trx_id,
-    {utc("t.trx_datetime")} AS trx_datetime, client_id, terminal_id, trx_amount, trx_seconds,
-    trx_days, is_fraud, fraud_scenario
-FROM {_labelled(_DRAWN_TERMINALS, _DRAWN_CLIENTS)} t
-"""
+BUILD_LABELLED_DATASET = _dataset(_ALL_DAYS)
 
 BUILD_DATASET_FROM_DRAFTS = f"""
 WITH card_transactions AS (SELECT * RENAME (draft_id AS trx_id) FROM ({PREPARE_TRANSACTIONS}))
-{BUILD_LABELLED_DATASET}
+{_dataset(_DAYS_BEFORE_ROWS)}
 """
 
 LABEL_TRANSACTIONS = f"""
@@ -77,8 +86,9 @@ SELECT trx_id, terminal_id, trx_days, {listed("t", "terminal")} AS listed FROM {
 JOIN_CLIENT_WATCHLIST = f"SELECT * FROM {_watched('client_watchlist')}"
 
 DRAW_DAILY_WATCHLISTS = f"""
-SELECT 'terminal' AS kind, start_day, draw_no, terminal_id AS subject_id FROM {_DRAWN_TERMINALS}
-UNION ALL SELECT 'client', start_day, draw_no, client_id FROM {_DRAWN_CLIENTS}
+SELECT 'terminal' AS kind, start_day, draw_no, terminal_id AS subject_id
+FROM {_drawn("terminal", _ALL_DAYS)}
+UNION ALL SELECT 'client', start_day, draw_no, client_id FROM {_drawn("client", _ALL_DAYS)}
 """
 
 SAMPLE_EXACT_THIRD = f"""

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.ml import anomalies, behaviour, classifier, evaluation, segments
@@ -27,16 +27,14 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _set_aside(rows: DataFrame, usable: Column, output: str) -> None:
-    unusable = Observation()
-    counted = rows.where(~usable).observe(unusable, F.count(F.lit(1)).alias("rows"))
-    save_table(counted, f"{output}/set_aside")
-    log.info("set aside %d rows that cannot be trained on", unusable.get["rows"])
+    unusable = save_table(rows.where(~usable), f"{output}/set_aside")
+    log.info("set aside %d rows that cannot be trained on", unusable.count())
 
 
 def train_from_csv(
     spark: SparkSession, history: str, features: Sequence[str], output: str | None = None
 ) -> DataFrame:
-    """Train on the CSV files in the folder ``history``, save the model and score the usable rows."""
+    """Train on the CSV files in the folder ``history``, save the model, score the usable rows."""
     output = output or new_folder(spark, "model")
     rows = stash(drop_internal(read_training_csv(spark, history)))
     usable = F.col("right_width") & F.col("trx_id").isNotNull() & classifier.is_usable(features)
@@ -85,7 +83,7 @@ def tune_regularisation(
     penalties: Sequence[float] = (0.0, 0.001, 0.01, 0.1),
     folds: int = 3,
 ) -> DataFrame:
-    """Choose the penalty by cross-validation over whole cards, and save the model fitted with it."""
+    """Choose the penalty by cross-validation over whole cards, and save the model it gives."""
     report, model = evaluation.cross_validate(_history(spark, data_dir), penalties, folds)
     classifier.save_model(spark, model, f"{output or new_folder(spark, 'model')}/model")
     return report
@@ -94,7 +92,7 @@ def tune_regularisation(
 def walk_forward_backtest(
     spark: SparkSession, data_dir: str, period_days: int = 28, label_delay: int = LABEL_DELAY_DAYS
 ) -> DataFrame:
-    """Replay regular retraining: judge each period by a model of the labels known before it."""
+    """Replay regular retraining: test on each period a model of the labels known before it."""
     return evaluation.walk_forward(_history(spark, data_dir), period_days, label_delay)
 
 

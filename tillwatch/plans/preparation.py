@@ -13,19 +13,17 @@ from tillwatch.operators.joins import lookup
 from tillwatch.operators.keys import distinct_transactions
 from tillwatch.schemas import ORIGIN, TRANSACTION
 from tillwatch.sources.merge_table import KeyedTable
-from tillwatch.sources.tables import read_raw_table, read_table, save_table
+from tillwatch.sources.tables import read_spread, read_table, save_table
 from tillwatch.workspace import new_folder
 
 
 def adapt_events(spark: SparkSession, data_dir: str, origin: date = date(2024, 1, 1)) -> DataFrame:
     """A foreign event table in the transaction layout, so that the rules can be applied to it."""
-    events = with_document(read_raw_table(spark, data_dir, "events"), "props")
-    zoned = dict(events.dtypes)["ts"] == "timestamp"
-    seconds = F.unix_seconds("ts") if zoned else times.wall_clock_seconds("ts")
+    events = with_document(read_spread(spark, data_dir, "events"), "props")
     terminal = documents.typed_member(documents.members("document", ["k"])["k"], "bigint")
     transactions = events.select(
         F.col("event_id").alias("trx_id"),
-        F.timestamp_seconds(seconds).alias("trx_datetime"),
+        F.timestamp_seconds(F.unix_seconds("ts")).alias("trx_datetime"),
         F.col("user_id").alias("client_id"),
         terminal.alias("terminal_id"),
         finite("value").alias("trx_amount"),

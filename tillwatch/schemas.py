@@ -72,6 +72,52 @@ SERVED = {
     "prediction": "double",
 }
 
+# The input tables of a data folder.
+TABLES = {
+    "cardholders": {
+        "client_id": "bigint",
+        "x_client_coordinate": "double",
+        "y_client_coordinate": "double",
+        "average_amount": "double",
+        "amount_std_dev": "double",
+        "avg_transactions_per_day": "double",
+    },
+    "terminals": {
+        "terminal_id": "bigint",
+        "x_terminal_coordinate": "double",
+        "y_terminal_coordinate": "double",
+    },
+    "card_transactions": {**TRANSACTION, "posted_at": "timestamp"},
+    "purchase_drafts": {
+        "draft_id": "bigint",
+        "client_id": "bigint",
+        "trx_days": "int",
+        "second_of_day": "int",
+        "raw_amount": "double",
+    },
+    "terminal_watchlist": {"start_day": "int", "terminal_id": "bigint"},
+    "client_watchlist": {"start_day": "int", "client_id": "bigint"},
+    "labelled_history": HISTORY,
+    "history_lines": {"file_id": "bigint", "line_no": "bigint", "line_text": "string"},
+    "wire_payloads": {"delivery_id": "bigint", "received_at": "timestamp", "body": "string"},
+    "feed_lines": {
+        "source_id": "bigint",
+        "line_no": "bigint",
+        "channel": "string",
+        "received_at": "timestamp",
+        "line_text": "string",
+    },
+    "topic_messages": {"msg_offset": "bigint", "appended_at": "timestamp", "msg_value": "binary"},
+    "served_log": {"write_seq": "bigint", "batch_id": "bigint", **SERVED},
+    "events": {
+        "event_id": "bigint",
+        "ts": "timestamp",
+        "user_id": "bigint",
+        "value": "double",
+        "props": "string",
+    },
+}
+
 
 def ddl(layout: Layout) -> str:
     """The layout as a Spark schema string."""

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators.decode import history_records
-from tillwatch.schemas import RECORD
+from tillwatch.schemas import RECORD, TABLES
 from tillwatch.sources.tables import (
     Pace,
     file_stream,
@@ -15,7 +15,7 @@ from tillwatch.sources.tables import (
 from tillwatch.workspace import new_folder
 
 # A Unicode noncharacter. As a separator it makes the CSV reader hand over whole lines.
-_NO_SEPARATOR = "￾"
+_NO_SEPARATOR = "\ufffe"
 
 
 def read_training_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -40,11 +40,11 @@ def read_staged_stream(
 ) -> DataFrame:
     """Stream ``source_id``, ``line_no``, ``line_text`` and ``received_at`` from finished files.
 
-    A ``text`` file is its own source; its lines carry the byte offset of their split as ``line_no``,
+    A ``text`` file is its own source; its lines have their split's byte offset as ``line_no``,
     so that a large file is read in parallel. A ``parquet`` table already has the four columns.
     """
     if source_format != "text":
-        return _stream_table(spark, path, source_format, pace)
+        return _stream_table(spark, path, "feed_lines", source_format, pace)
     return _stream_text(spark, path, pace, whole_files=False).select(
         *_file_origin(),
         F.col("_metadata.file_block_start").alias("line_no"),
@@ -55,9 +55,9 @@ def read_staged_stream(
 def read_payloads(
     spark: SparkSession, path: str, source_format: str = "text", pace: Pace = Pace()
 ) -> DataFrame:
-    """Stream ``delivery_id``, ``body`` and ``received_at``: a body per ``text`` file or table row."""
+    """Stream ``delivery_id``, ``body`` and ``received_at``: a body per ``text`` file or row."""
     if source_format != "text":
-        return _stream_table(spark, path, source_format, pace)
+        return _stream_table(spark, path, "wire_payloads", source_format, pace)
     bodies = _stream_text(spark, path, pace, whole_files=True)
     return bodies.select(*_file_origin("delivery_id"), F.col("value").alias("body"))
 
@@ -68,10 +68,12 @@ def _stream_text(spark: SparkSession, path: str, pace: Pace, whole_files: bool)
     )
 
 
-def _stream_table(spark: SparkSession, path: str, source_format: str, pace: Pace) -> DataFrame:
+def _stream_table(
+    spark: SparkSession, path: str, like: str, source_format: str, pace: Pace
+) -> DataFrame:
     if source_format != "parquet":
         raise ValueError(f"source_format must be 'text' or 'parquet', got {source_format!r}")
-    return spread_single_file(stream_parquet(spark, path, pace), path)
+    return spread_single_file(stream_parquet(spark, path, TABLES[like], pace), path)
 
 
 def _file_origin(source: str = "source_id") -> list[Column]:

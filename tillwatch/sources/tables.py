@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from tillwatch.schemas import TABLES, Layout, ddl
 from tillwatch.sources.storage import Folder
 
 # Unless told otherwise, a stream works off a backlog in batches of this much input per core.
@@ -62,8 +63,8 @@ def load_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table of a data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read an input table of a data folder. Times that are stored without a zone are UTC."""
+    return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -95,15 +96,14 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]" if Folder(spark, path).is_file() else path
 
 
-def stream_parquet(spark: SparkSession, path: str, pace: Pace = Pace()) -> DataFrame:
+def stream_parquet(spark: SparkSession, path: str, layout: Layout, pace: Pace) -> DataFrame:
     """Read a Parquet table as a stream of its files."""
-    schema = spark.read.parquet(path).schema
-    return file_stream(spark, pace).schema(schema).parquet(stream_path(spark, path))
+    return file_stream(spark, pace).schema(ddl(layout)).parquet(stream_path(spark, path))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, pace: Pace = Pace()) -> DataFrame:
     """Read an input table of a data folder as a stream."""
-    return stream_parquet(spark, table_path(data_dir, name), pace)
+    return stream_parquet(spark, table_path(data_dir, name), TABLES[name], pace)
 
 
 def spread_single_file(df: DataFrame, path: str) -> DataFrame:
@@ -117,6 +117,6 @@ def spread_single_file(df: DataFrame, path: str) -> DataFrame:
     return df.repartition(cores) if small else df
 
 
-def read_raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table of text that is about to be parsed, spread over all cores."""
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read an input table ahead of costly work on each row, spread over all cores."""
     return spread_single_file(read_table(spark, data_dir, name), table_path(data_dir, name))

@@ -84,7 +84,7 @@ def to_kafka_rows(messages: DataFrame) -> DataFrame:
 
 
 def from_kafka_rows(rows: DataFrame) -> DataFrame:
-    """The Kafka connector's rows as messages. One key stays in one partition, so offsets order it."""
+    """The Kafka connector's rows as messages. A key stays in one partition, so offsets order it."""
     return rows.select(
         F.col("offset").alias("msg_offset"),
         F.array("offset", F.col("partition").cast("bigint")).alias("msg_position"),

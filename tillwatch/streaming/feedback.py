@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators.backtests import is_labelled
 from tillwatch.operators.joins import salted_join
-from tillwatch.sources.tables import Pace, read_parts
-from tillwatch.streaming.runner import run_stream
+from tillwatch.sources.tables import Pace
+from tillwatch.streaming.runner import append_stream
 
 
 def wrong_verdicts(
@@ -29,6 +29,4 @@ def wrong_verdicts(
     mistakes = matched.where(F.col("prediction") != F.col("is_fraud")).select(
         "write_seq", "trx_id", "client_id", mistake.alias("mistake"), "fraud_scenario"
     )
-    table = f"{folder}/mistakes"
-    run_stream(mistakes, f"{folder}/checkpoint", lambda batch: batch.append(batch.rows, table), pace)
-    return read_parts(writes.sparkSession, table, mistakes.schema)
+    return append_stream(mistakes, f"{folder}/mistakes", f"{folder}/checkpoint", pace)

@@ -16,8 +16,8 @@ from tillwatch.operators.joins import lookup
 from tillwatch.operators.keys import sum_per_key
 from tillwatch.operators.rules import Rules, flag_amount_and_terminal, is_large_amount
 from tillwatch.sources.merge_table import KeyedTable, MergeTable
-from tillwatch.sources.tables import Pace, read_parts
-from tillwatch.streaming.runner import Batch, first_arrivals, run_stream
+from tillwatch.sources.tables import Pace
+from tillwatch.streaming.runner import Batch, append_stream, first_arrivals, run_stream
 
 _HOURLY = {
     "terminal_id": "bigint",
@@ -44,17 +44,13 @@ def rule_alerts(
     pace: Pace = Pace(),
     lateness: str | None = None,
 ) -> DataFrame:
-    """One alert per transaction with a large amount or a listed terminal. State holds only alerts."""
+    """One alert per transaction with a large amount or a listed terminal. Only alerts are state."""
     flagged = flag_amount_and_terminal(transactions, watchlist, rules)
     suspects = flagged.where(F.col("large_amount") | F.col("listed_terminal")).select(
         "trx_id", "trx_datetime", "client_id", "terminal_id", "large_amount", "listed_terminal"
     )
     alerts = first_arrivals(suspects, lateness).drop("trx_datetime")
-    table = f"{folder}/alerts"
-    run_stream(
-        alerts, f"{folder}/checkpoint", lambda batch: batch.append(batch.rows, table), pace, "update"
-    )
-    return read_parts(transactions.sparkSession, table, alerts.schema)
+    return append_stream(alerts, f"{folder}/alerts", f"{folder}/checkpoint", pace, "update")
 
 
 def _new_transactions(transactions: DataFrame, subject: str, lateness: str | None) -> DataFrame:

@@ -44,7 +44,7 @@ def client_panels(writes: DataFrame, folder: str, pace: Pace = Pace()) -> DataFr
         figures = _corrected_figures(report, replaced, current).persist()
         try:
             restored = _with_lost_maxima(figures, served, batch.rows)
-            # The report goes first: its change can be worked out only while the old rows are served.
+            # The report goes first: its change is known only while the old rows are still served.
             batch.merge(restored.withColumn("batch_no", F.lit(batch.number)), report)
         finally:
             figures.unpersist()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.session import temporary_settings
 from tillwatch.sources.storage import Folder
-from tillwatch.sources.tables import Pace
+from tillwatch.sources.tables import Pace, read_parts
 
 # Unless the session says otherwise, state is kept on disk, because it outgrows the heap.
 _STATE_DEFAULTS = {
@@ -88,6 +88,14 @@ def run_stream(
     query.awaitTermination()
 
 
+def append_stream(
+    stream: DataFrame, table: str, checkpoint: str, pace: Pace = Pace(), output_mode: str = "append"
+) -> DataFrame:
+    """Append each batch to the Parquet table at ``table``, and return that table."""
+    run_stream(stream, checkpoint, lambda batch: batch.append(batch.rows, table), pace, output_mode)
+    return read_parts(stream.sparkSession, table, stream.schema)
+
+
 def first_arrivals(stream: DataFrame, lateness: str | None = None) -> DataFrame:
     """Each distinct row once, in the batch in which it first arrives. Run it in update mode.
 

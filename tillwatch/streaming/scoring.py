@@ -15,9 +15,9 @@ from tillwatch.schemas import RECORD, SERVED, Layout
 from tillwatch.sources.feeds import read_training_csv
 from tillwatch.sources.served_store import open_store
 from tillwatch.sources.storage import Folder
-from tillwatch.sources.tables import Pace, current_version, read_parts
+from tillwatch.sources.tables import Pace, current_version
 from tillwatch.sources.topic import read_topic
-from tillwatch.streaming.runner import Batch, run_stream
+from tillwatch.streaming.runner import Batch, append_stream, run_stream
 
 # What the label-free scorer keeps of a transaction.
 PROBABILITIES = {
@@ -61,8 +61,7 @@ def archive_topic(
     """Append every message to a typed table, with its status, and return that table."""
     decoded = triaged(read_topic(spark, topic, pace=pace), ["trx_id", "trx_amount", "is_fraud"])
     rows = format_epoch_millis(decoded).select("msg_offset", "status", *RECORD, "ingested_at")
-    run_stream(rows, checkpoint, lambda batch: batch.append(batch.rows, archive), pace)
-    return read_parts(spark, archive, rows.schema)
+    return append_stream(rows, archive, checkpoint, pace)
 
 
 def run_scoring_stream(
