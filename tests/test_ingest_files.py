@@ -10,6 +10,7 @@ import pytest
 from tests.support import assert_rows, rows
 from tillwatch.ml.classifier import AMOUNT_AND_LABEL
 from tillwatch.schemas import CURRENT_NAMES, SERVED
+from tillwatch.session import temporary_settings
 from tillwatch.sources.served_store import served_table
 from tillwatch.sources.topic import scan_topic
 from tillwatch.streaming import ingest, scoring
@@ -59,6 +60,16 @@ def test_a_restart_reads_only_new_files_however_old_they_look(spark, tmp_path, o
     assert listed == {"a.csv": (4, 1, 2 * len(line(1)) + 3), "b.csv": (2, 0, len(line(2)) + 8)}
 
 
+def test_indented_records_are_joined_across_the_splits_of_a_file(spark, tmp_path, outputs):
+    records = [json.dumps({"V0": number, "V4": number / 2}, indent=2) for number in range(300)]
+    source = land(tmp_path / "in", "a.txt", "# made-up preamble\n" + "\n\n".join(records))
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        ingest.ingest_feed(spark, source, outputs, multiline=True)
+    published = ingest.published_records(spark, outputs.topic).select("trx_id", "trx_amount")
+    assert_rows(published, [(number, number / 2) for number in range(300)])
+    assert ingest.read_quarantine(spark, outputs.quarantine).count() == 1
+
+
 def test_the_audit_lists_each_file_once(spark, tmp_path, outputs):
     for name in ("a.csv", "b.csv"):
         source = land(tmp_path / "in", name, "x\n \n")

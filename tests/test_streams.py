@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from tests.support import assert_matches_sql, assert_rows, frame, rows
 from tests.tables import at, awkward_tables, write_tables
 from tillwatch.ml import classifier
+from tillwatch.operators import joins
 from tillwatch.plans import ingestion, ingestion_sql, live, live_sql
 from tillwatch.sources.storage import Folder
 from tillwatch.streaming.learning import OnlineScorer
@@ -65,6 +66,12 @@ def test_shuffled_batches_with_a_failure_in_between(spark, tmp_path, plan, state
     assert_matches_sql(plan(spark, folder, output), folder, statement)
 
 
+def test_alerts_with_a_watchlist_too_large_to_broadcast(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    alerts = live.stream_rule_alerts(spark, awkward_dir)
+    assert_matches_sql(alerts, awkward_dir, live_sql.STREAM_RULE_ALERTS)
+
+
 @pytest.fixture
 def arrive(spark, tmp_path):
     """Add files to the tables and run a plan on from its checkpoint."""

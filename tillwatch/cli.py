@@ -114,10 +114,14 @@ def _add_options(parser: argparse.ArgumentParser, target: Callable) -> None:
         if dataclasses.is_dataclass(kind):
             _add_options(parser, kind)
             continue
+        flag = f"--{parameter.name.replace('_', '-')}"
+        if kind is bool:
+            parser.add_argument(flag, action="store_true")
+            continue
         is_list = typing.get_origin(kind) is Sequence
         required = parameter.default is inspect.Parameter.empty
         parser.add_argument(
-            f"--{parameter.name.replace('_', '-')}",
+            flag,
             type=_converter(typing.get_args(kind)[0] if is_list else kind),
             nargs="+" if is_list else None,
             required=required,

@@ -80,6 +80,16 @@ def assemble_records(lines: DataFrame) -> DataFrame:
     return route_by_format(records, "record_text", "record_format")
 
 
+def records_as_lines(lines: DataFrame) -> DataFrame:
+    """Each assembled record, without trailing white space, in the place of its first line."""
+    records = assemble_records(lines).select(
+        "source_id",
+        F.col("first_line_no").alias("line_no"),
+        F.rtrim("record_text", F.lit(" \t\r\n")).alias("line_text"),
+    )
+    return records.join(lines.drop("line_text"), ["source_id", "line_no"])
+
+
 def parse_json_lines(df: DataFrame, line: ColumnOrName, names: Iterable[str]) -> DataFrame:
     """Add ``json``: a struct of the named members as text, null unless the line is an object."""
     found = {"json": documents.members("document", names, "string")}
@@ -138,15 +148,9 @@ def multiline_records(lines: DataFrame) -> DataFrame:
     An ingest that reads each line alone quarantines these. One that is complete on its first line
     and merely followed by blank ones is left out, since that ingest has published it.
     """
-    whole = F.btrim("record_text", F.lit(" \t\r\n"))
-    spanning = (
-        assemble_records(lines)
-        .where(F.col("record_text").startswith("{") & whole.contains("\n"))
-        .select("source_id", F.col("first_line_no").alias("line_no"), whole.alias("line_text"))
-    )
-    arrivals = lines.select("source_id", "line_no", "received_at")
-    records = feed_records(spanning.join(arrivals, ["source_id", "line_no"]))
-    return records.where(F.col("problem").isNull())
+    record = F.col("line_text")
+    spanning = records_as_lines(lines).where(record.startswith("{") & record.contains("\n"))
+    return feed_records(spanning).where(F.col("problem").isNull())
 
 
 def payload_records(payloads: DataFrame) -> DataFrame:

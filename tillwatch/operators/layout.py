@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import finite
 from tillwatch.operators.enrich import with_night_flag
-from tillwatch.schemas import INTERNAL_COLUMNS, MASKED_NAMES, RECORD, SERVED
+from tillwatch.schemas import INTERNAL_COLUMNS, MASKED_NAMES, RECORD, SERVED, Layout
+
+
+def conform(df: DataFrame, layout: Layout) -> DataFrame:
+    """Exactly the layout's columns, in its order and with its types."""
+    return df.selectExpr(*[f"CAST(`{name}` AS {kind}) `{name}`" for name, kind in layout.items()])
 
 
 def drop_internal(df: DataFrame, columns: Iterable[str] = INTERNAL_COLUMNS) -> DataFrame:

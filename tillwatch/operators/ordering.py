@@ -90,6 +90,11 @@ def with_trailing_totals(
     )
 
 
+def row_in_partition(increasing_id: Column) -> Column:
+    """The part of a ``monotonically_increasing_id`` that counts the rows of its partition."""
+    return increasing_id.bitwiseAND(2**_ROW_BITS - 1)
+
+
 def with_position(ordered: DataFrame, name: str) -> DataFrame:
     """Number the rows of a sorted DataFrame from 0 without gaps, keeping their order.
 
@@ -100,8 +105,8 @@ def with_position(ordered: DataFrame, name: str) -> DataFrame:
     partition = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(numbered.groupBy(partition).count().collect())
     before = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
-    row = F.col(name).bitwiseAND(2**_ROW_BITS - 1)
-    return numbered.withColumn(name, F.get(integer_array(before, "bigint"), partition) + row)
+    start = F.get(integer_array(before, "bigint"), partition)
+    return numbered.withColumn(name, start + row_in_partition(F.col(name)))
 
 
 def sort_chronologically(df: DataFrame, tiebreak: str = "trx_id") -> DataFrame:

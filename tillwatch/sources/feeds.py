@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators.decode import history_records
+from tillwatch.operators.ordering import row_in_partition
 from tillwatch.schemas import RECORD, TABLES
 from tillwatch.sources.tables import (
     Pace,
@@ -52,6 +53,15 @@ def read_staged_stream(
     )
 
 
+def with_line_order(lines: DataFrame) -> DataFrame:
+    """Make ``line_no`` ascend from line to line in a batch of text files, straight after the scan.
+
+    A split has no more lines than bytes, so its numbers stay below the next split's offset.
+    """
+    in_partition = row_in_partition(F.monotonically_increasing_id())
+    return lines.withColumn("line_no", F.col("line_no") + in_partition)
+
+
 def read_payloads(
     spark: SparkSession, path: str, source_format: str = "text", pace: Pace = Pace()
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.keys import latest_per_key
+from tillwatch.operators.layout import conform
 from tillwatch.schemas import Layout, ddl
 from tillwatch.sources.storage import Folder
 from tillwatch.sources.tables import empty_table
@@ -118,9 +119,8 @@ class MergeTable:
         self._write(self._scan(parts), _Part(parts[0].first, parts[-1].last))
 
     def _write(self, rows: DataFrame, part: _Part) -> None:
-        merged = self.merge(rows.select(*self.layout))
-        typed = merged.select(*[F.col(name).cast(kind) for name, kind in self.layout.items()])
-        self.folder.publish(part.name, typed.write.format(self.file_format).save)
+        merged = conform(self.merge(rows.select(*self.layout)), self.layout)
+        self.folder.publish(part.name, merged.write.format(self.file_format).save)
 
     def _scan(self, parts: list[_Part]) -> DataFrame:
         spark, schema = self.folder.spark, ddl(self.layout)

@@ -1,5 +1,6 @@
 """Ingest: normalise what arrives, quarantine what is unusable, stage and publish the rest."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -7,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators import decode
+from tillwatch.operators.layout import conform
+from tillwatch.schemas import ddl
 from tillwatch.sources import feeds
 from tillwatch.sources.storage import Folder
 from tillwatch.sources.tables import Pace, read_parts
@@ -19,11 +22,20 @@ from tillwatch.sources.topic import (
 )
 from tillwatch.streaming.runner import Batch, run_stream
 
-_MANIFEST = "file_path string, line_count bigint, empty_lines bigint, text_bytes bigint"
-_QUARANTINE = (
-    "source string, line_no bigint, line_format string, ingested_at timestamp, "
-    "problem string, raw_text string"
-)
+_MANIFEST = {
+    "file_path": "string",
+    "line_count": "bigint",
+    "empty_lines": "bigint",
+    "text_bytes": "bigint",
+}
+_QUARANTINE = {
+    "source_id": "string",
+    "line_no": "bigint",
+    "line_format": "string",
+    "ingested_at": "timestamp",
+    "problem": "string",
+    "raw_text": "string",
+}
 
 
 @dataclass(frozen=True)
@@ -43,20 +55,18 @@ class IngestOutputs:
                 raise ValueError(f"the {name} folder {path} lies inside the source {source.path}")
 
 
-def run_ingest_stream(records: DataFrame, outputs: IngestOutputs, pace: Pace = Pace()) -> None:
-    """Send each ingest row either to the quarantine, or to the staging files and the topic."""
+def run_ingest_stream(
+    stream: DataFrame,
+    normalise: Callable[[DataFrame], DataFrame],
+    outputs: IngestOutputs,
+    pace: Pace = Pace(),
+) -> None:
+    """Turn each batch into ingest rows; quarantine the faulty ones, stage and publish the rest."""
 
     def handle(batch: Batch) -> None:
         usable = batch.rows.where(F.col("problem").isNull())
-        faulty = batch.rows.where(F.col("problem").isNotNull()).select(
-            F.col("source_id").cast("string").alias("source"),
-            F.col("line_no").cast("bigint"),
-            "line_format",
-            "ingested_at",
-            "problem",
-            "raw_text",
-        )
-        batch.append(faulty, outputs.quarantine)
+        faulty = batch.rows.where(F.col("problem").isNotNull())
+        batch.append(conform(faulty, _QUARANTINE), outputs.quarantine)
         if outputs.staging:
             batch.publish(outputs.staging, partial(feeds.write_staging_csv, usable))
         write_topic(_messages(usable), outputs.topic, batch.part)
@@ -64,8 +74,8 @@ def run_ingest_stream(records: DataFrame, outputs: IngestOutputs, pace: Pace = P
         if outputs.manifest:
             batch.append(feeds.ingest_manifest(batch.rows), outputs.manifest)
 
-    create_topic(records.sparkSession, outputs.topic)
-    run_stream(records, outputs.checkpoint, handle, pace)
+    create_topic(stream.sparkSession, outputs.topic)
+    run_stream(stream, outputs.checkpoint, handle, pace, prepare=normalise)
 
 
 def _messages(records: DataFrame) -> DataFrame:
@@ -90,7 +100,7 @@ def ingest_payloads(
     """Ingest posted JSON arrays of masked records as they land."""
     outputs.check_outside(Folder(spark, landing))
     payloads = feeds.read_payloads(spark, landing, source_format, pace)
-    run_ingest_stream(decode.payload_records(payloads), outputs, pace)
+    run_ingest_stream(payloads, decode.payload_records, outputs, pace)
 
 
 def ingest_feed(
@@ -99,11 +109,21 @@ def ingest_feed(
     outputs: IngestOutputs,
     source_format: str = "text",
     pace: Pace = Pace(),
+    multiline: bool = False,
 ) -> None:
-    """Ingest a feed in which each line is a JSON object or eight comma-separated fields."""
+    """Ingest a feed in which each line is a JSON object or eight comma-separated fields.
+
+    With ``multiline``, a line that does not start with ``{`` continues the record before it. That
+    suits indented JSON, but would turn a CSV file into one bad record.
+    """
+
+    def joined_records(batch: DataFrame) -> DataFrame:
+        numbered = feeds.with_line_order(batch) if source_format == "text" else batch
+        return decode.feed_records(decode.records_as_lines(numbered))
+
     outputs.check_outside(Folder(spark, source))
     lines = feeds.read_staged_stream(spark, source, source_format, pace)
-    run_ingest_stream(decode.feed_records(lines), outputs, pace)
+    run_ingest_stream(lines, joined_records if multiline else decode.feed_records, outputs, pace)
 
 
 def publish_staged(
@@ -112,7 +132,7 @@ def publish_staged(
     """Publish the records of finished staging CSV files as the files appear."""
     outputs.check_outside(Folder(spark, source))
     lines = feeds.read_staged_stream(spark, source, pace=pace)
-    run_ingest_stream(decode.feed_records(lines, accept_json=False), outputs, pace)
+    run_ingest_stream(lines, partial(decode.feed_records, accept_json=False), outputs, pace)
 
 
 def audit_staged(
@@ -130,12 +150,12 @@ def audit_staged(
 
 def read_manifest(spark: SparkSession, manifest: str) -> DataFrame:
     """The files that have been read, with their line counts."""
-    return read_parts(spark, manifest, _MANIFEST)
+    return read_parts(spark, manifest, ddl(_MANIFEST))
 
 
 def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
     """The input that was set aside, with its raw text and the reason."""
-    return read_parts(spark, quarantine, _QUARANTINE)
+    return read_parts(spark, quarantine, ddl(_QUARANTINE))
 
 
 def published_records(spark: SparkSession, topic: str) -> DataFrame:

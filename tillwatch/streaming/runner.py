@@ -63,14 +63,19 @@ def run_stream(
     handle: Callable[[Batch], None],
     pace: Pace = Pace(),
     output_mode: str = "append",
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
-    """Call ``handle`` for each batch that has rows, until the stream ends as ``pace`` says."""
+    """Call ``handle`` for each batch that has rows, until the stream ends as ``pace`` says.
 
-    def each_batch(rows: DataFrame, number: int) -> None:
-        session = rows.sparkSession
+    ``prepare`` first transforms the batch, and may use operations that streams do not allow.
+    """
+
+    def each_batch(arrived: DataFrame, number: int) -> None:
+        session = arrived.sparkSession
         stream_id = session.sparkContext.getLocalProperty("sql.streaming.queryId")
         # A batch is a static table, so its joins may adapt even if the stream's own plan may not.
         with temporary_settings(session, {"spark.sql.adaptive.enabled": "true"}):
+            rows = prepare(arrived) if prepare else arrived
             # Counting computes the batch once for all its outputs, and commits all of its state.
             rows.persist()
             try:
