@@ -8,9 +8,10 @@ from pyspark.ml.functions import vector_to_array
 
 from tests.support import assert_rows, frame, rows, sql_rows
 from tests.tables import at, awkward_tables, write_tables
-from tillwatch.ml import classifier, segments
+from tillwatch.ml import anomalies, classifier, segments
 from tillwatch.plans import live, modelling
 from tillwatch.plans.sql_fragments import DECODED_MESSAGES, TRANSACTIONS, finite, formatted_millis
+from tillwatch.schemas import TRANSACTION
 from tillwatch.sources.tables import load_table, read_table
 
 TOLERANCE = 1e-5
@@ -230,6 +231,15 @@ def test_planted_anomalies_rank_first_for_the_right_reasons(spark, tmp_path):
     assert (-1, "none") in [row[1:] for row in ranked]
 
 
+def test_the_top_anomalies_are_rich_in_fraud_whose_labels_were_not_seen(spark, sample_dir):
+    names = ("labelled_history", "cardholders", "terminals")
+    history, *registers = [read_table(spark, sample_dir, name) for name in names]
+    ranked = rows(anomalies.anomaly_scores(history.select(*TRANSACTION), *registers))
+    frauds = {trx_id for (trx_id,) in rows(history.where("is_fraud = 1").select("trx_id"))}
+    hits = [row[0] in frauds for row in ranked]
+    assert np.mean(hits[: len(hits) // 100]) > 5 * np.mean(hits)
+
+
 def latest_messages(data_dir, columns, required):
     statement = f"""
         SELECT {columns} FROM {DECODED_MESSAGES}

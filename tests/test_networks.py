@@ -1,5 +1,6 @@
 import random
 from itertools import pairwise
+from unittest.mock import Mock
 
 from tests.support import assert_matches_sql, assert_rows, frame, rows, table
 from tests.tables import write_tables
@@ -10,9 +11,8 @@ LINK = "client_id bigint, terminal_id bigint, trx_days int"
 
 
 def test_a_long_chain_and_a_big_star_contract_in_few_steps(spark, monkeypatch):
-    steps = []
-    stash = components.stash
-    monkeypatch.setattr(components, "stash", lambda df: steps.append(1) or stash(df))
+    step = Mock(wraps=components._choose_groups)
+    monkeypatch.setattr(components, "_choose_groups", step)
     chain, star = range(2000), range(2000, 4000)
     edges = [*pairwise(chain), *[(star[-1], leaf) for leaf in star], (0, 1)]
     labelled = components.with_component(
@@ -23,7 +23,7 @@ def test_a_long_chain_and_a_big_star_contract_in_few_steps(spark, monkeypatch):
         groups.setdefault(component, set()).add(node)
     assert sorted(groups.values(), key=min) == [set(chain), set(star), {4000}]
     assert all(component in members for component, members in groups.items())
-    assert len(steps) < 30
+    assert step.call_count < 15
 
 
 def test_rings_in_a_sparse_random_graph(spark, tmp_path):

@@ -3,12 +3,19 @@
 Each aspect gets a *surprise*: roughly the negative logarithm of how often the card or the terminal
 shows such a value. A row is compared with the others of its card or terminal, not with itself, and
 short records are pulled toward the population, so a card's first purchase does not look alarming.
+
+The surprises rest on rough models and can be far too high: bursts are much commoner than a Poisson
+process allows. An aspect's *rarity* is therefore its surprise, but at most the negative logarithm
+of the share of all rows that are as surprising. The score is the sum of the rarities.
 """
 
+import math
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numbers import finite, floor_div, holds, or_zero, signed_log
+from tillwatch.functions.numbers import finite, floor_div, holds, integer_array, or_zero, signed_log
 from tillwatch.functions.times import DAY, second_of_day
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.keys import distinct_transactions
@@ -31,11 +38,50 @@ _SMALL_AMOUNT_WEIGHT = 0.25
 _PARTS_OF_DAY = 6
 _BURST_SECONDS = 600
 
+# Surprises are counted in this many levels, each this much wider than the one below.
+_LEVELS = 256
+_LEVEL_RATIO = 1.02
+
+ASPECTS = ("card_amount", "terminal_amount", "place", "hour", "burst")
+
+_IDENTITY = ("trx_id", "client_id", "terminal_id", "trx_amount")
+
 
 def anomaly_scores(
     transactions: DataFrame, cardholders: DataFrame, terminals: DataFrame
 ) -> DataFrame:
-    """Every transaction with its surprises, their sum, its rank from 1 and the ``main_reason``."""
+    """Every transaction with its rarities, their sum, its rank from 1 and the ``main_reason``."""
+    surprises = stash(_surprises(transactions, cardholders, terminals))
+    rarities = {aspect: F.col(f"{aspect}_rarity") for aspect in ASPECTS}
+    strongest = F.greatest(*rarities.values())
+    reasons = [F.when(rarity == strongest, aspect) for aspect, rarity in rarities.items()]
+    scored = _rarities(surprises).withColumns(
+        {
+            "anomaly_score": sum(rarities.values()),
+            "main_reason": F.when(strongest > 0, F.coalesce(*reasons)).otherwise("none"),
+        }
+    )
+    ranked = with_position(scored.orderBy(F.desc("anomaly_score"), "trx_id"), "anomaly_rank")
+    return ranked.withColumn("anomaly_rank", F.col("anomaly_rank") + 1)
+
+
+def _rarities(surprises: DataFrame) -> DataFrame:
+    levels = surprises.select(F.posexplode(F.array(*ASPECTS)).alias("aspect", "level"))
+    counts = [[0] * _LEVELS for _ in ASPECTS]
+    for aspect, level, rows in levels.groupBy("aspect", "level").count().collect():
+        counts[aspect][level] = rows
+
+    def rarity(aspect: str, per_level: list[int]) -> Column:
+        at_least = integer_array(reversed(list(accumulate(reversed(per_level)))), "bigint")
+        observed = F.log(sum(per_level) / F.get(at_least, aspect))
+        modelled = F.pow(F.lit(_LEVEL_RATIO), aspect) - 1
+        return F.least(observed, modelled).alias(f"{aspect}_rarity")
+
+    return surprises.select(*_IDENTITY, *map(rarity, ASPECTS, counts))
+
+
+def _surprises(transactions: DataFrame, cardholders: DataFrame, terminals: DataFrame) -> DataFrame:
+    """Each transaction with the level of its surprise in every aspect; 0 where it is unknown."""
     unique = distinct_transactions(
         transactions, "client_id", "terminal_id", "trx_datetime", "trx_amount"
     )
@@ -65,28 +111,13 @@ def anomaly_scores(
         "hour": _hour_surprise(),
         "burst": _burst_surprise(population),
     }
-    columns = {reason: f"{reason}_surprise" for reason in surprises}
-    explained = _with_records(rows).select(
-        "trx_id",
-        "client_id",
-        "terminal_id",
-        "trx_amount",
-        # Nine decimals hide the order of summation, so that equal rows tie and ranks repeat.
-        *[
-            (F.rint(F.greatest(surprises[reason], F.lit(0.0)) * 1e9) / 1e9).alias(column)
-            for reason, column in columns.items()
-        ],
-    )
-    strongest = F.greatest(*columns.values())
-    reasons = [F.when(F.col(column) == strongest, reason) for reason, column in columns.items()]
-    scored = explained.withColumns(
-        {
-            "anomaly_score": sum(F.col(column) for column in columns.values()),
-            "main_reason": F.when(strongest > 0, F.coalesce(*reasons)).otherwise("none"),
-        }
-    )
-    ranked = with_position(scored.orderBy(F.desc("anomaly_score"), "trx_id"), "anomaly_rank")
-    return ranked.withColumn("anomaly_rank", F.col("anomaly_rank") + 1)
+
+    def level(surprise: Column) -> Column:
+        steps = F.log1p(F.greatest(surprise, F.lit(0.0))) / math.log(_LEVEL_RATIO)
+        return F.least(F.floor(steps), F.lit(_LEVELS - 1)).cast("int")
+
+    levels = [level(surprises[aspect]).alias(aspect) for aspect in ASPECTS]
+    return _with_records(rows).select(*_IDENTITY, *levels)
 
 
 def _with_records(rows: DataFrame) -> DataFrame:
@@ -104,8 +135,10 @@ def _with_records(rows: DataFrame) -> DataFrame:
         F.struct(*totals, F.count_if("far").alias("far")).alias("terminal")
     )
     slots = rows.groupBy("client_id", "slot").agg(F.count("*").alias("uses"))
-    joined = lookup(lookup(rows, cards, ["client_id"]), terminals, ["terminal_id"])
-    return lookup(joined, slots.where(F.col("uses") > 1), ["client_id", "slot"])
+    # Stashed, the totals have a known size, and if they are small the rows need not be shuffled.
+    joined = lookup(rows, stash(cards), ["client_id"])
+    joined = lookup(joined, stash(terminals), ["terminal_id"])
+    return lookup(joined, stash(slots.where(F.col("uses") > 1)), ["client_id", "slot"])
 
 
 def _amount_surprise(record: Column, population: Row) -> Column:

@@ -13,6 +13,7 @@ from tillwatch.operators.layout import merge_feeds
 from tillwatch.operators.rules import Rules, flag_amount_and_terminal
 from tillwatch.operators.spatial import HOME_RADIUS, with_home_distance
 from tillwatch.operators.watchlists import flag_watchlist
+from tillwatch.workspace import stash
 
 # The columns that accompany the features and are never given to the model.
 _CONTEXT = ("trx_id", "trx_days", "trx_amount", "is_fraud")
@@ -42,7 +43,7 @@ def behaviour_features(
     )
     # One more day than the delay, so that even a label from just before midnight is old enough.
     risk = delayed_risk(history, "terminal_id", _RISK_DAYS, LABEL_DELAY_DAYS + 1)
-    rows = lookup(rows, risk.where(F.col("fraud_count") > 0), ["terminal_id", "trx_days"])
+    rows = lookup(rows, stash(risk.where(F.col("fraud_count") > 0)), ["terminal_id", "trx_days"])
 
     excess = F.col("trx_amount") - F.col("average_amount")
     deviations = clip(F.try_divide(excess, F.abs("amount_std_dev") + 1), 0, 10)

@@ -1,6 +1,7 @@
 """The logistic-regression fraud classifier: fitting, saving and scoring."""
 
 import logging
+import math
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -9,9 +10,10 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numbers import all_of, finite, or_zero
+from tillwatch.functions.numbers import all_of, finite
 from tillwatch.operators.backtests import is_labelled
 from tillwatch.sources.tables import current_version, publish_version
+from tillwatch.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +27,9 @@ AMOUNT_AND_LABEL = ("trx_amount", "is_fraud")
 DEFAULT_TOLERANCE = 1e-6
 FINE_TOLERANCE = 1e-10
 
+# Each solver iteration is a job; with fewer examples per task it would be mostly overhead.
+_EXAMPLES_PER_TASK = 100_000
+
 
 def is_usable(features: Sequence[str]) -> Column:
     """Whether a row can be learnt from: its label is 0 or 1 and all its features are finite."""
@@ -61,26 +66,20 @@ def fit_examples(
     The fit minimises the mean log loss plus ``penalty / 2`` times the squared weights of the
     standardised features. Without any example the model is indifferent and flags nothing.
     """
-    examples = examples.select(*dict.fromkeys([*features, "is_fraud"]), "weight").persist()
-    try:
-        weight = F.col("weight").cast("double")
-        rows, squares = examples.agg(or_zero(F.sum(weight)), F.sum(weight * weight)).first()
-        if not rows:
-            log.warning("no usable training rows: the model gives every transaction even odds")
-        if rows > 1:
-            # MLlib standardises as if weights told reliability. Ours count rows.
-            penalty *= (rows - squares / rows) / (rows - 1)
-        regression = LogisticRegression(
-            labelCol="is_fraud",
-            weightCol="weight",
-            regParam=penalty,
-            tol=tolerance,
-            maxIter=max_iterations if rows else 0,
-        )
-        stages = Pipeline(stages=[_assembler(features), regression])
-        return stages.fit(examples if rows else _even_odds(examples.sparkSession, features))
-    finally:
-        examples.unpersist()
+    examples = checkpoint(examples.select(*dict.fromkeys([*features, "is_fraud"]), "weight"))
+    weight = F.col("weight").cast("double")
+    size, rows, squares = examples.agg(F.count("*"), F.sum(weight), F.sum(weight * weight)).first()
+    regression = LogisticRegression(
+        labelCol="is_fraud", weightCol="weight", tol=tolerance, maxIter=max_iterations
+    )
+    stages = Pipeline(stages=[_assembler(features), regression])
+    if not size:
+        log.warning("no usable training rows: the model gives every transaction even odds")
+        return stages.fit(_even_odds(examples.sparkSession, features))
+    if rows > 1:
+        # MLlib standardises as if weights told reliability. Ours count rows.
+        regression.setRegParam(penalty * (rows - squares / rows) / (rows - 1))
+    return stages.fit(examples.coalesce(math.ceil(size / _EXAMPLES_PER_TASK)))
 
 
 def _even_odds(spark: SparkSession, features: Sequence[str]) -> DataFrame:

@@ -1,8 +1,8 @@
 """Connected components by randomised contraction.
 
-In each step every node joins the neighbour with the smallest hash, itself included, and the graph
-is rewritten in terms of the groups so formed. It shrinks by a constant factor per step whatever its
-shape, so a long chain takes a logarithmic number of steps and the total work is linear. See
+In each step every node chooses the neighbour with the smallest hash, itself included, and joins
+that neighbour's own choice. The graph is then rewritten in terms of the groups so formed. The nodes
+fall by a constant factor per step whatever its shape, so even a long chain takes few steps. After
 Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020.
 """
 
@@ -21,7 +21,8 @@ def with_component(nodes: DataFrame, edges: DataFrame, node: str) -> DataFrame:
     moves = []
     edges = stash(_simplify(edges))
     while not edges.isEmpty():
-        move = _choose_groups(edges, seed=len(moves))
+        choice = _choose_groups(edges, seed=len(moves))
+        move = stash(_follow(choice, "group", choice))
         moves.append(move)
         edges = stash(_simplify(_follow(_follow(edges, "a", move), "b", move)))
 
