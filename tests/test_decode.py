@@ -2,6 +2,8 @@
 
 import json
 
+from pyspark.sql import functions as F
+
 from tests.support import assert_rows, frame, rows, table
 from tests.tables import at
 from tillwatch.operators import decode
@@ -60,6 +62,9 @@ def test_each_unusable_line_keeps_its_text_and_says_why(spark):
         '{"V0":1},{"V0":2}': "invalid_json",
         '{"V0":1,}': "invalid_json",
         '{"V0":1,"V4":NaN}': "invalid_json",
+        '{"V0":1,"V0":2}': "invalid_json",
+        '{"V0":1,"a":' + "[" * 100_000 + "}": "invalid_json",
+        '{"V0":1,"a":"\\x"}': "invalid_json",
         '{"v0":1}': "missing_id",
         "V0,V1,V2,V3,V4,V5,V6,V7": "missing_id",
     }
@@ -69,21 +74,24 @@ def test_each_unusable_line_keeps_its_text_and_says_why(spark):
 
 def test_a_body_is_split_into_records_or_refused_whole(spark):
     bodies = ['[{"V0":1},\n{"V0":"x"}]', '{"V0":2}', "[]", '[{"V0":3},4]', '[{"V0":5}', None]
+    bodies += ['[{"V0":6}],[{"V0":7}]', '[{"V0":8},{"V0":}]', '[{"V0":9},null]']
     payloads = table(spark, "wire_payloads", [(n, at(0), body) for n, body in enumerate(bodies)])
     expected = [
         (0, 1, None, None),
         (0, None, "missing_id", '{"V0":"x"}'),
         (1, 2, None, None),
-        *[(number, None, "invalid_body", bodies[number]) for number in (3, 4, 5)],
+        *[(number, None, "invalid_body", bodies[number]) for number in range(3, 9)],
     ]
     records = decode.payload_records(payloads)
     assert_rows(records.select("source_id", "trx_id", "problem", "raw_text"), expected)
 
 
-def test_a_body_of_megabytes_is_read_to_its_end(spark):
+def test_a_body_of_megabytes_is_read_to_its_end_and_shared_among_tasks(spark):
     body = json.dumps([{"V0": number, "note": "x" * 50} for number in range(40_000)])
     records = decode.payload_records(table(spark, "wire_payloads", [(1, at(0), body)]))
-    assert [trx_id for (trx_id,) in rows(records.select("trx_id"))] == list(range(40_000))
+    ids, tasks = zip(*rows(records.select("trx_id", F.spark_partition_id())), strict=True)
+    assert sorted(ids) == list(range(40_000))
+    assert len(set(tasks)) == 8
 
 
 def test_a_mistyped_member_is_null_and_leaves_the_others(spark):

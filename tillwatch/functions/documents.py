@@ -1,32 +1,50 @@
 """Strict JSON reading through Spark's variant type, which remembers how a value was written."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numbers import ColumnOrName, finite
+from tillwatch.functions.numbers import ColumnOrName, as_column, finite
 from tillwatch.functions.times import parse_iso_time
 from tillwatch.schemas import ddl
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-def parse_sealed(text: ColumnOrName) -> Column:
-    """Parse ``[text, hash of text]``, to be opened with ``unseal``.
 
-    Spark's parsers stop after the first value and would accept ``{"a": 1} junk``. The hash is the
-    array's second element only if the text is exactly one value.
+def parse(text: ColumnOrName) -> Column:
+    """The JSON value of ``text`` as a variant, null unless the text is exactly one valid value.
+
+    An object that names a member twice is ambiguous and counts as invalid.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), _seal(text), F.lit("]")))
+    return _parse_whole(as_column(text), "variant")
+
 
+def objects(text: ColumnOrName) -> Column:
+    """The elements of a JSON array of objects, or a lone object as an array; otherwise null.
 
-def unseal(sealed: ColumnOrName, text: ColumnOrName) -> Column:
-    """The JSON value of ``text`` as a variant, null unless the text is one complete value."""
-    intact = F.try_variant_get(sealed, "$[1]", "string") == _seal(text)
-    return F.when(intact, F.try_variant_get(sealed, "$[0]", "variant"))
+    Each element is a variant of its own, so the array may exceed the size limit of a variant.
+    """
+    text = as_column(text)
+    as_array = _parse_whole(text, "array<variant>")
+    elements = F.when(text.rlike(r"\A\s*\["), as_array).otherwise(F.array(parse(text)))
+    return _keep_if(elements, lambda found: F.forall(found, lambda x: members(x, []).isNotNull()))
 
 
-def _seal(text: ColumnOrName) -> Column:
-    return F.xxhash64(text).cast("string")
+def _parse_whole(text: Column, kind: str) -> Column:
+    """Spark's parser stops after the first value, and would accept ``{"a": 1} junk``.
+
+    So ``[text, [hash of text]]`` is parsed: the hash comes second only if the text is one value.
+    """
+    seal = F.concat(F.lit("["), F.xxhash64(text), F.lit("]"))
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
+    pair = F.from_json(sealed, f"array<{kind}>", _STRICT)
+    return F.get(_keep_if(pair, lambda found: F.to_json(F.get(found, 1)) == seal), 0)
+
+
+def _keep_if(value: Column, test: Callable[[Column], Column]) -> Column:
+    """The value if it passes the test, else null. Unlike ``when``, this computes it only once."""
+    return F.get(F.filter(F.array(value), test), 0)
 
 
 def members(document: ColumnOrName, names: Iterable[str], kind: str = "variant") -> Column:
@@ -34,12 +52,6 @@ def members(document: ColumnOrName, names: Iterable[str], kind: str = "variant")
     return F.try_variant_get(document, "$", f"struct<{ddl(dict.fromkeys(names, kind))}>")
 
 
-def objects(document: ColumnOrName) -> Column:
-    """The elements of an array of objects, or a lone object as an array; otherwise null."""
-    elements = F.coalesce(F.try_variant_get(document, "$", "array<variant>"), F.array(document))
-    return F.when(F.forall(elements, lambda element: members(element, []).isNotNull()), elements)
-
-
 def typed_member(member: Column, kind: str) -> Column:
     """A member's value if it was written as that type: ``"1"`` is no number, ``1.0`` no integer."""
     if kind == "timestamp":

@@ -3,6 +3,9 @@
 Feeds are read leniently, because outsiders write them: ``" 12.7 "`` is the integer 12. The topic
 and the training files are read strictly, because a value of the wrong type there means damage.
 No input is lost: what cannot be read comes out as a row that says so.
+
+An *ingest row* is a typed record with its ``source_id``, ``line_no``, ``line_format``,
+``ingested_at`` and ``text_bytes``. If it is unusable, it has a ``problem`` and its ``raw_text``.
 """
 
 from collections.abc import Iterable, Mapping
@@ -11,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions import documents, text
-from tillwatch.functions.numbers import ColumnOrName, any_of, as_column, floor_div, holds, or_zero
+from tillwatch.functions.numbers import ColumnOrName, any_of, floor_div, holds, or_zero
 from tillwatch.operators.enrich import with_ingest_time
+from tillwatch.operators.joins import spread_by
 from tillwatch.operators.layout import restore_columns
 from tillwatch.operators.ordering import Series, with_running_totals
 from tillwatch.schemas import (
@@ -28,6 +32,9 @@ from tillwatch.schemas import (
 # A long record is put together from runs of this many lines, each joined in its own task.
 _LINES_PER_RUN = 4096
 
+# The records of a longer body are worth a shuffle.
+LONG_BODY_BYTES = 2**20
+
 
 def with_computed(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Like ``withColumns``, but each value is computed once per row.
@@ -40,16 +47,6 @@ def with_computed(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return df.select(*kept, F.inline(F.array(values)))
 
 
-def with_document(df: DataFrame, source: ColumnOrName) -> DataFrame:
-    """Add ``document``: the text as a JSON variant, null unless it is one complete value.
-
-    An object that names a member twice is ambiguous and counts as invalid.
-    """
-    texts = df.withColumn("_text", as_column(source))
-    sealed = with_computed(texts, {"_sealed": documents.parse_sealed("_text")})
-    return sealed.select(*df.columns, documents.unseal("_sealed", "_text").alias("document"))
-
-
 def route_by_format(
     df: DataFrame, column: str = "line_text", name: str = "line_format"
 ) -> DataFrame:
@@ -92,8 +89,7 @@ def records_as_lines(lines: DataFrame) -> DataFrame:
 
 def parse_json_lines(df: DataFrame, line: ColumnOrName, names: Iterable[str]) -> DataFrame:
     """Add ``json``: a struct of the named members as text, null unless the line is an object."""
-    found = {"json": documents.members("document", names, "string")}
-    return with_computed(with_document(df, line), found).drop("document")
+    return with_computed(df, {"json": documents.members(documents.parse(line), names, "string")})
 
 
 def parse_csv_lines(df: DataFrame, line: ColumnOrName, names: Iterable[str]) -> DataFrame:
@@ -113,7 +109,7 @@ def coerce_types(df: DataFrame, layout: Layout = RECORD) -> DataFrame:
 def feed_records(lines: DataFrame, accept_json: bool = True) -> DataFrame:
     """One ingest row per line of a feed of JSON objects and eight-field CSV lines.
 
-    JSON members may have masked or current names. See ``_ingest_rows`` for the columns.
+    JSON members may have masked or current names.
     """
     if accept_json:
         routed = route_by_format(lines)
@@ -156,35 +152,40 @@ def multiline_records(lines: DataFrame) -> DataFrame:
 def payload_records(payloads: DataFrame) -> DataFrame:
     """One ingest row per object in the posted bodies, and one for each body that is unreadable.
 
-    A body is a JSON array of masked records, or a single record. See ``_ingest_rows``.
+    A body is a JSON array of masked records, or a single record. One task has to split a long
+    body, but its records are then dealt out to all tasks.
     """
-    bodies = with_computed(
-        with_document(payloads, "body"), {"objects": documents.objects("document")}
-    )
-    unreadable = F.col("objects").isNull()
-    elements = bodies.select(
-        F.col("delivery_id").alias("source_id"),
-        F.lit("json").alias("line_format"),
-        "received_at",
-        text_bytes("body").alias("body_bytes"),
-        # Only a bad body goes along. Copying a good one to each of its records would be quadratic.
-        F.when(unreadable, F.col("body")).alias("bad_body"),
-        F.coalesce("objects", F.array(F.lit(None).cast("variant"))).alias("objects"),
-    ).select("*", F.posexplode("objects").alias("line_no", "object"))
+    is_long = text_bytes("body") > LONG_BODY_BYTES
+    dealt = spread_by(_body_objects(payloads.where(is_long)), "source_id", "line_no")
     masked = with_computed(
-        elements.drop("objects"),
+        _body_objects(payloads.where(~is_long)).unionByName(dealt),
         {"json": documents.members("object", MASKED_NAMES.values(), "string")},
     )
-    counted_once = F.when(F.col("line_no") == 0, F.col("body_bytes")).alias("text_bytes")
     return _ingest_rows(
-        restore_columns(masked.select("*", "json.*", counted_once)),
+        restore_columns(masked.select("*", "json.*", F.lit("json").alias("line_format"))),
         F.when(F.col("object").isNull(), "invalid_body"),
         F.coalesce("bad_body", F.to_json("object")),
     )
 
 
+def _body_objects(payloads: DataFrame) -> DataFrame:
+    bodies = with_computed(payloads, {"objects": documents.objects("body")}).select(
+        F.col("delivery_id").alias("source_id"),
+        "received_at",
+        text_bytes("body").alias("text_bytes"),
+        # Only a bad body goes along. Copying a good one to each of its records would be quadratic.
+        F.when(F.col("objects").isNull(), F.col("body")).alias("bad_body"),
+        "objects",
+    )
+    each = F.posexplode(F.coalesce("objects", F.array(F.lit(None).cast("variant"))))
+    return (
+        bodies.select("*", each.alias("line_no", "object"))
+        .drop("objects")
+        .withColumn("text_bytes", F.when(F.col("line_no") == 0, F.col("text_bytes")))
+    )
+
+
 def _ingest_rows(fields: DataFrame, problem: Column, raw: Column) -> DataFrame:
-    """The typed record with its origin; ``problem`` and ``raw_text`` are set if it is unusable."""
     typed = coerce_types(with_ingest_time(fields, F.col("received_at")))
     problem = problem.when(F.col("trx_id").isNull(), "missing_id")
     return typed.select(
@@ -259,8 +260,8 @@ def recover_messages(messages: DataFrame) -> DataFrame:
 
 
 def _with_message_members(messages: DataFrame, names: Iterable[str]) -> DataFrame:
-    parsed = with_document(messages, F.try_validate_utf8(F.col("msg_value").cast("string")))
-    return with_computed(parsed, {"json": documents.members("document", names)}).drop("document")
+    document = documents.parse(F.try_validate_utf8(F.col("msg_value").cast("string")))
+    return with_computed(messages, {"json": documents.members(document, names)})
 
 
 def _typed_fields(found: Mapping[str, Column], layout: Layout) -> dict[str, Column]:

@@ -168,7 +168,8 @@ def _cumulate(
     For each lag, a row starts to count in the piece that holds its own place plus the lag, so it is
     copied there. Later pieces get its share through the table of piece totals.
     """
-    homes = F.array_distinct(F.array(*[f"_piece{index}" for index in range(len(lags))]))
+    pieces = F.array(*[f"_piece{index}" for index in range(len(lags))])
+    homes = F.when(F.col("_divided"), F.array_distinct(pieces)).otherwise(F.array(F.lit(0)))
     shares = {f"{index}_{name}": (index, name) for index in range(len(lags)) for name in measures}
     copies = (
         _with_pieces(df, series, lags)

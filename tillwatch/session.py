@@ -1,7 +1,7 @@
 """Building a Spark session that suits the library, and reading its settings."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -48,3 +48,16 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def fallback_settings(spark: SparkSession, defaults: Mapping[str, str]) -> AbstractContextManager:
+    """Like ``temporary_settings``, but whatever the session has set itself is kept."""
+    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    return temporary_settings(spark, unset)
+
+
+def compact_listing(spark: SparkSession) -> AbstractContextManager:
+    """List many files with one task per core, where Spark would start one per file."""
+    tasks = str(spark.sparkContext.defaultParallelism)
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return fallback_settings(spark, {setting: tasks})

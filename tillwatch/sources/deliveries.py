@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.times import DAY, midnight_second, utc_date
 from tillwatch.operators.layout import wire_records
 from tillwatch.schemas import MASKED_NAMES, RECORD, ddl
-from tillwatch.session import shuffle_partitions
+from tillwatch.session import compact_listing, shuffle_partitions
 from tillwatch.sources.feeds import write_json_records
 from tillwatch.sources.storage import Folder
 from tillwatch.sources.tables import read_parts, save_table
@@ -63,7 +63,8 @@ def export_new_dates(
 
 def read_dated_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """The records that ``export_new_dates`` delivered, with their folder's ``trx_date``."""
-    return spark.read.json(folder, ddl({**WIRE, "trx_date": "date"}))
+    with compact_listing(spark):
+        return spark.read.json(folder, ddl({**WIRE, "trx_date": "date"}))
 
 
 def _dates(names: Sequence[str]) -> list[date]:

@@ -7,7 +7,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.session import temporary_settings
+from tillwatch.session import compact_listing, fallback_settings, temporary_settings
 from tillwatch.sources.storage import Folder
 from tillwatch.sources.tables import Pace, read_parts
 
@@ -87,10 +87,8 @@ def run_stream(
     spark = stream.sparkSession
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(each_batch).trigger(**trigger)
-    settings = {key: spark.conf.get(key, None) or value for key, value in _STATE_DEFAULTS.items()}
-    with temporary_settings(spark, settings):
-        query = writer.start(checkpointLocation=checkpoint)
-    query.awaitTermination()
+    with fallback_settings(spark, _STATE_DEFAULTS), compact_listing(spark):
+        writer.start(checkpointLocation=checkpoint).awaitTermination()
 
 
 def append_stream(
