@@ -47,12 +47,6 @@ def awkward_dir(tmp_path_factory):
     return tables.write_tables(tmp_path_factory.mktemp("awkward"), **tables.awkward_tables())
 
 
-@pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory):
-    no_rows = {name: [] for name in tables.LAYOUTS}
-    return tables.write_tables(tmp_path_factory.mktemp("empty"), **no_rows)
-
-
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)

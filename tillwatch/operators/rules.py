@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numbers import finite, holds, or_zero
+from tillwatch.functions.numbers import any_of, finite, holds, or_zero
+from tillwatch.operators.layout import merge_feeds
 from tillwatch.operators.sampling import sample_exact_fraction, sample_keys_per_day
 from tillwatch.operators.watchlists import flag_terminal_watchlist, join_client_watchlist
 
@@ -91,6 +92,25 @@ def row_scenario() -> Column:
     return F.when(F.col("listed_terminal"), 2).when(F.col("large_amount"), 1).otherwise(0)
 
 
+def flagged_transactions(
+    transactions: DataFrame,
+    terminal_watchlist: DataFrame,
+    client_watchlist: DataFrame,
+    rules: Rules = Rules(),
+) -> DataFrame:
+    """Which rules fire, for just the transactions that any fires for. The rest is not shuffled."""
+    flags = ["large_amount", "listed_terminal"]
+    by_row = flag_amount_and_terminal(transactions, terminal_watchlist, rules)
+    picks = stolen_card_picks(transactions, client_watchlist, rules)
+    return (
+        merge_feeds(by_row.where(any_of(map(F.col, flags))), picks.select("trx_id", "start_day"))
+        .groupBy("trx_id")
+        .agg(
+            *[holds(F.max(flag)).alias(flag) for flag in flags], F.count("start_day").alias("picks")
+        )
+    )
+
+
 def rule_hit_counts(labelled: DataFrame) -> DataFrame:
     """Per rule, its ``hits`` and the ``new_hits`` among them that no earlier rule had flagged."""
     fired = [F.col("large_amount"), F.col("listed_terminal"), F.col("picks") > 0]

@@ -24,6 +24,8 @@ def sample_keys_per_day(
     Every key is hashed once per day, but only those with small digests are ranked. Should a day
     come up short, the sift is widened until none does, so the draw is always the exact one.
     """
+    if count < 0:
+        raise ValueError(f"count must not be negative, got {count}")
     population = keys.count()
     wanted = min(count, population) * len(days)
     tickets = (

@@ -255,21 +255,28 @@ def clients_near_listed_terminals(
     days: int,
     radius: float = HOME_RADIUS,
 ) -> DataFrame:
-    """Per cardholder near a listed terminal: how many, how close, from when and for how long."""
-    listings = (
-        entries(watchlist, "terminal_id")
-        .groupBy("terminal_id")
-        .agg(F.sort_array(F.collect_list("start_day")).alias("start_days"))
+    """Per cardholder near a listed terminal: how many, how close, from when and for how long.
+
+    Spots are paired, not homes and terminals, so a crowd at one address counts as one. The lists
+    of start days are bounded by the calendar.
+    """
+    addresses = homes(cardholders)
+    listed = (
+        lookup(entries(watchlist, "terminal_id"), sites(terminals), ["terminal_id"], "inner")
+        .groupBy(*_SPOT)
+        .agg(
+            F.count_distinct("terminal_id").alias("terminals"),
+            F.sort_array(F.collect_set("start_day")).alias("start_days"),
+        )
     )
-    pairs = _within(homes(cardholders), sites(terminals).join(listings, "terminal_id"), radius)
     exposure = (
-        pairs.select("*", F.posexplode("start_days").alias("listing_no", "start_day"))
-        .groupBy("client_id")
+        _within(addresses.select(*_SPOT).distinct(), listed, radius)
+        .select("*", F.posexplode("start_days").alias("listing_no", "start_day"))
+        .groupBy(*_SPOT)
         .agg(
-            F.count_if(F.col("listing_no") == 0).alias("listed_terminals"),
+            F.sum(F.when(F.col("listing_no") == 0, F.col("terminals"))).alias("listed_terminals"),
             F.min(_to_target()).alias("nearest_distance"),
             F.min("start_day").alias("first_day"),
-            # Both lists of days are bounded by the calendar.
             F.sort_array(F.collect_set(F.col("start_day").cast("bigint"))).alias("starts"),
         )
     )
@@ -278,4 +285,5 @@ def clients_near_listed_terminals(
         "starts", lambda start, index: F.least(F.get("starts", index + 1) - start, F.lit(days))
     )
     covered = F.aggregate(own_days, F.lit(0).cast("bigint"), lambda total, more: total + more)
-    return exposure.withColumn("exposed_days", covered).drop("starts")
+    per_spot = exposure.withColumn("exposed_days", covered).drop("starts")
+    return lookup(addresses, per_spot, _SPOT, "inner").drop(*_SPOT)

@@ -92,10 +92,10 @@ def label_transactions(
 
 def rule_hit_counts(spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> DataFrame:
     """How many transactions each rule flags, and how many of those no earlier rule did."""
-    labelled = fraud_rules.label_transactions(
+    flagged = fraud_rules.flagged_transactions(
         _transactions(spark, data_dir), *_watchlists(spark, data_dir), rules
     )
-    return fraud_rules.rule_hit_counts(labelled)
+    return fraud_rules.rule_hit_counts(flagged)
 
 
 def flag_terminal_watchlist(
@@ -171,7 +171,8 @@ def relabel_after_watchlist_update(
         )
         table.revise(flagged.withColumn("fraud_scenario", fraud_rules.row_scenario()))
 
-    changed = fraud_rules.newly_listed(table.read(), watchlist.where(is_new), rules)
+    in_reach = table.read(lambda rows: rows.where(F.col("trx_days") >= first_new_day))
+    changed = fraud_rules.newly_listed(in_reach, watchlist.where(is_new), rules)
     changes = save_table(changed, f"{output}/changes")
     table.revise(changes)
     new_scenario = F.col("fraud_scenario").alias("new_scenario")
