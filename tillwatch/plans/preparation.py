@@ -67,7 +67,8 @@ def prepare_transactions(
     """Write drafts as transactions: valid time, clean amount, a nearby terminal and event time."""
     cardholders = read_table(spark, data_dir, "cardholders")
     terminals = read_table(spark, data_dir, "terminals")
-    drafts = _with_clean_amounts(filter_time_of_day(spark, data_dir), cardholders)
+    timely = enrich.filter_time_of_day(read_spread(spark, data_dir, "purchase_drafts"))
+    drafts = _with_clean_amounts(timely, cardholders)
     placed = spatial.assign_near_terminal(drafts, cardholders, terminals, radius)
     fields = [name for name in TRANSACTION if name != "trx_id"]
     prepared = enrich.with_event_time(placed, origin=origin).select("draft_id", *fields)

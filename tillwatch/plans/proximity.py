@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.operators import nearest, spatial
 from tillwatch.operators.rules import Rules
 from tillwatch.operators.spatial import HOME_RADIUS
-from tillwatch.sources.tables import read_table
+from tillwatch.sources.tables import read_spread, read_table
 
 
 def _registers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -31,7 +31,7 @@ def assign_near_terminal(
     spark: SparkSession, data_dir: str, radius: float = HOME_RADIUS
 ) -> DataFrame:
     """For each purchase draft, one terminal in its cardholder's range, drawn repeatably."""
-    drafts = read_table(spark, data_dir, "purchase_drafts").select("draft_id", "client_id")
+    drafts = read_spread(spark, data_dir, "purchase_drafts").select("draft_id", "client_id")
     return spatial.assign_near_terminal(drafts, *_registers(spark, data_dir), radius)
 
 
