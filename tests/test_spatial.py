@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_rows, rows, table
 from tests.tables import write_tables
-from tillwatch.operators import nearest, spatial
+from tillwatch.operators import nearest, spatial, tiles
 from tillwatch.plans import investigation, investigation_sql, proximity, proximity_sql
 
 
@@ -68,13 +68,13 @@ def towns_dir(tmp_path_factory):
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
 def test_dividing_crowded_places_changes_no_result(spark, towns_dir, monkeypatch, plan, statement):
-    monkeypatch.setattr(spatial, "TILE_ROWS", 16)
+    monkeypatch.setattr(tiles, "TILE_ROWS", 16)
     monkeypatch.setattr(nearest, "LEAF_SIZE", 16)
     assert_matches_sql(plan(spark, towns_dir), towns_dir, statement)
 
 
 def test_the_pairs_of_one_crowded_cell_are_made_by_many_tasks(spark, monkeypatch):
-    monkeypatch.setattr(spatial, "TILE_ROWS", 32)
+    monkeypatch.setattr(tiles, "TILE_ROWS", 32)
     town = [(number, 2.0 + number / 1000, 2.0) for number in range(400)]
     pairs = spatial.radius_join(table(spark, "cardholders", town), table(spark, "terminals", town))
     loads = [load for _, load in rows(pairs.groupBy(F.spark_partition_id()).count())]

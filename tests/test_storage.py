@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import assert_matches_sql, assert_rows, frame, rows
+from tests.support import assert_matches_sql, assert_rows, final_plan, frame, rows
 from tests.tables import awkward_tables, write_tables
 from tillwatch import workspace
 from tillwatch.operators.keys import sum_per_key
@@ -81,6 +81,15 @@ def test_a_summing_table_compacts_itself_without_counting_twice(spark, tmp_path,
     assert table.increments().count() <= 2
 
 
+def test_rows_are_found_by_key_through_filters_that_reach_the_scan(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), LAYOUT, "id", "version")
+    table.add(increment(spark, (None, 0, 0), *[(key, 0, 0) for key in range(1000)]), 0)
+    table.add(increment(spark, (7, 1, 1)), 1)
+    found = table.rows_for(increment(spark, (7,), (999,), (None,), (5000,)))
+    assert_rows(found, [(7, 1, 1), (999, 0, 0), (None, 0, 0)])
+    assert "PushedFilters: [Or(" in final_plan(found)
+
+
 def test_a_table_refuses_a_second_stream(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), LAYOUT, "id", "version")
     table.claim("first")

@@ -20,7 +20,7 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def integer_array(values: Iterable[int], kind: str) -> Column:
+def integer_array(values: Iterable, kind: str) -> Column:
     """A constant array, sent as one text where ``lit`` would make a JVM call per element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{kind}>")
 

@@ -33,7 +33,7 @@ def with_component(nodes: DataFrame, edges: DataFrame, node: str) -> DataFrame:
     route = moves.pop()
     while moves:
         route = _follow(moves.pop(), "group", route)
-    return _follow(labelled, "component", route)
+    return stash(_follow(labelled, "component", route))
 
 
 def _simplify(edges: DataFrame) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numbers import ColumnOrName
+from tillwatch.functions.numbers import ColumnOrName, any_of, floor_div
+
+_RANGES = 16
 
 
 def distinct_transactions(transactions: DataFrame, *columns: ColumnOrName) -> DataFrame:
@@ -33,3 +35,17 @@ def sum_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sum every other column per key."""
     values = [name for name in df.columns if name not in keys]
     return df.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in values])
+
+
+def covering_ranges(df: DataFrame, column: str) -> Column:
+    """A filter of a few ranges that hold every value of an integer column of ``df``.
+
+    Pushed into the scan of a sorted table, it skips the files and pages that hold none of them.
+    """
+    low, high = df.agg(F.min(column), F.max(column)).first()
+    if low is None:
+        return F.col(column).isNull()
+    stretch = floor_div(column, (high - low) // _RANGES + 1)
+    ranges = df.groupBy(stretch).agg(F.min(column), F.max(column)).collect()
+    value = F.col(column)
+    return any_of(value.isNull() if a is None else value.between(a, b) for _, a, b in ranges)

@@ -1,26 +1,20 @@
-"""Cases and suspicion in the network of cards, terminals and listings."""
+"""Cases and suspicion in the network of cards and the terminals where they paid."""
 
-from itertools import count, product
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions import geometry
-from tillwatch.functions.geometry import box, point
-from tillwatch.functions.numbers import floor_div, or_zero
+from tillwatch.functions.numbers import or_zero
 from tillwatch.operators.components import with_component
 from tillwatch.operators.days import last_day
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.layout import merge_feeds
-from tillwatch.operators.spatial import HOME_RADIUS, check_radius, sites, tiled_join
-from tillwatch.operators.watchlists import entries
-from tillwatch.workspace import checkpoint, stash
+from tillwatch.workspace import stash
 
 # Risk spreading writes its state out after this many steps, so that its lineage stays short.
 _STEPS_PER_STASH = 5
 
-_CLUSTER = ["cell_x", "cell_y", "period"]
-
 
 def payment_links(transactions: DataFrame) -> DataFrame:
     """The distinct pairs of a card and a terminal where it paid."""
@@ -34,7 +28,7 @@ def fraud_rings(history: DataFrame) -> DataFrame:
     adds as many edges as it has victims.
     """
     scene = ["terminal_id", "trx_days"]
-    frauds = checkpoint(
+    frauds = stash(
         history.where(F.col("is_fraud") == 1)
         .select("client_id", *scene)
         .dropna()
@@ -44,7 +38,7 @@ def fraud_rings(history: DataFrame) -> DataFrame:
     anchors = frauds.groupBy(*scene).agg(F.min("client_id").alias("b"))
     edges = lookup(frauds, anchors, scene).select(F.col("client_id").alias("a"), "b")
     victims = frauds.groupBy("client_id").agg(F.sum("frauds").alias("frauds"))
-    members = stash(with_component(victims, edges, "client_id"))
+    members = with_component(victims, edges, "client_id")
     rings = members.groupBy("component").agg(
         F.min("client_id").alias("ring_id"),
         F.count("*").alias("ring_clients"),
@@ -53,95 +47,6 @@ def fraud_rings(history: DataFrame) -> DataFrame:
     return lookup(members, rings, ["component"]).drop("component", "frauds")
 
 
-def skimming_campaigns(
-    watchlist: DataFrame, terminals: DataFrame, radius: float = HOME_RADIUS, days_apart: int = 7
-) -> DataFrame:
-    """Group the listings that chains of listings close in place and time connect.
-
-    Space and time are divided into clusters so small that all listings in one are linked. The
-    graph is built over clusters, so a crowded place never yields an edge per pair of listings.
-    """
-    check_radius(radius)
-    side = radius / 1.5
-    listings = checkpoint(
-        lookup(entries(watchlist, "terminal_id"), sites(terminals), ["terminal_id"], "inner")
-        .withColumns({f"cell_{axis}": F.rint(F.col(axis) / side) for axis in "xy"})
-        .withColumn("period", floor_div("start_day", days_apart + 1))
-    )
-    clusters = stash(
-        listings.groupBy(*_CLUSTER)
-        .agg(
-            *geometry.bounds(),
-            F.min(F.struct("start_day", "terminal_id", "x", "y")).alias("earliest"),
-            F.max("start_day").alias("last_day"),
-            F.count("*").alias("size"),
-        )
-        .select("*", "earliest.*", F.monotonically_increasing_id().alias("cluster"))
-    )
-    edges = _cluster_links(listings, clusters, radius, days_apart)
-    members = stash(with_component(clusters, edges, "cluster"))
-    campaigns = members.groupBy("component").agg(
-        F.min("earliest").alias("first"), F.sum("size").alias("campaign_size")
-    )
-    named = lookup(members.select(*_CLUSTER, "component"), campaigns, ["component"])
-    return lookup(listings, named, _CLUSTER).select(
-        "terminal_id",
-        "start_day",
-        F.col("first.start_day").alias("campaign_day"),
-        F.col("first.terminal_id").alias("campaign_terminal_id"),
-        "campaign_size",
-    )
-
-
-def _cluster_links(
-    listings: DataFrame, clusters: DataFrame, radius: float, days_apart: int
-) -> DataFrame:
-    """The pairs of clusters with a link between them.
-
-    Bounds rule most neighbours out and the two earliest listings rule many in. Only for the rest
-    are listings compared, and each stops at its first partner in a block.
-    """
-    forward = [step for step in product(range(-2, 3), range(-2, 3), (-1, 0, 1)) if step > (0, 0, 0)]
-    steps = F.expr(f"array({', '.join(f'array{step}' for step in forward)})")
-    neighbour = [f"to_{name}" for name in _CLUSTER]
-
-    def renamed(df: DataFrame) -> DataFrame:
-        return df.toDF(*[f"to_{name}" for name in df.columns])
-
-    def days_between(first: str, last: str) -> Column:
-        """The gap between the days ``first`` to ``last`` and those of the neighbouring cluster."""
-        after = F.col(first).cast("bigint") - F.col("to_last_day")
-        return F.greatest(after, F.col("to_start_day").cast("bigint") - F.col(last))
-
-    stepped = clusters.withColumn("step", F.explode(steps)).withColumns(
-        {f"to_{name}": F.col(name) + F.col("step")[axis] for axis, name in enumerate(_CLUSTER)}
-    )
-    within_reach = (geometry.gap(box(), box("to_")) < radius) & (
-        days_between("start_day", "last_day") <= days_apart
-    )
-    linked = (geometry.distance(point(), point("to_")) < radius) & (
-        F.abs(F.col("start_day").cast("bigint") - F.col("to_start_day")) <= days_apart
-    )
-    target = [*neighbour, "to_start_day", "to_last_day", *box("to_")]
-    pairs = stash(
-        lookup(stepped, renamed(clusters), neighbour, "inner", where=within_reach).select(
-            F.col("cluster").alias("a"),
-            F.col("to_cluster").alias("b"),
-            linked.alias("settled"),
-            *_CLUSTER,
-            *target,
-        )
-    )
-
-    may_link = (geometry.gap(point(), box("to_")) < radius) & (
-        days_between("start_day", "start_day") <= days_apart
-    )
-    probes = lookup(listings, pairs.where(~F.col("settled")), _CLUSTER, "inner", where=may_link)
-    probes = probes.select("a", "b", "x", "y", "start_day", *neighbour)
-    found = tiled_join(probes, renamed(listings), neighbour, linked, "left_semi")
-    return pairs.where("settled").select("a", "b").union(found.select("a", "b"))
-
-
 def spread_risk(
     transactions: DataFrame, watchlist: DataFrame, steps: int = 10, damping: float = 0.85
 ) -> DataFrame:

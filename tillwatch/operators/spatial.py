@@ -6,26 +6,22 @@ and terminals, so a town is shared among many tasks.
 """
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions import geometry
 from tillwatch.functions.geometry import box, point
-from tillwatch.functions.numbers import finite, floor_div
-from tillwatch.operators.joins import lookup, spread_by
-from tillwatch.operators.ordering import Series, with_running_totals
+from tillwatch.functions.numbers import finite
+from tillwatch.operators.joins import lookup
 from tillwatch.operators.sampling import candidate_position, pick_candidate
+from tillwatch.operators.tiles import tiled_join
 from tillwatch.operators.watchlists import entries
 from tillwatch.workspace import checkpoint, stash
 
 # A terminal is near a home if it is strictly closer than this.
 HOME_RADIUS = 5.0
 
-# About this many rows of each side meet in one tile.
-TILE_ROWS = 1024
-
 _CELL = ["cell_x", "cell_y"]
 _SPOT = ["x", "y"]
 
@@ -67,64 +63,6 @@ def with_home_distance(
     return located.select(*transactions.columns, *profile, away.alias("distance"))
 
 
-def tiled_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    condition: Column,
-    how: str = "inner",
-    block_order: str | None = None,
-) -> DataFrame:
-    """An inner or semi join in which both sides may have very many rows of one key.
-
-    A key's left rows are dealt into lanes and its right rows into blocks, and every lane meets
-    every block in a tile of its own. A semi join gives a left row once per block that matches.
-    With ``block_order``, ascending ``block`` numbers hold ascending ranges of that right column.
-    """
-
-    def each(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-
-    sizes = _tile_counts(left, right, keys)
-    lanes = lookup(left, sizes, keys, "inner").select(
-        *left.columns,
-        F.pmod(F.xxhash64(*left.columns), "_lanes").alias("lane"),
-        each("_blocks").alias("block"),
-    )
-    if block_order:
-        series = Series(keys, order=[block_order], row_id=[block_order])
-        numbered = with_running_totals(right, series, {"rows": F.lit(1)})
-        block = floor_div(F.col("running_rows") - 1, TILE_ROWS)
-    else:
-        numbered, block = right, F.pmod(F.xxhash64(*right.columns), "_blocks")
-    blocks = lookup(numbered, sizes, keys, "inner").select(
-        *right.columns, each("_lanes").alias("lane"), block.alias("block")
-    )
-
-    twins = {name: f"_right_{name}" for name in [*keys, "lane", "block"]}
-    same_tile = [F.col(name) == F.col(twin) for name, twin in twins.items()]
-    # A merge join keeps the tiles where `spread_by` put them, and buffers one block at a time.
-    merged = spread_by(lanes, *twins).join(
-        blocks.withColumnsRenamed(twins).hint("merge"), [*same_tile, condition], how
-    )
-    return merged.drop(*twins.values())
-
-
-def _tile_counts(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The number of ``_lanes`` and ``_blocks`` of each key that both sides have."""
-    is_left = F.col("is_left")
-    return (
-        left.select(*keys, F.lit(True).alias("is_left"))
-        .union(right.select(*keys, F.lit(False)))
-        .groupBy(*keys)
-        .agg(
-            F.ceil(F.count_if(is_left) / TILE_ROWS).alias("_lanes"),
-            F.ceil(F.count_if(~is_left) / TILE_ROWS).alias("_blocks"),
-        )
-        .where("_lanes > 0 AND _blocks > 0")
-    )
-
-
 def _in_own_cell(points: DataFrame, radius: float) -> DataFrame:
     return points.withColumns(
         {f"cell_{axis}": geometry.cell(F.col(axis), radius) for axis in _SPOT}

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.operators import networks
+from tillwatch.operators import campaigns, networks
 from tillwatch.operators.rules import Rules
 from tillwatch.operators.spatial import HOME_RADIUS
 from tillwatch.sources.tables import read_table
@@ -19,7 +19,7 @@ def skimming_campaigns(
     """Terminal listings that are close in place and time, grouped into campaigns."""
     watchlist = read_table(spark, data_dir, "terminal_watchlist")
     terminals = read_table(spark, data_dir, "terminals")
-    return networks.skimming_campaigns(watchlist, terminals, radius, days_apart)
+    return campaigns.skimming_campaigns(watchlist, terminals, radius, days_apart)
 
 
 def watchlist_risk_spread(

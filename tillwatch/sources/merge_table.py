@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators.joins import lookup
-from tillwatch.operators.keys import latest_per_key
+from tillwatch.operators.keys import covering_ranges, latest_per_key
 from tillwatch.operators.layout import conform
 from tillwatch.schemas import Layout, ddl
 from tillwatch.sources.storage import Folder
 from tillwatch.sources.tables import empty_table
+from tillwatch.workspace import stash
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -131,7 +132,7 @@ class MergeTable:
 
 
 class KeyedTable(MergeTable):
-    """One row per ``key``: the one with the greatest ``version``, nulls and all."""
+    """One row per integer ``key``: the one with the greatest ``version``, nulls and all."""
 
     def __init__(
         self,
@@ -148,9 +149,14 @@ class KeyedTable(MergeTable):
         self.version = version
 
     def rows_for(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the keys in ``wanted``. The rest of the table is not shuffled."""
-        keys = wanted.select(self.key).distinct()
-        return self.read(lambda rows: lookup(rows, keys, [self.key], "left_semi", nulls_match=True))
+        """The current rows of the keys in ``wanted``, read only from where such keys are stored."""
+        if self.last_number() is None:
+            return self.read()
+        keys = stash(wanted.select(self.key).distinct())
+        nearby = covering_ranges(keys, self.key)
+        return self.read(
+            lambda rows: lookup(rows.where(nearby), keys, [self.key], "left_semi", nulls_match=True)
+        )
 
     def revise(self, rows: DataFrame) -> None:
         """Add the next increment, with its number as the version of rows that carry none."""

@@ -13,11 +13,12 @@ from tillwatch.functions.numbers import finite, floor_div, or_zero
 from tillwatch.functions.times import MICROS, hour_start
 from tillwatch.operators import activity
 from tillwatch.operators.joins import lookup
-from tillwatch.operators.keys import sum_per_key
+from tillwatch.operators.keys import covering_ranges, sum_per_key
 from tillwatch.operators.rules import Rules, flag_amount_and_terminal, is_large_amount
 from tillwatch.sources.merge_table import KeyedTable, MergeTable
 from tillwatch.sources.tables import Pace
 from tillwatch.streaming.runner import Batch, append_stream, first_arrivals, run_stream
+from tillwatch.workspace import stash
 
 _HOURLY = {
     "terminal_id": "bigint",
@@ -33,7 +34,7 @@ _SESSION = {
     "trx_count": "bigint",
     "total_amount": "double",
 }
-_CARD_EVENT = {"trx_id": "bigint", "client_id": "bigint", "micros": "bigint"}
+_CARD_EVENT = {"trx_id": "bigint", "client_id": "bigint", "micros": "bigint", "slot": "bigint"}
 
 
 def rule_alerts(
@@ -107,6 +108,7 @@ def velocity_alerts(
 
     A batch is counted together with the stored events that lie next to its own in time. Those at
     the edge may be counted too low, which does no harm: counts only grow, and the greatest is kept.
+    ``seconds`` must not change between runs in one folder.
     """
     spark = transactions.sparkSession
     seen = MergeTable(spark, f"{folder}/events", _CARD_EVENT, _distinct_in_time_order)
@@ -118,13 +120,15 @@ def velocity_alerts(
         if batch.number == 0:
             events = seen.read()
         else:
-            events = seen.read(partial(_events_next_to, batch.rows, seconds * MICROS))
+            events = seen.read(partial(_events_next_to, batch.rows))
         counted = activity.with_recent_count(events, seconds)
         batch.merge(counted.where(F.col("recent_count") >= uses), alerts)
 
-    arriving = transactions.select(
-        "trx_id", "client_id", F.unix_micros("trx_datetime").alias("micros")
-    ).dropna()
+    arriving = (
+        transactions.select("trx_id", "client_id", F.unix_micros("trx_datetime").alias("micros"))
+        .dropna()
+        .withColumn("slot", floor_div("micros", seconds * MICROS))
+    )
     run_stream(arriving, f"{folder}/checkpoint", handle, pace)
     return alerts.read().select(
         "trx_id", "client_id", F.timestamp_micros("micros").alias("trx_datetime"), "recent_count"
@@ -135,16 +139,13 @@ def _distinct_in_time_order(events: DataFrame) -> DataFrame:
     return events.distinct().sortWithinPartitions("micros")
 
 
-def _events_next_to(new: DataFrame, width: int, stored: DataFrame) -> DataFrame:
+def _events_next_to(new: DataFrame, stored: DataFrame) -> DataFrame:
     """The stored events of the same card in a new event's slot of time or in one beside it."""
-    slot = floor_div("micros", width)
+    slot = F.col("slot")
     beside = F.explode(F.array(slot - 1, slot, slot + 1)).alias("slot")
-    touched = new.select("client_id", beside).distinct()
-    earliest, latest = new.agg(F.min("micros"), F.max("micros")).first()
-    # The scan skips whatever is older than the batch's oldest event.
-    in_range = stored.where(F.col("micros").between(earliest - width, latest + width))
-    near = lookup(in_range.withColumn("slot", slot), touched, ["client_id", "slot"], "left_semi")
-    return near.drop("slot")
+    touched = stash(new.select("client_id", beside).distinct())
+    in_range = stored.where(covering_ranges(touched, "slot"))
+    return lookup(in_range, touched, ["client_id", "slot"], "left_semi")
 
 
 def heavy_terminals(

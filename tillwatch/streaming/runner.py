@@ -88,7 +88,11 @@ def run_stream(
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(each_batch).trigger(**trigger)
     with fallback_settings(spark, _STATE_DEFAULTS), compact_listing(spark):
-        writer.start(checkpointLocation=checkpoint).awaitTermination()
+        query = writer.start(checkpointLocation=checkpoint)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 def append_stream(
