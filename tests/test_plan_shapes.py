@@ -5,16 +5,20 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import final_plan
-from tillwatch.operators.joins import lookup
+from tests.support import assert_matches_sql, final_plan
+from tillwatch.operators import joins
 from tillwatch.plans import (
     backtesting,
+    backtesting_sql,
     dashboard,
     detection,
+    detection_sql,
     ingestion,
     labelling,
+    labelling_sql,
     preparation,
     proximity,
+    proximity_sql,
 )
 from tillwatch.session import temporary_settings
 
@@ -31,24 +35,28 @@ def test_a_hot_key_is_split_even_between_aggregations_on_that_key(spark):
     facts = ids.selectExpr("if(id % 10 = 0, id, 3) AS key", "hash(id) AS n")
     dimension = spark.range(100).groupBy(F.col("id").alias("key")).count()
     with temporary_settings(spark, LARGE_TABLES):
-        joined = lookup(facts, dimension, ["key"]).groupBy("key").agg(F.max("n"), F.max("count"))
-        assert "skew=true" in final_plan(joined)
+        joined = joins.lookup(facts, dimension, ["key"])
+        assert "skew=true" in final_plan(joined.groupBy("key").agg(F.max("n"), F.max("count")))
 
 
 @pytest.mark.parametrize(
-    "plan",
+    ("plan", "statement"),
     [
-        proximity.radius_join,
-        labelling.flag_terminal_watchlist,
-        labelling.join_client_watchlist,
-        detection.off_profile_transactions,
-        backtesting.common_points_of_purchase,
+        (proximity.radius_join, proximity_sql.RADIUS_JOIN),
+        (labelling.cards_to_reissue, labelling_sql.CARDS_TO_REISSUE),
+        (labelling.flag_terminal_watchlist, labelling_sql.FLAG_TERMINAL_WATCHLIST),
+        (labelling.join_client_watchlist, labelling_sql.JOIN_CLIENT_WATCHLIST),
+        (detection.off_profile_transactions, detection_sql.OFF_PROFILE_TRANSACTIONS),
+        (backtesting.common_points_of_purchase, backtesting_sql.COMMON_POINTS_OF_PURCHASE),
     ],
+    ids=lambda value: getattr(value, "__name__", "sql"),
 )
-def test_joins_need_neither_a_broadcast_nor_all_pairs(spark, awkward_dir, plan):
+def test_large_tables_are_not_broadcast_or_paired(spark, awkward_dir, monkeypatch, plan, statement):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
     with temporary_settings(spark, LARGE_TABLES):
-        executed = final_plan(plan(spark, awkward_dir))
-    assert not re.search("Broadcast|Cartesian|SinglePartition", executed)
+        result = plan(spark, awkward_dir)
+        assert not re.search("Broadcast|Cartesian|SinglePartition", final_plan(result))
+        assert_matches_sql(result, awkward_dir, statement)
 
 
 def test_a_panel_reads_only_its_columns_and_reduces_before_it_shuffles(spark, awkward_dir):

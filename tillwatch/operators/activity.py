@@ -9,7 +9,7 @@ from tillwatch.functions import geometry
 from tillwatch.functions.geometry import point
 from tillwatch.functions.numbers import finite, floor_div, holds, or_zero, split_cents
 from tillwatch.functions.times import DAY, MICROS
-from tillwatch.operators.joins import lookup
+from tillwatch.operators.joins import guard_against_copies, lookup
 from tillwatch.operators.keys import distinct_transactions
 from tillwatch.operators.ordering import Series, with_previous, with_trailing_totals
 from tillwatch.operators.spatial import HOME_RADIUS, sites, with_home_distance
@@ -121,8 +121,11 @@ def off_profile(
         "far_from_home": holds(F.col("distance") >= radius),
         "unusual_amount": holds(finite("trx_amount") > ceiling),
     }
+    paid = transactions.select("trx_id", "client_id", "terminal_id", "trx_amount")
+    paid, cardholders = guard_against_copies(paid, cardholders)
+    paid, terminals = guard_against_copies(paid, terminals)
     flagged = (
-        with_home_distance(transactions, cardholders, terminals)
+        with_home_distance(paid, cardholders, terminals)
         .withColumns(flags)
         .where(F.col("far_from_home") | F.col("unusual_amount"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch.session import shuffle_partitions
 from tillwatch.workspace import stash
 
-# The most rows of a narrow dimension that a stream broadcasts: some tens of megabytes.
+# The most rows of a narrow dimension that are ever broadcast by hint: some tens of megabytes.
 BROADCAST_ROWS = 500_000
 
 _STREAM_LANES = 16
@@ -26,7 +26,8 @@ def lookup(
 
     Spark broadcasts the dimension if it finds it small enough. Otherwise adaptive execution splits
     the oversized partitions, but only of a join that has shuffles to itself. Null-safe equality
-    sees to that: its partitioning is shared with no aggregation before or after the join.
+    sees to that: its partitioning is shared with no aggregation before or after the join. Two
+    lookups in a row on the same keys do share it, and should be made one.
     """
     if not nulls_match:
         dimension = dimension.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
@@ -36,6 +37,17 @@ def lookup(
     return facts.join(dimension.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
+def guard_against_copies(facts: DataFrame, dimension: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Prepare both sides of a join whose facts hold copies that are to be dropped after it.
+
+    Identical rows compress so well that adaptive execution misses a partition full of them. So the
+    dimension is broadcast if its counted rows are few; if not, the copies go before the join.
+    """
+    if dimension.count() <= BROADCAST_ROWS:
+        return facts, F.broadcast(dimension)
+    return facts.distinct(), dimension
+
+
 def stream_lookup(stream: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join a stream to a static dimension, which is computed once and not for every batch.
 

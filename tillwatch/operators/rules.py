@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import any_of, finite, holds, or_zero
+from tillwatch.operators.joins import guard_against_copies
 from tillwatch.operators.layout import merge_feeds
 from tillwatch.operators.sampling import sample_exact_fraction, sample_keys_per_day
 from tillwatch.operators.watchlists import flag_terminal_watchlist, join_client_watchlist
@@ -100,7 +101,8 @@ def flagged_transactions(
 ) -> DataFrame:
     """Which rules fire, for just the transactions that any fires for. The rest is not shuffled."""
     flags = ["large_amount", "listed_terminal"]
-    by_row = flag_amount_and_terminal(transactions, terminal_watchlist, rules)
+    paid = transactions.select("trx_id", "terminal_id", "trx_days", "trx_amount")
+    by_row = flag_amount_and_terminal(*guard_against_copies(paid, terminal_watchlist), rules)
     picks = stolen_card_picks(transactions, client_watchlist, rules)
     return (
         merge_feeds(by_row.where(any_of(map(F.col, flags))), picks.select("trx_id", "start_day"))

@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import finite_sum, floor_div, holds
-from tillwatch.operators.joins import lookup, stream_lookup
-from tillwatch.operators.keys import distinct_transactions
+from tillwatch.operators.joins import guard_against_copies, lookup, stream_lookup
 
 
 def entries(watchlist: DataFrame, subject: str) -> DataFrame:
@@ -89,7 +88,8 @@ def join_watchlist(rows: DataFrame, watchlist: DataFrame, subject: str, days: in
 
 
 def join_client_watchlist(transactions: DataFrame, watchlist: DataFrame, days: int) -> DataFrame:
-    """The transactions of watched cards. Copies go after the join, when few rows are left."""
+    """The transactions of watched cards. Copies of a row or of an entry count once."""
+    transactions, watchlist = guard_against_copies(transactions, watchlist)
     return join_watchlist(transactions, watchlist, "client_id", days).distinct()
 
 
@@ -115,10 +115,9 @@ def watch_periods(watchlist: DataFrame, subject: str, days: int) -> DataFrame:
 
 def card_exposure(transactions: DataFrame, watchlist: DataFrame, days: int) -> DataFrame:
     """Per card, what it paid at terminals that were under watch at the time."""
-    flagged = flag_terminal_watchlist(transactions.dropna(subset="client_id"), watchlist, days)
-    exposed = distinct_transactions(
-        flagged.where("listed_terminal"), "client_id", "terminal_id", "trx_days", "trx_amount"
-    )
+    paid = transactions.select("trx_id", "client_id", "terminal_id", "trx_days", "trx_amount")
+    paid, watchlist = guard_against_copies(paid.dropna(subset="client_id"), watchlist)
+    exposed = flag_terminal_watchlist(paid, watchlist, days).where("listed_terminal").distinct()
     return exposed.groupBy("client_id").agg(
         F.count("*").alias("exposed_count"),
         F.count_distinct("terminal_id").alias("terminal_count"),

@@ -10,6 +10,7 @@ from tillwatch.functions.numbers import finite
 from tillwatch.operators import rules as fraud_rules
 from tillwatch.operators import watchlists
 from tillwatch.operators.days import day_count, days_leading_up_to
+from tillwatch.operators.joins import guard_against_copies
 from tillwatch.operators.keys import distinct_transactions
 from tillwatch.operators.ordering import assign_chronological_ids
 from tillwatch.operators.rules import Rules
@@ -166,9 +167,8 @@ def relabel_after_watchlist_update(
     watchlist = read_table(spark, data_dir, "terminal_watchlist")
     is_new = F.col("start_day") >= first_new_day
     if table.last_number() is None:
-        flagged = fraud_rules.flag_amount_and_terminal(
-            _transactions(spark, data_dir), watchlist.where(~is_new), rules
-        )
+        sides = guard_against_copies(_transactions(spark, data_dir), watchlist.where(~is_new))
+        flagged = fraud_rules.flag_amount_and_terminal(*sides, rules)
         table.revise(flagged.withColumn("fraud_scenario", fraud_rules.row_scenario()))
 
     in_reach = table.read(lambda rows: rows.where(F.col("trx_days") >= first_new_day))

@@ -68,10 +68,10 @@ def prepare_transactions(
     cardholders = read_table(spark, data_dir, "cardholders")
     terminals = read_table(spark, data_dir, "terminals")
     timely = enrich.filter_time_of_day(read_spread(spark, data_dir, "purchase_drafts"))
-    drafts = _with_clean_amounts(timely, cardholders)
-    placed = spatial.assign_near_terminal(drafts, cardholders, terminals, radius)
+    placed = spatial.assign_near_terminal(timely, cardholders, terminals, radius)
+    priced = _with_clean_amounts(placed, cardholders)
     fields = [name for name in TRANSACTION if name != "trx_id"]
-    prepared = enrich.with_event_time(placed, origin=origin).select("draft_id", *fields)
+    prepared = enrich.with_event_time(priced, origin=origin).select("draft_id", *fields)
     return save_table(prepared, f"{output or new_folder(spark, 'prepared')}/transactions")
 
 
