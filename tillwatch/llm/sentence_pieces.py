@@ -15,7 +15,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tillwatch.llm.arrays import binary_column, binary_runs
 from tillwatch.llm.tasks import column_function, whole_text
-from tillwatch.llm.tokens import ID_TYPE
+from tillwatch.llm.tokens import ID_CACHE_BYTES, ID_TYPE
 from tillwatch.llm.viterbi import Segmenter
 from tillwatch.llm.words import WordCache, Words
 
@@ -76,8 +76,7 @@ class PieceVocabulary:
 
     @cached_property
     def _stretch_ids(self) -> WordCache:
-        kind = pa.list_(pa.uint32())
-        return WordCache(lambda stretches: pa.array(map(self._search, stretches), kind))
+        return WordCache.of(self._search, pa.list_(pa.uint32()), ID_CACHE_BYTES)
 
     def _stretches(self, texts: pa.Array) -> Words:
         """Cut where no piece can cross. All paths meet there, so equal stretches get equal ids."""

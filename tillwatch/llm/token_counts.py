@@ -84,7 +84,7 @@ class PieceCounter:
 
     @cached_property
     def _word_counts(self) -> WordCache:
-        return WordCache(lambda words: pa.array(map(self.count, words), pa.int32()), 8 * 2**20)
+        return WordCache.of(self.count, pa.int32(), max_bytes=2**23)
 
     def _insert(self, node: int, piece: str) -> int:
         for character in piece:

@@ -18,6 +18,9 @@ ID_TYPE = np.dtype("<u4")
 # Encoding needs little working memory, and larger slices repeat more of their words.
 ENCODING_SLICE_BYTES = 4 * 2**20
 
+# How much each worker may remember of the ids of words.
+ID_CACHE_BYTES = 40 * 2**20
+
 _WORDS_PER_CALL = 32
 _SPACING_PROBE = " One,  two's\tthree.\n\n(4 5) \x0b\x0csix\r\n"
 
@@ -42,7 +45,7 @@ class DocumentEncoder:
         self.id_count = max(*self._tokenizer.get_vocab().values(), end_id) + 1
         by_words = self._encode_words(_SPACING_PROBE.split()).flatten().to_pylist()
         drops_spacing = by_words == self._encode_text(_SPACING_PROBE).tolist()
-        self._word_ids = WordCache(self._encode_words) if drops_spacing else None
+        self._word_ids = WordCache(self._encode_words, ID_CACHE_BYTES) if drops_spacing else None
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts, as runs."""

@@ -51,8 +51,7 @@ class TokenReader:
     """Splits texts into lower-case words and quotation marks."""
 
     def __init__(self):
-        kind = pa.list_(pa.string())
-        self._cache = WordCache(lambda words: pa.array(map(tokens_of, words), kind), 8 * 2**20)
+        self._cache = WordCache.of(tokens_of, pa.list_(pa.string()), max_bytes=2**23)
 
     def __call__(self, texts: pa.Array) -> Words:
         spaced = Words.of(pc.utf8_lower(texts))

@@ -70,7 +70,7 @@ class ToxicityModel:
 
     @cached_property
     def _weigh(self) -> WordCache:
-        return WordCache(lambda words: pa.array(map(self.terms.weigh, words), pa.float64()), 2**22)
+        return WordCache.of(self.terms.weigh, pa.float64(), max_bytes=2**22)
 
     def assess(self, texts: pa.Array) -> pa.Array:
         """Each text's score, the weight of its matches in each context, and its number of words."""

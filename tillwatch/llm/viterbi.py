@@ -8,7 +8,6 @@ what precedes it, and those pieces are committed and forgotten.
 
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import pairwise
 
 # How far below the worst piece SentencePiece scores a character that is not in the vocabulary.
@@ -39,7 +38,8 @@ class Segmenter:
         self._gains = dict.fromkeys(scores, 0.0) if merged else scores
         self._unknown_gain = min(self._gains.values(), default=0.0) - _UNKNOWN_PENALTY
         self._growing = {piece[:end] for piece in scores for end in range(1, len(piece))}
-        self._may_follow = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart) if merged else _always
+        self._may_follow = self._stay_apart if merged else _always
+        self._known_pairs: dict[tuple[str, str], bool] = {}
 
     def stream(self, characters: Iterable[str]) -> Iterator[str]:
         """Yield the pieces as soon as they are certain. An unknown character is a piece alone."""
@@ -66,7 +66,16 @@ class Segmenter:
 
     def _stay_apart(self, left: str, right: str) -> bool:
         """Whether merging the characters of both, best pair first, ends with just these pieces."""
-        symbols = list(left + right)
+        apart = self._known_pairs.get((left, right))
+        if apart is None:
+            if len(self._known_pairs) >= _REMEMBERED_PAIRS:
+                self._known_pairs.clear()
+            apart = self._merge(left + right) == ([left, right] if left else [right])
+            self._known_pairs[left, right] = apart
+        return apart
+
+    def _merge(self, text: str) -> list[str]:
+        symbols = list(text)
         while merges := [
             (-self._scores[first + second], place)
             for place, (first, second) in enumerate(pairwise(symbols))
@@ -74,7 +83,7 @@ class Segmenter:
         ]:
             place = min(merges)[1]
             symbols[place : place + 2] = [symbols[place] + symbols[place + 1]]
-        return symbols == ([left, right] if left else [right])
+        return symbols
 
 
 def _always(_left: str, _right: str) -> bool:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -80,12 +81,17 @@ class WordCache:
     When it is full, the half that came last is forgotten, since frequent words are met early.
     """
 
-    def __init__(self, compute: Callable[[list[str]], pa.Array], max_bytes: int = 40 * 2**20):
+    def __init__(self, compute: Callable[[list[str]], pa.Array], max_bytes: int):
         self._compute = compute
         self._max_bytes = max_bytes
         self._words = pa.array([], pa.string())
         self._values = compute([])
 
+    @classmethod
+    def of(cls, function: Callable[[str], object], kind: pa.DataType, max_bytes: int) -> "WordCache":
+        """The cache of a function that takes one word at a time."""
+        return cls(partial(_apply, function, kind), max_bytes)
+
     def __call__(self, words: pa.Array) -> pa.Array:
         """The value of each of some distinct words."""
         words = words.cast(pa.string())
@@ -105,3 +111,7 @@ class WordCache:
             half = len(self._words) // 2
             self._words, self._values = self._words[:half], self._values[:half]
         return values
+
+
+def _apply(function: Callable[[str], object], kind: pa.DataType, words: list[str]) -> pa.Array:
+    return pa.array(map(function, words), kind)
