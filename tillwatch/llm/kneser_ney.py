@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.arrays import binary_runs, list_column, mix, offsets_of, ranges, sum_runs
+from tillwatch.llm.arrays import binary_runs, list_column, mix, ranges, sum_runs
 from tillwatch.llm.tasks import Batches, map_batches, slices, split_by, whole_text
 from tillwatch.operators.joins import lookup
 from tillwatch.workspace import stash
@@ -87,23 +87,33 @@ class HashArrays:
 class KneserNey:
     """A model in which ``p(byte | context) = own + backoff * p(byte | shorter context)``.
 
-    ``ngrams`` has ``language``, ``size``, ``gram``, the count ``n`` and ``own``. ``contexts`` has
-    ``language``, ``size``, ``context`` and ``backoff``.
+    ``contexts`` has ``language``, ``size``, ``context`` and ``backoff``. ``ngrams`` has
+    ``language``, ``size``, ``gram``, the count ``n`` and ``own``, and as ``own_without`` and
+    ``backoff_without`` the two terms as they would be if that count were one lower.
     """
 
     order: int
     ngrams: DataFrame
     contexts: DataFrame
 
-    def costs(self, wanted: DataFrame) -> DataFrame:
-        """Add the ``cost`` of each distinct ``language`` and full-length ``gram``, seen or not."""
+    def costs(self, wanted: DataFrame, leave_one_out: bool = True) -> DataFrame:
+        """The ``cost`` of each distinct ``language`` and full-length ``gram``, seen or not.
+
+        Text that the model has counted is costed as if that one occurrence had been left out.
+        Otherwise random letters, whose contexts occur nowhere else, would predict themselves.
+        """
         suffixes = _suffixes(wanted.select("language", "gram"), 1, self.order)
         suffixes = suffixes.withColumn("context", F.shiftright("gram", 8))
         terms = lookup(suffixes, self.ngrams, [*_LEVEL, "gram"])
         terms = lookup(terms, self.contexts, [*_LEVEL, "context"])
 
         def term(name: str, size: int, unseen: float) -> Column:
-            return F.coalesce(F.max(F.when(F.col("size") == size, F.col(name))), F.lit(unseen))
+            plain, without = (
+                F.max(F.when(F.col("size") == size, F.col(n))) for n in (name, f"{name}_without")
+            )
+            # An ending loses a count only if all longer endings vanish with the occurrence.
+            lowered = F.bool_and((F.col("size") <= size) | F.col("n").eqNullSafe(1))
+            return F.coalesce(F.when(lowered & leave_one_out, without), plain, F.lit(unseen))
 
         probability = F.lit(1 / _SYMBOLS)
         for size in range(1, self.order + 1):
@@ -151,17 +161,20 @@ def fit_kneser_ney(docs: DataFrame, order: int = 5) -> KneserNey:
     discounted = lookup(counts, _discounts(counts), _LEVEL, "inner").selectExpr(
         *counts.columns,
         "shiftright(gram, 8) AS context",
-        "CASE n WHEN 1 THEN discount1 WHEN 2 THEN discount2 ELSE discount3 END AS discount",
+        "get(discounts, int(least(n, 3))) AS discount",
+        "get(discounts, int(least(n - 1, 3))) AS lower_discount",
     )
     contexts = stash(
-        discounted.groupBy(*context).agg(
-            F.sum("n").alias("total"), (F.sum("discount") / F.sum("n")).alias("backoff")
-        )
+        discounted.groupBy(*context).agg(F.sum("n").alias("total"), F.sum("discount").alias("freed"))
     )
     ngrams = lookup(discounted, contexts, context, "inner").selectExpr(
-        *counts.columns, "(n - discount) / total AS own"
+        *counts.columns,
+        "(n - discount) / total AS own",
+        "if(total = 1, 0, (n - 1 - lower_discount) / (total - 1)) AS own_without",
+        "if(total = 1, 1, (freed - discount + lower_discount) / (total - 1)) AS backoff_without",
     )
-    return KneserNey(order, stash(ngrams), contexts.drop("total"))
+    backoffs = contexts.selectExpr(*context, "freed / total AS backoff")
+    return KneserNey(order, stash(ngrams), backoffs)
 
 
 def _suffixes(grams: DataFrame, shortest: int, order: int) -> DataFrame:
@@ -186,16 +199,17 @@ def _adjusted_counts(longest: DataFrame, order: int) -> DataFrame:
 
 
 def _discounts(counts: DataFrame) -> DataFrame:
-    """Per language and size, the three discounts, from how many n-grams have counts 1 to 4."""
+    """Per language and size, the ``discounts`` of the counts 0, 1, 2, and 3 or more."""
     times = {n: F.count_if(F.col("n") == n) for n in (1, 2, 3, 4)}
     base = F.try_divide(times[1], times[1] + 2 * times[2])
 
     def discount(n: int) -> Column:
         estimate = n - (n + 1) * base * F.try_divide(times[n + 1], times[n])
         sound = (estimate > 0) & (estimate < n)
-        return F.when(sound, estimate).otherwise(_FALLBACK_DISCOUNTS[n - 1]).alias(f"discount{n}")
+        return F.when(sound, estimate).otherwise(_FALLBACK_DISCOUNTS[n - 1])
 
-    return counts.groupBy(*_LEVEL).agg(*map(discount, (1, 2, 3)))
+    discounts = F.array(F.lit(0.0), *map(discount, (1, 2, 3)))
+    return counts.groupBy(*_LEVEL).agg(discounts.alias("discounts"))
 
 
 def _tally(batches: Batches, order: int) -> Batches:
