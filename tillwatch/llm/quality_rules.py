@@ -44,7 +44,9 @@ class Rules:
 
     Perplexity is per word, and is handled as its logarithm, in bits. A language's band reaches
     ``fence`` interquartile ranges beyond its quartiles, and at least ``margin`` times each
-    quartile's own value. ``array_ngrams`` bounds a broadcast and never affects the result.
+    quartile's own value. A mean over few words varies more, so for a text that is shorter than
+    usual the reach grows as the standard error does. ``array_ngrams`` bounds a broadcast and never
+    affects the result.
     """
 
     min_words: int = 50
@@ -96,15 +98,18 @@ def apply_quality_rules(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
             }
         )
     )
-    in_band = F.col("log2_perplexity").between(F.col("band_low"), F.col("band_high"))
+    widening = F.sqrt(F.greatest(F.try_divide("usual_words", n_words), F.lit(1)))
+    low = F.col("lower") - widening * F.col("reach_below")
+    high = F.col("upper") + widening * F.col("reach_above")
+    in_band = F.col("log2_perplexity").between(low, high)
     return lookup(scored, _bands(scored, rules), ["language"]).select(
         "doc_id",
         *STATISTICS,
         "base_failed",
         (~F.col("base_failed") & in_band).alias("kept"),
         "log2_perplexity",
-        "band_low",
-        "band_high",
+        low.alias("band_low"),
+        high.alias("band_high"),
         "row_key",
     )
 
@@ -116,25 +121,25 @@ def drop_poor_documents(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
 
 def _bands(scored: DataFrame, rules: Rules) -> DataFrame:
+    """Per language, its quartiles, the reach beyond each, and the harmonic mean of its lengths."""
+    level = F.rint(F.log2(1 + F.col("log2_perplexity")) * _BINS_PER_DOUBLING)
     histogram = (
         scored.where("NOT base_failed")
-        .groupBy(
-            "language",
-            F.rint(F.log2(1 + F.col("log2_perplexity")) * _BINS_PER_DOUBLING).alias("bin"),
-        )
-        .count()
+        .groupBy("language", (F.pow(2, level / _BINS_PER_DOUBLING) - 1).alias("bits"))
+        .agg(F.count("*").alias("n"), F.sum(1 / F.col("n_words")).alias("inverse_words"))
     )
     language = Window.partitionBy("language")
-    ranked = histogram.select(
-        "language",
-        (F.pow(2, F.col("bin") / _BINS_PER_DOUBLING) - 1).alias("bits"),
-        (F.sum("count").over(language.orderBy("bin")) / F.sum("count").over(language)).alias("rank"),
+    ranked = histogram.withColumn(
+        "rank", F.sum("n").over(language.orderBy("bits")) / F.sum("n").over(language)
     )
     lower, upper = (F.min(F.when(F.col("rank") >= rank, F.col("bits"))) for rank in (0.25, 0.75))
     reach = rules.fence * (upper - lower)
     return ranked.groupBy("language").agg(
-        (lower - F.greatest(reach, rules.margin * lower)).alias("band_low"),
-        (upper + F.greatest(reach, rules.margin * upper)).alias("band_high"),
+        lower.alias("lower"),
+        upper.alias("upper"),
+        F.greatest(reach, rules.margin * lower).alias("reach_below"),
+        F.greatest(reach, rules.margin * upper).alias("reach_above"),
+        F.rint(F.sum("n") / F.sum("inverse_words")).alias("usual_words"),
     )
 
 
