@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes all documents that the one before it kept. The first four return the rows that stay,
-unchanged and with whatever columns they came with. Any stage turns an empty table into an empty one.
+Each stage takes all documents that the one before it kept. The first four return the rows that
+stay, unchanged and with whatever columns they came with. Any stage turns an empty table into an
+empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop toxic texts, by a model of the folder's labelled documents. Null and empty texts stay."""
+    """Drop toxic texts, as the folder's labels teach it. Null and empty texts stay."""
     return drop_toxic_documents(docs, plans.toxicity_model(spark, sf_dir))
 
 

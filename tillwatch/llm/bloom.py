@@ -90,7 +90,9 @@ def _merge(batches: Batches) -> Batches:
 
 def _segment_row(segment: int, seen: np.ndarray, twice: np.ndarray) -> pa.RecordBatch:
     filters = [[zstandard.compress(words.tobytes(), 1)] for words in (seen, twice)]
-    return pa.record_batch([pa.array([segment], pa.int32()), *filters], ["segment", "seen", "twice"])
+    return pa.record_batch(
+        [pa.array([segment], pa.int32()), *filters], ["segment", "seen", "twice"]
+    )
 
 
 def _inflate(bits: bytes) -> np.ndarray:

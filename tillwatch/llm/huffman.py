@@ -1,9 +1,9 @@
 """Canonical, length-limited Huffman coding of integer ids.
 
 Code lengths come from the package-merge algorithm of Larmore and Hirschberg. The lengths alone
-define the code: ids get consecutive code words in order of length, then of id. Bits are written most
-significant first. The bit offset of every block of ids is kept as a checkpoint, so any block can be
-decoded without the others, and all blocks of a stream can be decoded side by side.
+define the code: ids get consecutive code words in order of length, then of id. Bits are written
+most significant first. The bit offset of every block of ids is kept as a checkpoint, so any block
+can be decoded without the others, and all blocks of a stream can be decoded side by side.
 """
 
 from dataclasses import dataclass
@@ -56,7 +56,7 @@ class HuffmanCode:
 
     @cached_property
     def _spans(self) -> tuple[np.ndarray, np.ndarray]:
-        """The ids in canonical order, and how many patterns of the longest length start with each."""
+        """The ids in canonical order, and how many longest patterns start with each."""
         used = np.flatnonzero(self.lengths)
         ordered = used[np.argsort(self.lengths[used], kind="stable")]
         return ordered, 1 << (self._longest - self.lengths[ordered].astype(np.int64))

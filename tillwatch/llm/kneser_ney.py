@@ -6,7 +6,8 @@ text and marks its end. Estimates follow Chen and Goodman, "An empirical study o
 techniques for language modeling", 1998. Nothing is pruned: the model grows with the corpus.
 
 For scoring, the most frequent n-grams are broadcast as a sorted array of hashes beside an array of
-costs. Whatever a text has beyond them is looked up in the full tables by a join, with the same result.
+costs. Whatever a text has beyond them is looked up in the full tables by a join, with the same
+result.
 """
 
 from collections import defaultdict
@@ -67,7 +68,7 @@ class HashArrays:
     costs: np.ndarray
 
     def measure(self, texts: pa.Array, languages: pa.Array) -> dict[str, np.ndarray | pa.Array]:
-        """Per text, the ``cost`` of the n-grams that are here, and the ``rare`` ones that are not."""
+        """Per text, the ``cost`` of the n-grams found here, and the other, ``rare`` ones."""
         grams, offsets = text_ngrams(texts, self.order)
         keys = pc.dictionary_encode(grams ^ np.repeat(languages.to_numpy(), np.diff(offsets)))
         wanted = mix(keys.dictionary.to_numpy())
@@ -144,8 +145,8 @@ class KneserNey:
         costs = self.costs(uses.select("language", "gram").distinct())
         owed = lookup(uses, costs, ["language", "gram"], "inner")
         extra = owed.groupBy("row").agg(F.sum("cost").alias("extra"))
-        settled = rows.drop("rare").join(extra, "row", "left")
-        return settled.withColumn("cost", F.col("cost") + F.zeroifnull("extra")).drop("row", "extra")
+        settled = rows.join(extra, "row", "left").drop("row", "rare")
+        return settled.withColumn("cost", F.col("cost") + F.zeroifnull("extra")).drop("extra")
 
 
 def fit_kneser_ney(docs: DataFrame, order: int = 5) -> KneserNey:
@@ -164,9 +165,8 @@ def fit_kneser_ney(docs: DataFrame, order: int = 5) -> KneserNey:
         "get(discounts, int(least(n, 3))) AS discount",
         "get(discounts, int(least(n - 1, 3))) AS lower_discount",
     )
-    contexts = stash(
-        discounted.groupBy(*context).agg(F.sum("n").alias("total"), F.sum("discount").alias("freed"))
-    )
+    totals = F.sum("n").alias("total"), F.sum("discount").alias("freed")
+    contexts = stash(discounted.groupBy(*context).agg(*totals))
     ngrams = lookup(discounted, contexts, context, "inner").selectExpr(
         *counts.columns,
         "(n - discount) / total AS own",
@@ -191,7 +191,9 @@ def _adjusted_counts(longest: DataFrame, order: int) -> DataFrame:
         _suffixes(longest, 2, order)
         .select(*_LEVEL, "gram")
         .distinct()
-        .selectExpr("language", "size - 1 AS size", "gram & (shiftleft(1L, 8 * size - 8) - 1) AS gram")
+        .selectExpr(
+            "language", "size - 1 AS size", "gram & (shiftleft(1L, 8 * size - 8) - 1) AS gram"
+        )
         .groupBy(*_LEVEL, "gram")
         .agg(F.count("*").alias("n"))
     )

@@ -2,9 +2,9 @@
 
 Each language is a distribution over hashed character n-grams, which gives every word a likelihood
 under it. A document is a mixture: each word comes from one language, drawn with the document's own
-proportions. Expectation-maximisation estimates the proportions, and a language is admitted only if it
-raises the likelihood by more than a penalty. After Lui, Lau and Baldwin, "Automatic detection and
-language identification of multilingual documents", TACL 2014.
+proportions. Expectation-maximisation estimates the proportions, and a language is admitted only if
+it raises the likelihood by more than a penalty. After Lui, Lau and Baldwin, "Automatic detection
+and language identification of multilingual documents", TACL 2014.
 """
 
 from collections import defaultdict

@@ -1,8 +1,8 @@
 """Packing tokenized documents into training sequences by multiway differencing.
 
 A document longer than a sequence fills whole sequences first. What is left of it, and every shorter
-document, is an item. Items are pooled until they hold ``pool_tokens``, and each pool is divided into
-near-equal windows. Every task packs the documents that it reads, so no token is shuffled.
+document, is an item. Items are pooled until they hold ``pool_tokens``, and each pool is divided
+into near-equal windows. Every task packs the documents that it reads, so no token is shuffled.
 """
 
 from collections.abc import Iterable, Iterator
@@ -67,8 +67,9 @@ def pack_documents(
     """One row per piece: its ``ids``, where they lie in the document, and where in a sequence.
 
     The columns are ``doc_id``, ``start``, ``length``, ``ids``, ``doc_tokens``, ``sequence_id`` and
-    ``offset``. Every id lies in exactly one piece, and a sequence's pieces follow each other without
-    gaps, in one partition. An empty text is its end id alone. A repeated row is packed each time.
+    ``offset``. Every id lies in exactly one piece, and a sequence's pieces follow each other
+    without gaps, in one partition. An empty text is its end id alone. A repeated row is packed each
+    time.
     """
     shared = docs.sparkSession.sparkContext.broadcast(encoder)
 

@@ -1,9 +1,9 @@
 """Finding the similar pairs among a bounded number of token sets: one tile of the Jaccard join.
 
-Sets are joined on prefix tokens, and the candidates pass the length, positional and suffix filters of
-Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection", WWW 2008. A pair
-may meet on several tokens and in several tiles. It is verified only where it meets on its rarest
-common token, and so exactly once.
+Sets are joined on prefix tokens, and the candidates pass the length, positional and suffix filters
+of Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection", WWW 2008. A
+pair may meet on several tokens and in several tiles. It is verified only where it meets on its
+rarest common token, and so exactly once.
 """
 
 from collections.abc import Iterator
@@ -43,7 +43,8 @@ class Tile:
             sizes = self._sizes[partners]
             needed = -(-self._percent * (sizes + self._sizes[probe]) // (100 + self._percent))
             long_enough = 100 * sizes >= self._percent * self._sizes[probe]
-            early_enough = np.minimum(self._ends[probe] - own, self._ends[partners] - other) >= needed
+            remaining = np.minimum(self._ends[probe] - own, self._ends[partners] - other)
+            early_enough = remaining >= needed
             pairs = np.stack([own, other, needed])[:, long_enough & early_enough]
             if pairs.size:
                 pairs = pairs[:, self._suffix_bound(probe, *pairs[:2]) >= pairs[2]]
@@ -67,8 +68,9 @@ class Tile:
         index, postings = index[order], postings[order]
 
         probing, offsets = self._places("probing")
-        lows = np.searchsorted(postings, self._ranks[probing] << 32)
-        counts = np.searchsorted(postings, self._ranks[probing] << 32 | self._owners[probing]) - lows
+        tokens = self._ranks[probing] << 32
+        lows = np.searchsorted(postings, tokens)
+        counts = np.searchsorted(postings, tokens | self._owners[probing]) - lows
         for probe in np.flatnonzero(sum_runs(counts, offsets)):
             span = slice(offsets[probe], offsets[probe + 1])
             other = index[ranges(lows[span], counts[span])]

@@ -1,12 +1,13 @@
 """Each document's set of word shingles, in a global order that puts the rarest first.
 
-A shingle is a 56-bit hash. Its *token* has the level of its document frequency in the bits above, so
-ascending tokens are rare-first. A shingle that only one document has can match nothing, so it is
+A shingle is a 56-bit hash. Its *token* has the level of its document frequency in the bits above,
+so ascending tokens are rare-first. A shingle that only one document has can match nothing, so it is
 counted but not listed.
 
 Frequencies take one round trip. Documents are cut into *blocks*. A block sends each of its distinct
-hashes once, with a count, to the *shard* that owns that range of hashes, and gets back the tokens of
-those that are shared. However common a shingle is, its shard receives one entry per block for it.
+hashes once, with a count, to the *shard* that owns that range of hashes, and gets back the tokens
+of those that are shared. However common a shingle is, its shard receives one entry per block for
+it.
 """
 
 from functools import partial
@@ -56,9 +57,10 @@ _SETS = "doc_id long, row_key long, n_shingles long, shared array<long>, profile
 def ordered_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Per document: ``doc_id``, ``row_key``, ``n_shingles``, ``shared`` tokens and ``profile``.
 
-    The profile is a 128-bit digest of the size and the shared tokens. Documents with one profile are
-    equally similar to any other. It is null, and ``shared`` empty, for a document that can reach a
-    Jaccard similarity of ``percent`` with nothing, because too many of its shingles are its own.
+    The profile is a 128-bit digest of the size and the shared tokens. Documents with one profile
+    are equally similar to any other. It is null, and ``shared`` empty, for a document that can
+    reach a Jaccard similarity of ``percent`` with nothing, because too many of its shingles are its
+    own.
     """
     texts = docs.select(whole_text(), document_id(), row_key())
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0

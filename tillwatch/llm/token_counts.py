@@ -1,10 +1,10 @@
 """Counting greedy word pieces in linear time, without building them.
 
-A word is split into the longest piece that starts it, then the longest that continues it, and so on.
-Done plainly, that reads characters again after each piece. Here the vocabulary is a trie whose nodes
-know what happens when the next character does not fit: how many pieces are *popped*, and the node at
-which the unmatched rest then stands. After Song, Salcianu, Song, Dopson and Zhou, "Fast WordPiece
-tokenization", EMNLP 2021.
+A word is split into the longest piece that starts it, then the longest that continues it, and so
+on. Done plainly, that reads characters again after each piece. Here the vocabulary is a trie whose
+nodes know what happens when the next character does not fit: how many pieces are *popped*, and the
+node at which the unmatched rest then stands. After Song, Salcianu, Song, Dopson and Zhou, "Fast
+WordPiece tokenization", EMNLP 2021.
 """
 
 from collections import deque
@@ -117,4 +117,5 @@ def count_tokens(docs: DataFrame, counter: PieceCounter) -> DataFrame:
     is a single unknown token. A text without words has three zeros.
     """
     count = column_function(docs.sparkSession, counter.count_texts, _COUNTS, ENCODING_SLICE_BYTES)
-    return docs.select(document_id(), count(whole_text()).alias("found")).select("doc_id", "found.*")
+    counted = docs.select(document_id(), count(whole_text()).alias("found"))
+    return counted.select("doc_id", "found.*")

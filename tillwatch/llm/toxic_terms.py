@@ -89,7 +89,8 @@ class ToxicTerms:
 def learn_terms(sample: DataFrame, known_terms: Iterable[str], max_terms: int) -> ToxicTerms:
     """Find the words that mark the texts with ``label`` 1, and add the ``known_terms``.
 
-    The lexicon has the ``max_terms`` most certain words at most, and ten times as many innocent ones.
+    The lexicon has the ``max_terms`` most certain words at most, and ten times as many innocent
+    ones.
     """
     words = stash(_word_counts(sample))
     n_words, toxic, clean = words.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()

@@ -20,7 +20,7 @@ class SampleBound:
 
 
 def in_fold(folds: int, fold: int) -> Column:
-    """Whether the CRC-32 of ``doc_id`` as text leaves the remainder ``fold``; false if it is null."""
+    """Whether the CRC-32 of ``doc_id`` as text leaves the remainder ``fold``; false for null."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 

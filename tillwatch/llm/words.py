@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -21,18 +22,18 @@ class Words:
     offsets: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> "Words":
+    def of(cls, texts: pa.Array) -> Self:
         """Split texts at spaces, tabs and line ends: U+0020 and U+0009 to U+000D."""
         words = cls.from_lists(pc.ascii_split_whitespace(texts))
         return words.where(pc.binary_length(words.distinct).to_numpy() > 0)
 
     @classmethod
-    def from_lists(cls, lists: pa.Array) -> "Words":
+    def from_lists(cls, lists: pa.Array) -> Self:
         """Take the words of each text from a list."""
         return cls.from_runs(lists.flatten(), offsets_of(pc.list_value_length(lists).to_numpy()))
 
     @classmethod
-    def from_runs(cls, words: pa.Array, offsets: np.ndarray) -> "Words":
+    def from_runs(cls, words: pa.Array, offsets: np.ndarray) -> Self:
         """Take the words of each text from a run."""
         encoded = pc.dictionary_encode(words)
         return cls(encoded.dictionary, encoded.indices.to_numpy(), offsets)
@@ -88,7 +89,7 @@ class WordCache:
         self._values = compute([])
 
     @classmethod
-    def of(cls, function: Callable[[str], object], kind: pa.DataType, max_bytes: int) -> "WordCache":
+    def of(cls, function: Callable[[str], object], kind: pa.DataType, max_bytes: int) -> Self:
         """The cache of a function that takes one word at a time."""
         return cls(partial(_apply, function, kind), max_bytes)
 
