@@ -62,7 +62,10 @@ def test_each_unusable_line_keeps_its_text_and_says_why(spark):
         '{"V0":1},{"V0":2}': "invalid_json",
         '{"V0":1,}': "invalid_json",
         '{"V0":1,"V4":NaN}': "invalid_json",
-        '{"V0":1,"V0":2}': "invalid_json",
+        '{"V0":1,1e5:2}': "invalid_json",
+        '{"V0":01e5}': "invalid_json",
+        '{"V0":"\\x"}': "invalid_json",
+        '{"V0":1}],"pair":[{"V0":2}': "invalid_json",
         '{"V0":1,"a":' + "[" * 100_000 + "}": "invalid_json",
         '{"V0":1,"a":"\\x"}': "invalid_json",
         '{"v0":1}': "missing_id",
@@ -72,6 +75,28 @@ def test_each_unusable_line_keeps_its_text_and_says_why(spark):
     assert_rows(records.select("raw_text", "problem"), expected.items())
 
 
+def test_valid_lines_are_read_whatever_else_they_hold(spark):
+    expected = {
+        '{"V0":1,"V0":2}': 2,
+        '{"V0":3,"a":{"b":1,"b":2},"V1":{"c":[{"d":1,"d":2}]}}': 3,
+        '{"V0":4,"a":' + "9" * 1200 + "}": 4,
+        '{"a":' + "[" * 1100 + "]" * 1100 + ',"V0":5}': 5,
+        '{"a":"' + "x" * 21_000_000 + '","V0":6}': 6,
+        '7,"' + "," * 30_000 + '",,,,,,': 7,
+        '{"a":"1e5,\\"","b":true,"V0":9.007199254740993e15}': 9007199254740993,
+        '{"V0":0.99999999999999999999}': 0,
+    }
+    ids = decode.feed_records(feed(spark, expected)).select("line_no", "trx_id")
+    assert_rows(ids, enumerate(expected.values(), start=1))
+
+
+def test_a_refused_record_keeps_the_text_of_its_sender(spark):
+    refused = '{ "V4": 1.50, "z": {"a": "}"},\n "V1": 1e999, "V4": "\\u0041" }'
+    body = f'[{{"V0":1,"note":1,"note":2}}, {refused} ,{{"V0":2}}]'
+    records = decode.payload_records(table(spark, "wire_payloads", [(1, at(0), body)]))
+    assert_rows(records.select("trx_id", "raw_text"), [(1, None), (None, refused), (2, None)])
+
+
 def test_a_body_is_split_into_records_or_refused_whole(spark):
     bodies = ['[{"V0":1},\n{"V0":"x"}]', '{"V0":2}', "[]", '[{"V0":3},4]', '[{"V0":5}', None]
     bodies += ['[{"V0":6}],[{"V0":7}]', '[{"V0":8},{"V0":}]', '[{"V0":9},null]']
@@ -97,6 +122,7 @@ def test_a_body_of_megabytes_is_read_to_its_end_and_shared_among_tasks(spark):
 def test_a_mistyped_member_is_null_and_leaves_the_others(spark):
     expected = {
         b' {"TRX_AMOUNT": 2, "TRX_ID": 1}\n': ("ok", 1, 2.0),
+        b'{"TRX_ID": "x", "TRX_ID": 1, "a": {"b": ":", "b": 2}, "TRX_AMOUNT": 2}': ("ok", 1, 2.0),
         b'{"TRX_ID": 1.0, "TRX_AMOUNT": 2e0}': ("incomplete", None, 2.0),
         b'{"TRX_ID": "1", "TRX_AMOUNT": 2.5}': ("incomplete", None, 2.5),
         b'{"TRX_ID": 9223372036854775808, "TRX_AMOUNT": 2}': ("incomplete", None, 2.0),
@@ -131,3 +157,16 @@ def test_training_files_bind_by_position_and_mark_bad_lines(spark, tmp_path):
         history.where("trx_id = 5"),
         [(5, at(25199), 7, 42, 300.01, 25199, 0, 1.0, 1, None, 1, False, True)],
     )
+
+
+def test_a_strange_character_spoils_only_its_own_field(spark, tmp_path):
+    def line(trx_id, client):
+        return f"{trx_id},,{client},42,,,,,,,1"
+
+    lines = ["header", line(1, "7\ufffe"), line(2, "7\r7"), line(3, 7) + "\ufffe,12", line("\0", 7)]
+    (tmp_path / "a.csv").write_bytes("\n".join(lines).encode())
+    history = read_training_csv(spark, str(tmp_path))
+    assert_rows(
+        history.select("trx_id", "client_id", "terminal_id", "right_width"),
+        [(1, None, 42, True), (2, None, 42, True), (3, 7, 42, False), (None, 7, 42, True)],
+    )

@@ -56,6 +56,8 @@ def test_iso_times_take_offsets_and_default_to_utc(spark):
         "2024-07-02T09:30:00,0-0230": noon,
         "2024-07-02T12:00:00": noon,
         "2024-07-02T12:00Z": noon,
+        "20240702T120000Z": noon,
+        "20240702T1400+02": noon,
         "2024-07-02": datetime(2024, 7, 2),
     }
     bad = ["unknown", "2024", "12:00:00", "2024-07-02T25:00:00Z", "2024-07-02T12:00:00 CET"]

@@ -1,6 +1,10 @@
-"""Strict JSON reading through Spark's variant type, which remembers how a value was written."""
+"""Strict JSON reading that accepts every valid text and keeps how a value was written.
 
-from collections.abc import Callable, Iterable
+Members are read as text, which cannot fail, and whatever is not asked for is only checked and
+skipped. Of a member that is named twice, the last value counts.
+"""
+
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,55 +13,115 @@ from tillwatch.functions.numbers import ColumnOrName, as_column, finite
 from tillwatch.functions.times import parse_iso_time
 from tillwatch.schemas import ddl
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damage",
+    **dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1)),
+}
 
+_STRING_END = r'(?:[^"\\]++|\\.)*+"'
+_STRING = f'"{_STRING_END}'
 
-def parse(text: ColumnOrName) -> Column:
-    """The JSON value of ``text`` as a variant, null unless the text is exactly one valid value.
+# The numbers that would lose digits on their way through a double, and all that precedes one.
+_LONG_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?=\s*+[,\]}])"
+_UP_TO_LONG_NUMBER = rf'(?:{_STRING}|[^"\d-]++|-?[\d.]{{1,15}}+(?![\d.eE]))*+'
 
-    An object that names a member twice is ambiguous and counts as invalid.
-    """
-    return _parse_whole(as_column(text), "variant")
+# `marked_members` puts this before every string, and so tells "1" from 1.
+_STRING_MARK = "'"
+
+# `object_texts` follows braces this deep.
+_SPELLED_DEPTH = 12
 
 
-def objects(text: ColumnOrName) -> Column:
-    """The elements of a JSON array of objects, or a lone object as an array; otherwise null.
+def members(text: ColumnOrName, names: Iterable[str]) -> Column:
+    """A struct of the case-sensitive members ``names`` as text; null unless it is one object.
 
-    Each element is a variant of its own, so the array may exceed the size limit of a variant.
+    A number keeps all its digits, and is not told from a string of them.
     """
-    text = as_column(text)
-    as_array = _parse_whole(text, "array<variant>")
-    elements = F.when(text.rlike(r"\A\s*\["), as_array).otherwise(F.array(parse(text)))
-    return _keep_if(elements, lambda found: F.forall(found, lambda x: members(x, []).isNotNull()))
+    return _parse_object(_with_long_numbers_quoted(as_column(text)), list(names))
+
+
+def marked_members(text: ColumnOrName, names: Iterable[str]) -> Column:
+    """Like ``members``, but in the form that ``typed_member`` reads."""
+    names = list(names)
+    marked = F.regexp_replace(text, rf'\G([^"]*+")({_STRING_END})', f"$1{_STRING_MARK}$2")
+    return _parse_object(marked, [_STRING_MARK + name for name in names]).cast(_struct(names))
+
+
+def typed_member(member: Column, kind: str) -> Column:
+    """A member's value if it was written as that type: ``"1"`` is no number, ``1.0`` no integer."""
+    if kind == "timestamp":
+        return parse_iso_time(F.when(member.startswith(_STRING_MARK), F.substr(member, F.lit(2))))
+    return finite(member.try_cast(kind)) if kind == "double" else member.try_cast(kind)
+
+
+def objects(text: ColumnOrName, names: Iterable[str]) -> Column:
+    """The ``members`` of each element of an array of objects, or of a lone object; else null."""
+    names, exact = list(names), _with_long_numbers_quoted(as_column(text))
+    elements = F.when(as_column(text).rlike(r"\A\s*+\["), _parse_array(exact, names)).otherwise(
+        F.array(_parse_object(exact, names))
+    )
+    return _keep_if(elements, lambda found: F.forall(found, lambda element: element.isNotNull()))
+
+
+def object_texts(text: ColumnOrName) -> Column:
+    """The ``objects`` as their sender wrote them, up to the first that is extremely nested."""
+    return F.regexp_extract_all(text, F.lit(rf"\G[\s,\[]*+({_object_pattern()})"))
+
+
+def leading_object(text: ColumnOrName) -> Column:
+    """The text up to the brace that closes its first, if a line ends there; else empty."""
+    return F.regexp_extract(text, rf"\A{_object_pattern()}(?=[ \t\r]*+(?:\n|\z))", 0)
+
+
+def _object_pattern(depth: int = _SPELLED_DEPTH) -> str:
+    inner = f"|{_object_pattern(depth - 1)}" if depth > 1 else ""
+    return rf'\{{(?:[^"{{}}]++|{_STRING}{inner})*+\}}'
 
 
-def _parse_whole(text: Column, kind: str) -> Column:
+def _with_long_numbers_quoted(text: Column) -> Column:
+    return F.regexp_replace(text, rf"\G({_UP_TO_LONG_NUMBER})({_LONG_NUMBER})", '$1"$2"')
+
+
+def _struct(names: Iterable[str]) -> str:
+    return f"struct<{ddl(dict.fromkeys(names, 'string'))}>"
+
+
+def _parse_object(text: Column, names: Sequence[str]) -> Column:
+    return _parse_whole(text, _struct(names), f'{{"{names[0]}":"%s"}}', lambda seal: seal[names[0]])
+
+
+def _parse_array(text: Column, names: Sequence[str]) -> Column:
+    kind, template = f"array<{_struct(names)}>", f'[{{"{names[0]}":"%s"}}]'
+    return _parse_whole(text, kind, template, lambda seal: F.get(seal, 0)[names[0]])
+
+
+def _parse_whole(
+    text: Column, kind: str, template: str, unwrap: Callable[[Column], Column]
+) -> Column:
     """Spark's parser stops after the first value, and would accept ``{"a": 1} junk``.
 
-    So ``[text, [hash of text]]`` is parsed: the hash comes second only if the text is one value.
+    So the text is parsed in a list between two copies of its own hash, which ``template`` wraps in
+    a value of the same kind. They come first and third only if the text is exactly one value.
     """
-    seal = F.concat(F.lit("["), F.xxhash64(text), F.lit("]"))
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
-    pair = F.from_json(sealed, f"array<{kind}>", _STRICT)
-    return F.get(_keep_if(pair, lambda found: F.to_json(F.get(found, 1)) == seal), 0)
+    opening, closing = map(F.lit, template.split("%s"))
 
+    def parse(text: Column) -> Column:
+        digits = F.xxhash64(text).cast("string")
+        seal, comma = F.concat(opening, digits, closing), F.lit(",")
+        sealed = F.concat(F.lit('{"list":['), seal, comma, text, comma, seal, F.lit("]}"))
 
-def _keep_if(value: Column, test: Callable[[Column], Column]) -> Column:
-    """The value if it passes the test, else null. Unlike ``when``, this computes it only once."""
-    return F.get(F.filter(F.array(value), test), 0)
+        def is_intact(parsed: Column) -> Column:
+            first, third = (unwrap(F.get(parsed["list"], place)) for place in (0, 2))
+            return parsed["damage"].isNull() & (first == third) & (third == digits)
 
+        parsed = F.from_json(sealed, f"list array<{kind}>, damage string", _STRICT)
+        return F.get(_keep_if(parsed, is_intact)["list"], 1)
 
-def members(document: ColumnOrName, names: Iterable[str], kind: str = "variant") -> Column:
-    """A struct of the case-sensitive members ``names``; null if the document is no object."""
-    return F.try_variant_get(document, "$", f"struct<{ddl(dict.fromkeys(names, kind))}>")
+    return F.transform(F.array(text), parse)[0]
 
 
-def typed_member(member: Column, kind: str) -> Column:
-    """A member's value if it was written as that type: ``"1"`` is no number, ``1.0`` no integer."""
-    if kind == "timestamp":
-        return parse_iso_time(F.try_variant_get(member, "$", "string"))
-    written_as = F.schema_of_variant(member)
-    value = F.try_variant_get(member, "$", kind)
-    if kind == "double":
-        return F.when(~written_as.isin("STRING", "BOOLEAN"), finite(value))
-    return F.when(written_as == "BIGINT", value)
+def _keep_if(value: Column, test: Callable[[Column], Column]) -> Column:
+    """The value if it passes the test, else null. Unlike ``when``, this computes it only once."""
+    return F.get(F.filter(F.array(value), test), 0)

@@ -1,22 +1,15 @@
 """Reading numbers and comma-separated fields from text. Bad text gives null, never an error."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numbers import ColumnOrName, finite
+from tillwatch.functions.numbers import ColumnOrName, as_column, finite
 from tillwatch.functions.times import parse_time
-from tillwatch.schemas import ddl
-
-# The member of `csv_fields` that is set when a line has too few or too many fields.
-MISCOUNTED = "miscounted"
 
 _INTEGER = r"[+-]?\d++"
 _DECIMAL = r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?"
 
-# Spark's CSV parser fails the task on a line with more fields than this.
-_CSV_FIELD_LIMIT = 20480
+_QUOTED = r'"((?:[^"]++|"")*+)"'
 
 
 def lenient_number(text: Column, kind: str) -> Column:
@@ -42,11 +35,12 @@ def strict_value(text: Column, kind: str) -> Column:
     return F.when(text.rlike(rf"\A{_INTEGER}\z"), text.try_cast(kind))
 
 
-def csv_fields(line: ColumnOrName, names: Iterable[str]) -> Column:
-    """Split a line into a struct of text fields, bound to ``names`` by position.
+def csv_fields(line: ColumnOrName) -> Column:
+    """All comma-separated fields of a line, however many. A field may be double-quoted."""
+    line = as_column(line)
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_QUOTED}|[^,]*+),"))
+
+    def unquoted(field: Column) -> Column:
+        return F.replace(F.regexp_replace(field, rf"\A{_QUOTED}\z", "$1"), F.lit('""'), F.lit('"'))
 
-    Fields may be double-quoted. Empty and missing ones are null and surplus ones are ignored.
-    """
-    schema = ddl(dict.fromkeys([*names, MISCOUNTED], "string"))
-    options = {"escape": '"', "columnNameOfCorruptRecord": MISCOUNTED}
-    return F.from_csv(F.substring_index(line, ",", _CSV_FIELD_LIMIT), schema, options)
+    return F.when(line.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(line, ","))

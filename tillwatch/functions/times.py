@@ -20,7 +20,8 @@ _FIRST_SECOND, _LAST_SECOND = -62135596800, 253402300799
 _PLAIN_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _FULL_ISO_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?Z\z"
 _ISO_TIME = (
-    r"\A(\d{4}-\d\d-\d\d)(?:[T ](\d\d:\d\d)(:\d\d(?:[.,]\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
+    r"\A(\d{4})(-?)(\d\d)\2(\d\d)"
+    r"(?:[T ](\d\d)(:?)(\d\d)(?:\6(\d\d(?:[.,]\d+)?))?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
 )
 
 
@@ -69,18 +70,16 @@ def parse_time(text: ColumnOrName) -> Column:
 
 
 def parse_iso_time(text: Column) -> Column:
-    """Read an ISO 8601 date with optional time and offset; without an offset it is UTC."""
+    """Read an ISO 8601 date, basic or extended, with optional time and offset; by default UTC."""
 
     def part(group: int, default: str) -> Column:
         found = F.regexp_extract(text, _ISO_TIME, group)
         return F.when(found == "", default).otherwise(found)
 
     completed = F.concat(
-        F.regexp_extract(text, _ISO_TIME, 1),
-        F.lit("T"),
-        part(2, "00:00"),
-        F.translate(part(3, ":00"), ",", "."),
-        part(4, "Z"),
+        F.regexp_replace(text, _ISO_TIME, "$1-$3-$4T"),
+        F.concat_ws(":", part(5, "00"), part(7, "00"), F.translate(part(8, "00"), ",", ".")),
+        part(9, "Z"),
     )
     full = F.when(text.rlike(_FULL_ISO_TIME), text).when(text.rlike(_ISO_TIME), completed)
     return full.try_cast("timestamp")

@@ -10,14 +10,13 @@ An *ingest row* is a typed record with its ``source_id``, ``line_no``, ``line_fo
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions import documents, text
 from tillwatch.functions.numbers import ColumnOrName, any_of, floor_div, holds, or_zero
 from tillwatch.operators.enrich import with_ingest_time
-from tillwatch.operators.joins import spread_by
-from tillwatch.operators.layout import restore_columns
+from tillwatch.operators.layout import restore_columns, with_computed
 from tillwatch.operators.ordering import Series, with_running_totals
 from tillwatch.schemas import (
     CURRENT_NAMES,
@@ -28,23 +27,14 @@ from tillwatch.schemas import (
     RECORD,
     Layout,
 )
+from tillwatch.session import shuffle_partitions
+from tillwatch.workspace import stash
 
 # A long record is put together from runs of this many lines, each joined in its own task.
 _LINES_PER_RUN = 4096
 
-# The records of a longer body are worth a shuffle.
-LONG_BODY_BYTES = 2**20
-
-
-def with_computed(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Like ``withColumns``, but each value is computed once per row.
-
-    Catalyst copies a column's definition into every filter on it, which would repeat the parsing.
-    It does not look through a generator, here one that gives exactly one row.
-    """
-    kept = [name for name in df.columns if name not in columns]
-    values = F.struct(*[value.alias(name) for name, value in columns.items()])
-    return df.select(*kept, F.inline(F.array(values)))
+# The records of a posted body are dealt out to the tasks in lots of this many.
+_RECORDS_PER_LOT = 1024
 
 
 def route_by_format(
@@ -55,48 +45,70 @@ def route_by_format(
     return df.withColumn(name, F.when(enclosed, "json").otherwise("csv"))
 
 
-def assemble_records(lines: DataFrame) -> DataFrame:
-    """Join the lines of each source into records; a line that starts with ``{`` opens one."""
-    lines = lines.select(
-        "source_id", "line_no", F.coalesce("line_text", F.lit("")).alias("record_text")
-    )
-    numbered = with_running_totals(
-        lines,
-        Series(keys=["source_id"], order=["line_no"], row_id=["line_no"]),
-        {"openers": F.col("record_text").startswith("{").cast("int")},
-    ).withColumns({"first_line_no": F.col("line_no"), "line_count": F.lit(1)})
+def assemble_records(lines: DataFrame, *carried: str) -> DataFrame:
+    """Join the lines of each source into records; a line that starts with ``{`` opens one.
+
+    The columns ``carried`` are taken from a record's first line. Lines are read and shuffled once,
+    in runs. Only the two fragments at the ends of a run may have to be joined with others.
+    """
+    opens = F.col("record_text").startswith("{")
+    run = Window.partitionBy("source_id", "run")
     in_order = F.sort_array(F.collect_list(F.struct("first_line_no", "record_text")))
     joined = [
         F.min("first_line_no").alias("first_line_no"),
         F.sum("line_count").alias("line_count"),
         F.array_join(in_order["record_text"], "\n").alias("record_text"),
+        *[F.min_by(name, "first_line_no").alias(name) for name in carried],
     ]
-    record = ["source_id", "running_openers"]
-    runs = numbered.groupBy(*record, floor_div("line_no", _LINES_PER_RUN)).agg(*joined)
-    records = runs.groupBy(*record).agg(*joined).drop("running_openers")
+    singles = lines.select(
+        "source_id",
+        floor_div("line_no", _LINES_PER_RUN).alias("run"),
+        F.col("line_no").alias("first_line_no"),
+        F.lit(1).alias("line_count"),
+        F.coalesce("line_text", F.lit("")).alias("record_text"),
+        *carried,
+    )
+    fragments = stash(
+        singles.withColumn("openers", F.count_if(opens).over(run.orderBy("first_line_no")))
+        .withColumn("at_end", F.col("openers").isin(0, F.count_if(opens).over(run)))
+        .groupBy("source_id", "run", "openers", "at_end")
+        .agg(*joined)
+        .drop("run", "openers")
+    )
+    ends = with_running_totals(
+        fragments.where("at_end"),
+        Series(keys=["source_id"], order=["first_line_no"], row_id=["first_line_no"]),
+        {"openers": opens.cast("int")},
+    )
+    spliced = ends.groupBy("source_id", "running_openers").agg(*joined).drop("running_openers")
+    records = fragments.where("NOT at_end").drop("at_end").unionByName(spliced)
     return route_by_format(records, "record_text", "record_format")
 
 
 def records_as_lines(lines: DataFrame) -> DataFrame:
     """Each assembled record, without trailing white space, in the place of its first line."""
-    records = assemble_records(lines).select(
+    return assemble_records(lines, "received_at").select(
         "source_id",
         F.col("first_line_no").alias("line_no"),
+        "received_at",
         F.rtrim("record_text", F.lit(" \t\r\n")).alias("line_text"),
     )
-    return records.join(lines.drop("line_text"), ["source_id", "line_no"])
 
 
 def parse_json_lines(df: DataFrame, line: ColumnOrName, names: Iterable[str]) -> DataFrame:
     """Add ``json``: a struct of the named members as text, null unless the line is an object."""
-    return with_computed(df, {"json": documents.members(documents.parse(line), names, "string")})
+    return with_computed(df, {"json": documents.members(line, names)})
 
 
 def parse_csv_lines(df: DataFrame, line: ColumnOrName, names: Iterable[str]) -> DataFrame:
-    """Add ``csv``: a struct of the line's fields as text, and ``right_width``."""
-    split = with_computed(df, {"csv": text.csv_fields(line, names)})
-    counted = (F.length(line) > 0) & F.col("csv")[text.MISCOUNTED].isNull()
-    return split.withColumn("right_width", holds(counted))
+    """Add ``csv``, a struct of the line's fields by position, and ``right_width``.
+
+    Empty and missing fields are null, and surplus ones are ignored.
+    """
+    split = with_computed(df, {"csv": text.csv_fields(line)})
+    fields = [F.nullif(F.get("csv", n), F.lit("")).alias(name) for n, name in enumerate(names)]
+    right_width = holds(F.array_size("csv") == len(fields))
+    return split.withColumns({"csv": F.struct(*fields), "right_width": right_width})
 
 
 def coerce_types(df: DataFrame, layout: Layout = RECORD) -> DataFrame:
@@ -106,10 +118,12 @@ def coerce_types(df: DataFrame, layout: Layout = RECORD) -> DataFrame:
     )
 
 
-def feed_records(lines: DataFrame, accept_json: bool = True) -> DataFrame:
+def feed_records(
+    lines: DataFrame, accept_json: bool = True, carried: Iterable[str] = ()
+) -> DataFrame:
     """One ingest row per line of a feed of JSON objects and eight-field CSV lines.
 
-    JSON members may have masked or current names.
+    JSON members may have masked or current names. The columns ``carried`` go along.
     """
     if accept_json:
         routed = route_by_format(lines)
@@ -130,7 +144,7 @@ def feed_records(lines: DataFrame, accept_json: bool = True) -> DataFrame:
         .when(~is_json & ~F.col("right_width"), "wrong_field_count")
     )
     measured = parsed.withColumns({**fields, "text_bytes": text_bytes()})
-    return _ingest_rows(measured, problem, F.col("line_text"))
+    return _ingest_rows(measured, problem, F.col("line_text"), *carried)
 
 
 def text_bytes(column: str = "line_text") -> Column:
@@ -141,12 +155,20 @@ def text_bytes(column: str = "line_text") -> Column:
 def multiline_records(lines: DataFrame) -> DataFrame:
     """The usable JSON records that span several lines, as ingest rows numbered by their first line.
 
-    An ingest that reads each line alone quarantines these. One that is complete on its first line
-    and merely followed by blank ones is left out, since that ingest has published it.
+    An ingest that reads each line alone quarantines these. A record ends at its closing brace, and
+    the lines between that and the next record are its ``leftover_text``. One that is complete on
+    its first line is left out, since that ingest has dealt with it.
     """
-    record = F.col("line_text")
-    spanning = records_as_lines(lines).where(record.startswith("{") & record.contains("\n"))
-    return feed_records(spanning).where(F.col("problem").isNull())
+    whole, record = F.col("line_text"), F.col("record")
+    closed = F.nullif(documents.leading_object(whole), F.lit(""))
+    opened = records_as_lines(lines).where(whole.startswith("{") & whole.contains("\n"))
+    leftover = F.ltrim(F.substr(whole, F.length(record) + 1), F.lit(" \t\r\n"))
+    spanning = (
+        with_computed(opened, {"record": F.coalesce(closed, whole)})
+        .where(record.contains("\n"))
+        .withColumns({"leftover_text": F.nullif(leftover, F.lit("")), "line_text": record})
+    )
+    return feed_records(spanning, carried=["leftover_text"]).where(F.col("problem").isNull())
 
 
 def payload_records(payloads: DataFrame) -> DataFrame:
@@ -155,37 +177,46 @@ def payload_records(payloads: DataFrame) -> DataFrame:
     A body is a JSON array of masked records, or a single record. One task has to split a long
     body, but its records are then dealt out to all tasks.
     """
-    is_long = text_bytes("body") > LONG_BODY_BYTES
-    dealt = spread_by(_body_objects(payloads.where(is_long)), "source_id", "line_no")
-    masked = with_computed(
-        _body_objects(payloads.where(~is_long)).unionByName(dealt),
-        {"json": documents.members("object", MASKED_NAMES.values(), "string")},
-    )
+    tasks = shuffle_partitions(payloads.sparkSession)
+    lot = floor_div("line_no", _RECORDS_PER_LOT)
+    masked = _body_objects(payloads).repartition(tasks, "source_id", lot)
     return _ingest_rows(
         restore_columns(masked.select("*", "json.*", F.lit("json").alias("line_format"))),
-        F.when(F.col("object").isNull(), "invalid_body"),
-        F.coalesce("bad_body", F.to_json("object")),
+        F.when(F.col("json").isNull(), "invalid_body"),
+        F.col("raw_text"),
     )
 
 
 def _body_objects(payloads: DataFrame) -> DataFrame:
-    bodies = with_computed(payloads, {"objects": documents.objects("body")}).select(
+    """Each object's members as ``json``, and the sender's ``raw_text`` of whatever is unusable."""
+
+    def lacks_id(json: Column) -> Column:
+        return text.lenient_number(json[MASKED_NAMES["trx_id"]], RECORD["trx_id"]).isNull()
+
+    parsed = with_computed(payloads, {"objects": documents.objects("body", MASKED_NAMES.values())})
+    spelled = F.when(F.exists("objects", lacks_id), documents.object_texts("body"))
+    bodies = parsed.select(
         F.col("delivery_id").alias("source_id"),
         "received_at",
         text_bytes("body").alias("text_bytes"),
-        # Only a bad body goes along. Copying a good one to each of its records would be quadratic.
-        F.when(F.col("objects").isNull(), F.col("body")).alias("bad_body"),
-        "objects",
+        F.coalesce("objects", F.array(F.lit(None))).alias("json"),
+        F.when(F.col("objects").isNull(), F.array("body"))
+        .otherwise(F.coalesce(spelled, F.array()))
+        .alias("written"),
     )
-    each = F.posexplode(F.coalesce("objects", F.array(F.lit(None).cast("variant"))))
-    return (
-        bodies.select("*", each.alias("line_no", "object"))
-        .drop("objects")
-        .withColumn("text_bytes", F.when(F.col("line_no") == 0, F.col("text_bytes")))
+    each = F.posexplode(F.arrays_zip("json", "written")).alias("line_no", "object")
+    json = F.col("object.json")
+    return bodies.select("source_id", "received_at", "text_bytes", each).select(
+        "source_id",
+        "line_no",
+        "received_at",
+        F.when(F.col("line_no") == 0, F.col("text_bytes")).alias("text_bytes"),
+        json,
+        F.when(lacks_id(json), F.coalesce("object.written", F.to_json(json))).alias("raw_text"),
     )
 
 
-def _ingest_rows(fields: DataFrame, problem: Column, raw: Column) -> DataFrame:
+def _ingest_rows(fields: DataFrame, problem: Column, raw: Column, *carried: str) -> DataFrame:
     typed = coerce_types(with_ingest_time(fields, F.col("received_at")))
     problem = problem.when(F.col("trx_id").isNull(), "missing_id")
     return typed.select(
@@ -197,6 +228,7 @@ def _ingest_rows(fields: DataFrame, problem: Column, raw: Column) -> DataFrame:
         problem.alias("problem"),
         F.when(problem.isNotNull(), raw).alias("raw_text"),
         "text_bytes",
+        *carried,
     )
 
 
@@ -245,7 +277,7 @@ def recover_messages(messages: DataFrame) -> DataFrame:
 
     misnamed = (
         _with_message_members(messages, names)
-        .where(F.try_variant_get(json[current_id], "$", "string").isNull())
+        .where(json[current_id].isNull())
         .withColumn(
             "naming", F.when(has_id(LEGACY_NAMES), "legacy").when(has_id(MASKED_NAMES), "masked")
         )
@@ -260,8 +292,8 @@ def recover_messages(messages: DataFrame) -> DataFrame:
 
 
 def _with_message_members(messages: DataFrame, names: Iterable[str]) -> DataFrame:
-    document = documents.parse(F.try_validate_utf8(F.col("msg_value").cast("string")))
-    return with_computed(messages, {"json": documents.members(document, names)})
+    body = F.try_validate_utf8(F.col("msg_value").cast("string"))
+    return with_computed(messages, {"json": documents.marked_members(body, names)})
 
 
 def _typed_fields(found: Mapping[str, Column], layout: Layout) -> dict[str, Column]:

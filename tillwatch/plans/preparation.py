@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillwatch.functions import documents, times
 from tillwatch.functions.numbers import finite
 from tillwatch.operators import days, enrich, layout, ordering, profiles, quality, spatial
-from tillwatch.operators.decode import with_computed
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.keys import distinct_transactions
 from tillwatch.schemas import ORIGIN, TRANSACTION
@@ -19,8 +18,8 @@ from tillwatch.workspace import new_folder
 
 def adapt_events(spark: SparkSession, data_dir: str, origin: date = date(2024, 1, 1)) -> DataFrame:
     """A foreign event table in the transaction layout, so that the rules can be applied to it."""
-    member = documents.members(documents.parse("props"), ["k"])["k"]
-    events = with_computed(read_spread(spark, data_dir, "events"), {"k": member})
+    member = documents.marked_members("props", ["k"])["k"]
+    events = layout.with_computed(read_spread(spark, data_dir, "events"), {"k": member})
     terminal = documents.typed_member(F.col("k"), "bigint")
     transactions = events.select(
         F.col("event_id").alias("trx_id"),

@@ -53,6 +53,12 @@ def valid_json(text: str) -> str:
     return f"(CASE WHEN json_valid({text}) AND NOT {lax} THEN {text} END)"
 
 
+def last_value(name: str) -> str:
+    """The last member of ``doc`` with that name, as text. DuckDB's paths find the first."""
+    place = f"list_position(list_reverse(json_keys(doc)), '{name}')"
+    return f"list_reverse(json_extract_string(doc, '$.*'))[{place}]"
+
+
 MESSAGE_OBJECTS = f"""(
     SELECT msg_offset, CASE WHEN json_type(body) = 'OBJECT' THEN body END AS doc
     FROM (SELECT msg_offset, {valid_json("try(decode(msg_value))")} AS body FROM topic_messages)

@@ -1,8 +1,11 @@
 """The files that transactions arrive and leave in: posted bodies, text lines, CSV and JSON."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.functions.numbers import or_zero
 from tillwatch.operators.decode import history_records
 from tillwatch.operators.ordering import row_in_partition
 from tillwatch.schemas import RECORD, TABLES
@@ -15,9 +18,6 @@ from tillwatch.sources.tables import (
 )
 from tillwatch.workspace import new_folder
 
-# A Unicode noncharacter. As a separator it makes the CSV reader hand over whole lines.
-_NO_SEPARATOR = "\ufffe"
-
 
 def read_training_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder of history files, binding the eleven columns by position.
@@ -25,15 +25,23 @@ def read_training_csv(spark: SparkSession, path: str) -> DataFrame:
     Each file's header and blank lines are skipped. Lines are split in a second step, because the
     CSV reader alone stops counting fields as soon as a query needs only some of the columns.
     """
+    # With a separator that no file holds, the reader hands over whole lines.
     lines = spark.read.csv(
         path,
         schema="line_text string",
         header=True,
-        sep=_NO_SEPARATOR,
+        sep=f"\ufffe{uuid.uuid4().hex}",
+        lineSep="\n",
         quote="",
         recursiveFileLookup=True,
     )
-    return history_records(lines)
+    return history_records(lines.select(_without_line_end("line_text")))
+
+
+def _without_line_end(line: str) -> Column:
+    """A line ends with LF or CR LF. A carriage return anywhere else is one of its characters."""
+    shorter = F.substr(line, F.lit(1), F.length(line) - 1)
+    return F.when(F.col(line).endswith("\r"), shorter).otherwise(F.col(line)).alias("line_text")
 
 
 def read_staged_stream(
@@ -49,7 +57,7 @@ def read_staged_stream(
     return _stream_text(spark, path, pace, whole_files=False).select(
         *_file_origin(),
         F.col("_metadata.file_block_start").alias("line_no"),
-        F.col("value").alias("line_text"),
+        _without_line_end("value"),
     )
 
 
@@ -74,7 +82,7 @@ def read_payloads(
 
 def _stream_text(spark: SparkSession, path: str, pace: Pace, whole_files: bool) -> DataFrame:
     return file_stream(spark, pace).text(
-        stream_path(spark, path), wholetext=whole_files, recursiveFileLookup=True
+        stream_path(spark, path), wholetext=whole_files, lineSep="\n", recursiveFileLookup=True
     )
 
 
@@ -93,12 +101,21 @@ def _file_origin(source: str = "source_id") -> list[Column]:
     ]
 
 
-def ingest_manifest(lines: DataFrame) -> DataFrame:
-    """One audit row per file, from lines that have their ``source_id`` and ``text_bytes``."""
-    return lines.groupBy(F.col("source_id").cast("string").alias("file_path")).agg(
-        F.count("*").alias("line_count"),
+def ingest_manifest(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """One audit row per file, from lines that have their ``source_id`` and ``text_bytes``.
+
+    A file without lines is listed too if ``files`` has its ``path``.
+    """
+    rows = lines.select(
+        F.col("source_id").cast("string").alias("path"), "text_bytes", F.lit(1).alias("line")
+    )
+    if files is not None:
+        rows = rows.unionByName(files.select("path"), allowMissingColumns=True)
+    # Listings and scans spell a path without a host in different ways.
+    return rows.groupBy(F.regexp_replace("path", r"^(\w+):///", "$1:/").alias("file_path")).agg(
+        F.count("line").alias("line_count"),
         F.count_if(F.col("text_bytes") == 0).alias("empty_lines"),
-        F.sum("text_bytes").alias("text_bytes"),
+        or_zero(F.sum("text_bytes")).alias("text_bytes"),
     )
 
 
