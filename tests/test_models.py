@@ -231,6 +231,15 @@ def test_planted_anomalies_rank_first_for_the_right_reasons(spark, tmp_path):
     assert (-1, "none") in [row[1:] for row in ranked]
 
 
+def test_a_larger_burst_is_rarer_than_a_large_one(spark, tmp_path):
+    bursts = [(0, 1)] * 60 + [(0, 2)] * 120 + [(day * 86400, 3) for day in range(100)]
+    uses = [(n, at(second), client, 1, 10.0) for n, (second, client) in enumerate(bursts)]
+    folder = write_tables(tmp_path, card_transactions=uses, cardholders=[], terminals=[])
+    scores = modelling.unsupervised_anomaly_scores(spark, folder)
+    rarity = dict(rows(scores.select("client_id", "burst_rarity")))
+    assert rarity[2] > rarity[1] > rarity[3]
+
+
 def test_the_top_anomalies_are_rich_in_fraud_whose_labels_were_not_seen(spark, sample_dir):
     names = ("labelled_history", "cardholders", "terminals")
     history, *registers = [read_table(spark, sample_dir, name) for name in names]

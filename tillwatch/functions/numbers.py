@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
-# Up to this amount, sums of whole cents stay exact in a double.
-_LARGEST_EXACT_AMOUNT = 1e11
-
 
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
@@ -69,12 +66,3 @@ def finite_sum(value: ColumnOrName) -> Column:
 def signed_log(value: ColumnOrName) -> Column:
     """A logarithmic scale for amounts that also takes zero and refunds."""
     return F.signum(value) * F.log1p(F.abs(value))
-
-
-def split_cents(amount: Column) -> tuple[Column, Column]:
-    """Split an amount into whole cents and the rest, which is 0 for ordinary money.
-
-    Running sums of whole cents are exact, so subtracting two of them leaves no rounding error.
-    """
-    cents = F.when(F.abs(amount) < _LARGEST_EXACT_AMOUNT, F.rint(amount * 100)).otherwise(0.0)
-    return cents, amount - cents / 100

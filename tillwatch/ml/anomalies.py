@@ -38,8 +38,7 @@ _SMALL_AMOUNT_WEIGHT = 0.25
 _PARTS_OF_DAY = 6
 _BURST_SECONDS = 600
 
-# Surprises are counted in this many levels, each this much wider than the one below.
-_LEVELS = 256
+# Surprises are counted in levels, each this much wider than the one below.
 _LEVEL_RATIO = 1.02
 
 ASPECTS = ("card_amount", "terminal_amount", "place", "hour", "burst")
@@ -67,8 +66,10 @@ def anomaly_scores(
 
 def _rarities(surprises: DataFrame) -> DataFrame:
     levels = surprises.select(F.posexplode(F.array(*ASPECTS)).alias("aspect", "level"))
-    counts = [[0] * _LEVELS for _ in ASPECTS]
-    for aspect, level, rows in levels.groupBy("aspect", "level").count().collect():
+    # Levels are logarithms, so even a burst of a trillion rows stays below 2,000.
+    found = levels.groupBy("aspect", "level").count().collect()
+    counts = [[0] * (max((row.level for row in found), default=0) + 1) for _ in ASPECTS]
+    for aspect, level, rows in found:
         counts[aspect][level] = rows
 
     def rarity(aspect: str, per_level: list[int]) -> Column:
@@ -114,7 +115,7 @@ def _surprises(transactions: DataFrame, cardholders: DataFrame, terminals: DataF
 
     def level(surprise: Column) -> Column:
         steps = F.log1p(F.greatest(surprise, F.lit(0.0))) / math.log(_LEVEL_RATIO)
-        return F.least(F.floor(steps), F.lit(_LEVELS - 1)).cast("int")
+        return F.floor(steps).cast("int")
 
     levels = [level(surprises[aspect]).alias(aspect) for aspect in ASPECTS]
     return _with_records(rows).select(*_IDENTITY, *levels)

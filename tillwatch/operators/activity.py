@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions import geometry
+from tillwatch.functions import exact_sums, geometry
 from tillwatch.functions.geometry import point
-from tillwatch.functions.numbers import finite, floor_div, holds, or_zero, split_cents
+from tillwatch.functions.numbers import finite, floor_div, holds, or_zero
 from tillwatch.functions.times import DAY, MICROS
 from tillwatch.operators.joins import guard_against_copies, lookup
 from tillwatch.operators.keys import distinct_transactions
@@ -25,19 +25,22 @@ def card_events(transactions: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def rolling_spend(transactions: DataFrame, spans: Sequence[int]) -> DataFrame:
-    """With each transaction, its card's count and mean amount over each span of days up to it."""
-    cents, rest = split_cents(F.col("trx_amount"))
+    """With each transaction, its card's count and mean amount over each span of days up to it.
+
+    Amounts are summed exactly, so one outside a span never affects it, however large it is.
+    """
+    limbs = exact_sums.limbs_in_use(transactions, "trx_amount")
     measures = {
         "count": F.lit(1),
         "priced": F.col("trx_amount").isNotNull().cast("int"),
-        "cents": cents,
-        "rest": rest,
+        **{f"limb{number}": exact_sums.limb(F.col("trx_amount"), number) for number in limbs},
     }
     widths = {f"{days}d": days * DAY * MICROS for days in spans}
     events = card_events(transactions, finite("trx_amount").alias("trx_amount"))
 
     def mean(span: str) -> Column:
-        return F.try_divide(F.col(f"cents_{span}") / 100 + F.col(f"rest_{span}"), f"priced_{span}")
+        sums = {number: F.col(f"limb{number}_{span}") for number in limbs}
+        return exact_sums.mean_of_limbs(sums, F.col(f"priced_{span}"))
 
     return with_trailing_totals(events, _CARD_TIMELINE, measures, widths).select(
         "trx_id",
