@@ -49,17 +49,19 @@ def test_a_sample_has_its_exact_size_under_any_partitioning(spark):
 
 def test_a_daily_draw_is_exact_even_if_the_first_sift_is_too_fine(spark, monkeypatch):
     monkeypatch.setattr(sampling, "_SIFT_MARGIN", 0.5)
+    monkeypatch.setattr("tillwatch.operators.tiles.TILE_ROWS", 8)
 
     def first_two(day):
         digests = {key: hashlib.md5(f"t:{day}:{key}".encode()).digest() for key in range(500)}
         return sorted(digests, key=digests.get)[:2]
 
     expected = [(day, no, key) for day in range(20) for no, key in enumerate(first_two(day), 1)]
-    assert_rows(sampling.sample_keys_per_day(spark.range(500), "id", range(20), 2, "t"), expected)
+    drawn = sampling.sample_keys_per_day(spark.range(500), "id", spark.range(20), 2, "t")
+    assert_rows(drawn, expected)
 
 
 def test_a_daily_draw_from_too_few_keys_takes_them_all(spark):
-    drawn = sampling.sample_keys_per_day(spark.range(1), "id", range(2), 3, "t")
+    drawn = sampling.sample_keys_per_day(spark.range(1), "id", spark.range(2), 3, "t")
     assert_rows(drawn, [(0, 1, 0), (1, 1, 0)])
 
 

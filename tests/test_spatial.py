@@ -7,6 +7,7 @@ from tests.support import assert_matches_sql, assert_rows, rows, table
 from tests.tables import write_tables
 from tillwatch.operators import nearest, spatial, tiles
 from tillwatch.plans import investigation, investigation_sql, proximity, proximity_sql
+from tillwatch.workspace import stash
 
 
 def test_a_distance_of_exactly_the_radius_is_out(spark):
@@ -80,3 +81,15 @@ def test_the_pairs_of_one_crowded_cell_are_made_by_many_tasks(spark, monkeypatch
     loads = [load for _, load in rows(pairs.groupBy(F.spark_partition_id()).count())]
     assert sum(loads) == 400 * 400
     assert max(loads) < sum(loads) / 4
+
+
+def test_what_terminal_assignment_stores_follows_the_drafts_not_the_pairs(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(spatial, "stash", lambda df: stored.append(stash(df)) or stored[-1])
+    town = [(number, 2.0 + number / 10_000, 2.0) for number in range(3000)]
+    drafts = table(spark, "purchase_drafts", [(1, 5)])
+    homes, terminals = table(spark, "cardholders", town), table(spark, "terminals", town)
+    assert_rows(
+        spatial.assign_near_terminal(drafts, homes, terminals).select("candidates"), [(3000,)]
+    )
+    assert [df.count() for df in stored] == [1, 3000]

@@ -20,10 +20,11 @@ def day_count(df: DataFrame) -> int:
     return 0 if last is None else max(last + 1, 0)
 
 
-def days_leading_up_to(df: DataFrame, reach: int) -> list[int]:
-    """The days from 0 on that have a row within ``reach`` days, counting themselves."""
-    used = df.select("trx_days").where(F.col("trx_days") >= 0).distinct().collect()
-    return sorted({day - back for (day,) in used for back in range(min(reach, day + 1))})
+def days_leading_up_to(df: DataFrame, reach: int) -> DataFrame:
+    """The ``trx_days`` from 0 on that have a row within ``reach`` days, counting themselves."""
+    day = F.col("trx_days")
+    leading = F.explode(F.sequence(F.greatest(day - (reach - 1), F.lit(0)), day)).alias("trx_days")
+    return df.select(day).where(day >= 0).distinct().select(leading).distinct()
 
 
 def day_spine(spark: SparkSession, days: int) -> DataFrame:

@@ -114,9 +114,42 @@ def sort_chronologically(df: DataFrame, tiebreak: str = "trx_id") -> DataFrame:
     return df.orderBy(F.asc_nulls_last("trx_datetime"), tiebreak)
 
 
-def assign_chronological_ids(df: DataFrame, name: str, tiebreak: str = "trx_id") -> DataFrame:
-    """Sort by event time and add gap-free ids from 0 in the column ``name``."""
-    return with_position(sort_chronologically(df, tiebreak), name)
+def assign_chronological_ids(
+    df: DataFrame, name: str, tiebreak: str = "trx_id", timeline: DataFrame | None = None
+) -> DataFrame:
+    """Sort by event time and add gap-free ids from 0 in the column ``name``.
+
+    ``tiebreak`` is a unique integer column. Ranges of the order and their sizes are found from it
+    and the time alone, so the whole rows are shuffled once and never stored. ``timeline`` may give
+    those two columns for the same rows, if it is cheaper to compute than ``df``.
+    """
+    timeline = df if timeline is None else timeline
+    place = F.array(F.coalesce(F.unix_micros("trx_datetime"), F.lit(2**63 - 1)), tiebreak)
+    places = checkpoint(timeline.select(place.alias("place")))
+    tasks = min(shuffle_partitions(df.sparkSession), _MAX_CUTS // _CUTS_PER_PARTITION)
+    sample = places.orderBy(F.xxhash64("place")).limit(tasks * _CUTS_PER_PARTITION).collect()
+    cuts = sorted(row.place for row in sample)[_CUTS_PER_PARTITION::_CUTS_PER_PARTITION]
+
+    sizes = dict(_with_range(places, F.col("place"), cuts).groupBy("_range").count().collect())
+    before = accumulate((sizes.get(index, 0) for index in range(len(cuts))), initial=0)
+    start = F.get(integer_array(before, "bigint"), "_range")
+    return (
+        _with_range(df, place, cuts)
+        .repartitionById(len(cuts) + 1, "_range")
+        .sortWithinPartitions(F.asc_nulls_last("trx_datetime"), tiebreak)
+        .withColumn(name, start + row_in_partition(F.monotonically_increasing_id()))
+        .drop("_range")
+    )
+
+
+def _with_range(df: DataFrame, place: Column, cuts: Sequence[Sequence[int]]) -> DataFrame:
+    """Add ``_range``: the number of ascending ``cuts`` before ``place``, by binary search."""
+    known, found = integer_array(cuts, "array<bigint>"), F.col("_range")
+    df = df.withColumn("_range", F.lit(0))
+    for step in (2**bit for bit in reversed(range(len(cuts).bit_length()))):
+        beyond = F.get(known, found + step - 1) < place
+        df = df.withColumn("_range", found + F.when(beyond, step).otherwise(0))
+    return df
 
 
 def _with_cuts(df: DataFrame, series: Series, count: int) -> DataFrame:

@@ -5,7 +5,6 @@
 3. Stolen card: a fraction of what watched cards pay is picked, and its amounts are multiplied.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -131,7 +130,7 @@ def rule_hit_counts(labelled: DataFrame) -> DataFrame:
 
 
 def draw_watchlists(
-    cardholders: DataFrame, terminals: DataFrame, days: Sequence[int], rules: Rules = Rules()
+    cardholders: DataFrame, terminals: DataFrame, days: DataFrame, rules: Rules = Rules()
 ) -> tuple[DataFrame, DataFrame]:
     """Draw a terminal and a client watchlist with entries that start on each of the days."""
     return (

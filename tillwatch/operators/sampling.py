@@ -1,15 +1,13 @@
 """Samples of an exact size that come out the same however the rows are partitioned."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.hashing import digest, draw
-from tillwatch.functions.numbers import floor_div, integer_array
-from tillwatch.operators.joins import spread_by
+from tillwatch.functions.numbers import floor_div
 from tillwatch.operators.keys import top_per_group
 from tillwatch.operators.ordering import Series, with_running_totals
+from tillwatch.operators.tiles import tiled_product
 from tillwatch.workspace import stash
 
 # A day's first sift lets through about this many keys for each one that is wanted.
@@ -17,22 +15,20 @@ _SIFT_MARGIN = 32
 
 
 def sample_keys_per_day(
-    keys: DataFrame, key: str, days: Sequence[int], count: int, tag: str
+    keys: DataFrame, key: str, days: DataFrame, count: int, tag: str
 ) -> DataFrame:
-    """Draw ``count`` of the unique ``keys`` for each ``start_day`` in ``days``, by ``draw_no``.
+    """Draw ``count`` of the unique ``keys`` for each ``start_day``, numbered by ``draw_no``.
 
+    ``days`` has the distinct days in its one column.
     Every key is hashed once per day, but only those with small digests are ranked. Should a day
     come up short, the sift is widened until none does, so the draw is always the exact one.
     """
     if count < 0:
         raise ValueError(f"count must not be negative, got {count}")
-    population = keys.count()
-    wanted = min(count, population) * len(days)
-    tickets = (
-        spread_by(keys.select(key), key)
-        .withColumn("start_day", F.explode(integer_array(days, "int")))
-        .withColumn("_digest", digest(tag, "start_day", key))
-    )
+    population, day_count = keys.count(), days.count()
+    wanted = min(count, population) * day_count
+    tickets = tiled_product(keys.select(key), population, days.toDF("start_day"), day_count)
+    tickets = tickets.withColumn("_digest", digest(tag, "start_day", key))
     share = _SIFT_MARGIN * count / max(population, 1)
     while True:
         passed = F.col("_digest") < f"{int(share * 16**16):016x}" if share < 1 else F.lit(True)

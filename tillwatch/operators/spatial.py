@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions import geometry
 from tillwatch.functions.geometry import box, point
-from tillwatch.functions.numbers import finite
+from tillwatch.functions.numbers import finite, floor_div
 from tillwatch.operators.joins import lookup
+from tillwatch.operators.layout import with_computed
 from tillwatch.operators.sampling import candidate_position, pick_candidate
-from tillwatch.operators.tiles import tiled_join
+from tillwatch.operators.tiles import in_blocks, tiled_join
 from tillwatch.operators.watchlists import entries
 from tillwatch.workspace import checkpoint, stash
 
@@ -76,18 +77,16 @@ def _in_cells_within(points: DataFrame, radius: float) -> DataFrame:
     return points
 
 
-def _within(
-    origins: DataFrame,
-    targets: DataFrame,
-    radius: float,
-    how: str = "inner",
-    block_order: str | None = None,
-) -> DataFrame:
-    """Join two tables of points on distance; the target's place becomes ``to_x``, ``to_y``."""
+def _reach(targets: DataFrame, radius: float) -> DataFrame:
+    """Each target in every cell that it may be near, with its place as ``to_x``, ``to_y``."""
     check_radius(radius)
-    reach = _in_cells_within(targets, radius).withColumnsRenamed({"x": "to_x", "y": "to_y"})
-    near = _to_target() < radius
-    return tiled_join(_in_own_cell(origins, radius), reach, _CELL, near, how, block_order)
+    return _in_cells_within(targets, radius).withColumnsRenamed({"x": "to_x", "y": "to_y"})
+
+
+def _within(origins: DataFrame, targets: DataFrame, radius: float, how: str = "inner") -> DataFrame:
+    """Join two tables of points on distance."""
+    reach = _reach(targets, radius)
+    return tiled_join(_in_own_cell(origins, radius), reach, _CELL, _to_target() < radius, how)
 
 
 def _to_target() -> Column:
@@ -158,31 +157,40 @@ def assign_near_terminal(
 ) -> DataFrame:
     """Give each draft a ``terminal_id`` drawn from its cardholder's ``candidates`` near terminals.
 
-    Drafts without a candidate are dropped. A home's list is kept in parts of one block each, so no
-    row grows with the density of the town, and homes on one spot share their list.
+    Drafts without a candidate are dropped. No pair is stored. Homes that have drafts count their
+    near terminals in each block of their cell, and a draft then searches only the block it draws.
     """
-    addresses = homes(cardholders)
-    pairs = _within(
-        addresses.select(*_SPOT).distinct(), sites(terminals), radius, block_order="terminal_id"
-    )
-    parts = stash(
-        pairs.groupBy(*_CELL, "lane", "block", *_SPOT).agg(
-            F.sort_array(F.collect_list("terminal_id")).alias("part"), F.count("*").alias("length")
-        )
-    )
+    reach = _reach(sites(terminals), radius)
+    placed = _in_own_cell(lookup(drafts, homes(cardholders), ["client_id"], "inner"), radius)
+    spots = stash(placed.select(*_CELL, *_SPOT).distinct())
+    needed = lookup(reach, spots.select(*_CELL).distinct(), _CELL, "left_semi")
+    offered = stash(in_blocks(needed, _CELL, "terminal_id"))
+
     whole_list = Window.partitionBy(*_SPOT)
-    contents = parts.select(
-        *_SPOT,
-        "block",
-        "length",
-        (F.sum("length").over(whole_list.orderBy("block")) - F.col("length")).alias("skipped"),
-        F.sum("length").over(whole_list).cast("int").alias("candidates"),
+    contents = (
+        tiled_join(spots, offered, _CELL, _to_target() < radius)
+        .groupBy(*_CELL, "lane", "block", *_SPOT)
+        .agg(F.count("*").alias("length"))
+        .select(
+            *_SPOT,
+            "block",
+            "length",
+            (F.sum("length").over(whole_list.orderBy("block")) - F.col("length")).alias("skipped"),
+            F.sum("length").over(whole_list).cast("int").alias("candidates"),
+        )
     )
     index = candidate_position("draft_id", F.col("candidates")) - F.col("skipped")
-    placed = lookup(drafts, addresses, ["client_id"], "inner")
-    placed = lookup(placed, contents, _SPOT, "inner", where=index.between(0, F.col("length") - 1))
-    offered = lookup(placed, parts.select(*_SPOT, "block", "part"), [*_SPOT, "block"])
-    picked = pick_candidate(offered, "part", "draft_id", "terminal_id", "skipped", "candidates")
+    drawn = lookup(placed, contents, _SPOT, "inner", where=index.between(0, F.col("length") - 1))
+
+    def is_near(site: Column) -> Column:
+        x, y = site["to_x"], site["to_y"]
+        return geometry.distance(point(), geometry.Box(x, x, y, y)) < radius
+
+    members = F.sort_array(F.collect_list(F.struct("terminal_id", "to_x", "to_y")))
+    blocks = offered.groupBy(*_CELL, "block").agg(members.alias("sites"))
+    searched = lookup(drawn, blocks, [*_CELL, "block"])
+    searched = with_computed(searched, {"sites": F.filter("sites", is_near)["terminal_id"]})
+    picked = pick_candidate(searched, "sites", "draft_id", "terminal_id", "skipped", "candidates")
     return picked.select(*drafts.columns, "terminal_id", "candidates")
 
 
@@ -195,33 +203,54 @@ def clients_near_listed_terminals(
 ) -> DataFrame:
     """Per cardholder near a listed terminal: how many, how close, from when and for how long.
 
-    Spots are paired, not homes and terminals, so a crowd at one address counts as one. The lists
-    of start days are bounded by the calendar.
+    Spots are paired, not homes and terminals, so a crowd at one address counts as one. A spot's
+    listings are merged into a bitmap of days first, so their number does not multiply the pairs.
     """
     addresses = homes(cardholders)
-    listed = (
-        lookup(entries(watchlist, "terminal_id"), sites(terminals), ["terminal_id"], "inner")
+    listed = lookup(entries(watchlist, "terminal_id"), sites(terminals), ["terminal_id"], "inner")
+    exposure = (
+        _within(addresses.select(*_SPOT).distinct(), stash(_watched_days(listed, days)), radius)
+        .groupBy(*_SPOT, "page")
+        .agg(
+            F.sum("terminals").alias("terminals"),
+            F.min(_to_target()).alias("distance"),
+            F.min("first_day").alias("first_day"),
+            F.bit_or("watched").alias("watched"),
+        )
         .groupBy(*_SPOT)
         .agg(
-            F.count_distinct("terminal_id").alias("terminals"),
-            F.sort_array(F.collect_set("start_day")).alias("start_days"),
+            F.sum("terminals").alias("listed_terminals"),
+            F.min("distance").alias("nearest_distance"),
+            F.min("first_day").alias("first_day"),
+            F.sum(F.bit_count("watched")).alias("exposed_days"),
         )
     )
-    exposure = (
-        _within(addresses.select(*_SPOT).distinct(), listed, radius)
-        .select("*", F.posexplode("start_days").alias("listing_no", "start_day"))
-        .groupBy(*_SPOT)
+    return lookup(addresses, exposure, _SPOT, "inner").drop(*_SPOT)
+
+
+def _watched_days(listed: DataFrame, days: int) -> DataFrame:
+    """Per spot and ``page`` of 64 days, a bit for each ``watched`` day, and its ``first_day``.
+
+    Each of the spot's ``terminals`` is counted on the first page that it appears on.
+    """
+    start = F.col("start_day").cast("bigint")
+    pages = F.sequence(floor_div(start, 64), floor_div(start + (days - 1), 64))
+    from_start = "shiftleft(-1L, int(greatest(start_day - 64 * page, 0)))"
+    until_end = f"shiftrightunsigned(-1L, int(greatest(64 * page + 64 - start_day - {days}, 0)))"
+    # The window sees one row per page, so the calendar bounds it.
+    is_first = F.col("page") == F.min("page").over(Window.partitionBy("terminal_id"))
+    return (
+        listed.withColumn("page", F.explode(pages))
+        .groupBy("terminal_id", *_SPOT, "page")
         .agg(
-            F.sum(F.when(F.col("listing_no") == 0, F.col("terminals"))).alias("listed_terminals"),
-            F.min(_to_target()).alias("nearest_distance"),
+            F.bit_or(F.expr(f"{from_start} & {until_end}")).alias("watched"),
             F.min("start_day").alias("first_day"),
-            F.sort_array(F.collect_set(F.col("start_day").cast("bigint"))).alias("starts"),
+        )
+        .withColumn("is_first", is_first)
+        .groupBy(*_SPOT, "page")
+        .agg(
+            F.count_if("is_first").alias("terminals"),
+            F.bit_or("watched").alias("watched"),
+            F.min("first_day").alias("first_day"),
         )
     )
-    # An entry counts until it ends or the next one takes over.
-    own_days = F.transform(
-        "starts", lambda start, index: F.least(F.get("starts", index + 1) - start, F.lit(days))
-    )
-    covered = F.aggregate(own_days, F.lit(0).cast("bigint"), lambda total, more: total + more)
-    per_spot = exposure.withColumn("exposed_days", covered).drop("starts")
-    return lookup(addresses, per_spot, _SPOT, "inner").drop(*_SPOT)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.numbers import floor_div
 from tillwatch.operators.joins import lookup, spread_by
 from tillwatch.operators.ordering import Series, with_running_totals
+from tillwatch.session import shuffle_partitions
 
 # About this many rows of each side meet in one tile.
 TILE_ROWS = 1024
@@ -19,13 +20,12 @@ def tiled_join(
     keys: Sequence[str],
     condition: Column,
     how: str = "inner",
-    block_order: str | None = None,
 ) -> DataFrame:
     """An inner or semi join in which both sides may have very many rows of one key.
 
     A key's left rows are dealt into lanes and its right rows into blocks, and every lane meets
     every block in a tile of its own. A semi join gives a left row once per block that matches.
-    With ``block_order``, ascending ``block`` numbers hold ascending ranges of that right column.
+    A right side that comes from ``in_blocks`` keeps its blocks.
     """
 
     def each(count: str) -> Column:
@@ -37,15 +37,10 @@ def tiled_join(
         F.pmod(F.xxhash64(*left.columns), "_lanes").alias("lane"),
         each("_blocks").alias("block"),
     )
-    if block_order:
-        series = Series(keys, order=[block_order], row_id=[block_order])
-        numbered = with_running_totals(right, series, {"rows": F.lit(1)})
-        block = floor_div(F.col("running_rows") - 1, TILE_ROWS)
-    else:
-        numbered, block = right, F.pmod(F.xxhash64(*right.columns), "_blocks")
-    blocks = lookup(numbered, sizes, keys, "inner").select(
-        *right.columns, each("_lanes").alias("lane"), block.alias("block")
-    )
+    blocks = lookup(right, sizes, keys, "inner")
+    if "block" not in right.columns:
+        blocks = blocks.withColumn("block", F.pmod(F.xxhash64(*right.columns), "_blocks"))
+    blocks = blocks.withColumn("lane", each("_lanes")).drop("_lanes", "_blocks")
 
     twins = {name: f"_right_{name}" for name in [*keys, "lane", "block"]}
     same_tile = [F.col(name) == F.col(twin) for name, twin in twins.items()]
@@ -56,6 +51,30 @@ def tiled_join(
     return merged.drop(*twins.values())
 
 
+def in_blocks(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Add ``block``, so that a key's ascending blocks hold ascending ranges of unique ``order``."""
+    numbered = with_running_totals(df, Series(keys, [order], [order]), {"rows": F.lit(1)})
+    block = floor_div(F.col("running_rows") - 1, TILE_ROWS)
+    return numbered.select(*df.columns, block.alias("block"))
+
+
+def tiled_product(left: DataFrame, left_rows: int, right: DataFrame, right_rows: int) -> DataFrame:
+    """Every left row with every right row, for work that is that large by its definition.
+
+    It is made in tiles of bounded size, and neither side is broadcast or collected.
+    """
+    lanes = max(-(-left_rows // TILE_ROWS), 4 * shuffle_partitions(left.sparkSession))
+    blocks = max(-(-right_rows // TILE_ROWS), 1)
+
+    def tiled(df: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
+        dealt = df.withColumn(own, F.pmod(F.hash(*df.columns), F.lit(own_count)))
+        return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
+
+    tile = ["lane", "block"]
+    rows = spread_by(tiled(left, "lane", lanes, "block", blocks), *tile)
+    return rows.join(tiled(right, "block", blocks, "lane", lanes).hint("merge"), tile).drop(*tile)
+
+
 def _tile_counts(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The number of ``_lanes`` and ``_blocks`` of each key that both sides have."""
     is_left = F.col("is_left")

@@ -1,7 +1,6 @@
 """Labelling ``card_transactions`` with the fraud rules, and working with the watchlists."""
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.numbers import finite
 from tillwatch.operators import rules as fraud_rules
 from tillwatch.operators import watchlists
-from tillwatch.operators.days import day_count, days_leading_up_to
+from tillwatch.operators.days import day_count, day_spine, days_leading_up_to
 from tillwatch.operators.joins import guard_against_copies
 from tillwatch.operators.keys import distinct_transactions
 from tillwatch.operators.ordering import assign_chronological_ids
@@ -19,7 +18,7 @@ from tillwatch.plans.preparation import prepare_transactions
 from tillwatch.schemas import TRANSACTION
 from tillwatch.sources.merge_table import KeyedTable
 from tillwatch.sources.tables import read_table, save_table
-from tillwatch.workspace import new_folder
+from tillwatch.workspace import new_folder, stash
 
 log = logging.getLogger(__name__)
 
@@ -43,7 +42,7 @@ def _save_with_report(labelled: DataFrame, output: str) -> DataFrame:
 
 
 def _draw(
-    spark: SparkSession, data_dir: str, days: Sequence[int], rules: Rules
+    spark: SparkSession, data_dir: str, days: DataFrame, rules: Rules
 ) -> tuple[DataFrame, DataFrame]:
     cardholders = read_table(spark, data_dir, "cardholders")
     terminals = read_table(spark, data_dir, "terminals")
@@ -52,11 +51,15 @@ def _draw(
 
 def _build_dataset(transactions: DataFrame, data_dir: str, output: str, rules: Rules) -> DataFrame:
     # Entries that could cover nothing are not drawn, so a wildly wrong day costs next to nothing.
-    days = days_leading_up_to(transactions, max(rules.terminal_watch_days, rules.client_watch_days))
+    reach = max(rules.terminal_watch_days, rules.client_watch_days)
+    days = stash(days_leading_up_to(transactions, reach))
     drawn = _draw(transactions.sparkSession, data_dir, days, rules)
     labelled = fraud_rules.label_transactions(transactions, *drawn, rules)
-    numbered = assign_chronological_ids(
-        labelled.withColumnRenamed("trx_id", "source_trx_id"), "trx_id", tiebreak="source_trx_id"
+    timeline = distinct_transactions(transactions, "trx_datetime")
+    numbered = (
+        assign_chronological_ids(labelled, "position", timeline=timeline)
+        .withColumnRenamed("trx_id", "source_trx_id")
+        .withColumnRenamed("position", "trx_id")
     )
     return _save_with_report(numbered, output).select("source_trx_id", *TRANSACTION, *_LABELS)
 
@@ -121,7 +124,7 @@ def join_client_watchlist(
 
 def draw_daily_watchlists(spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> DataFrame:
     """A repeatable draw of terminals and cards for every day, as watchlists or audit samples."""
-    days = range(day_count(_transactions(spark, data_dir)))
+    days = day_spine(spark, day_count(_transactions(spark, data_dir)))
     return watchlists.by_kind(*_draw(spark, data_dir, days, rules))
 
 
