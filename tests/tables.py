@@ -231,6 +231,16 @@ class _AwkwardRows(random.Random):
             for number, (source, text) in enumerate(lines, start=1)
         ]
 
+    def sender_fixes(self):
+        def text():
+            record = self.choice([",".join(self._numbers()), self._object(MASKED_NAMES)])
+            return self.mostly(
+                record, f" [{record}] ", record.replace(",", ";"), None, "", share=0.6
+            )
+
+        lines = [(self.choice([2, 2, 3, None]), self.randrange(1, 300)) for _ in range(600)]
+        return [(number, at(number), *line, text()) for number, line in enumerate(lines)]
+
     def history_lines(self):
         def line(number):
             fields = dict(zip(RECORD, self._numbers(), strict=True))

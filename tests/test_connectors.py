@@ -1,7 +1,7 @@
 """What is handed to and taken from the Kafka and Elasticsearch connectors. Hosts are made up."""
 
-from tests.support import assert_rows, frame, rows
-from tests.tables import write_tables
+from tests.support import frame, rows
+from tests.tables import at, write_tables
 from tillwatch.schemas import SERVED, ddl
 from tillwatch.sources import topic
 from tillwatch.sources.feeds import preview
@@ -26,9 +26,17 @@ def test_messages_of_one_key_go_to_kafka_in_order(spark):
     assert rows(sent.select("key", "value")) == [("7", b"\x01"), ("7", b"\x02"), ("7", b"\x03")]
 
 
-def test_kafka_offsets_become_positions(spark):
-    fetched = frame(spark, "value binary, partition int, offset bigint", [(b"{}", 4, 9)])
-    assert_rows(topic.from_kafka_rows(fetched), [(9, [9, 4], b"{}")])
+def test_kafka_batches_are_bounded_and_parallel_unless_the_address_says_otherwise():
+    options = topic.kafka_reader_options("kafka://a.example:9092/payments?minPartitions=3", cores=8)
+    assert (options["maxOffsetsPerTrigger"], options["minPartitions"]) == ("8000000", "3")
+    assert topic.kafka_reader_options("kafka://a.example:9092/payments", 8)["minPartitions"] == "8"
+
+
+def test_a_correction_on_another_partition_wins_despite_its_lower_offset(spark):
+    layout = "value binary, partition int, offset bigint, timestamp timestamp"
+    fetched = frame(spark, layout, [(b"old", 0, 900, at(0)), (b"new", 1, 5, at(1))])
+    latest = topic.from_kafka_rows(fetched).orderBy("msg_position", ascending=False).first()
+    assert (latest.msg_value, latest.msg_partition, latest.msg_offset) == (b"new", 1, 5)
 
 
 def test_the_index_gets_one_document_per_transaction_under_the_wire_names(spark):
@@ -38,11 +46,17 @@ def test_the_index_gets_one_document_per_transaction_under_the_wire_names(spark)
         "es.nodes": "search.example:9200",
         "es.resource": "payments",
         "es.mapping.id": "TRX_ID",
+        "es.mapping.version": "msg_version",
+        "es.mapping.version.type": "external_gte",
+        "es.mapping.exclude": "msg_version",
+        "es.write.rest.error.handlers": "es",
+        "es.write.rest.error.handler.es.client.resource": "payments-refused",
         "es.net.ssl": "true",
     }
     writes = [(1, None, 7, 8, amount, 0, 0, None, 1.0, [n]) for n, amount in [(2, 6.0), (1, 5.0)]]
     (document,) = index.documents(frame(spark, ddl(index.layout), writes)).collect()
-    assert (document["TRX_AMOUNT"], document["@timestamp"], len(document)) == (6.0, None, 9)
+    assert (document["TRX_AMOUNT"], document["@timestamp"], len(document)) == (6.0, None, 10)
+    assert document["msg_version"] == 2
 
 
 def test_a_stream_can_be_previewed(spark, tmp_path, capsys):

@@ -4,16 +4,20 @@ import json
 import os
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
 from tests.support import assert_rows, rows
+from tests.tables import at, write_tables
 from tillwatch.ml.classifier import AMOUNT_AND_LABEL
+from tillwatch.plans import dashboard, delivery, ingestion
 from tillwatch.schemas import CURRENT_NAMES, SERVED
 from tillwatch.session import temporary_settings
 from tillwatch.sources.served_store import served_table
 from tillwatch.sources.topic import scan_topic
-from tillwatch.streaming import ingest, scoring
+from tillwatch.streaming import ingest, replay, scoring
+from tillwatch.streaming.watch import Watch, read_batch_log
 
 
 def line(trx_id, amount=9.5):
@@ -77,6 +81,59 @@ def test_the_audit_lists_each_file_once(spark, tmp_path, outputs):
     assert_rows(ingest.read_manifest(spark, outputs.manifest).drop("file_path"), [(2, 0, 2)] * 2)
 
 
+def test_empty_files_are_listed_and_a_carriage_return_ends_no_line(spark, tmp_path, outputs):
+    # With this setting, the stream compacts its second listing.
+    with temporary_settings(spark, {"spark.sql.streaming.fileSource.log.compactInterval": "2"}):
+        ingest.publish_staged(spark, land(tmp_path / "in", "a.csv", ""), outputs)
+        land(tmp_path / "in", "b.csv", "")
+        ingest.publish_staged(spark, land(tmp_path / "in", "c d.csv", "a\rb\r\ncd\n"), outputs)
+    manifest = rows(ingest.read_manifest(spark, outputs.manifest))
+    listed = sorted((Path(row[0]).name, *row[1:]) for row in manifest)
+    assert listed == [("a.csv", 0, 0, 0), ("b.csv", 0, 0, 0), ("c%20d.csv", 2, 0, 5)]
+
+
+def test_a_replay_publishes_each_line_once_even_if_interrupted(spark, tmp_path, monkeypatch):
+    texts = [line(1), line(2).replace(",", ";"), ' [{"V0":3}] ', "cut", "lost"]
+    lines = [(9, number, "http", at(0), text) for number, text in enumerate(texts, start=1)]
+    fixes = [(1, line(91)), (4, line(94)), (4, line(4)), (4, None)]
+    folder, output = str(tmp_path / "data"), str(tmp_path / "out")
+
+    def hand_in(first_id, fixes, **tables):
+        numbered = [(fix_id, at(1), 9, *fix) for fix_id, fix in enumerate(fixes, first_id)]
+        write_tables(folder, sender_fixes=numbered, **tables)
+
+    hand_in(0, fixes, feed_lines=lines)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(replay, "write_topic", Mock(side_effect=OSError("made-up failure")))
+        ingestion.replay_quarantine(spark, folder, output)
+    hand_in(10, [(2, line(92))])
+    won = ingestion.replay_quarantine(spark, folder, output).select("line_no", "repair", "trx_id")
+    assert_rows(won, [(2, "parser", 2), (3, "parser", 3), (4, "sender", 4)])
+    left = replay.still_quarantined(spark, f"{output}/quarantine")
+    assert_rows(left.select("raw_text"), [("lost",)])
+
+
+def test_watched_streams_tell_of_each_batch_and_feed_the_panels(spark, tmp_path, capsys, caplog):
+    history = [{"trx_id": n, "trx_amount": 5.0, "is_fraud": float(n)} for n in (0, 1)]
+    folder, output = write_tables(tmp_path, labelled_history=history), str(tmp_path / "out")
+    body = [{"V0": 4711, "V2": 7, "V3": 8, "V4": 2, "V6": 1}, {"V0": 2, "V4": 4}, {"V4": 100}]
+    landing = land(tmp_path / "in", "a.json", json.dumps(body))
+    watch = Watch(str(tmp_path / "log"), preview_rows=5)
+    with caplog.at_level("INFO", "tillwatch"):
+        for _ in range(2):
+            delivery.ingest_and_score(spark, folder, landing, output, watch=watch)
+
+    logged = read_batch_log(spark, watch.batch_log).select(
+        "stage", "rows_in", "passed", "mean_amount"
+    )
+    assert_rows(logged, [("ingest", 3, 2, 3.0), ("score", 2, 1, 2.0)])
+    assert "score batch 0: 1 passed, 1 rejected" in caplog.text
+    assert capsys.readouterr().out.count("|4711") == 2
+    expected = [("client", 7, 1, 1.0, 2.0, 0, None), ("terminal", 8, 1, None, None, None, 2.0)]
+    assert_rows(dashboard.store_panels(spark, f"{output}/served"), expected)
+    assert not rows(dashboard.store_dashboard(spark, f"{output}/served", where="client_id <> 7"))
+
+
 def test_a_job_will_not_read_its_own_staging_files(spark, tmp_path, outputs):
     source = land(tmp_path / "in", "a.txt", line(1))
     with pytest.raises(ValueError, match="staging folder"):

@@ -4,6 +4,7 @@ import re
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.support import assert_matches_sql, final_plan
 from tillwatch.operators import joins
@@ -14,6 +15,7 @@ from tillwatch.plans import (
     detection,
     detection_sql,
     ingestion,
+    investigation,
     labelling,
     labelling_sql,
     preparation,
@@ -72,4 +74,42 @@ def test_the_time_filter_reaches_the_scan(spark, awkward_dir):
 
 def test_filtering_parsed_records_does_not_parse_them_again(spark, awkward_dir):
     plan = final_plan(ingestion.feed_resend_audit(spark, awkward_dir))
-    assert plan.count("from_csv(") == 1
+    assert plan.count(" split(") == 1
+    assert plan.count("FileScan") == 2
+
+
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """The physical plans of everything that is written or checkpointed from now on."""
+    plans, write, checkpoint = [], DataFrame.write.fget, DataFrame.checkpoint
+
+    def note(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return df
+
+    monkeypatch.setattr(DataFrame, "write", property(lambda df: write(note(df))))
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda df: checkpoint(note(df)))
+    return plans
+
+
+def test_the_saved_dashboard_reads_only_the_columns_of_its_panels(spark, awkward_dir, stored_plans):
+    dashboard.scoped_dashboard(spark, awkward_dir)
+    assert not re.search("trx_datetime|ingested_at|SortAggregate", stored_plans[0])
+
+
+@pytest.mark.parametrize(
+    "plan", [ingestion.assemble_multiline_records, ingestion.recover_multiline_records]
+)
+def test_lines_are_read_once_to_be_assembled(spark, awkward_dir, stored_plans, plan):
+    last = final_plan(plan(spark, awkward_dir))
+    assert len(re.findall(r"FileScan parquet \[\S*line_text", "".join([last, *stored_plans]))) == 1
+
+
+def test_the_labelled_data_set_is_written_once(spark, awkward_dir, stored_plans):
+    labelling.build_labelled_dataset(spark, awkward_dir)
+    assert sum("trx_seconds" in plan for plan in stored_plans) == 1
+
+
+def test_a_small_frontier_reaches_the_scan_of_the_links(spark, awkward_dir, stored_plans):
+    assert "Union" not in final_plan(investigation.exposure_hops(spark, awkward_dir))
+    assert all("PushedFilters: [In(" in plan for plan in stored_plans[2:])

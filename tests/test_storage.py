@@ -109,6 +109,24 @@ def test_the_served_table_catches_up_with_a_growing_log(spark, tmp_path):
     assert_rows(rejects, [(row["write_seq"],) for row in log if row["trx_id"] is None])
 
 
+def test_small_increments_leave_the_bulk_of_the_served_table_unwritten(spark, tmp_path):
+    for numbers in (range(3000), range(3000, 3002), range(3002, 3004)):
+        folder = write_tables(tmp_path, served_log=[(n, 0, n * 7919 % 3001) for n in numbers])
+        served = serving.upsert_served_table(spark, folder, str(tmp_path / "out"), increments=2)
+    assert served.count() == 3001
+    assert spark.read.parquet(f"{tmp_path}/out/served/increments*").count() < 3010
+    replaced = merge_table.superseded_parts(spark, f"{tmp_path}/out/served").collect()
+    assert all("increments_300" in folder for (folder,) in replaced)
+
+
+def test_a_scratch_space_takes_only_its_own_stashes_with_it(spark):
+    root = workspace.shared_root(spark).removeprefix("file:")
+    kept, before = workspace.stash(spark.range(2)), os.listdir(root)
+    with workspace.scratch_space():
+        assert workspace.stash(kept).count() == 2
+    assert os.listdir(root) == before
+
+
 def test_a_second_profile_merge_changes_nothing(spark, awkward_dir, tmp_path):
     first = rows(preparation.refresh_client_profiles(spark, awkward_dir, str(tmp_path)))
     second = preparation.refresh_client_profiles(spark, awkward_dir, str(tmp_path))

@@ -14,7 +14,9 @@ from tillwatch.ml import classifier
 from tillwatch.operators import joins
 from tillwatch.plans import ingestion, ingestion_sql, live, live_sql
 from tillwatch.sources.storage import Folder
+from tillwatch.sources.tables import load_table
 from tillwatch.streaming.learning import OnlineScorer
+from tillwatch.workspace import shared_root
 
 
 @contextmanager
@@ -100,24 +102,40 @@ def test_a_late_row_alerts_a_transaction_seen_earlier(arrive):
     assert_rows(alerts.select("trx_id", "recent_count"), [(800, 5), (1100, 5)])
 
 
-def test_a_lateness_limit_drops_only_rows_behind_it(arrive):
+def test_a_lateness_limit_sets_aside_only_rows_behind_it(spark, arrive, tmp_path):
     limit = {"lateness": "1 hour"}
     arrive(live.stream_terminal_hourly, limit, card_transactions=uses(36_000))
     arrive(live.stream_terminal_hourly, limit, card_transactions=uses(36_001))
     hourly = arrive(live.stream_terminal_hourly, limit, card_transactions=uses(5, 35_000, 36_000))
     assert_rows(hourly.select("hour_start", "trx_count"), [(at(32_400), 1), (at(36_000), 2)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/late").select("trx_id"), [(5,)])
 
 
-def test_a_rewrite_lowers_a_maximum_and_removes_an_emptied_card(arrive):
+def test_a_rewrite_lowers_a_maximum_and_removes_an_emptied_card(spark, arrive):
     def writes(*values):
         names = ("write_seq", "trx_id", "client_id", "trx_amount")
         return [dict(zip(names, row, strict=True)) for row in values]
 
+    workspace = Folder(spark, shared_root(spark))
+    stashes = workspace.names()
     arrive(live.stream_client_panels, served_log=writes((2, 1, None, 90.0), (3, 2, None, 40.0)))
     arrive(live.stream_client_panels, served_log=writes((4, 3, 8, 5.0), (1, 2, 9, 999.0)))
     report = arrive(live.stream_client_panels, served_log=writes((5, 1, None, 1.0), (6, 3, 7, 5.0)))
     expected = [(None, 2, 40.0), (7, 1, 5.0)]
     assert_rows(report.select("client_id", "trx_count", "max_amount"), expected)
+    assert workspace.names() == stashes
+
+
+def test_feedback_stores_a_label_once_and_a_write_until_it_is_judged(spark, arrive, tmp_path):
+    def stored(name):
+        return spark.read.parquet(f"{tmp_path}/out/{name}/increments*")
+
+    writes = [{"write_seq": n, "trx_id": n // 2, "prediction": 1.0} for n in range(3)]
+    arrive(live.stream_label_feedback, served_log=writes, labelled_history=[])
+    wrong = arrive(live.stream_label_feedback, labelled_history=[{"trx_id": 0, "is_fraud": 0.0}])
+    assert_rows(wrong.select("write_seq", "mistake"), [(0, "false_alarm"), (1, "false_alarm")])
+    assert stored("labels").count() == 1
+    assert_rows(stored("waiting").groupBy("trx_id").sum("weight"), [(0, 0), (1, 1)])
 
 
 def test_heavy_terminals_are_found_even_if_light_in_most_batches(arrive):
@@ -164,6 +182,57 @@ def test_an_empty_batch_writes_nothing(arrive, tmp_path):
     assert os.listdir(tmp_path / "out") == ["checkpoint"]
 
 
+def test_serving_waits_for_a_history_and_a_restart_does_not_refit(arrive, monkeypatch):
+    with pytest.raises(StreamingQueryException, match="without any usable row"):
+        arrive(
+            live.score_stream_upsert, labelled_history=[], topic_messages=messages(0, (1, 5.0, 1))
+        )
+    arrive(live.score_stream_upsert, labelled_history=HISTORY)
+    monkeypatch.delattr(classifier, "fit_classifier")
+    served = arrive(live.score_stream_upsert, topic_messages=messages(1, (2, 5.0, 0)))
+    assert_rows(served.select("trx_id", "prediction"), [(1, 1.0), (2, 0.0)])
+
+
+def test_a_resent_history_counts_once_and_its_labels_can_be_corrected(spark, arrive, tmp_path):
+    resent = [(row["trx_id"], row["trx_amount"], int(row["trx_id"] < 30)) for row in HISTORY]
+    arrive(live.online_model_refresh, labelled_history=HISTORY, topic_messages=messages(0, *resent))
+    examples = OnlineScorer(spark, f"{tmp_path}/out").examples.read()
+    assert_rows(examples.groupBy("is_fraud").sum("weight"), [(1.0, 30), (0.0, 170)])
+
+
+def test_champion_and_challenger_give_the_rates_of_their_own_groups(spark, arrive, tmp_path):
+    # Amount, terminal and frauds among four rows. Three groups let the challenger fit each exactly.
+    groups = [(10.0, 1, 3), (10.0, 2, 1), (10.0, 2, 1), (20.0, 2, 3)]
+    history = [
+        {
+            "trx_amount": amount,
+            "terminal_id": terminal,
+            "trx_seconds": 0,
+            "is_fraud": float(n < frauds),
+        }
+        for amount, terminal, frauds in groups
+        for n in range(4)
+    ]
+    purchases = [(10.0, 28 * 86400 - 1), (10.0, 28 * 86400), (20.0, -1)]
+    bodies = [
+        {"TRX_ID": n, "TRX_AMOUNT": amount, "TERMINAL_ID": 1, "TRX_SECONDS": seconds}
+        for n, (amount, seconds) in enumerate(purchases)
+    ]
+    verdicts = arrive(
+        live.champion_challenger,
+        labelled_history=history,
+        terminal_watchlist=[(0, 1), (0, 1)],
+        topic_messages=[(n, at(0), json.dumps(body).encode()) for n, body in enumerate(bodies)],
+    )
+    expected = [
+        (0, 0, 10.0, True, 5 / 12, 0.75, "challenger"),
+        (1, 1, 10.0, False, 5 / 12, 0.25, "neither"),
+        (2, 2, 20.0, False, 0.75, 0.75, "both"),
+    ]
+    assert_rows(verdicts, expected, tolerance=1e-5)
+    assert_rows(load_table(spark, f"{tmp_path}/out/disputed").select("trx_id"), [(0,)])
+
+
 def test_a_restarted_scorer_keeps_its_model_although_a_newer_one_is_saved(spark, arrive, tmp_path):
     plan = live.stream_score_without_label
     arrive(plan, labelled_history=HISTORY, topic_messages=messages(0, (1, 45.0)))

@@ -28,8 +28,10 @@ from tillwatch.plans import (
 )
 from tillwatch.session import build_session
 from tillwatch.sources.feeds import preview, read_training_csv
+from tillwatch.sources.merge_table import superseded_parts
 from tillwatch.sources.tables import save_table
-from tillwatch.streaming import ingest, scoring
+from tillwatch.streaming import contest, ingest, replay, scoring
+from tillwatch.streaming.watch import read_batch_log
 
 PLAN_MODULES = (
     preparation,
@@ -54,9 +56,14 @@ LOCATION_JOBS = (
     ingest.ingest_feed,
     ingest.publish_staged,
     ingest.audit_staged,
+    replay.replay_quarantined,
+    replay.still_quarantined,
     scoring.archive_topic,
     scoring.train_and_score,
     scoring.score_with_saved_model,
+    contest.score_side_by_side,
+    read_batch_log,
+    superseded_parts,
 )
 
 

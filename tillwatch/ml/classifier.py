@@ -3,6 +3,7 @@
 import logging
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -31,6 +32,16 @@ FINE_TOLERANCE = 1e-10
 _EXAMPLES_PER_TASK = 100_000
 
 
+class Formula(NamedTuple):
+    """All that scoring needs of a model: its intercept and each feature's weight."""
+
+    intercept: float
+    weights: dict[str, float]
+
+
+Model = PipelineModel | Formula
+
+
 def is_usable(features: Sequence[str]) -> Column:
     """Whether a row can be learnt from: its label is 0 or 1 and all its features are finite."""
     return is_labelled() & all_of(finite(name).isNotNull() for name in features)
@@ -64,7 +75,8 @@ def fit_examples(
     """Fit on usable examples with a ``weight``.
 
     The fit minimises the mean log loss plus ``penalty / 2`` times the squared weights of the
-    standardised features. Without any example the model is indifferent and flags nothing.
+    standardised features. Without any example the result is a placeholder with even odds, which
+    reports can describe but ``trained`` refuses.
     """
     examples = checkpoint(examples.select(*dict.fromkeys([*features, "is_fraud"]), "weight"))
     weight = F.col("weight").cast("double")
@@ -75,6 +87,7 @@ def fit_examples(
     stages = Pipeline(stages=[_assembler(features), regression])
     if not size:
         log.warning("no usable training rows: the model gives every transaction even odds")
+        regression.setMaxIter(0)
         return stages.fit(_even_odds(examples.sparkSession, features))
     if rows > 1:
         # MLlib standardises as if weights told reliability. Ours count rows.
@@ -97,19 +110,33 @@ def fit_classifier(
     return fit_examples(tally(history, features), features, penalty, tolerance)
 
 
-def features_of(model: PipelineModel) -> list[str]:
+def is_trained(model: Model) -> bool:
+    """Whether the model has learnt from any row."""
+    return isinstance(model, Formula) or model.stages[-1].getMaxIter() > 0
+
+
+def trained(model: Model) -> Model:
+    """The model itself, if its verdicts may be served."""
+    if not is_trained(model):
+        raise ValueError("the model was fitted without any usable row, and cannot score messages")
+    return model
+
+
+def features_of(model: Model) -> list[str]:
     """The columns that a model reads."""
-    return model.stages[0].getInputCols()
+    return list(model.weights) if isinstance(model, Formula) else model.stages[0].getInputCols()
 
 
-def coefficients(model: PipelineModel) -> tuple[float, dict[str, float]]:
+def coefficients(model: Model) -> Formula:
     """The intercept and each feature's weight, on the features' own scales."""
+    if isinstance(model, Formula):
+        return model
     regression = model.stages[-1]
     weights = regression.coefficients.toArray().tolist()
-    return regression.intercept, dict(zip(features_of(model), weights, strict=True))
+    return Formula(regression.intercept, dict(zip(features_of(model), weights, strict=True)))
 
 
-def log_odds(model: PipelineModel) -> Column:
+def log_odds(model: Model) -> Column:
     """The model's log-odds of fraud; null if a feature is null or not finite."""
     intercept, weights = coefficients(model)
     return sum((finite(name) * weight for name, weight in weights.items()), F.lit(intercept))
@@ -120,7 +147,7 @@ def logistic(odds: Column) -> Column:
     return 1 / (1 + F.exp(-odds))
 
 
-def score(model: PipelineModel, df: DataFrame) -> DataFrame:
+def score(model: Model, df: DataFrame) -> DataFrame:
     """Add the fraud ``probability`` and the ``prediction``, 1.0 if it exceeds one half.
 
     This equals ``model.transform``, but builds no vectors and gives null for an unscorable row.

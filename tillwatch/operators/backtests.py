@@ -199,15 +199,22 @@ def recall_by_scenario(served: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def queue_precision(queue: DataFrame, history: DataFrame) -> DataFrame:
-    """Per date of a review queue, the share of its cards that really were defrauded that day."""
-    defrauded = (
-        history.where(_is_fraud())
-        .select(utc_date("trx_datetime").alias("trx_date"), "client_id", F.lit(True).alias("hit"))
-        .distinct()
+    """Per date of a review queue, the share of its judged cards that were defrauded that day.
+
+    A card is judged if it has a closed case on that date. Without any such card the share is null.
+    """
+    judged = (
+        history.where(is_labelled())
+        .groupBy(utc_date("trx_datetime").alias("trx_date"), "client_id")
+        .agg(F.max(_is_fraud()).alias("defrauded"))
     )
     return (
-        queue.join(defrauded, ["trx_date", "client_id"], "left")
+        queue.join(judged, ["trx_date", "client_id"], "left")
         .groupBy("trx_date")
-        .agg(F.count("*").alias("queued_clients"), F.count("hit").alias("defrauded_clients"))
-        .withColumn("precision_rate", F.col("defrauded_clients") / F.col("queued_clients"))
+        .agg(
+            F.count("*").alias("queued_clients"),
+            F.count("defrauded").alias("judged_clients"),
+            F.count_if("defrauded").alias("defrauded_clients"),
+        )
+        .withColumn("precision_rate", F.try_divide("defrauded_clients", "judged_clients"))
     )

@@ -1,13 +1,17 @@
 """One row per key. Everything here reduces on the map side, so a hot key is cheap to shuffle."""
 
 from collections.abc import Sequence
+from heapq import nlargest
+from itertools import chain, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numbers import ColumnOrName, any_of, floor_div
+from tillwatch.functions.numbers import ColumnOrName, floor_div
 
-_RANGES = 16
+# Values are located to within one of so many stretches, and the widest gaps divide the ranges.
+_STRETCHES = 4096
+_RANGES = 32
 
 
 def distinct_transactions(transactions: DataFrame, *columns: ColumnOrName) -> DataFrame:
@@ -45,7 +49,13 @@ def covering_ranges(df: DataFrame, column: str) -> Column:
     low, high = df.agg(F.min(column), F.max(column)).first()
     if low is None:
         return F.col(column).isNull()
-    stretch = floor_div(column, (high - low) // _RANGES + 1)
-    ranges = df.groupBy(stretch).agg(F.min(column), F.max(column)).collect()
-    value = F.col(column)
-    return any_of(value.isNull() if a is None else value.between(a, b) for _, a, b in ranges)
+    stretch = floor_div(column, (high - low) // _STRETCHES + 1)
+    found = df.groupBy(stretch).agg(F.min(column), F.max(column)).collect()
+    spans = sorted((first, last) for _, first, last in found if first is not None)
+    gaps = [(before[1], after[0]) for before, after in pairwise(spans)]
+    widest = sorted(nlargest(_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    ends = [low, *chain.from_iterable(widest), high]
+    tests = [f"`{column}` BETWEEN {a} AND {b}" for a, b in zip(ends[::2], ends[1::2], strict=True)]
+    if len(spans) < len(found):
+        tests.append(f"`{column}` IS NULL")
+    return F.expr(" OR ".join(tests))

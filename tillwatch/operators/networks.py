@@ -9,12 +9,17 @@ from tillwatch.functions.numbers import or_zero
 from tillwatch.operators.components import with_component
 from tillwatch.operators.days import last_day
 from tillwatch.operators.joins import lookup
-from tillwatch.operators.layout import merge_feeds
-from tillwatch.workspace import stash
+from tillwatch.sources.tables import read_parts
+from tillwatch.workspace import new_folder, stash
 
 # Risk spreading writes its state out after this many steps, so that its lineage stays short.
 _STEPS_PER_STASH = 5
 
+# The nodes of a frontier up to this size are handed to the scan of the links as a filter.
+_SMALL_FRONTIER = 1000
+
+_EXPOSURE = "client_id bigint, hops int, source_terminal_id bigint"
+
 
 def payment_links(transactions: DataFrame) -> DataFrame:
     """The distinct pairs of a card and a terminal where it paid."""
@@ -87,27 +92,32 @@ def exposure_hops(transactions: DataFrame, watchlist: DataFrame, days: int) -> D
     """How many links of the last ``days`` days separate each card from a terminal now under watch.
 
     A breadth-first search. A node's neighbours lie in the layer before or after its own, so a new
-    layer is checked only against the one before the last, not against everything seen.
+    layer is checked only against the one before the last, not against everything seen. The links
+    are stored sorted by each end, so a small frontier reads only the pages that hold its own.
     """
     today = last_day(transactions) or 0
     recent = transactions.where(F.col("trx_days") > today - days)
-    links = stash(payment_links(recent))
-
-    def next_layer(frontier: DataFrame, via: str, to: str, behind: DataFrame) -> DataFrame:
-        reached = lookup(links, frontier, [via], "inner").groupBy(to)
-        layer = reached.agg(F.min("source_terminal_id").alias("source_terminal_id"))
-        return stash(layer.join(behind, to, "left_anti"))
+    by_end = {"terminal_id": stash(payment_links(recent).orderBy("terminal_id"))}
+    by_end["client_id"] = stash(by_end["terminal_id"].orderBy("client_id"))
 
-    terminals = (
+    frontier = (
         watchlist.where(F.col("start_day").between(today - days + 1, today))
         .select("terminal_id", F.col("terminal_id").alias("source_terminal_id"))
+        .dropna()
         .distinct()
     )
-    clients, layers = links.limit(0), []
-    for hops in count(1, step=2):
-        clients = next_layer(terminals, "terminal_id", "client_id", behind=clients)
-        layers.append(clients.select("client_id", F.lit(hops).alias("hops"), "source_terminal_id"))
-        if clients.isEmpty():
-            break
-        terminals = next_layer(clients, "client_id", "terminal_id", behind=terminals)
-    return merge_feeds(*layers)
+    spark, behind = transactions.sparkSession, by_end["client_id"].limit(0)
+    folder, via, to = new_folder(spark, "layers"), "terminal_id", "client_id"
+    for hops in count(1):
+        few = [str(node) for (node,) in frontier.select(via).head(_SMALL_FRONTIER + 1)]
+        if not few:
+            return read_parts(spark, f"{folder}/client_id", _EXPOSURE)
+        links = by_end[via]
+        if len(few) <= _SMALL_FRONTIER:
+            links = links.where(f"{via} IN ({', '.join(few)})")
+        reached = lookup(links, frontier, [via], "inner").groupBy(to)
+        layer = reached.agg(
+            F.lit(hops).alias("hops"), F.min("source_terminal_id").alias("source_terminal_id")
+        )
+        unseen = stash(layer.join(behind, to, "left_anti"), f"{folder}/{to}/{hops}")
+        frontier, behind, via, to = unseen, frontier, to, via

@@ -47,6 +47,8 @@ def night_count_by_client(served: DataFrame) -> DataFrame:
     return client_report(served).select("client_id", "night_count")
 
 
+_PANEL_COLUMNS = ("trx_id", "client_id", "terminal_id", "trx_amount", "on_night", "prediction")
+
 _PANELS = (
     (avg_prediction_by_client, "client_id", "avg_prediction"),
     (max_amount_by_client, "client_id", "max_amount"),
@@ -73,7 +75,7 @@ def dashboard(
     if None in limits:
         scope = report_scope(served, where)
     else:
-        scope = checkpoint(report_scope(served, where, max(limits)))
+        scope = checkpoint(report_scope(served, where, max(limits)).select(*_PANEL_COLUMNS))
     panels = [
         report(report_scope(scope, limit=limit)).select(
             F.lit(number).alias("panel"),
@@ -87,6 +89,24 @@ def dashboard(
     return merge_feeds(*panels)
 
 
+def panel_figures(served: DataFrame) -> DataFrame:
+    """The figures of all four panels in one pass, in a row per ``kind`` of group and group."""
+    is_client = F.col("kind") == "client"
+    amount = finite("trx_amount")
+    sides = F.stack(F.lit(2), F.lit("client"), "client_id", F.lit("terminal"), "terminal_id")
+    return (
+        served.select("*", sides.alias("kind", "group_id"))
+        .groupBy("kind", "group_id")
+        .agg(
+            F.count("*").alias("trx_count"),
+            F.when(is_client, F.avg(finite("prediction"))).alias("avg_prediction"),
+            F.when(is_client, F.max(amount)).alias("max_amount"),
+            F.when(is_client, or_zero(F.sum("on_night"))).alias("night_count"),
+            F.when(~is_client, F.avg(amount)).alias("avg_amount"),
+        )
+    )
+
+
 def review_queue(served: DataFrame, length: int) -> DataFrame:
     """Each day's most suspicious cards: most flagged transactions first, then largest amount."""
     flagged = (

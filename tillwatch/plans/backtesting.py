@@ -4,7 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.operators import backtests, reports, statistics
+from tillwatch.functions.times import DAY
+from tillwatch.operators import backtests, blocking, reports, statistics
 from tillwatch.operators.backtests import LABEL_DELAY_DAYS
 from tillwatch.operators.rules import Rules
 from tillwatch.operators.served import current_rows
@@ -46,6 +47,12 @@ def served_confusion_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtests.confusion_by_day(_served(spark, data_dir), _history(spark, data_dir))
 
 
+def card_blocking_replay(spark: SparkSession, data_dir: str, days: int = 14) -> DataFrame:
+    """The fraud stopped and the honest spending declined, had each verdict blocked its card."""
+    served, history = _served(spark, data_dir), _history(spark, data_dir)
+    return blocking.blocking_outcomes(served, history, days * DAY)
+
+
 def amount_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each scored batch's amounts are from the training amounts: when to retrain."""
     scored = read_table(spark, data_dir, "served_log")

@@ -1,7 +1,7 @@
 """The back-testing plans' results in DuckDB SQL."""
 
 from tillwatch.plans.dashboard_sql import DAILY_REVIEW_QUEUE
-from tillwatch.plans.sql_fragments import CURRENT_ROWS, finite, large, listed, utc
+from tillwatch.plans.sql_fragments import CURRENT_ROWS, finite, large, listed, parsed_time, utc
 
 RULE_BACKTEST = f"""
 WITH flags AS (
@@ -109,14 +109,40 @@ WHERE is_fraud = 1 GROUP BY fraud_scenario
 """
 
 REVIEW_QUEUE_PRECISION = f"""
-SELECT trx_date, count(*) AS queued_clients, count(*) FILTER (hit) AS defrauded_clients,
-    defrauded_clients / queued_clients AS precision_rate
+SELECT trx_date, count(*) AS queued_clients, count(worst) AS judged_clients,
+    count(*) FILTER (worst = 1) AS defrauded_clients,
+    defrauded_clients / nullif(judged_clients, 0) AS precision_rate
 FROM (
-    SELECT trx_date, EXISTS (
-        SELECT 1 FROM labelled_history h WHERE is_fraud = 1 AND h.client_id = q.client_id
+    SELECT trx_date, (
+        SELECT max(is_fraud) FROM labelled_history h
+        WHERE is_fraud IN (0, 1) AND h.client_id = q.client_id
             AND {utc("h.trx_datetime")}::DATE = q.trx_date
-    ) AS hit
+    ) AS worst
     FROM ({DAILY_REVIEW_QUEUE}) q
 )
 GROUP BY trx_date
 """
+
+CARD_BLOCKING_REPLAY = f"""
+WITH RECURSIVE used AS MATERIALIZED (
+    SELECT trx_id, client_id, prediction, {finite("trx_amount")} AS amount,
+        {parsed_time("trx_datetime")} AS paid_at
+    FROM {CURRENT_ROWS} WHERE client_id IS NOT NULL AND paid_at IS NOT NULL
+), blocks (client_id, opener) AS (
+    SELECT client_id, min({{'paid_at': paid_at, 'trx_id': trx_id}})
+    FROM used WHERE prediction = 1 GROUP BY client_id
+    UNION ALL SELECT client_id, min({{'paid_at': paid_at, 'trx_id': trx_id}})
+    FROM blocks JOIN used USING (client_id)
+    WHERE prediction = 1 AND paid_at >= opener.paid_at + INTERVAL 14 DAY GROUP BY client_id
+)
+SELECT opener.trx_id AS trx_id, b.client_id, opener.paid_at AS blocked_at,
+    count(u.trx_id) AS declined_count,
+    count(*) FILTER (is_fraud = 1) AS fraud_count, count(*) FILTER (is_fraud = 0) AS clean_count,
+    coalesce(sum(amount) FILTER (is_fraud = 1), 0) AS fraud_amount,
+    coalesce(sum(amount) FILTER (is_fraud = 0), 0) AS clean_amount
+FROM blocks b
+LEFT JOIN used u ON u.client_id = b.client_id AND u.paid_at < opener.paid_at + INTERVAL 14 DAY
+    AND (u.paid_at, u.trx_id) > (opener.paid_at, opener.trx_id)
+LEFT JOIN labelled_history h ON h.trx_id = u.trx_id
+GROUP BY opener, b.client_id
+"""

@@ -1,4 +1,7 @@
-"""Reports on what has been served. They read ``served_log``, in which the last write counts."""
+"""Reports on what has been served.
+
+They read ``served_log``, in which the last write counts, or the store that a scorer has written.
+"""
 
 from collections.abc import Sequence
 
@@ -9,6 +12,7 @@ from tillwatch.operators import reports, statistics
 from tillwatch.operators.served import current_rows
 from tillwatch.schemas import SERVED
 from tillwatch.sources.feeds import preview
+from tillwatch.sources.served_store import served_table
 from tillwatch.sources.tables import read_table
 from tillwatch.workspace import checkpoint
 
@@ -47,6 +51,26 @@ def scoped_dashboard(
     return reports.dashboard(_served(spark, data_dir), where, limits)
 
 
+def store_panels(
+    spark: SparkSession, target: str, where: str | None = None, target_format: str = "parquet"
+) -> DataFrame:
+    """The figures of the four panels, per card and terminal, from a scorer's target."""
+    stored = served_table(spark, target, SERVED, target_format).read()
+    return reports.panel_figures(reports.report_scope(stored, where))
+
+
+def store_dashboard(
+    spark: SparkSession,
+    target: str,
+    where: str | None = None,
+    limits: Sequence[int | None] | None = reports.SAVED_PANEL_LIMITS,
+    target_format: str = "parquet",
+) -> DataFrame:
+    """The saved dashboard, with its filter and row limits, over a scorer's target."""
+    stored = served_table(spark, target, SERVED, target_format).read()
+    return reports.dashboard(stored, where, limits)
+
+
 def preview_latest_writes(spark: SparkSession, data_dir: str, rows: int = 20) -> DataFrame:
     """Print and return the most recent writes, to see at a glance that serving is alive."""
     log = read_table(spark, data_dir, "served_log").select("write_seq", *SERVED)

@@ -11,9 +11,10 @@ from tillwatch.operators import reports
 from tillwatch.schemas import MASKED_NAMES, SERVED
 from tillwatch.sources import deliveries
 from tillwatch.sources.served_store import served_table
-from tillwatch.sources.tables import Pace, read_spread, read_table
-from tillwatch.streaming.ingest import IngestOutputs, ingest_feed
-from tillwatch.streaming.scoring import Route, run_scoring_stream
+from tillwatch.sources.tables import Pace, read_spread, read_table, table_path
+from tillwatch.streaming.ingest import IngestOutputs, ingest_feed, ingest_payloads
+from tillwatch.streaming.scoring import Route, run_scoring_stream, train_and_score
+from tillwatch.streaming.watch import Watch
 from tillwatch.workspace import new_folder
 
 log = logging.getLogger(__name__)
@@ -26,12 +27,12 @@ def export_history(spark: SparkSession, data_dir: str, output: str, delivery: st
     log.info("delivery %s %s", delivery, "was written" if written else "is already there")
 
 
-def daily_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Make today's delivery, retry it as a scheduler might, and return what the folder holds."""
+def daily_export(
+    spark: SparkSession, data_dir: str, output: str | None = None, delivery: str | None = None
+) -> DataFrame:
+    """Make a delivery, by default today's, and return what the folder then holds."""
     output = output or new_folder(spark, "deliveries")
-    today = datetime.now(UTC).date().isoformat()
-    for _ in range(2):
-        export_history(spark, data_dir, output, today)
+    export_history(spark, data_dir, output, delivery or datetime.now(UTC).date().isoformat())
     delivered = deliveries.read_deliveries(spark, output)
     return delivered.toDF(*[name.lower() for name in delivered.columns])
 
@@ -46,12 +47,11 @@ def export_new_dates(
 
 
 def incremental_daily_export(
-    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: date = date(2024, 9, 30)
+    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: date | None = None
 ) -> DataFrame:
-    """Deliver the dates up to ``cutoff``, retry that, catch up on the rest, and audit each date."""
+    """Deliver the missing dates up to ``cutoff``, and audit each date that the folder holds."""
     output = output or new_folder(spark, "deliveries")
-    for until in (cutoff, cutoff, None):
-        export_new_dates(spark, data_dir, output, until)
+    export_new_dates(spark, data_dir, output, cutoff)
     return (
         deliveries.read_dated_deliveries(spark, f"{output}/dates")
         .groupBy("trx_date")
@@ -64,6 +64,31 @@ def incremental_daily_export(
     )
 
 
+def _chain(output: str) -> tuple[IngestOutputs, Route]:
+    topic = f"{output}/topic"
+    ingest = IngestOutputs(
+        topic, f"{output}/quarantine", f"{output}/ingest_checkpoint", staging=f"{output}/staging"
+    )
+    route = Route(topic, f"{output}/served", f"{output}/rejects", f"{output}/scoring_checkpoint")
+    return ingest, route
+
+
+def ingest_and_score(
+    spark: SparkSession,
+    data_dir: str,
+    landing: str,
+    output: str,
+    source_format: str = "text",
+    files_per_batch: int | None = None,
+    watch: Watch = Watch(),
+) -> None:
+    """Take the bodies that have landed through ingest and scoring into the served table, once."""
+    (ingest, route), pace = _chain(output), Pace(files_per_batch=files_per_batch)
+    ingest_payloads(spark, landing, ingest, source_format, pace, watch)
+    history = table_path(data_dir, "labelled_history")
+    train_and_score(spark, history, route, classifier.AMOUNT_AND_LABEL, pace=pace, watch=watch)
+
+
 def delivery_to_dashboard(
     spark: SparkSession,
     data_dir: str,
@@ -77,12 +102,7 @@ def delivery_to_dashboard(
     is given the label, so the report shows that the stages fit together, not that fraud is found.
     """
     output = output or new_folder(spark, "chain")
-    landing, topic = f"{output}/deliveries", f"{output}/topic"
-    ingest = IngestOutputs(
-        topic, f"{output}/quarantine", f"{output}/ingest_checkpoint", staging=f"{output}/staging"
-    )
-    route = Route(topic, f"{output}/served", f"{output}/rejects", f"{output}/scoring_checkpoint")
-
+    landing, (ingest, route) = f"{output}/deliveries", _chain(output)
     history = read_table(spark, data_dir, "labelled_history")
     model = classifier.fit_classifier(history, classifier.AMOUNT_AND_LABEL)
     for day in range(1, days + 1):

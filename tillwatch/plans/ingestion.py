@@ -7,7 +7,7 @@ from tillwatch.operators import decode, quality
 from tillwatch.schemas import RECORD
 from tillwatch.sources.tables import Pace, read_spread, read_table, save_table, table_path
 from tillwatch.sources.topic import encode_messages, own_records
-from tillwatch.streaming import ingest
+from tillwatch.streaming import ingest, replay
 from tillwatch.streaming.scoring import archive_topic
 from tillwatch.workspace import new_folder
 
@@ -41,13 +41,32 @@ def ingest_feed_stream(
     )
 
 
+def replay_quarantine(
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
+    """Ingest ``feed_lines``, replay its quarantine with ``sender_fixes``; return what that won."""
+    outputs = _outputs(output or new_folder(spark, "ingest"))
+    ingest.ingest_feed(spark, table_path(data_dir, "feed_lines"), outputs, "parquet", pace)
+    fixes = table_path(data_dir, "sender_fixes")
+    replay.replay_quarantined(spark, outputs.quarantine, fixes, outputs.topic)
+    published = ingest.published_records(spark, outputs.topic)
+    return published.where(F.col("msg_format").isin("sender", "parser")).select(
+        F.col("msg_source").cast("bigint").alias("source_id"),
+        F.col("msg_position")[2].alias("line_no"),
+        F.col("msg_format").alias("repair"),
+        *RECORD,
+        "ingested_at",
+    )
+
+
 def decode_topic_messages(
     spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Archive ``topic_messages`` as a typed table in which every message has a status."""
     output = output or new_folder(spark, "archive")
     topic = table_path(data_dir, "topic_messages")
-    return archive_topic(spark, topic, f"{output}/archive", f"{output}/checkpoint", pace)
+    archive = archive_topic(spark, topic, f"{output}/archive", f"{output}/checkpoint", pace)
+    return archive.drop("msg_partition")
 
 
 def recover_legacy_messages(
@@ -81,7 +100,8 @@ def feed_resend_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def recover_multiline_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records posted over several lines, which the line-by-line ingest cannot read."""
     lines = read_table(spark, data_dir, "feed_lines").where(F.col("channel") == "http")
-    return decode.multiline_records(lines).select("source_id", "line_no", *RECORD, "ingested_at")
+    recovered = decode.multiline_records(lines)
+    return recovered.select("source_id", "line_no", *RECORD, "ingested_at", "leftover_text")
 
 
 def ingest_outcomes_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from tillwatch.plans.sql_fragments import (
     MESSAGE_OBJECTS,
     csv_fields,
     formatted_millis,
+    last_value,
     lenient_record,
     member,
     utc,
@@ -15,7 +16,7 @@ from tillwatch.schemas import CURRENT_NAMES, LEGACY_NAMES, MASKED_NAMES, RECORD,
 
 def _texts(*namings: Layout) -> str:
     def first_present(field: str) -> str:
-        found = (f"json_extract_string(doc, '$.{naming[field]}')" for naming in namings)
+        found = (last_value(naming[field]) for naming in namings)
         return f"coalesce({', '.join(found)})"
 
     return f"[{', '.join(map(first_present, RECORD))}]"
@@ -25,7 +26,7 @@ def _members(naming: Layout) -> str:
     return ", ".join(f"{member(naming[field], kind)} AS {field}" for field, kind in RECORD.items())
 
 
-_PAYLOAD_ROWS = f"""(
+PAYLOAD_ROWS = f"""(
     WITH bodies AS (
         SELECT delivery_id, received_at,
             if(json_type(valid) = 'ARRAY', json_extract(valid, '$[*]'), [valid::JSON]) AS elements,
@@ -61,17 +62,36 @@ def _line_rows(lines: str) -> str:
     )"""
 
 
-INGEST_PAYLOAD_STREAM = f"SELECT * EXCLUDE (problem) FROM {_PAYLOAD_ROWS} WHERE problem IS NULL"
+INGEST_PAYLOAD_STREAM = f"SELECT * EXCLUDE (problem) FROM {PAYLOAD_ROWS} WHERE problem IS NULL"
 
 INGEST_FEED_STREAM = f"""
 SELECT * EXCLUDE (line_no, problem) FROM {_line_rows("feed_lines")} WHERE problem IS NULL
 """
 
+_REPAIRED_LINES = f"""(
+    SELECT source_id, line_no, received_at, if(fixed_text IS NULL, 'parser', 'sender') AS repair,
+        trim(coalesce(fixed_text, own_text), ' ') AS trimmed,
+        if(trimmed LIKE '[%]', trimmed[2:-2], trimmed) AS bare,
+        if(contains(bare, ','), bare, replace(bare, ';', ',')) AS line_text
+    FROM (SELECT * RENAME (line_text AS own_text) FROM feed_lines)
+    SEMI JOIN (FROM {_line_rows("feed_lines")} WHERE problem IS NOT NULL) USING (source_id, line_no)
+    LEFT JOIN (
+        SELECT source_id, line_no, arg_max(fixed_text, fix_id) AS fixed_text FROM sender_fixes
+        WHERE fixed_text IS NOT NULL GROUP BY ALL
+    ) USING (source_id, line_no)
+)"""
+
+REPLAY_QUARANTINE = f"""
+SELECT source_id, line_no, repair, r.* EXCLUDE (source_id, line_no, line_format, problem)
+FROM {_line_rows(_REPAIRED_LINES)} r JOIN {_REPAIRED_LINES} USING (source_id, line_no)
+WHERE problem IS NULL
+"""
+
 INGEST_OUTCOMES_BY_DAY = f"""
 SELECT feed, ingested_at::DATE AS received_date, coalesce(problem, 'published') AS outcome,
     count(*) AS records, count(*) / sum(count(*)) OVER (PARTITION BY feed, received_date) AS share
 FROM (
-    SELECT 'wire_payloads' AS feed, ingested_at, problem FROM {_PAYLOAD_ROWS}
+    SELECT 'wire_payloads' AS feed, ingested_at, problem FROM {PAYLOAD_ROWS}
     UNION ALL SELECT 'feed_lines', ingested_at, problem FROM {_line_rows("feed_lines")}
 )
 GROUP BY feed, received_date, outcome
@@ -117,13 +137,25 @@ FROM (({INGEST_PAYLOAD_STREAM}) UNION ALL BY NAME ({INGEST_FEED_STREAM}))
 GROUP BY trx_id HAVING count(*) > 1
 """
 
-_SPANNING_RECORDS = f"""(
-    SELECT l.* REPLACE (regexp_replace(record_text, '\\s+$', '') AS line_text)
-    FROM ({ASSEMBLE_MULTILINE_RECORDS}) r
-    JOIN feed_lines l ON l.source_id = r.source_id AND l.line_no = r.first_line_no
-    WHERE regexp_matches(record_text, '^[{{].*\\n\\s*\\S')
+# A record ends on the first line at which its braces, outside strings, are balanced.
+_SPANNING_RECORDS = rf"""(
+    WITH split AS (
+        SELECT source_id, first_line_no AS line_no, string_split(record_text, chr(10)) AS lines,
+            list_transform(lines, lambda l: regexp_replace(l, '"([^"\\]|\\.)*"', '', 'g')) AS bare,
+            list_transform(
+                bare, lambda l: length(replace(l, '}}', '')) - length(replace(l, '{{', ''))
+            ) AS steps,
+            list_position(list_transform(steps, lambda s, n: list_sum(steps[:n])), 0) AS last_line
+        FROM ({ASSEMBLE_MULTILINE_RECORDS}) WHERE record_text LIKE '{{%'
+    ), blank AS (SELECT ' ' || chr(9) || chr(10) || chr(13) AS spacing)
+    SELECT source_id, line_no, received_at,
+        rtrim(array_to_string(lines[:last_line], chr(10)), spacing) AS line_text,
+        nullif(trim(array_to_string(lines[last_line + 1:], chr(10)), spacing), '') AS leftover_text
+    FROM split JOIN feed_lines USING (source_id, line_no), blank WHERE last_line > 1
 )"""
 
 RECOVER_MULTILINE_RECORDS = f"""
-SELECT * EXCLUDE (line_format, problem) FROM {_line_rows(_SPANNING_RECORDS)} WHERE problem IS NULL
+SELECT r.* EXCLUDE (line_format, problem), leftover_text
+FROM {_line_rows(_SPANNING_RECORDS)} r JOIN {_SPANNING_RECORDS} USING (source_id, line_no)
+WHERE problem IS NULL
 """

@@ -4,15 +4,25 @@ Each handles the files that have arrived and returns the table it keeps. Run aga
 ``output``, it picks up only what is new.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.ml import classifier
 from tillwatch.ml.classifier import AMOUNT_AND_LABEL, AMOUNT_ONLY, FINE_TOLERANCE
 from tillwatch.operators.rules import Rules
+from tillwatch.plans.dashboard import store_panels
 from tillwatch.schemas import SERVED
 from tillwatch.sources.served_store import served_table
-from tillwatch.sources.tables import Pace, current_version, read_table, stream_table, table_path
-from tillwatch.streaming import feedback, monitors, panels, scoring
+from tillwatch.sources.tables import (
+    Pace,
+    current_version,
+    read_table,
+    save_table,
+    stream_table,
+    table_path,
+)
+from tillwatch.streaming import contest, feedback, monitors, panels, scoring
 from tillwatch.streaming.learning import SCORES, OnlineScorer
 from tillwatch.streaming.scoring import PROBABILITIES, Route
 from tillwatch.workspace import new_folder
@@ -23,6 +33,15 @@ def _route(data_dir: str, output: str) -> Route:
     return Route(topic, f"{output}/served", f"{output}/rejects", f"{output}/checkpoint")
 
 
+def _ensure_model(history: DataFrame, features: Sequence[str], saved: str) -> None:
+    """Fit and save a model, unless a trained one is saved there already."""
+    spark = history.sparkSession
+    is_new = current_version(spark, saved) == saved
+    if is_new or not classifier.is_trained(classifier.load_model(spark, saved)):
+        model = classifier.fit_classifier(history, features, tolerance=FINE_TOLERANCE)
+        classifier.save_model(spark, model, saved)
+
+
 def score_stream_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
@@ -33,20 +52,49 @@ def score_stream_upsert(
     return served_table(spark, route.target, SERVED).read().select(*SERVED)
 
 
+def scored_store_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    where: str | None = None,
+    pace: Pace = Pace(),
+) -> DataFrame:
+    """Score the topic into the serving store, and draw the four panels from that store."""
+    output = output or new_folder(spark, "scoring")
+    score_stream_upsert(spark, data_dir, output, pace)
+    return store_panels(spark, _route(data_dir, output).target, where)
+
+
 def stream_score_without_label(
     spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep each transaction's latest fraud probability, by a model that the first run saves."""
     output = output or new_folder(spark, "scoring")
     route, saved = _route(data_dir, output), f"{output}/model"
-    if current_version(spark, saved) == saved:
-        history = read_table(spark, data_dir, "labelled_history")
-        model = classifier.fit_classifier(history, AMOUNT_ONLY, tolerance=FINE_TOLERANCE)
-        classifier.save_model(spark, model, saved)
+    _ensure_model(read_table(spark, data_dir, "labelled_history"), AMOUNT_ONLY, saved)
     scoring.score_with_saved_model(spark, saved, route, pace)
     return served_table(spark, route.target, PROBABILITIES).read().select(*PROBABILITIES)
 
 
+def champion_challenger(
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
+    """Score the topic by the amount alone and by amount and watchlist; report where they differ."""
+    output = output or new_folder(spark, "contest")
+    saved = f"{output}/champion", f"{output}/challenger"
+    history = contest.with_listed(
+        read_table(spark, data_dir, "labelled_history"),
+        read_table(spark, data_dir, "terminal_watchlist"),
+    )
+    _ensure_model(history, AMOUNT_ONLY, saved[0])
+    _ensure_model(history, [*AMOUNT_ONLY, "listed"], saved[1])
+    watchlist = table_path(data_dir, "terminal_watchlist")
+    verdicts = contest.score_side_by_side(spark, *saved, watchlist, _route(data_dir, output), pace)
+    save_table(verdicts.where("flagged_by IN ('champion', 'challenger')"), f"{output}/disputed")
+    save_table(verdicts.groupBy("flagged_by").count(), f"{output}/verdict_counts")
+    return verdicts
+
+
 def online_model_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -144,11 +192,10 @@ def stream_label_feedback(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    lanes: int = 4,
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Every served verdict that an investigation has shown to be wrong."""
     writes = stream_table(spark, data_dir, "served_log", pace)
     labels = stream_table(spark, data_dir, "labelled_history", pace)
     output = output or new_folder(spark, "feedback")
-    return feedback.wrong_verdicts(writes, labels, output, lanes, pace)
+    return feedback.wrong_verdicts(writes, labels, output, pace)

@@ -1,6 +1,14 @@
 """The final results of the streaming plans in DuckDB SQL."""
 
-from tillwatch.plans.sql_fragments import CURRENT_ROWS, TRANSACTIONS, finite, large, listed, utc
+from tillwatch.plans.sql_fragments import (
+    CURRENT_ROWS,
+    DECODED_MESSAGES,
+    TRANSACTIONS,
+    finite,
+    large,
+    listed,
+    utc,
+)
 
 STREAM_RULE_ALERTS = f"""
 SELECT * FROM (
@@ -56,3 +64,17 @@ SELECT write_seq, trx_id, s.client_id,
 FROM served_log s JOIN labelled_history USING (trx_id)
 WHERE (prediction = 1 AND is_fraud = 0) OR (prediction = 0 AND is_fraud = 1)
 """
+
+# With the label among its features, the model flags exactly the labels above one half.
+SCORED_STORE_DASHBOARD = f"""
+WITH store AS (
+    FROM {DECODED_MESSAGES} WHERE trx_id IS NOT NULL AND trx_amount + is_fraud IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY trx_id ORDER BY msg_offset DESC) = 1
+)
+SELECT 'client' AS kind, client_id AS group_id, count(*) AS trx_count,
+    avg((is_fraud > 0.5)::INT) AS avg_prediction, max(trx_amount) AS max_amount,
+    coalesce(sum(on_night), 0)::BIGINT AS night_count, NULL::DOUBLE AS avg_amount
+FROM store GROUP BY client_id
+UNION ALL SELECT 'terminal', terminal_id, count(*), NULL, NULL, NULL, avg(trx_amount)
+FROM store GROUP BY terminal_id
+"""

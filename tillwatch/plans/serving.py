@@ -1,11 +1,9 @@
 """Keeping and auditing the served table."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillwatch.operators import served
-from tillwatch.schemas import SERVED
-from tillwatch.sources.merge_table import KeyedTable, MergeTable, upsert_by_key
+from tillwatch.sources.served_store import WriteLogTable
 from tillwatch.sources.tables import read_table, save_table
 from tillwatch.workspace import new_folder
 
@@ -13,31 +11,10 @@ from tillwatch.workspace import new_folder
 def upsert_served_table(
     spark: SparkSession, data_dir: str, output: str | None = None, increments: int = 3
 ) -> DataFrame:
-    """Bring a keyed table up to date with the write log, in increments, and compact it.
-
-    An increment is numbered by the last write it covers, so a later run knows where to go on. The
-    final one is offered twice, as after a lost acknowledgement, and the table takes it once.
-    """
-    output = output or new_folder(spark, "served")
-    layout = {**SERVED, "write_seq": "bigint"}
-    table = KeyedTable(spark, f"{output}/served", layout, "trx_id", "write_seq")
-    rejects = MergeTable(spark, f"{output}/rejects", layout, lambda rows: rows.distinct())
-
-    sequence = F.col("write_seq")
-    log = read_table(spark, data_dir, "served_log")
-    applied = table.last_number()
-    pending = log if applied is None else log.where(sequence > applied)
-    first, last = pending.agg(F.min(sequence), F.max(sequence)).first()
-    if first is not None:
-        width = (last - first) // increments + 1
-        for start in range(first, last + 1, width):
-            end = min(start + width - 1, last)
-            increment = log.where(sequence.between(start, end))
-            upsert_by_key(increment, end, table, rejects)
-        upsert_by_key(increment, end, table, rejects)
-    table.compact()
-    table.vacuum()
-    return table.read().select(*SERVED)
+    """Bring a keyed table up to date with the write log, in increments, and compact what is new."""
+    table = WriteLogTable(spark, output or new_folder(spark, "served"))
+    table.catch_up(read_table(spark, data_dir, "served_log"), increments)
+    return table.read()
 
 
 def served_version_history(

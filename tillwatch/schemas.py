@@ -109,6 +109,13 @@ TABLES = {
     },
     "topic_messages": {"msg_offset": "bigint", "appended_at": "timestamp", "msg_value": "binary"},
     "served_log": {"write_seq": "bigint", "batch_id": "bigint", **SERVED},
+    "sender_fixes": {
+        "fix_id": "bigint",
+        "fixed_at": "timestamp",
+        "source_id": "bigint",
+        "line_no": "bigint",
+        "fixed_text": "string",
+    },
     "events": {
         "event_id": "bigint",
         "ts": "timestamp",

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators.joins import lookup
-from tillwatch.operators.keys import covering_ranges, latest_per_key
+from tillwatch.operators.keys import covering_ranges, latest_per_key, sum_per_key
 from tillwatch.operators.layout import conform
 from tillwatch.schemas import Layout, ddl
 from tillwatch.sources.storage import Folder
@@ -74,7 +74,7 @@ class MergeTable:
         live = self._live_parts()
         if len(live) > MAX_PARTS:
             self.vacuum()
-            self._combine(self._small_tail(live))
+            self._combine(self._small_tail(live, at_least=2))
 
     def increments(self) -> DataFrame:
         """The stored rows before merging, replaced ones included."""
@@ -92,11 +92,36 @@ class MergeTable:
         if len(live) > 1:
             self._combine(live)
 
+    def compact_recent(self) -> None:
+        """Merge the newest parts, short of old ones that far outweigh all written after them.
+
+        A part is rewritten only once half as much again has come after it.
+        """
+        recent = self._small_tail(self._live_parts())
+        if len(recent) > 1:
+            self._combine(recent)
+
+    def superseded(self) -> list[str]:
+        """The folders of the parts that a compaction has replaced. No new reader needs them."""
+        return [f"{self.folder.path}/{part.name}" for part in self._replaced_parts()]
+
     def vacuum(self) -> None:
-        """Remove the parts that this object wrote and that a compaction has since replaced."""
-        for part in set(self._parts()) - set(self._live_parts()):
+        """Remove those superseded parts that this object wrote."""
+        for part in self._replaced_parts():
             self.folder.discard_own(part.name)
 
+    def _replaced_parts(self) -> list[_Part]:
+        return sorted(set(self._parts()) - set(self._live_parts()))
+
+    def _rows_with(self, key: str, wanted: DataFrame) -> DataFrame:
+        if self.last_number() is None:
+            return self.read()
+        keys = stash(wanted.select(key).distinct())
+        nearby = covering_ranges(keys, key)
+        return self.read(
+            lambda rows: lookup(rows.where(nearby), keys, [key], "left_semi", nulls_match=True)
+        )
+
     def _parts(self) -> list[_Part]:
         found = (re.fullmatch(r"increments_(-?\d+)_(-?\d+)", name) for name in self.folder.names())
         return [_Part(int(match[1]), int(match[2])) for match in found if match]
@@ -108,11 +133,10 @@ class MergeTable:
                 live.append(part)
         return live
 
-    def _small_tail(self, live: list[_Part]) -> list[_Part]:
-        """The newest parts, short of old ones that outweigh everything written after them."""
+    def _small_tail(self, live: list[_Part], at_least: int = 1) -> list[_Part]:
         sizes = [self.folder.size(part.name) for part in live]
         start = 0
-        while start < len(live) - 2 and sizes[start] > sum(sizes[start + 1 :]):
+        while start < len(live) - at_least and sizes[start] > 2 * sum(sizes[start + 1 :]):
             start += 1
         return live[start:]
 
@@ -150,13 +174,7 @@ class KeyedTable(MergeTable):
 
     def rows_for(self, wanted: DataFrame) -> DataFrame:
         """The current rows of the keys in ``wanted``, read only from where such keys are stored."""
-        if self.last_number() is None:
-            return self.read()
-        keys = stash(wanted.select(self.key).distinct())
-        nearby = covering_ranges(keys, self.key)
-        return self.read(
-            lambda rows: lookup(rows.where(nearby), keys, [self.key], "left_semi", nulls_match=True)
-        )
+        return self._rows_with(self.key, wanted)
 
     def revise(self, rows: DataFrame) -> None:
         """Add the next increment, with its number as the version of rows that carry none."""
@@ -164,6 +182,29 @@ class KeyedTable(MergeTable):
         self.add(rows.withColumn(self.version, F.lit(number)), number)
 
 
+class TallyTable(MergeTable):
+    """Rows with a ``weight``, which a negative one withdraws, laid out by their first column."""
+
+    def __init__(self, spark: SparkSession, path: str, layout: Layout):
+        self.key = next(iter(layout))
+
+        def add_up(rows: DataFrame) -> DataFrame:
+            remaining = sum_per_key(rows, list(layout)).where("weight <> 0")
+            return remaining.sortWithinPartitions(self.key)
+
+        super().__init__(spark, path, {**layout, "weight": "bigint"}, add_up)
+
+    def rows_for(self, wanted: DataFrame) -> DataFrame:
+        """The rows whose first column, an integer, has one of its values in ``wanted``."""
+        return self._rows_with(self.key, wanted)
+
+
+def superseded_parts(spark: SparkSession, table: str) -> DataFrame:
+    """List the folders of an upserted table that compaction has replaced, for a retention job."""
+    folders = MergeTable(spark, table, {}, lambda rows: rows).superseded()
+    return spark.createDataFrame([(folder,) for folder in folders], "folder string")
+
+
 def upsert_by_key(rows: DataFrame, number: int, table: KeyedTable, rejects: MergeTable) -> None:
     """Apply increment ``number`` to a keyed table; rows without a key go to ``rejects``."""
     keyless = F.col(table.key).isNull()

@@ -3,26 +3,36 @@
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch.operators.keys import latest_per_key
 from tillwatch.operators.layout import mask_columns
-from tillwatch.schemas import MESSAGE_NAMES, Layout
-from tillwatch.sources.merge_table import KeyedTable
+from tillwatch.schemas import MESSAGE_NAMES, SERVED, Layout
+from tillwatch.sources.merge_table import KeyedTable, MergeTable, upsert_by_key
 
 
 class SearchIndex:
     """The index named ``elasticsearch://host:port/index``, with a document per transaction.
 
     It needs the Elasticsearch connector for Spark. A query string gives further connector options.
+
+    A document's version is its message's time or offset, so the index refuses one that is older
+    than what it holds. Refused documents go to the index ``<index>-refused``, with the reason.
     """
 
     def __init__(self, target: str, layout: Layout):
         address = urlsplit(target)
+        index = address.path.strip("/")
         self.layout = layout
         self.options = {
             "es.nodes": address.netloc,
-            "es.resource": address.path.strip("/"),
+            "es.resource": index,
             "es.mapping.id": MESSAGE_NAMES["trx_id"],
+            "es.mapping.version": "msg_version",
+            "es.mapping.version.type": "external_gte",
+            "es.mapping.exclude": "msg_version",
+            "es.write.rest.error.handlers": "es",
+            "es.write.rest.error.handler.es.client.resource": f"{index}-refused",
             **dict(parse_qsl(address.query)),
         }
 
@@ -32,7 +42,8 @@ class SearchIndex:
     def documents(self, rows: DataFrame) -> DataFrame:
         """The last row of each transaction under the wire names, so that no two tasks race."""
         latest = latest_per_key(rows.select(*self.layout), ["trx_id"], "msg_position")
-        return mask_columns(latest.drop("msg_position"), MESSAGE_NAMES)
+        versioned = latest.withColumn("msg_version", F.get("msg_position", 0))
+        return mask_columns(versioned.drop("msg_position"), MESSAGE_NAMES)
 
     def add(self, rows: DataFrame, number: int) -> None:
         """Index one batch."""
@@ -40,6 +51,39 @@ class SearchIndex:
         writer.options(**self.options).mode("append").save()
 
 
+class WriteLogTable:
+    """The served table that follows a log of writes, kept under ``folder`` with its rejects.
+
+    An increment is numbered by the last write it covers, so a later run knows where to go on.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        layout = {**SERVED, "write_seq": "bigint"}
+        self.table = KeyedTable(spark, f"{folder}/served", layout, "trx_id", "write_seq")
+        self.rejects = MergeTable(spark, f"{folder}/rejects", layout, lambda rows: rows.distinct())
+
+    def apply(self, log: DataFrame, first: int, last: int) -> None:
+        """Apply the writes from ``first`` to ``last`` as one increment, unless it is already in."""
+        increment = log.where(F.col("write_seq").between(first, last))
+        upsert_by_key(increment, last, self.table, self.rejects)
+
+    def catch_up(self, log: DataFrame, increments: int) -> None:
+        """Apply the new writes in that many increments, and compact at a cost that follows them."""
+        sequence, applied = F.col("write_seq"), self.table.last_number()
+        pending = log if applied is None else log.where(sequence > applied)
+        first, last = pending.agg(F.min(sequence), F.max(sequence)).first()
+        if first is not None:
+            width = (last - first) // increments + 1
+            for start in range(first, last + 1, width):
+                self.apply(log, start, min(start + width - 1, last))
+        self.table.compact_recent()
+        self.table.vacuum()
+
+    def read(self) -> DataFrame:
+        """Each transaction's last write."""
+        return self.table.read().select(*SERVED)
+
+
 def served_table(
     spark: SparkSession, path: str, layout: Layout, file_format: str = "parquet"
 ) -> KeyedTable:

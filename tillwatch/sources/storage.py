@@ -6,6 +6,7 @@ place. A visible folder is therefore always complete, and nothing is ever overwr
 
 import uuid
 from collections.abc import Callable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -61,6 +62,26 @@ class Folder:
         """Create an empty marker file unless it exists."""
         self._files.createNewFile(self._child(name))
 
+    def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
+        with closing(self._files.open(self._child(name))) as stream:
+            return stream.readAllBytes().decode()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Create a small UTF-8 file, complete or not at all, unless it exists."""
+
+        def write(path: str) -> None:
+            with closing(self._files.create(Folder(self.spark, path)._location)) as stream:
+                stream.write(text.encode())
+
+        self.publish(name, write)
+
+    def reserve(self, purpose: str) -> str:
+        """A new name, under which whatever is written belongs to this object."""
+        name = f"{purpose}-{uuid.uuid4().hex}"
+        self._made.add(name)
+        return name
+
     def publish(self, name: str, write: Callable[[str], None]) -> bool:
         """Create the subfolder ``name`` with ``write(path)``; do nothing if it exists.
 
@@ -88,9 +109,8 @@ class Folder:
             self._made.remove(name)
 
     def _attempt(self, write: Callable[[str], None]) -> str:
-        attempt = f"_attempt-{uuid.uuid4().hex}"
+        attempt = self.reserve("_attempt")
         write(f"{self.path}/{attempt}")
-        self._made.add(attempt)
         return attempt
 
     def _rename(self, old: str, new: str) -> None:

@@ -1,7 +1,8 @@
 """The message topic between ingest and scoring.
 
 A topic is named ``kafka://host:port/name`` or is the path of a folder of message files. Either way
-a reader gets ``msg_value`` and a ``msg_position`` that is greater for a later message.
+a reader gets ``msg_value`` and a ``msg_position`` that is greater for a later message. A folder
+counts as the one ``msg_partition`` 0.
 """
 
 from urllib.parse import parse_qsl, urlsplit
@@ -24,6 +25,9 @@ MESSAGE = {
     "msg_format": "string",
 }
 
+# Unless told otherwise, a Kafka backlog is worked off in batches of this many messages per core.
+_BATCH_MESSAGES_PER_CORE = 1_000_000
+
 _JSON_OPTIONS = {
     "ignoreNullFields": "false",
     "timeZone": "UTC",
@@ -62,8 +66,8 @@ def own_records(messages: DataFrame) -> DataFrame:
     layout = {**RECORD, "ingested_at": "timestamp"}
     schema = ddl({MESSAGE_NAMES[field]: kind for field, kind in layout.items()})
     body = F.from_json(F.col("msg_value").cast("string"), schema, _JSON_OPTIONS)
-    parsed = messages.withColumn("body", body).select("msg_source", "msg_format", "body.*")
-    return restore_columns(parsed, MESSAGE_NAMES)
+    parsed = messages.select("msg_position", "msg_source", "msg_format", body.alias("body"))
+    return restore_columns(parsed.select("*", "body.*").drop("body"), MESSAGE_NAMES)
 
 
 def to_kafka_rows(messages: DataFrame) -> DataFrame:
@@ -83,11 +87,27 @@ def to_kafka_rows(messages: DataFrame) -> DataFrame:
     )
 
 
+def kafka_reader_options(topic: str, cores: int) -> dict[str, str] | None:
+    """``kafka_options`` for reading. By default batches are bounded and spread over all cores."""
+    defaults = {
+        "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": str(cores * _BATCH_MESSAGES_PER_CORE),
+        "minPartitions": str(cores),
+    }
+    options = kafka_options(topic, "subscribe")
+    return options and defaults | options
+
+
 def from_kafka_rows(rows: DataFrame) -> DataFrame:
-    """The Kafka connector's rows as messages. A key stays in one partition, so offsets order it."""
+    """The Kafka connector's rows as messages, ordered by their timestamps.
+
+    Offsets alone will not do: a producer that sets no key sends a correction to any partition.
+    """
+    position = F.array(F.unix_micros("timestamp"), "offset", F.col("partition").cast("bigint"))
     return rows.select(
+        F.col("partition").alias("msg_partition"),
         F.col("offset").alias("msg_offset"),
-        F.array("offset", F.col("partition").cast("bigint")).alias("msg_position"),
+        position.alias("msg_position"),
         F.col("value").alias("msg_value"),
     )
 
@@ -110,14 +130,14 @@ def read_topic(
     spark: SparkSession, topic: str, topic_format: str = "parquet", pace: Pace = Pace()
 ) -> DataFrame:
     """Stream a topic from its earliest message."""
-    if options := kafka_options(topic, "subscribe"):
-        reader = spark.readStream.format("kafka").option("startingOffsets", "earliest")
-        return from_kafka_rows(reader.options(**options).load())
+    if options := kafka_reader_options(topic, spark.sparkContext.defaultParallelism):
+        return from_kafka_rows(spark.readStream.format("kafka").options(**options).load())
     messages = file_stream(spark, pace).load(
         stream_path(spark, topic), topic_format, ddl(MESSAGE), recursiveFileLookup=True
     )
     position = F.coalesce("msg_position", F.array("msg_offset")).alias("msg_position")
-    return spread_single_file(messages.select("msg_offset", position, "msg_value"), topic)
+    located = messages.select(F.lit(0).alias("msg_partition"), "msg_offset", position, "msg_value")
+    return spread_single_file(located, topic)
 
 
 def scan_topic(spark: SparkSession, topic: str, topic_format: str = "parquet") -> DataFrame:

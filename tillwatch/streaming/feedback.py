@@ -1,32 +1,57 @@
-"""Matching served verdicts with investigation results as both arrive."""
+"""Matching served verdicts with investigation results as both arrive.
+
+Either side may come first by any margin. Labels are stored once, in a keyed table, and a write is
+stored only until its label arrives. Each batch is joined with both, as a static table, so adaptive
+execution can split a transaction that is rewritten very often.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.backtests import is_labelled
-from tillwatch.operators.joins import salted_join
-from tillwatch.sources.tables import Pace
-from tillwatch.streaming.runner import append_stream
+from tillwatch.operators.joins import lookup
+from tillwatch.operators.layout import merge_feeds
+from tillwatch.schemas import ddl
+from tillwatch.sources.merge_table import KeyedTable, TallyTable
+from tillwatch.sources.tables import Pace, read_parts
+from tillwatch.streaming.runner import Batch, run_stream
+from tillwatch.workspace import stash
+
+_WRITE = {"trx_id": "bigint", "write_seq": "bigint", "client_id": "bigint", "prediction": "double"}
+_LABEL = {"trx_id": "bigint", "is_fraud": "double", "fraud_scenario": "int"}
+_MISTAKE = {
+    "write_seq": "bigint",
+    "trx_id": "bigint",
+    "client_id": "bigint",
+    "mistake": "string",
+    "fraud_scenario": "int",
+}
 
 
 def wrong_verdicts(
-    writes: DataFrame, labels: DataFrame, folder: str, lanes: int, pace: Pace = Pace()
+    writes: DataFrame, labels: DataFrame, folder: str, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep, under ``folder``, a table of the writes whose prediction the label contradicts.
+    """Keep, under ``folder``, a table of the writes whose prediction the label contradicts."""
+    spark = writes.sparkSession
+    layout = {**_LABEL, "batch_no": "bigint"}
+    known = KeyedTable(spark, f"{folder}/labels", layout, "trx_id", "batch_no")
+    waiting = TallyTable(spark, f"{folder}/waiting", _WRITE)
+    labelled = F.col("is_fraud").isNotNull()
+
+    def handle(batch: Batch) -> None:
+        new_labels = batch.rows.where(labelled).withColumn("batch_no", F.lit(batch.number))
+        batch.merge(new_labels, known)
+        due = merge_feeds(batch.rows.where(~labelled).select(*_WRITE), waiting.rows_for(new_labels))
+        judged = stash(lookup(due, known.rows_for(batch.rows), ["trx_id"]))
+
+        # The mistakes go first: they can be found only while their writes are still waiting.
+        mistake = F.when(F.col("prediction") == 1, "false_alarm").otherwise("missed_fraud")
+        wrong = judged.where("prediction <> is_fraud").withColumn("mistake", mistake)
+        batch.append(wrong.select(*_MISTAKE), f"{folder}/mistakes")
+        change = F.when(labelled, -F.col("weight")).otherwise(1)
+        batch.merge(judged.withColumn("weight", change).dropna(subset="weight"), waiting)
 
-    Either side may come first by any margin, so the join has no watermark. The writes of one
-    transaction are spread over ``lanes`` tasks; that number must not change under a checkpoint.
-    """
     verdicts = writes.where(F.col("trx_id").isNotNull() & F.col("prediction").isin(0, 1))
-    matched = salted_join(
-        verdicts.select("write_seq", "trx_id", "client_id", "prediction"),
-        labels.where(is_labelled()).select("trx_id", "is_fraud", "fraud_scenario"),
-        ["trx_id"],
-        F.xxhash64("write_seq"),
-        lanes,
-    )
-    mistake = F.when(F.col("prediction") == 1, "false_alarm").otherwise("missed_fraud")
-    mistakes = matched.where(F.col("prediction") != F.col("is_fraud")).select(
-        "write_seq", "trx_id", "client_id", mistake.alias("mistake"), "fraud_scenario"
-    )
-    return append_stream(mistakes, f"{folder}/mistakes", f"{folder}/checkpoint", pace)
+    arriving = merge_feeds(verdicts.select(*_WRITE), labels.where(is_labelled()).select(*_LABEL))
+    run_stream(arriving, f"{folder}/checkpoint", handle, pace)
+    return read_parts(spark, f"{folder}/mistakes", ddl(_MISTAKE))

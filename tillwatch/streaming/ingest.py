@@ -4,12 +4,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators import decode
 from tillwatch.operators.layout import conform
-from tillwatch.schemas import ddl
+from tillwatch.schemas import RECORD, ddl
 from tillwatch.sources import feeds
 from tillwatch.sources.storage import Folder
 from tillwatch.sources.tables import Pace, read_parts
@@ -21,6 +21,7 @@ from tillwatch.sources.topic import (
     write_topic,
 )
 from tillwatch.streaming.runner import Batch, run_stream
+from tillwatch.streaming.watch import Watch
 
 _MANIFEST = {
     "file_path": "string",
@@ -60,8 +61,11 @@ def run_ingest_stream(
     normalise: Callable[[DataFrame], DataFrame],
     outputs: IngestOutputs,
     pace: Pace = Pace(),
+    watch: Watch = Watch(),
+    source_format: str = "text",
 ) -> None:
     """Turn each batch into ingest rows; quarantine the faulty ones, stage and publish the rest."""
+    lists_files = bool(outputs.manifest) and source_format == "text"
 
     def handle(batch: Batch) -> None:
         usable = batch.rows.where(F.col("problem").isNull())
@@ -69,25 +73,27 @@ def run_ingest_stream(
         batch.append(conform(faulty, _QUARANTINE), outputs.quarantine)
         if outputs.staging:
             batch.publish(outputs.staging, partial(feeds.write_staging_csv, usable))
-        write_topic(_messages(usable), outputs.topic, batch.part)
+        messages = encode_messages(usable, arrival_position(), "source_id", "line_format")
+        write_topic(messages, outputs.topic, batch.part)
+        watch.report("ingest", batch, F.col("problem").isNull(), usable.select(*RECORD))
         # Last, so that a file is listed only when all its lines have been dealt with.
         if outputs.manifest:
-            batch.append(feeds.ingest_manifest(batch.rows), outputs.manifest)
+            files = batch.files() if lists_files else None
+            batch.append(feeds.ingest_manifest(batch.rows, files), outputs.manifest)
 
     create_topic(stream.sparkSession, outputs.topic)
-    run_stream(stream, outputs.checkpoint, handle, pace, prepare=normalise)
+    run_stream(stream, outputs.checkpoint, handle, pace, prepare=normalise, even_empty=lists_files)
 
 
-def _messages(records: DataFrame) -> DataFrame:
-    """Messages positioned in order of arrival, so that a correction follows what it corrects."""
+def arrival_position() -> Column:
+    """An ingest row's place in the order of arrival, in which a correction follows its original."""
     source = F.col("source_id")
-    arrival = F.array(
+    return F.array(
         F.unix_micros("ingested_at"),
         F.coalesce(source.try_cast("bigint"), F.xxhash64(source)),
         "line_no",
         F.monotonically_increasing_id(),
     )
-    return encode_messages(records, arrival, "source_id", "line_format")
 
 
 def ingest_payloads(
@@ -96,11 +102,12 @@ def ingest_payloads(
     outputs: IngestOutputs,
     source_format: str = "text",
     pace: Pace = Pace(),
+    watch: Watch = Watch(),
 ) -> None:
     """Ingest posted JSON arrays of masked records as they land."""
     outputs.check_outside(Folder(spark, landing))
     payloads = feeds.read_payloads(spark, landing, source_format, pace)
-    run_ingest_stream(payloads, decode.payload_records, outputs, pace)
+    run_ingest_stream(payloads, decode.payload_records, outputs, pace, watch, source_format)
 
 
 def ingest_feed(
@@ -110,6 +117,7 @@ def ingest_feed(
     source_format: str = "text",
     pace: Pace = Pace(),
     multiline: bool = False,
+    watch: Watch = Watch(),
 ) -> None:
     """Ingest a feed in which each line is a JSON object or eight comma-separated fields.
 
@@ -123,16 +131,21 @@ def ingest_feed(
 
     outputs.check_outside(Folder(spark, source))
     lines = feeds.read_staged_stream(spark, source, source_format, pace)
-    run_ingest_stream(lines, joined_records if multiline else decode.feed_records, outputs, pace)
+    normalise = joined_records if multiline else decode.feed_records
+    run_ingest_stream(lines, normalise, outputs, pace, watch, source_format)
 
 
 def publish_staged(
-    spark: SparkSession, source: str, outputs: IngestOutputs, pace: Pace = Pace()
+    spark: SparkSession,
+    source: str,
+    outputs: IngestOutputs,
+    pace: Pace = Pace(),
+    watch: Watch = Watch(),
 ) -> None:
     """Publish the records of finished staging CSV files as the files appear."""
     outputs.check_outside(Folder(spark, source))
     lines = feeds.read_staged_stream(spark, source, pace=pace)
-    run_ingest_stream(lines, partial(decode.feed_records, accept_json=False), outputs, pace)
+    run_ingest_stream(lines, partial(decode.feed_records, accept_json=False), outputs, pace, watch)
 
 
 def audit_staged(
@@ -143,8 +156,9 @@ def audit_staged(
     run_stream(
         lines.select("source_id", decode.text_bytes().alias("text_bytes")),
         checkpoint,
-        lambda batch: batch.append(feeds.ingest_manifest(batch.rows), manifest),
+        lambda batch: batch.append(feeds.ingest_manifest(batch.rows, batch.files()), manifest),
         pace,
+        even_empty=True,
     )
 
 

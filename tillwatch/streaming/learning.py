@@ -2,20 +2,19 @@
 
 Each batch is scored first and learnt from afterwards, so no message is judged by a model that has
 seen it. What has been learnt is a tally of examples. A batch adds its labelled transactions and
-withdraws what earlier messages said about them, so a resend counts once and a corrected label
-replaces the wrong one. Refitting on the tally equals fitting on all rows, without reading them.
+withdraws what the history or earlier messages said about them, so a resend counts once and a
+corrected label replaces the wrong one. Refitting on the tally equals fitting on all rows, without
+reading them. Until any label is known, messages get no verdict.
 """
 
-from functools import partial
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.ml import classifier
 from tillwatch.ml.classifier import AMOUNT_ONLY
-from tillwatch.operators.keys import latest_per_key, sum_per_key
-from tillwatch.sources.merge_table import MergeTable
+from tillwatch.operators.keys import latest_per_key
+from tillwatch.sources.merge_table import TallyTable
 from tillwatch.sources.served_store import served_table
 from tillwatch.sources.storage import Folder
 from tillwatch.sources.tables import Pace
@@ -39,17 +38,16 @@ class OnlineScorer:
         self.folder = folder
         self.models = Folder(spark, f"{folder}/models")
         self.scores = served_table(spark, f"{folder}/scores", SCORES)
-        self.examples = MergeTable(
-            spark,
-            f"{folder}/examples",
-            {**_EXAMPLE, "weight": "bigint"},
-            partial(sum_per_key, keys=list(_EXAMPLE)),
-        )
+        self.labels = served_table(spark, f"{folder}/labels", {"trx_id": "bigint", **_EXAMPLE})
+        self.examples = TallyTable(spark, f"{folder}/examples", _EXAMPLE)
         self._in_memory: dict[int, PipelineModel] = {}
 
     def run(self, history: DataFrame, topic: str, pace: Pace = Pace()) -> None:
         """Start from the history, or from where an earlier run stopped, and follow the topic."""
-        self.examples.add(classifier.tally(history, AMOUNT_ONLY), 0)
+        # An empty position lies before that of every message.
+        usable = history.where(classifier.is_usable(AMOUNT_ONLY))
+        self.labels.add(usable.withColumn("msg_position", F.array().cast("array<bigint>")), 0)
+        self.examples.add(classifier.tally(self.labels.read(), AMOUNT_ONLY), 0)
         self._refit(0)
         messages = triaged(
             read_topic(self.spark, topic, pace=pace),
@@ -70,21 +68,24 @@ class OnlineScorer:
         self.scores.claim(batch.stream_id)
         version = max(version for version in self.versions() if version <= batch.number)
         accepted = accepted_messages(batch, f"{self.folder}/rejects")
-        scored = classifier.score(self.model(version), accepted)
-        scored = scored.withColumn("model_version", F.lit(version)).select(*self.scores.layout)
-
-        before = self.scores.rows_for(scored)
-        after = latest_per_key(before.unionByName(scored), ["trx_id"], "msg_position")
+        model = self.model(version)
+        scored = classifier.score(model, accepted)
+        if not classifier.is_trained(model):
+            scored = scored.withColumns(dict.fromkeys(["probability", "prediction"], F.lit(None)))
+        batch.merge(scored.withColumn("model_version", F.lit(version)), self.scores)
+
+        labelled = accepted.where(classifier.is_usable(AMOUNT_ONLY)).select(*self.labels.layout)
+        before = self.labels.rows_for(labelled)
+        after = latest_per_key(before.unionByName(labelled), ["trx_id"], "msg_position")
         withdrawn = classifier.tally(before, AMOUNT_ONLY).withColumn("weight", -F.col("weight"))
-        # The tally goes first: its change can be worked out only until the scores have moved on.
+        # The tally goes first: its change can be worked out only until the labels have moved on.
         change = classifier.tally(after, AMOUNT_ONLY).unionByName(withdrawn)
         self.examples.add(change, batch.number + 1)
-        batch.merge(scored, self.scores)
+        self.labels.add(labelled, batch.number + 1)
         self._refit(batch.number + 1)
 
     def _refit(self, version: int) -> None:
         if not self.models.has(str(version)):
-            examples = self.examples.read().where(F.col("weight") > 0)
-            model = classifier.fit_examples(examples, AMOUNT_ONLY)
+            model = classifier.fit_examples(self.examples.read(), AMOUNT_ONLY)
             self.models.publish(str(version), model.save)
             self._in_memory = {version: model}

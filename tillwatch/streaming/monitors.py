@@ -1,7 +1,8 @@
 """Live tables over the stream of transactions.
 
 Each monitor keeps its table and checkpoint under ``folder``, carries on from there when it is run
-again, and returns the table. The result is the same for any order and batching of the rows.
+again, and returns the table. The result is the same for any order and batching of the rows. Rows
+that a ``lateness`` limit turns away are kept in the table ``late`` there.
 """
 
 from functools import partial
@@ -16,8 +17,8 @@ from tillwatch.operators.joins import lookup
 from tillwatch.operators.keys import covering_ranges, sum_per_key
 from tillwatch.operators.rules import Rules, flag_amount_and_terminal, is_large_amount
 from tillwatch.sources.merge_table import KeyedTable, MergeTable
-from tillwatch.sources.tables import Pace
-from tillwatch.streaming.runner import Batch, append_stream, first_arrivals, run_stream
+from tillwatch.sources.tables import Pace, read_parts
+from tillwatch.streaming.runner import Batch, run_first_arrivals, run_stream
 from tillwatch.workspace import stash
 
 _HOURLY = {
@@ -50,21 +51,19 @@ def rule_alerts(
     suspects = flagged.where(F.col("large_amount") | F.col("listed_terminal")).select(
         "trx_id", "trx_datetime", "client_id", "terminal_id", "large_amount", "listed_terminal"
     )
-    alerts = first_arrivals(suspects, lateness).drop("trx_datetime")
-    return append_stream(alerts, f"{folder}/alerts", f"{folder}/checkpoint", pace, "update")
 
+    def handle(batch: Batch) -> None:
+        batch.append(batch.rows.drop("trx_datetime"), f"{folder}/alerts")
 
-def _new_transactions(transactions: DataFrame, subject: str, lateness: str | None) -> DataFrame:
-    complete = transactions.dropna(subset=[subject, "trx_datetime"])
-    amount = finite("trx_amount").alias("trx_amount")
-    return first_arrivals(complete.select("trx_id", subject, "trx_datetime", amount), lateness)
+    run_first_arrivals(suspects, folder, handle, pace, lateness)
+    layout = suspects.drop("trx_datetime").schema
+    return read_parts(transactions.sparkSession, f"{folder}/alerts", layout)
 
 
-def _merge_stream(rows: DataFrame, table: MergeTable, folder: str, pace: Pace) -> DataFrame:
-    run_stream(
-        rows, f"{folder}/checkpoint", lambda batch: batch.merge(batch.rows, table), pace, "update"
-    )
-    return table.read()
+def _payments(transactions: DataFrame, subject: str) -> DataFrame:
+    complete = transactions.dropna(subset=[subject, "trx_datetime"])
+    amount = finite("trx_amount").alias("trx_amount")
+    return complete.select("trx_id", subject, "trx_datetime", amount)
 
 
 def terminal_hourly(
@@ -75,16 +74,21 @@ def terminal_hourly(
     lateness: str | None = None,
 ) -> DataFrame:
     """Each terminal's volume and number of large amounts per clock hour of purchase."""
-    shares = _new_transactions(transactions, "terminal_id", lateness).select(
+    shares = [
         "terminal_id",
         hour_start("trx_datetime").alias("hour_start"),
         F.lit(1).alias("trx_count"),
         or_zero("trx_amount").alias("total_amount"),
         is_large_amount(threshold).cast("int").alias("large_count"),
-    )
+    ]
     add_up = partial(sum_per_key, keys=["terminal_id", "hour_start"])
     table = MergeTable(transactions.sparkSession, f"{folder}/hourly", _HOURLY, add_up)
-    return _merge_stream(shares, table, folder, pace)
+
+    def handle(batch: Batch) -> None:
+        batch.merge(batch.rows.select(*shares), table)
+
+    run_first_arrivals(_payments(transactions, "terminal_id"), folder, handle, pace, lateness)
+    return table.read()
 
 
 def client_sessions(
@@ -95,10 +99,14 @@ def client_sessions(
     lateness: str | None = None,
 ) -> DataFrame:
     """Each card's spending sprees, the open ones included. A late row can join two into one."""
-    singles = activity.single_sessions(_new_transactions(transactions, "client_id", lateness))
     join_up = partial(activity.merge_sessions, quiet_seconds=quiet_seconds)
     table = MergeTable(transactions.sparkSession, f"{folder}/sessions", _SESSION, join_up)
-    return _merge_stream(singles, table, folder, pace)
+
+    def handle(batch: Batch) -> None:
+        batch.merge(activity.single_sessions(batch.rows), table)
+
+    run_first_arrivals(_payments(transactions, "client_id"), folder, handle, pace, lateness)
+    return table.read()
 
 
 def velocity_alerts(

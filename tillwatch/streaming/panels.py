@@ -1,7 +1,7 @@
 """The per-card dashboard figures, kept live while resent transactions replace earlier ones.
 
 Counts and sums are corrected by withdrawing a replaced row. A maximum cannot be, so it is looked up
-again, but only for the cards that have just lost their largest transaction.
+again for the cards that have just lost theirs, in a tally of amounts that is laid out by card.
 """
 
 from pyspark.sql import DataFrame
@@ -11,9 +11,10 @@ from tillwatch.functions.numbers import holds, or_zero
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.keys import latest_per_key
 from tillwatch.operators.layout import merge_feeds, without_non_finite
-from tillwatch.sources.merge_table import KeyedTable
+from tillwatch.sources.merge_table import KeyedTable, TallyTable
 from tillwatch.sources.tables import Pace
 from tillwatch.streaming.runner import Batch, run_stream
+from tillwatch.workspace import stash
 
 _WRITE = {
     "trx_id": "bigint",
@@ -23,6 +24,7 @@ _WRITE = {
     "on_night": "int",
     "prediction": "double",
 }
+_AMOUNT = {"client_id": "bigint", "trx_amount": "double"}
 _SUMS = {
     "trx_count": "bigint",
     "night_count": "bigint",
@@ -37,17 +39,17 @@ def client_panels(writes: DataFrame, folder: str, pace: Pace = Pace()) -> DataFr
     spark = writes.sparkSession
     served = KeyedTable(spark, f"{folder}/served", _WRITE, "trx_id", "write_seq")
     report = KeyedTable(spark, f"{folder}/report", _FIGURES, "client_id", "batch_no")
+    amounts = TallyTable(spark, f"{folder}/amounts", _AMOUNT)
 
     def handle(batch: Batch) -> None:
         replaced = served.rows_for(batch.rows)
         current = latest_per_key(merge_feeds(replaced, batch.rows), ["trx_id"], "write_seq")
-        figures = _corrected_figures(report, replaced, current).persist()
-        try:
-            restored = _with_lost_maxima(figures, served, batch.rows)
-            # The report goes first: its change is known only while the old rows are still served.
-            batch.merge(restored.withColumn("batch_no", F.lit(batch.number)), report)
-        finally:
-            figures.unpersist()
+        changes = stash(merge_feeds(_contributions(current, 1), _contributions(replaced, -1)))
+        # The served rows go last: the changes are known only while the old ones are still there.
+        priced = changes.dropna(subset="trx_amount").withColumnRenamed("trx_count", "weight")
+        batch.merge(priced, amounts)
+        figures = _with_lost_maxima(stash(_corrected_figures(report, changes)), amounts)
+        batch.merge(figures.withColumn("batch_no", F.lit(batch.number)), report)
         batch.merge(batch.rows, served)
 
     keyed = without_non_finite(writes.where(F.col("trx_id").isNotNull()).select(*_WRITE))
@@ -60,7 +62,7 @@ def client_panels(writes: DataFrame, folder: str, pace: Pace = Pace()) -> DataFr
     )
 
 
-def _contributions(rows: DataFrame, sign: int, amount: str) -> DataFrame:
+def _contributions(rows: DataFrame, sign: int) -> DataFrame:
     shares = {
         "trx_count": F.lit(1),
         "night_count": or_zero("on_night"),
@@ -68,15 +70,15 @@ def _contributions(rows: DataFrame, sign: int, amount: str) -> DataFrame:
         "prediction_sum": or_zero("prediction"),
     }
     signed = [(share.cast(_SUMS[name]) * sign).alias(name) for name, share in shares.items()]
-    return rows.select("client_id", *signed, F.col("trx_amount").alias(amount))
+    return rows.select("client_id", *signed, "trx_amount")
 
 
-def _corrected_figures(report: KeyedTable, replaced: DataFrame, current: DataFrame) -> DataFrame:
+def _corrected_figures(report: KeyedTable, changes: DataFrame) -> DataFrame:
     """The new figures of the cards that a batch touches, and whether each has ``lost_maximum``."""
-    changes = merge_feeds(
-        _contributions(current, 1, "added_amount"), _contributions(replaced, -1, "withdrawn_amount")
+    stored = F.max("max_amount")
+    added, withdrawn = (
+        F.max(F.when(F.col("trx_count") == n, F.col("trx_amount"))) for n in (1, -1)
     )
-    stored, added, withdrawn = map(F.max, ("max_amount", "added_amount", "withdrawn_amount"))
     return (
         merge_feeds(changes, report.rows_for(changes))
         .groupBy("client_id")
@@ -88,19 +90,11 @@ def _corrected_figures(report: KeyedTable, replaced: DataFrame, current: DataFra
     )
 
 
-def _with_lost_maxima(figures: DataFrame, served: KeyedTable, new_writes: DataFrame) -> DataFrame:
+def _with_lost_maxima(figures: DataFrame, amounts: TallyTable) -> DataFrame:
     losers = figures.where("lost_maximum").drop("max_amount")
     if losers.isEmpty():
         return figures
-
-    def of_losers(rows: DataFrame) -> DataFrame:
-        cards = losers.select("client_id")
-        return lookup(rows, cards, ["client_id"], "left_semi", nulls_match=True)
-
-    # A write under one of these cards may since have been replaced by one under another card.
-    writes = merge_feeds(served.increments(), new_writes)
-    ids = of_losers(writes).select("trx_id").distinct()
-    current = latest_per_key(lookup(writes, ids, ["trx_id"], "left_semi"), ["trx_id"], "write_seq")
-    maxima = of_losers(current).groupBy("client_id").agg(F.max("trx_amount").alias("max_amount"))
+    held = amounts.rows_for(losers)
+    maxima = held.groupBy("client_id").agg(F.max("trx_amount").alias("max_amount"))
     restored = lookup(losers, maxima, ["client_id"], nulls_match=True)
     return figures.where(~F.col("lost_maximum")).unionByName(restored)

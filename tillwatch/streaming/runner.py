@@ -1,15 +1,18 @@
 """Running a stream so that stops, restarts and replays neither lose nor double anything."""
 
+import json
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.operators.layout import merge_feeds
 from tillwatch.session import compact_listing, fallback_settings, temporary_settings
 from tillwatch.sources.storage import Folder
 from tillwatch.sources.tables import Pace, read_parts
+from tillwatch.workspace import scratch_space
 
 # Unless the session says otherwise, state is kept on disk, because it outgrows the heap.
 _STATE_DEFAULTS = {
@@ -37,12 +40,31 @@ class Batch:
     size: int
     number: int
     stream_id: str
+    checkpoint: str
 
     @property
     def part(self) -> str:
         """A folder name that is the same on a replay and differs between streams."""
         return f"batch={self.stream_id}-{self.number:010d}"
 
+    def files(self) -> DataFrame:
+        """The ``path`` of each file that a file stream took into this batch.
+
+        They come from the stream's own listing, since a file without content gives no row.
+        """
+        spark = self.rows.sparkSession
+        offsets = Folder(spark, f"{self.checkpoint}/offsets")
+        listings = Folder(spark, f"{self.checkpoint}/sources/0")
+
+        def last_listing(number: int) -> int:
+            return json.loads(offsets.read_text(str(number)).splitlines()[-1])["logOffset"]
+
+        first = last_listing(self.number - 1) + 1 if self.number else 0
+        numbers = map(str, range(first, last_listing(self.number) + 1))
+        paths = [f"{listings.path}/{n}{'' if listings.has(n) else '.compact'}" for n in numbers]
+        entries = spark.read.json(paths, "path string, batchId bigint")
+        return entries.where(F.col("batchId") >= first).select("path")
+
     def publish(self, path: str, write: Callable[[str], None]) -> None:
         """Add this batch's folder under ``path`` with ``write``, unless it is there already."""
         Folder(self.rows.sparkSession, path).publish(self.part, write)
@@ -64,23 +86,25 @@ def run_stream(
     pace: Pace = Pace(),
     output_mode: str = "append",
     prepare: Callable[[DataFrame], DataFrame] | None = None,
+    even_empty: bool = False,
 ) -> None:
     """Call ``handle`` for each batch that has rows, until the stream ends as ``pace`` says.
 
     ``prepare`` first transforms the batch, and may use operations that streams do not allow.
+    Whatever a batch stashes is removed when it is done.
     """
 
     def each_batch(arrived: DataFrame, number: int) -> None:
         session = arrived.sparkSession
         stream_id = session.sparkContext.getLocalProperty("sql.streaming.queryId")
         # A batch is a static table, so its joins may adapt even if the stream's own plan may not.
-        with temporary_settings(session, {"spark.sql.adaptive.enabled": "true"}):
+        with temporary_settings(session, {"spark.sql.adaptive.enabled": "true"}), scratch_space():
             rows = prepare(arrived) if prepare else arrived
             # Counting computes the batch once for all its outputs, and commits all of its state.
             rows.persist()
             try:
-                if size := rows.count():
-                    handle(Batch(rows, size, number, stream_id))
+                if (size := rows.count()) or even_empty:
+                    handle(Batch(rows, size, number, stream_id, checkpoint))
             finally:
                 rows.unpersist()
 
@@ -95,29 +119,43 @@ def run_stream(
             query.stop()
 
 
-def append_stream(
-    stream: DataFrame, table: str, checkpoint: str, pace: Pace = Pace(), output_mode: str = "append"
-) -> DataFrame:
+def append_stream(stream: DataFrame, table: str, checkpoint: str, pace: Pace = Pace()) -> DataFrame:
     """Append each batch to the Parquet table at ``table``, and return that table."""
-    run_stream(stream, checkpoint, lambda batch: batch.append(batch.rows, table), pace, output_mode)
+    run_stream(stream, checkpoint, lambda batch: batch.append(batch.rows, table), pace)
     return read_parts(stream.sparkSession, table, stream.schema)
 
 
-def first_arrivals(stream: DataFrame, lateness: str | None = None) -> DataFrame:
-    """Each distinct row once, in the batch in which it first arrives. Run it in update mode.
+def run_first_arrivals(
+    stream: DataFrame,
+    folder: str,
+    handle: Callable[[Batch], None],
+    pace: Pace = Pace(),
+    lateness: str | None = None,
+) -> None:
+    """Hand each distinct row to ``handle`` once, in the batch in which it first arrives.
 
     ``dropDuplicates`` would send all copies of a row to one task. An aggregation combines them on
     the map side, and a row is new if only one batch, told by its start time, has brought it.
 
     State is kept for ever, so that a copy is recognised however late it is. A ``lateness`` such as
-    ``"60 days"`` bounds the state, and rows whose ``trx_datetime`` is further behind are dropped.
+    ``"60 days"`` bounds the state. Rows whose ``trx_datetime`` is further behind then go to the
+    table ``late`` under ``folder``, where the checkpoint lies too.
     """
-    if lateness:
-        stream = stream.withWatermark("trx_datetime", lateness)
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
+    timed = stream.withWatermark("trx_datetime", lateness) if lateness else stream
+    judged = (
+        timed.withColumn("_batch_time", F.current_timestamp())
         .groupBy(*stream.columns)
         .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_new"))
-        .where("_new")
-        .drop("_new")
     )
+
+    def sort_out(batch: Batch) -> None:
+        def rows(condition: str) -> DataFrame:
+            return batch.rows.where(condition).drop("_new")
+
+        if lateness:
+            batch.append(rows("_new IS NULL").subtract(rows("_new IS NOT NULL")), f"{folder}/late")
+        handle(replace(batch, rows=rows("_new")))
+
+    # The aggregation says nothing of a late row. That shows only beside the rows as they arrived.
+    sent = merge_feeds(judged, stream) if lateness else judged.where("_new")
+    run_stream(sent, f"{folder}/checkpoint", sort_out, pace, "update")

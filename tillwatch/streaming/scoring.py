@@ -1,5 +1,6 @@
 """Consumers of the topic: archive it, or score it into the served store."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,6 +19,7 @@ from tillwatch.sources.storage import Folder
 from tillwatch.sources.tables import Pace, current_version
 from tillwatch.sources.topic import read_topic
 from tillwatch.streaming.runner import Batch, append_stream, run_stream
+from tillwatch.streaming.watch import Watch
 
 # What the label-free scorer keeps of a transaction.
 PROBABILITIES = {
@@ -28,6 +30,8 @@ PROBABILITIES = {
     "prediction": "double",
 }
 
+_PINNED_FORMULA = "formula.json"
+
 
 @dataclass(frozen=True)
 class Route:
@@ -50,8 +54,8 @@ def triaged(messages: DataFrame, required: Sequence[str], layout: Layout = RECOR
 def accepted_messages(batch: Batch, rejects: str) -> DataFrame:
     """Write a ``triaged`` batch's unusable messages to ``rejects`` and return the others."""
     usable = F.col("status") == "ok"
-    refused = batch.rows.where(~usable).select("msg_offset", "msg_position", "status", "msg_value")
-    batch.append(refused, rejects)
+    kept = ["msg_partition", "msg_offset", "msg_position", "status", "msg_value"]
+    batch.append(batch.rows.where(~usable).select(*kept), rejects)
     return batch.rows.where(usable)
 
 
@@ -60,20 +64,29 @@ def archive_topic(
 ) -> DataFrame:
     """Append every message to a typed table, with its status, and return that table."""
     decoded = triaged(read_topic(spark, topic, pace=pace), ["trx_id", "trx_amount", "is_fraud"])
-    rows = format_epoch_millis(decoded).select("msg_offset", "status", *RECORD, "ingested_at")
+    rows = format_epoch_millis(decoded).select(
+        "msg_partition", "msg_offset", "status", *RECORD, "ingested_at"
+    )
     return append_stream(rows, archive, checkpoint, pace)
 
 
 def run_scoring_stream(
-    spark: SparkSession, model: PipelineModel, route: Route, pace: Pace = Pace()
+    spark: SparkSession,
+    model: classifier.Model,
+    route: Route,
+    pace: Pace = Pace(),
+    watch: Watch = Watch(),
 ) -> None:
     """Score the topic with a fixed model, and serve each transaction from its latest message."""
     store = open_store(spark, route.target, SERVED, route.target_format)
     messages = read_topic(spark, route.topic, route.topic_format, pace)
 
     def handle(batch: Batch) -> None:
-        scored = classifier.score(model, accepted_messages(batch, route.rejects))
-        batch.merge(serving_projection(format_epoch_millis(scored), "msg_position"), store)
+        accepted = accepted_messages(batch, route.rejects)
+        scored = classifier.score(classifier.trained(model), accepted)
+        served = serving_projection(format_epoch_millis(scored), "msg_position")
+        batch.merge(served, store)
+        watch.report("score", batch, F.col("status") == "ok", served.select(*SERVED))
 
     required = ["trx_id", *classifier.features_of(model)]
     run_stream(triaged(messages, required), route.checkpoint, handle, pace)
@@ -86,39 +99,61 @@ def train_and_score(
     features: Sequence[str],
     history_format: str = "parquet",
     pace: Pace = Pace(),
+    watch: Watch = Watch(),
 ) -> None:
-    """Fit the classifier on the history once, then score the topic with it."""
-    if history_format == "csv":
-        rows = read_training_csv(spark, history).where("right_width")
+    """Fit the classifier on the history once, then score the topic with it.
+
+    The coefficients are kept with the checkpoint, so a restart neither fits nor changes them.
+    """
+    state = Folder(spark, route.checkpoint)
+    if state.has(_PINNED_FORMULA):
+        model = classifier.Formula(*json.loads(state.read_text(_PINNED_FORMULA)))
     else:
-        rows = spark.read.load(current_version(spark, history), history_format)
-    run_scoring_stream(spark, classifier.fit_classifier(drop_internal(rows), features), route, pace)
+        model = classifier.fit_classifier(_read_history(spark, history, history_format), features)
+        if classifier.is_trained(model):
+            state.publish_text(_PINNED_FORMULA, json.dumps(classifier.coefficients(model)))
+    if classifier.features_of(model) != list(features):
+        raise ValueError(f"{route.checkpoint} was started with other features; use a new one")
+    run_scoring_stream(spark, model, route, pace, watch)
+
+
+def _read_history(spark: SparkSession, history: str, history_format: str) -> DataFrame:
+    if history_format == "csv":
+        return drop_internal(read_training_csv(spark, history).where("right_width"))
+    return drop_internal(spark.read.load(current_version(spark, history), history_format))
 
 
 def score_with_saved_model(
-    spark: SparkSession, model: str, route: Route, pace: Pace = Pace()
+    spark: SparkSession, model: str, route: Route, pace: Pace = Pace(), watch: Watch = Watch()
 ) -> None:
     """Keep each transaction's latest fraud probability, reading only what the model needs.
 
     The stream stays with the model version it first ran with. A new checkpoint takes the newest.
     """
-    fitted = classifier.load_model(spark, _pinned_version(spark, model, route.checkpoint))
+    fitted = pinned_model(spark, model, route.checkpoint)
     required = ["trx_id", "trx_amount", *classifier.features_of(fitted)]
     store = open_store(spark, route.target, PROBABILITIES, route.target_format)
     messages = read_topic(spark, route.topic, route.topic_format, pace)
 
     def handle(batch: Batch) -> None:
-        batch.merge(classifier.score(fitted, accepted_messages(batch, route.rejects)), store)
+        accepted = accepted_messages(batch, route.rejects)
+        scored = classifier.score(classifier.trained(fitted), accepted)
+        batch.merge(scored, store)
+        watch.report("score", batch, F.col("status") == "ok", scored.select(*PROBABILITIES))
 
     layout = {field: RECORD[field] for field in required}
     run_stream(triaged(messages, required, layout), route.checkpoint, handle, pace)
 
 
-def _pinned_version(spark: SparkSession, model: str, checkpoint: str) -> str:
-    newest = current_version(spark, model)
-    if newest == model:
-        return model
-    pins = Folder(spark, f"{checkpoint}/model")
-    if not pins.names():
-        pins.mark(newest.removeprefix(f"{model}/"))
-    return f"{model}/{pins.names()[0]}"
+def pinned_model(
+    spark: SparkSession, saved: str, checkpoint: str, role: str = "model"
+) -> PipelineModel:
+    """The first trained version under ``saved`` that the stream with this checkpoint ran with."""
+    pins = Folder(spark, f"{checkpoint}/{role}")
+    if pinned := pins.names():
+        return classifier.load_model(spark, f"{saved}/{pinned[0]}")
+    newest = current_version(spark, saved)
+    model = classifier.load_model(spark, newest)
+    if newest != saved and classifier.is_trained(model):
+        pins.mark(newest.removeprefix(f"{saved}/"))
+    return model

@@ -6,10 +6,18 @@ Whatever cuts a lineage is written there, so that losing an executor loses no da
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.sources.storage import Folder
+
+# The folders made in the innermost `scratch_space` of this thread, each with its parent.
+_scratch: ContextVar[list[tuple[Folder, str]] | None] = ContextVar("scratch", default=None)
+
 
 @cache
 def _local_root() -> str:
@@ -28,7 +36,26 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a folder in the shared workspace that nothing else uses."""
-    return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    made = _scratch.get()
+    if made is None:
+        return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    root = Folder(spark, shared_root(spark))
+    name = root.reserve(purpose)
+    made.append((root, name))
+    return f"{root.path}/{name}"
+
+
+@contextmanager
+def scratch_space() -> Iterator[None]:
+    """Remove, at the end of a ``with`` block, the new folders and stashes made inside it."""
+    made: list[tuple[Folder, str]] = []
+    earlier = _scratch.set(made)
+    try:
+        yield
+    finally:
+        _scratch.reset(earlier)
+        for root, name in made:
+            root.discard_own(name)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -39,12 +66,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stash(df: DataFrame) -> DataFrame:
+def stash(df: DataFrame, folder: str | None = None) -> DataFrame:
     """Write ``df`` to the shared workspace as Parquet and read it back.
 
     Loops use this instead of ``checkpoint``: the planner sees the true size of the files, where
-    a checkpoint hands on an estimate that every join of every step would multiply.
+    a checkpoint hands on an estimate that every join of every step would multiply. ``folder``
+    may be a ``new_folder`` from outside a scratch space, for a result that is to outlive it.
     """
-    path = new_folder(df.sparkSession, "stash")
+    path = folder or new_folder(df.sparkSession, "stash")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
