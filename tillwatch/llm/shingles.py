@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import (
+    binary_column,
+    binary_runs,
     bucket_of,
     factorize,
     list_column,
@@ -36,7 +38,8 @@ from tillwatch.llm.tasks import Batches, document_id, map_batches, map_groups, s
 from tillwatch.llm.words import Words
 from tillwatch.session import shuffle_partitions
 
-_HASH_BITS = 56
+_HASH_BYTES = 7
+_HASH_BITS = 8 * _HASH_BYTES
 _LEVELS_PER_DOUBLING = 3
 _TOP_LEVEL = 127
 
@@ -44,10 +47,11 @@ _TOP_LEVEL = 127
 _BLOCK_BYTES = 4 * 2**20
 _SHARD_BYTES = 6 * 2**20
 
-# A message's `payload` concerns its block's distinct hashes from the `first` on. A block's roster,
-# which tells whose they are, has `members` instead, and passes through a negative shard of its own.
+# A request has its block's distinct `hashes` from the `first` on, with their counts as `numbers`.
+# An answer has tokens instead, and their places among the block's hashes. A block's roster tells
+# which `members` have each hash, and passes through a negative shard of its own.
 _MESSAGES = (
-    "shard long, block long, first long, payload binary, "
+    "shard long, block long, first long, hashes binary, numbers binary, "
     "members array<struct<doc_id: long, row_key: long>>"
 )
 _MEMBERS = pa.list_(pa.struct({"doc_id": pa.int64(), "row_key": pa.int64()}))
@@ -103,44 +107,48 @@ def _ask(batches: Batches, width: int, shards: int) -> Batches:
     for block, batch in enumerate(slices(batches, _BLOCK_BYTES), first_block):
         hashes, counts, owners = _invert(batch["text"], width)
         members = batch.select(["doc_id", "row_key"]).to_struct_array().cast(_MEMBERS.value_type)
-        roster = pa.ListArray.from_arrays([0, len(batch)], members)
-        yield _messages([-1 - block], [block], [0], [pack(counts, owners)], roster)
+        listed = pa.ListArray.from_arrays([0, len(batch)], members)
+        yield _messages([-1 - block], [block], [0], [b""], [pack(counts, owners)], listed)
 
         shard = bucket_of(hashes.view(np.uint64) << (64 - _HASH_BITS), shards)
         starts = np.flatnonzero(np.diff(shard, prepend=-1))
-        payloads = [
-            pack(hashes[start : start + 1], np.diff(hashes[start:end]), counts[start:end])
-            for start, end in zip(starts, [*starts[1:], len(hashes)])
-        ]
-        yield _messages(shard[starts], [block] * len(starts), starts, payloads)
+        offsets = np.append(starts, len(hashes))
+        low_bytes = hashes.view(np.uint8).reshape(-1, 8)[:, :_HASH_BYTES].ravel()
+        yield _messages(
+            shard[starts],
+            np.full(len(starts), block),
+            starts,
+            binary_column(low_bytes, offsets * _HASH_BYTES),
+            binary_column(counts.astype(np.int32), offsets),
+        )
 
 
 def _answer(requests: pa.Table) -> pa.Table:
     if requests["shard"][0].as_py() < 0:
         return requests
-    asked = [unpack(payload) for payload in requests["payload"].to_pylist()]
-    hashes = [np.concatenate([lowest, gaps]).cumsum() for lowest, gaps, _ in asked]
-    index = factorize(np.concatenate(hashes))[1]
-    frequency = np.bincount(index, np.concatenate([counts for *_, counts in asked]))
-    levels = np.minimum(_LEVELS_PER_DOUBLING * np.log2(frequency), _TOP_LEVEL).astype(np.uint8)
-
-    payloads = []
-    for own, level in zip(hashes, np.split(levels[index], np.cumsum([*map(len, hashes)]))):
-        places = np.flatnonzero(level)
-        payloads.append(pack(np.diff(places, prepend=0), own[places], level[places]))
-    senders = [requests[name].to_numpy() for name in ("shard", "block", "first")]
-    return pa.table(_messages(*senders, payloads))
-
-
-def _assemble(answers: pa.Table, percent: int) -> pa.Table:
-    answers = answers.sort_by("shard")
-    members = answers["members"][0].values
-    roster, *payloads = answers["payload"].to_pylist()
-    counts, owners = unpack(roster)
+    counts, offsets = binary_runs(requests["numbers"].combine_chunks(), np.int32)
+    low_bytes = binary_runs(requests["hashes"].combine_chunks())[0].reshape(-1, _HASH_BYTES)
+    hashes = np.pad(low_bytes, [(0, 0), (0, 8 - _HASH_BYTES)]).view(np.int64).ravel()
+    index = factorize(hashes)[1]
+    frequency = np.bincount(index, counts)[index]
+
+    shared = np.flatnonzero(frequency > 1)
+    levels = np.minimum(_LEVELS_PER_DOUBLING * np.log2(frequency[shared]), _TOP_LEVEL)
+    bounds = np.searchsorted(shared, offsets)
+    shard, block, first = (requests[name].to_numpy() for name in ("shard", "block", "first"))
+    places = shared + np.repeat(first - offsets[:-1], np.diff(bounds))
+    tokens = binary_column(levels.astype(np.int64) << _HASH_BITS | hashes[shared], bounds)
+    answers = _messages(shard, block, first, tokens, binary_column(places.astype(np.int32), bounds))
+    return pa.table(answers).filter(np.diff(bounds) > 0)
+
+
+def _assemble(messages: pa.Table, percent: int) -> pa.Table:
+    messages = messages.sort_by("shard")
+    members, answers = messages["members"][0].values, messages.slice(1)
+    counts, owners = unpack(messages["numbers"][0].as_py())
     tokens = np.zeros(len(counts), np.int64)
-    for first, payload in zip(answers["first"].to_pylist()[1:], payloads, strict=True):
-        gaps, hashes, levels = unpack(payload)
-        tokens[first + np.cumsum(gaps)] = levels << _HASH_BITS | hashes
+    places = binary_runs(answers["numbers"].combine_chunks(), np.int32)[0]
+    tokens[places] = binary_runs(answers["hashes"].combine_chunks(), np.int64)[0]
     tokens = np.repeat(tokens, counts)
 
     sizes = np.bincount(owners, minlength=len(members))
@@ -164,13 +172,14 @@ def _assemble(answers: pa.Table, percent: int) -> pa.Table:
     )
 
 
-def _messages(shards, blocks, firsts, payloads, members=None) -> pa.RecordBatch:
+def _messages(shards, blocks, firsts, hashes, numbers, members=None) -> pa.RecordBatch:
     return pa.record_batch(
         {
             "shard": pa.array(shards, pa.int64()),
             "block": pa.array(blocks, pa.int64()),
             "first": pa.array(firsts, pa.int64()),
-            "payload": pa.array(payloads, pa.binary()),
-            "members": members or pa.nulls(len(payloads), _MEMBERS),
+            "hashes": hashes,
+            "numbers": numbers,
+            "members": members or pa.nulls(len(shards), _MEMBERS),
         }
     )
