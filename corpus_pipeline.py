@@ -13,7 +13,7 @@ from tillwatch.llm.jaccard_join import drop_near_copies
 from tillwatch.llm.packing import pack_documents
 from tillwatch.llm.quality_rules import drop_poor_documents
 from tillwatch.llm.toxicity import drop_toxic_documents
-from tillwatch.workspace import stash
+from tillwatch.workspace import new_folder, scratch_space, stash
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,8 +51,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, writing each result as Parquet."""
+    """Apply the stages to the folder's ``documents``, writing each result as Parquet.
+
+    What a stage needed on the way is removed as soon as its result is written.
+    """
     docs = plans.read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = stash(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        result = new_folder(spark, name)
+        with scratch_space():
+            docs = stash(stage(spark, docs, sf_dir), result)
     return docs

@@ -8,7 +8,7 @@ from tillwatch.workspace import stash
 
 CLEAN = {number: prose(number, 120) for number in range(100)}
 POOR = {100: None, 101: "too short", 102: "again and again " * 40}
-TOXIC = {n: f"{prose(n, 60)} dolt {prose(-n, 60)} dolt" for n in range(200, 220)}
+TOXIC = {n: f"{prose(n, 60)} dolt {prose(n + 500, 60)} dolt" for n in range(200, 220)}
 COPIES = {300: CLEAN[1], 301: CLEAN[2].replace(" ", "\n", 1)}
 NEAR_COPIES = {400: CLEAN[3] + " ta", 401: CLEAN[4].capitalize()}
 

@@ -64,8 +64,8 @@ def test_context_ends_with_the_text_and_a_stray_mark_hides_nothing(listed):
 
 
 def test_the_lexicon_is_learned_and_spares_copied_words_and_innocent_neighbours(spark):
-    clean = [f"{prose(n, 20)} boron {prose(-n, 20)}" for n in range(1, 200)]
-    toxic = [f"{prose(n, 20)} {INSULTS[n % 3]} {prose(-n, 20)}" for n in range(200, 230)]
+    clean = [f"{prose(n, 20)} boron {prose(n + 500, 20)}" for n in range(1, 200)]
+    toxic = [f"{prose(n, 20)} {INSULTS[n % 3]} {prose(n + 500, 20)}" for n in range(200, 230)]
     copied = ["one quaint idiot"] * 20
     texts = [*clean, *toxic, *copied]
     labels = [(n, int(n >= len(clean))) for n in range(len(texts))]

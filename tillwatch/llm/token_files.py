@@ -31,7 +31,7 @@ from tillwatch.llm.tasks import (
 )
 from tillwatch.llm.tokens import ENCODING_SLICE_BYTES, ID_TYPE, DocumentEncoder
 from tillwatch.sources.tables import current_version, publish_version
-from tillwatch.workspace import stash
+from tillwatch.workspace import scratch_space, stash
 
 _HEADER = "code_lengths binary, block_ids long, part_starts array<long>"
 _SEGMENTS = (
@@ -51,6 +51,7 @@ _CONTAINER_OPTIONS = {
 }
 
 
+@scratch_space()
 def write_token_files(
     docs: DataFrame,
     encoder: DocumentEncoder,

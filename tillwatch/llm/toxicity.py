@@ -18,7 +18,7 @@ from tillwatch.llm.tasks import column_function, document_id, struct_column, who
 from tillwatch.llm.toxic_terms import QUOTATION_MARKS, TokenReader, ToxicTerms, learn_terms
 from tillwatch.llm.training import SampleBound, labelled_sample
 from tillwatch.llm.words import WordCache, Words
-from tillwatch.workspace import stash
+from tillwatch.workspace import scratch_space, stash
 
 # The score from which a document counts as toxic.
 THRESHOLD = 0.3
@@ -101,6 +101,7 @@ class ToxicityModel:
         return np.select([in_marks, addressing > 0, reporting > 0], [2, 1, 2], 0)
 
 
+@scratch_space()
 def fit_toxicity_model(
     docs: DataFrame, labels: DataFrame, settings: Settings = Settings()
 ) -> ToxicityModel:
