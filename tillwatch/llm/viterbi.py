@@ -45,7 +45,7 @@ class Segmenter:
         """Yield the pieces as soon as they are certain. An unknown character is a piece alone."""
         gains, growing, may_follow = self._gains, self._growing, self._may_follow
         newest = committed = _Boundary(0, 0.0, "", None)
-        window = [("", newest)]
+        window, next_look = [("", newest)], 0
         for position, character in enumerate(characters, 1):
             survivors, newest = [], None
             for text, start in window:
@@ -57,11 +57,13 @@ class Segmenter:
                     if (not newest or score > newest.score) and may_follow(start.piece, text):
                         newest = _Boundary(position, score, text, start)
             window = [*survivors, ("", newest)]
-            if window[0][1] is not committed:
+            if window[0][1] is not committed and position >= next_look:
                 meeting = _meeting_point(window)
                 if meeting is not committed:
                     yield from _commit(meeting)
                     committed = meeting
+                # Paths that stay apart for long are traced ever more rarely, to stay linear.
+                next_look = position + (position - committed.position) // 16
         yield from _commit(newest)
 
     def _stay_apart(self, left: str, right: str) -> bool:
