@@ -3,7 +3,7 @@
 import math
 from collections import Counter
 from collections.abc import Iterable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property, partial
 
 import numpy as np
@@ -35,6 +35,10 @@ _TERM_PURITY = 0.9
 _EXPECTED_TERMS = 200
 _LEAST_WEIGHT = 0.15
 
+# The lengths of stems, and how many different toxic words must begin with one.
+_STEM_LENGTHS = range(4, 9)
+_STEM_WORDS = 3
+
 # How likely a match with one or two edits is a misspelling, before any such word was seen.
 _PRIOR_RELIABILITY = {1: 0.8, 2: 0.6}
 
@@ -66,11 +70,13 @@ class ToxicTerms:
 
     ``innocent`` words are near a term but belong to clean text, as "closer" is near "loser".
     ``reliability`` tells how often the other words at some distance from a term were meant as it.
+    ``stems`` weigh the beginnings of families of toxic words, for the forms that were never seen.
     """
 
     weights: dict[str, float]
     innocent: frozenset[str] = frozenset()
     reliability: dict[Match, float] = field(default_factory=dict)
+    stems: dict[str, float] = field(default_factory=dict)
 
     @cached_property
     def automaton(self) -> FuzzyLexicon:
@@ -79,18 +85,25 @@ class ToxicTerms:
 
     def weigh(self, word: str) -> float:
         """The probability that the word is a toxic term, rightly spelled or not."""
-        match = self.automaton.match(word)
-        if not match or word in self.innocent:
+        if word in self.innocent:
             return 0.0
-        prior = _PRIOR_RELIABILITY.get(match.edits, 1.0)
-        return self.weights[match.term] * self.reliability.get(match, prior)
+        weight = 0.0
+        if word[: _STEM_LENGTHS[0]] in self._stem_starts:
+            weight = max(self.stems.get(word[:-1][:length], 0.0) for length in _STEM_LENGTHS)
+        if match := self.automaton.match(word):
+            reliability = self.reliability.get(match, _PRIOR_RELIABILITY.get(match.edits, 1.0))
+            weight = max(weight, self.weights[match.term] * reliability)
+        return weight
+
+    @cached_property
+    def _stem_starts(self) -> set[str]:
+        return {stem[: _STEM_LENGTHS[0]] for stem in self.stems}
 
 
 def learn_terms(sample: DataFrame, known_terms: Iterable[str], max_terms: int) -> ToxicTerms:
     """Find the words that mark the texts with ``label`` 1, and add the ``known_terms``.
 
-    The lexicon has the ``max_terms`` most certain words at most, and ten times as many innocent
-    ones.
+    It keeps at most ``max_terms`` words and stems each, and ten times as many innocent words.
     """
     words = stash(_word_counts(sample))
     n_words, toxic, clean = words.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
@@ -101,20 +114,35 @@ def learn_terms(sample: DataFrame, known_terms: Iterable[str], max_terms: int) -
         + F.col("clean") * math.log((1 - _TERM_PURITY) / (1 - base_rate))
         - math.log(max(n_words / _EXPECTED_TERMS, 100))
     )
-    certain = (
-        words.where("toxic > clean")
-        .select("word", log_odds.alias("log_odds"))
-        .withColumn("weight", 1 / (1 + F.exp(-F.col("log_odds"))))
-        .where(F.col("weight") >= _LEAST_WEIGHT)
-        .orderBy(F.desc("log_odds"), "word")
-        .limit(max_terms)
-    )
-    weights = {row.word: row.weight for row in certain.collect()}
-    weights |= {token: 1.0 for term in known_terms for token in tokens_of(term.lower())}
 
-    is_near = column_function(sample.sparkSession, partial(_near, ToxicTerms(weights)), "boolean")
+    def most_certain(counted: DataFrame) -> dict[str, float]:
+        likely = (
+            counted.where("toxic > clean")
+            .select("word", log_odds.alias("log_odds"))
+            .withColumn("weight", 1 / (1 + F.exp(-F.col("log_odds"))))
+            .where(F.col("weight") >= _LEAST_WEIGHT)
+        )
+        best = likely.orderBy(F.desc("log_odds"), "word").limit(max_terms)
+        return {row.word: row.weight for row in best.collect()}
+
+    known = {token: 1.0 for term in known_terms for token in tokens_of(term.lower())}
+    terms = ToxicTerms(most_certain(words) | known, stems=most_certain(_stem_counts(words)))
+    is_near = column_function(sample.sparkSession, partial(_near, terms), "boolean")
     near = words.where(is_near("word")).orderBy(F.desc("clean"), "word").limit(10 * max_terms)
-    return _with_near_misses(weights, near.collect(), base_rate)
+    return _with_near_misses(terms, near.collect(), base_rate)
+
+
+def _stem_counts(words: DataFrame) -> DataFrame:
+    """Per stem, as ``word``: how many longer words with it are mostly ``toxic``, and ``clean``."""
+    length = F.explode(F.sequence(F.lit(_STEM_LENGTHS[0]), F.lit(_STEM_LENGTHS[-1])))
+    is_toxic = F.col("toxic") > F.col("clean")
+    return (
+        words.withColumn("length", length)
+        .where(F.col("length") < F.length("word"))
+        .groupBy(F.left("word", "length").alias("word"))
+        .agg(F.count_if(is_toxic).alias("toxic"), F.count_if(~is_toxic).alias("clean"))
+        .where(F.col("toxic") >= _STEM_WORDS)
+    )
 
 
 def _word_counts(sample: DataFrame) -> DataFrame:
@@ -160,13 +188,12 @@ def _near(terms: ToxicTerms, words: pa.Array) -> pa.Array:
 
 
 def _with_near_misses(
-    weights: dict[str, float], near: list[tuple[str, int, int]], base_rate: float
+    terms: ToxicTerms, near: list[tuple[str, int, int]], base_rate: float
 ) -> ToxicTerms:
     """Judge each term's fuzzy matches by the words that were seen at that distance from it."""
-    automaton = FuzzyLexicon(weights)
     seen, meant = Counter(), Counter()
     for word, toxic, clean in near:
-        match = automaton.match(word)
+        match = terms.automaton.match(word)
         seen[match] += 1
         meant[match] += (toxic / (toxic + clean) - base_rate) / (1 - base_rate)
     reliability = {
@@ -174,4 +201,4 @@ def _with_near_misses(
         for match, count in seen.items()
     }
     innocent = frozenset(word for word, toxic, clean in near if clean >= toxic)
-    return ToxicTerms(weights, innocent, reliability)
+    return replace(terms, innocent=innocent, reliability=reliability)
