@@ -67,24 +67,29 @@ LOCATION_JOBS = (
 )
 
 
-def commands() -> dict[str, Callable]:
-    """All jobs by command name."""
-    plans = [
+def plans_of(module: types.ModuleType) -> list[Callable]:
+    """The module's own public functions that take a session and give a table or nothing."""
+    return [
         function
-        for module in PLAN_MODULES
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
         and not name.startswith("_")
+        and inspect.signature(function).return_annotation in (DataFrame, None)
     ]
-    return {job.__name__.replace("_", "-"): job for job in (*LOCATION_JOBS, *plans)}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def commands(jobs: Sequence[Callable] | None = None) -> dict[str, Callable]:
+    """The jobs by command name; by default all that work on card payments."""
+    jobs = jobs or [*LOCATION_JOBS, *(plan for module in PLAN_MODULES for plan in plans_of(module))]
+    return {job.__name__.replace("_", "-"): job for job in jobs}
+
+
+def build_parser(jobs: Sequence[Callable] | None = None) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="tillwatch", description="Card-payment analytics.")
+    parser = argparse.ArgumentParser(prog="tillwatch", description="Analytics jobs on Spark.")
     subcommands = parser.add_subparsers(metavar="command", required=True)
-    for name, job in commands().items():
+    for name, job in commands(jobs).items():
         text = inspect.getdoc(job).replace("``", "")
         command = subcommands.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)
@@ -102,9 +107,9 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
         preview(result)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Sequence[Callable] | None = None) -> None:
     """Parse the command line, then start Spark and run the command."""
-    options = build_parser().parse_args(argv)
+    options = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillwatch").setLevel(logging.INFO)
     run(build_session(), options)
