@@ -6,6 +6,7 @@ empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch.llm import plans
 from tillwatch.llm.exact_dedup import drop_copies
@@ -38,7 +39,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize every row and return its pieces, with their ids and their places in sequences."""
-    return pack_documents(docs, plans.document_encoder())
+    return pack_documents(docs, plans.document_encoder()).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [

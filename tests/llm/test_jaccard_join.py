@@ -2,9 +2,11 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose, reworded
 from tests.support import assert_matches_sql, assert_rows
+from tests.test_executor_loss import lose_executor_data
 from tillwatch.llm import plans, plans_sql
 from tillwatch.llm.jaccard_join import drop_near_copies, jaccard_join
 
@@ -49,7 +51,10 @@ def test_families_chains_and_odd_rows_in_small_tiles_match_all_pairs(spark):
     assert_rows(found, all_pairs([*ODD_ROWS, *more], 5, 80))
 
 
-def test_dense_random_sets_match_all_pairs_at_another_threshold(spark):
+def test_dense_random_sets_match_all_pairs_although_executors_are_lost(spark, monkeypatch):
+    write = DataFrame.write.fget
+    lossy_write = property(lambda df: lose_executor_data(spark) or write(df))
+    monkeypatch.setattr(DataFrame, "write", lossy_write)
     pick = random.Random(4)
     sets = (pick.sample(range(30), pick.randint(1, 14)) for _ in range(250))
     rows = [(number, " ".join(map(str, own))) for number, own in enumerate(sets)]

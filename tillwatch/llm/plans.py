@@ -46,7 +46,7 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near copies: five-word shingles that are at least 80 % similar."""
+    """Each document's group of near copies: five-word shingles, a similarity of 0.8 or more."""
     return jaccard_join(_spread_documents(spark, data_dir)).drop("is_first", "row_key")
 
 
