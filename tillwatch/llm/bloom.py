@@ -49,29 +49,30 @@ def _build(hashes: DataFrame, which: str, max_bytes: int) -> Test:
 
     @F.arrow_udf("boolean")
     def in_filter(values: pa.Array) -> pa.Array:
-        word, mask = _probe(values, size)
-        return pa.array(shared.value[word] & mask == mask)
+        word, mask = _locate(_bits(values, size))
+        return pa.array((shared.value[word] & mask).all(axis=0))
 
     return in_filter
 
 
-def _probe(hashes: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each hash's word, and a mask with one bit in each quarter of it."""
+def _bits(hashes: pa.Array, size: int) -> np.ndarray:
+    """The four bits of each hash: one in each quarter of its word."""
     mixed = mix(hashes.to_numpy())
-    bits = [np.uint64(1) << (16 * quarter + (mixed >> 4 * quarter & 15)) for quarter in range(4)]
-    return bucket_of(mixed, size), np.bitwise_or.reduce(bits)
+    quarters = np.arange(4)[:, None]
+    return 64 * bucket_of(mixed, size) + 16 * quarters + (mixed.view(np.int64) >> 4 * quarters & 15)
+
+
+def _locate(bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return bits >> 6, (1 << (bits & 63)).view(np.uint64)
 
 
 def _fill(batches: Batches, size: int) -> Batches:
     seen, twice = np.zeros((2, size), np.uint64)
     for batch in batches:
-        word, mask = _probe(batch.column(0), size)
-        # Hashes that share a word must see each other's bits, so they take turns.
-        while len(word):
-            now, first = np.unique(word, return_index=True)
-            twice[now] |= seen[now] & mask[first]
-            seen[now] |= mask[first]
-            word, mask = np.delete(word, first), np.delete(mask, first)
+        bits, uses = np.unique(_bits(batch.column(0), size), return_counts=True)
+        word, mask = _locate(bits)
+        np.bitwise_or.at(twice, word, np.where(uses > 1, mask, seen[word] & mask))
+        np.bitwise_or.at(seen, word, mask)
     for segment, start in enumerate(range(0, size, _SEGMENT_WORDS)):
         part = slice(start, start + _SEGMENT_WORDS)
         if seen[part].any():
