@@ -3,7 +3,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, ids_of, odd_documents
@@ -40,7 +40,6 @@ def test_the_number_of_bins_rises_while_one_overflows():
         differencing.fit([11], 10)
 
 
-@settings(deadline=None)
 @given(st.lists(st.integers(1, 70), max_size=40), st.integers(1, 32), st.integers(0, 2))
 def test_every_id_of_a_pool_lies_in_one_window(lengths, capacity, trims):
     pool = [Piece(number, length, 0, np.arange(length)) for number, length in enumerate(lengths)]
@@ -53,6 +52,12 @@ def test_every_id_of_a_pool_lies_in_one_window(lengths, capacity, trims):
     assert trims or all(piece.start % capacity == 0 for piece in pieces)
 
 
+@pytest.mark.parametrize("length", [700, 1100, 1500])
+def test_documents_of_one_awkward_length_need_little_padding(length):
+    pool = [Piece(number, length, 0, np.zeros(length)) for number in range(400)]
+    assert 400 * length > 0.97 * 2048 * len(pack_pool(pool, Packing()))
+
+
 def test_odd_rows_are_packed_whole(spark, encoder, library_ids):
     pieces = pack_documents(odd_documents(spark), encoder, Packing(64, pool_tokens=300)).collect()
     lengths = sequence_lengths(pieces)

@@ -28,18 +28,23 @@ _PIECES = (
 # A sequence's id is its partition, followed by its number there in this many bits.
 _SEQUENCE_BITS = 32
 
+# A tiny document fills a pool as if it had this many tokens, which bounds the number of items.
+_LEAST_POOL_SHARE = 32
+
 
 @dataclass(frozen=True)
 class Packing:
     """The size of a sequence, and how hard to work against padding.
 
-    Large items leave differencing little to balance with. So, ``trims`` times, a trial partition is
-    made and what overflows is cut off as small items. One trim cuts about every tenth document and
-    more than halves the padding; with none, only documents longer than ``capacity`` are cut.
+    Large items leave differencing little to balance with. So a trial partition is made, and if more
+    than the share ``tolerance`` of the tokens overflows, that is cut off as small items, at most
+    ``trims`` times. On web-like text one trim cuts about every tenth document and more than halves
+    the padding. With none, only documents longer than ``capacity`` are cut.
     """
 
     capacity: int = 2048
-    trims: int = 1
+    trims: int = 4
+    tolerance: float = 0.005
     pool_tokens: int = 2_000_000
 
     def __post_init__(self):
@@ -93,21 +98,28 @@ def pack_pool(documents: Iterable[Piece], packing: Packing) -> list[list[Piece]]
         if len(piece.ids):
             items.append(piece)
     for _ in range(packing.trims):
-        items = _trim_overflow(items, packing.capacity)
+        trimmed, overflow = _trim_overflow(items, packing.capacity)
+        if _tokens(overflow) <= packing.tolerance * _tokens(items):
+            break
+        items = trimmed + overflow
     bins = differencing.fit([len(item.ids) for item in items], packing.capacity)
     return windows + [[items[number] for number in numbers] for _, numbers in bins]
 
 
-def _trim_overflow(items: list[Piece], capacity: int) -> list[Piece]:
+def _tokens(pieces: list[Piece]) -> int:
+    return sum(len(piece.ids) for piece in pieces)
+
+
+def _trim_overflow(items: list[Piece], capacity: int) -> tuple[list[Piece], list[Piece]]:
     """Cut the excess of each overfull window, in the fewest windows, off its largest item."""
     sizes = [len(item.ids) for item in items]
-    trimmed = list(items)
+    trimmed, overflow = list(items), []
     for load, numbers in differencing.partition(sizes, -(-sum(sizes) // capacity)):
         largest = max(numbers, key=sizes.__getitem__)
         if 0 < load - capacity < sizes[largest]:
             trimmed[largest], excess = items[largest].cut(sizes[largest] - (load - capacity))
-            trimmed.append(excess)
-    return trimmed
+            overflow.append(excess)
+    return trimmed, overflow
 
 
 def _encode(batches: Batches, encoder: DocumentEncoder) -> Iterator[Piece]:
@@ -121,7 +133,7 @@ def _pools(documents: Iterable[Piece], pool_tokens: int) -> Iterator[list[Piece]
     pool, tokens = [], 0
     for document in documents:
         pool.append(document)
-        tokens += document.doc_tokens
+        tokens += max(document.doc_tokens, _LEAST_POOL_SHARE)
         if tokens >= pool_tokens:
             yield pool
             pool, tokens = [], 0
