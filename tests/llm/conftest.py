@@ -1,10 +1,14 @@
 import pytest
+from hypothesis import settings
 from tokenizers import Tokenizer
 
 from tests.support import frame
 from tillwatch.llm import plans
 from tillwatch.llm.tokens import vocabulary_path
 
+settings.register_profile("repeatable", derandomize=True, deadline=None, database=None)
+settings.load_profile("repeatable")
+
 
 @pytest.fixture
 def no_documents(spark):

@@ -32,7 +32,6 @@ def library():
     return SentencePieceProcessor(model_file=vocabulary_path(plans.PIECE_VOCABULARY))
 
 
-@settings(deadline=None)
 @given(st.dictionaries(PIECES, st.floats(-9, -0.1), min_size=1), st.text("abcd", max_size=30))
 def test_the_streamed_path_is_as_good_as_any(scores, text):
     def gain(piece):
@@ -53,7 +52,6 @@ def test_pieces_are_committed_while_an_endless_text_is_read():
     assert list(islice(segmenter.stream(cycle("abc")), 4)) == ["ab", "c", "ab", "c"]
 
 
-@settings(deadline=None)
 @given(st.lists(st.text() | st.text(" \n\r=-theirng.é▁", max_size=80), min_size=1, max_size=4))
 def test_ids_are_those_of_the_library_and_spell_the_text(vocabulary, library, texts):
     encoded = vocabulary.encode(pa.array(texts))
@@ -96,7 +94,7 @@ def greedy_count(word, initial, continuing):
     return count
 
 
-@settings(deadline=None, max_examples=300)
+@settings(max_examples=300)
 @given(st.sets(PIECES | st.just("")), st.sets(PIECES), st.text("abc", min_size=1, max_size=25))
 def test_the_automaton_counts_what_greedy_matching_finds(initial, continuing, word):
     for more in (set(), set("abc")):

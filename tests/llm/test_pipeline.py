@@ -36,5 +36,13 @@ def test_each_stage_removes_its_own_kind_and_the_rest_is_packed(spark, tmp_path,
     assert ids_of(b"".join(ids for _, _, ids in pieces)) == expected
 
 
+def test_later_stages_cope_with_nothing_but_wordless_rows(spark, tmp_path):
+    folder = write_folder(spark, tmp_path, {1: None, 200: ""})
+    docs = documents(spark, [(None, None), (1, None), (1, None), (2, ""), (3, " ")])
+    _, *later = corpus_pipeline.STAGES
+    counts = {name: len(rows(stage(spark, docs, folder))) for name, stage in later}
+    assert counts == {"toxicity": 5, "exact_dedup": 2, "near_dedup": 5, "packing": 5}
+
+
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
     assert not rows(corpus_pipeline.run(spark, write_folder(spark, tmp_path, {})))

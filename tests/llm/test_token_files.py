@@ -12,7 +12,7 @@ from tillwatch.llm.token_files import read_token_files, write_token_files
 from tillwatch.session import temporary_settings
 
 
-@settings(deadline=None, max_examples=60)
+@settings(max_examples=60)
 @given(st.lists(st.integers(1, 1000), min_size=1, max_size=6), st.integers(3, 4))
 def test_limited_lengths_are_as_short_as_those_of_any_prefix_code(counts, max_bits):
     lengths = code_lengths(np.array(counts), max_bits)
@@ -28,7 +28,6 @@ def test_code_words_are_canonical():
     assert (bits, checkpoints.tolist()) == (bytes([0b10011011, 0b10000000]), [0, 3])
 
 
-@settings(deadline=None)
 @given(st.lists(st.integers(0, 39), min_size=1, max_size=200), st.integers(1, 9))
 def test_every_block_decodes_alone_from_its_checkpoint(ids, block_ids):
     code = HuffmanCode(code_lengths(2 ** np.arange(40), 12), block_ids)

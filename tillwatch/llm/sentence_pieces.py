@@ -1,7 +1,7 @@
 """SentencePiece encoding and decoding of whole documents.
 
 The ``sentencepiece`` library only reads the model file and normalises text. Segmentation is the
-streaming Viterbi search, which gives the library's own ids for unigram and byte-pair models.
+streaming Viterbi search: the library's own ids for a byte-pair model, the best path for a unigram.
 """
 
 from functools import cached_property

@@ -122,7 +122,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Each document's ``doc_id``, ``score`` from 0 to 1, and the evidence behind it.
 
     The evidence is ``plain``, ``aimed``, ``quoted`` and ``n_words``. All texts without a match, the
-    empty one too, share the lowest score.
+    empty one too, get the same score.
     """
     assessed = docs.select(document_id(), _assessment(docs.sparkSession, model))
     return assessed.select("doc_id", "found.*")
