@@ -6,8 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, rows
+from tests.tables import at
 from tillwatch.operators.ordering import (
     Series,
+    assign_chronological_ids,
+    sort_chronologically,
     with_position,
     with_previous,
     with_running_totals,
@@ -106,3 +109,12 @@ def test_a_single_hot_key_is_shared_among_all_tasks(spark, time):
             loads = rows(result.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("found")))
             assert len(loads) == 8
             assert max(load for _, load, _ in loads) < size / 3
+
+
+def test_chronological_ids_follow_the_sort_with_undated_rows_last(spark):
+    times = [(trx_id, None if trx_id % 7 == 0 else at(trx_id % 5)) for trx_id in range(-300, 300)]
+    df = frame(spark, "trx_id bigint, trx_datetime timestamp", times).repartition(3)
+    expected = sorted(times, key=lambda row: (row[1] or at(9), row[0]))
+    assert [row[0] for row in rows(sort_chronologically(df))] == [row[0] for row in expected]
+    numbered = assign_chronological_ids(df, "number").select("number", "trx_id")
+    assert rows(numbered) == list(enumerate(row[0] for row in expected))

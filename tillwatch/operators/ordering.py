@@ -111,7 +111,11 @@ def with_position(ordered: DataFrame, name: str) -> DataFrame:
 
 def sort_chronologically(df: DataFrame, tiebreak: str = "trx_id") -> DataFrame:
     """Sort by event time, undated rows last. ``tiebreak`` makes the order repeatable."""
-    return df.orderBy(F.asc_nulls_last("trx_datetime"), tiebreak)
+    return df.orderBy(*_time_order(tiebreak))
+
+
+def _time_order(tiebreak: str) -> list[ColumnOrName]:
+    return [F.asc_nulls_last("trx_datetime"), tiebreak]
 
 
 def assign_chronological_ids(
@@ -136,7 +140,7 @@ def assign_chronological_ids(
     return (
         _with_range(df, place, cuts)
         .repartitionById(len(cuts) + 1, "_range")
-        .sortWithinPartitions(F.asc_nulls_last("trx_datetime"), tiebreak)
+        .sortWithinPartitions(*_time_order(tiebreak))
         .withColumn(name, start + row_in_partition(F.monotonically_increasing_id()))
         .drop("_range")
     )
