@@ -63,10 +63,10 @@ def test_context_ends_with_the_text_and_a_stray_mark_hides_nothing(listed):
 
 
 def test_the_lexicon_is_learned_and_spares_copied_words_and_innocent_neighbours(spark):
-    clean = [f"{prose(n, 20)} boron {prose(n + 500, 20)}" for n in range(1, 200)]
+    clean = [f"{prose(n, 20)} boron grumpkinseed {prose(n + 500, 20)}" for n in range(1, 200)]
     toxic = [f"{prose(n, 20)} {INSULTS[n % 3]} {prose(n + 500, 20)}" for n in range(200, 230)]
     copied = ["one quaint idiot"] * 20
-    family = [f"grump{ending}" for ending in ("ers", "ily", "face", "ton", "usses")]
+    family = [f"grump{ending}" for ending in ("ers", "ily", "face", "ton", "usses", "head")]
     texts = [*clean, *toxic, *copied, *family]
     labels = [(n, int(n >= len(clean))) for n in range(len(texts))]
     model = toxicity.fit_toxicity_model(
@@ -75,7 +75,7 @@ def test_the_lexicon_is_learned_and_spares_copied_words_and_innocent_neighbours(
     assert {term for term, weight in model.terms.weights.items() if weight > 0.99} == set(INSULTS)
     assert "quaint" not in model.terms.weights
     assert model.terms.weigh("grumpwhacker") > 0.9
-    innocent, misspelled = assess(model, "quaint old boron", "what an idiiot")
+    innocent, misspelled = assess(model, "quaint old boron grumpkinseed", "what an idiiot")
     assert misspelled["score"] >= THRESHOLD > innocent["score"]
 
 

@@ -74,7 +74,7 @@ def text_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
 
 
 def apply_quality_rules(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """Judge every document, by a model and bands that are estimated from all of ``docs``.
+    """Assess every document, by a model and bands that are estimated from all of ``docs``.
 
     Returns ``doc_id``, the ``STATISTICS``, ``base_failed`` (too short or too repetitive), ``kept``,
     ``log2_perplexity`` with its ``band_low`` and ``band_high``, and ``row_key``. Documents with a

@@ -4,7 +4,7 @@ import math
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass, field, replace
-from functools import cached_property, partial
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -68,7 +68,7 @@ class TokenReader:
 class ToxicTerms:
     """Terms with the probability that each is toxic, and what is known of their near misses.
 
-    ``innocent`` words are near a term but belong to clean text, as "closer" is near "loser".
+    ``innocent`` words resemble a term but belong to clean text, as "closer" resembles "loser".
     ``reliability`` tells how often the other words at some distance from a term were meant as it.
     ``stems`` weigh the beginnings of families of toxic words, for the forms that were never seen.
     """
@@ -87,14 +87,22 @@ class ToxicTerms:
         """The probability that the word is a toxic term, rightly spelled or not."""
         if word in self.innocent:
             return 0.0
-        weight = 0.0
-        if word[: _STEM_LENGTHS[0]] in self._stem_starts:
-            weight = max(self.stems.get(word[:-1][:length], 0.0) for length in _STEM_LENGTHS)
+        weight = self._stem_weight(word)
         if match := self.automaton.match(word):
             reliability = self.reliability.get(match, _PRIOR_RELIABILITY.get(match.edits, 1.0))
             weight = max(weight, self.weights[match.term] * reliability)
         return weight
 
+    def resembles(self, words: pa.Array) -> pa.Array:
+        """Whether each word would be taken for a term although it is none."""
+        found = [word not in self.weights and self.weigh(word) > 0 for word in words.to_pylist()]
+        return pa.array(found, pa.bool_())
+
+    def _stem_weight(self, word: str) -> float:
+        if word[: _STEM_LENGTHS[0]] not in self._stem_starts:
+            return 0.0
+        return max(self.stems.get(word[:-1][:length], 0.0) for length in _STEM_LENGTHS)
+
     @cached_property
     def _stem_starts(self) -> set[str]:
         return {stem[: _STEM_LENGTHS[0]] for stem in self.stems}
@@ -127,7 +135,7 @@ def learn_terms(sample: DataFrame, known_terms: Iterable[str], max_terms: int) -
 
     known = {token: 1.0 for term in known_terms for token in tokens_of(term.lower())}
     terms = ToxicTerms(most_certain(words) | known, stems=most_certain(_stem_counts(words)))
-    is_near = column_function(sample.sparkSession, partial(_near, terms), "boolean")
+    is_near = column_function(sample.sparkSession, terms.resembles, "boolean")
     near = words.where(is_near("word")).orderBy(F.desc("clean"), "word").limit(10 * max_terms)
     return _with_near_misses(terms, near.collect(), base_rate)
 
@@ -182,20 +190,15 @@ def _surroundings(tokens: Words) -> np.ndarray:
     return (mix(before) ^ after).view(np.int64)
 
 
-def _near(terms: ToxicTerms, words: pa.Array) -> pa.Array:
-    matches = map(terms.automaton.match, words.to_pylist())
-    return pa.array([bool(match and match.edits) for match in matches], pa.bool_())
-
-
 def _with_near_misses(
     terms: ToxicTerms, near: list[tuple[str, int, int]], base_rate: float
 ) -> ToxicTerms:
-    """Judge each term's fuzzy matches by the words that were seen at that distance from it."""
+    """Rate each term's fuzzy matches by the words that were seen at that distance from it."""
     seen, meant = Counter(), Counter()
     for word, toxic, clean in near:
-        match = terms.automaton.match(word)
-        seen[match] += 1
-        meant[match] += (toxic / (toxic + clean) - base_rate) / (1 - base_rate)
+        if match := terms.automaton.match(word):
+            seen[match] += 1
+            meant[match] += (toxic / (toxic + clean) - base_rate) / (1 - base_rate)
     reliability = {
         match: (max(meant[match], 0) + _PRIOR_RELIABILITY[match.edits]) / (count + 1)
         for match, count in seen.items()
