@@ -89,7 +89,7 @@ def binary_column(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
-def list_column(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+def list_column(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     """An Arrow array that holds each run as a list."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
 

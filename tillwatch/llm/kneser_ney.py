@@ -31,6 +31,9 @@ UNITS_PER_BIT = 2**16
 # The most n-grams that are broadcast, at twelve bytes each.
 ARRAY_NGRAMS = 2**21
 
+# A text is costed in this many parts of equal length.
+PARTS = 4
+
 _BOUNDARY = b"\xff"
 _SYMBOLS = 256
 
@@ -68,7 +71,7 @@ class HashArrays:
     costs: np.ndarray
 
     def measure(self, texts: pa.Array, languages: pa.Array) -> dict[str, np.ndarray | pa.Array]:
-        """Per text, the ``cost`` of the n-grams found here, and the other, ``rare`` ones."""
+        """Per text and part, the ``costs`` of the n-grams found here, and the ``rare`` others."""
         grams, offsets = text_ngrams(texts, self.order)
         keys = pc.dictionary_encode(grams ^ np.repeat(languages.to_numpy(), np.diff(offsets)))
         wanted = mix(keys.dictionary.to_numpy())
@@ -80,8 +83,12 @@ class HashArrays:
 
         index = keys.indices.to_numpy()
         missing = np.flatnonzero(~found.take(index))
-        rare = list_column(grams[missing], np.searchsorted(missing, offsets))
-        return {"cost": sum_runs(costs.take(index), offsets), "rare": rare}
+        starts = offsets[:-1, None] + np.diff(offsets)[:, None] * np.arange(PARTS) // PARTS
+        parts, per_text = np.append(starts, offsets[-1]), PARTS * np.arange(len(offsets))
+        return {
+            "costs": list_column(sum_runs(costs.take(index), parts), per_text),
+            "rare": list_column(list_column(grams[missing], missing.searchsorted(parts)), per_text),
+        }
 
 
 @dataclass(frozen=True)
@@ -139,14 +146,17 @@ class KneserNey:
         return HashArrays(self.order, hashes[ascending], table["cost"].to_numpy()[ascending])
 
     def settle(self, measured: DataFrame) -> DataFrame:
-        """Add to each row's ``cost`` that of its ``rare`` n-grams under its ``language``."""
+        """Add to each row's ``costs`` those of its ``rare`` n-grams under its ``language``."""
         rows = stash(measured.withColumn("row", F.monotonically_increasing_id()))
-        uses = rows.select("row", "language", F.explode("rare").alias("gram"))
+        parts = rows.select("row", "language", F.posexplode("rare").alias("part", "gram"))
+        uses = parts.withColumn("gram", F.explode("gram"))
         costs = self.costs(uses.select("language", "gram").distinct())
         owed = lookup(uses, costs, ["language", "gram"], "inner")
-        extra = owed.groupBy("row").agg(F.sum("cost").alias("extra"))
-        settled = rows.join(extra, "row", "left").drop("row", "rare")
-        return settled.withColumn("cost", F.col("cost") + F.zeroifnull("extra")).drop("extra")
+        by_part = [F.sum(F.when(F.col("part") == part, F.col("cost"))) for part in range(PARTS)]
+        extra = owed.groupBy("row").agg(F.array(*by_part).alias("extra"))
+        full = [F.col("costs")[part] + F.zeroifnull(F.col("extra")[part]) for part in range(PARTS)]
+        settled = rows.join(extra, "row", "left").withColumn("costs", F.array(*full))
+        return settled.drop("row", "rare", "extra")
 
 
 def fit_kneser_ney(docs: DataFrame, order: int = 5) -> KneserNey:

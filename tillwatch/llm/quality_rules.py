@@ -1,7 +1,8 @@
 """Quality rules: plain text statistics, then a band of acceptable perplexity for each language.
 
 Text that its language's model finds far more surprising than usual is garbled or mislabelled. Text
-that it finds far less surprising is filler. Both ends are rejected.
+that it finds far less surprising is filler. Both ends are rejected, but only if every quarter
+of the text lies beyond that end: one foreign passage or serial number does not condemn good prose.
 """
 
 from dataclasses import dataclass
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from tillwatch.llm.arrays import factorize, owners_of, ranges, sum_runs
 from tillwatch.llm.kneser_ney import (
     ARRAY_NGRAMS,
+    PARTS,
     UNITS_PER_BIT,
     HashArrays,
     fit_kneser_ney,
@@ -25,11 +27,14 @@ from tillwatch.llm.selection import keep_rows, row_key
 from tillwatch.llm.tasks import column_function, document_id, struct_column, whole_text
 from tillwatch.llm.words import Words
 from tillwatch.operators.joins import lookup
+from tillwatch.schemas import ddl
 from tillwatch.workspace import stash
 
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
-_MEASURES = ", ".join([*(f"{name} long" for name in STATISTICS), "cost long", "rare array<long>"])
+_MEASURES = ddl(
+    {**dict.fromkeys(STATISTICS, "long"), "costs": "array<long>", "rare": "array<array<long>>"}
+)
 _SYMBOL = r"[#*$%&|<>]"
 _WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 _REPEAT_WIDTH = 3
@@ -77,10 +82,10 @@ def apply_quality_rules(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Assess every document, by a model and bands that are estimated from all of ``docs``.
 
     Returns ``doc_id``, the ``STATISTICS``, ``base_failed`` (too short or too repetitive), ``kept``,
-    ``log2_perplexity`` with its ``band_low`` and ``band_high``, and ``row_key``. Documents with a
-    null ``lang`` are one language. A text without words fails the base rules and has no perplexity.
-    Bands come from the documents that pass those rules, are null without any, and include their
-    ends, so a language's only document is kept.
+    ``log2_perplexity`` with its ``lowest_quarter`` and ``highest_quarter``, ``band_low``,
+    ``band_high`` and ``row_key``. Documents with a null ``lang`` are one language. A text without
+    words fails the base rules and has no perplexity. Bands come from the documents that pass those
+    rules, are null without any, and include their ends, so a language's only document is kept.
     """
     model = fit_kneser_ney(docs, rules.order)
     arrays = model.hash_arrays(rules.array_ngrams)
@@ -90,24 +95,27 @@ def apply_quality_rules(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
     n_words = F.col("n_words")
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
+    costs = {
+        "log2_perplexity": sum(F.col("costs")[part] for part in range(PARTS)),
+        "lowest_quarter": PARTS * F.array_min("costs"),
+        "highest_quarter": PARTS * F.array_max("costs"),
+    }
+    per_word = {name: F.try_divide(cost / UNITS_PER_BIT, n_words) for name, cost in costs.items()}
     scored = stash(
-        model.settle(measured.select("doc_id", "row_key", "language", "found.*")).withColumns(
-            {
-                "base_failed": (n_words < max(rules.min_words, 1)) | repetitive,
-                "log2_perplexity": F.try_divide(F.col("cost") / UNITS_PER_BIT, n_words),
-            }
-        )
+        model.settle(measured.select("doc_id", "row_key", "language", "found.*"))
+        .withColumns({"base_failed": (n_words < max(rules.min_words, 1)) | repetitive, **per_word})
+        .drop("costs")
     )
     widening = F.sqrt(F.greatest(F.try_divide("usual_words", n_words), F.lit(1)))
     low = F.col("lower") - widening * F.col("reach_below")
     high = F.col("upper") + widening * F.col("reach_above")
-    in_band = F.col("log2_perplexity").between(low, high)
+    in_band = (F.col("highest_quarter") >= low) & (F.col("lowest_quarter") <= high)
     return lookup(scored, _bands(scored, rules), ["language"]).select(
         "doc_id",
         *STATISTICS,
         "base_failed",
         (~F.col("base_failed") & in_band).alias("kept"),
-        "log2_perplexity",
+        *per_word,
         low.alias("band_low"),
         high.alias("band_high"),
         "row_key",
