@@ -57,6 +57,8 @@ def test_ids_are_those_of_the_library_and_spell_the_text(vocabulary, library, te
     encoded = vocabulary.encode(pa.array(texts))
     assert [ids_of(own) for own in encoded.to_pylist()] == library.encode(texts)
     assert vocabulary.decode(encoded).to_pylist() == [t.replace("▁", " ").encode() for t in texts]
+    exact = vocabulary.encode_checked(pa.array(texts)).field("exact").to_pylist()
+    assert exact == ["▁" not in text for text in texts]
 
 
 def test_odd_rows_make_the_round_trip(spark, vocabulary, library, no_documents):
@@ -80,7 +82,7 @@ def test_the_sample_gets_the_ids_of_the_library(spark, sample_dir, library):
         (doc_id, len(ids := library.encode(text)), zlib.crc32(np.array(ids, "<u4")), True)
         for doc_id, text in sql_rows(sample_dir, "SELECT doc_id, coalesce(text, '') FROM documents")
     ]
-    assert_rows(plans.sentence_piece_round_trip(spark, sample_dir).drop("decoded_crc32"), expected)
+    assert_rows(plans.sentence_piece_round_trip(spark, sample_dir), expected)
 
 
 def greedy_count(word, initial, continuing):

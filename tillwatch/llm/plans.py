@@ -9,8 +9,7 @@ from tillwatch.llm.language_id import fit_language_model, identify_languages
 from tillwatch.llm.packing import pack_documents
 from tillwatch.llm.quality_classifier import fit_quality_model, score_quality
 from tillwatch.llm.quality_rules import apply_quality_rules
-from tillwatch.llm.sentence_pieces import PieceVocabulary, with_decoded_text, with_piece_ids
-from tillwatch.llm.tasks import whole_text
+from tillwatch.llm.sentence_pieces import PieceVocabulary, encode_and_verify
 from tillwatch.llm.token_counts import PieceCounter, count_tokens
 from tillwatch.llm.token_files import read_token_files, write_token_files
 from tillwatch.llm.tokens import ID_TYPE, DocumentEncoder, vocabulary_path
@@ -84,13 +83,11 @@ def sentence_piece_round_trip(
 ) -> DataFrame:
     """Each document's number and checksum of SentencePiece ids, and whether they spell it again."""
     vocabulary = PieceVocabulary(vocabulary_path(PIECE_VOCABULARY, tokenizer_dir))
-    encoded = with_piece_ids(_spread_documents(spark, data_dir), vocabulary)
-    return with_decoded_text(encoded, vocabulary, "decoded").select(
+    return encode_and_verify(_spread_documents(spark, data_dir), vocabulary).select(
         "doc_id",
         F.expr(f"length(ids) div {ID_TYPE.itemsize}").alias("n_pieces"),
         F.crc32("ids").alias("ids_crc32"),
-        F.crc32("decoded").alias("decoded_crc32"),
-        (F.col("decoded") == whole_text()).alias("round_trip"),
+        "round_trip",
     )
 
 

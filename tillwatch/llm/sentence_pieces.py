@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tillwatch.llm.arrays import binary_column, binary_runs
-from tillwatch.llm.tasks import column_function, whole_text
+from tillwatch.llm.tasks import column_function, document_id, struct_column, whole_text
 from tillwatch.llm.tokens import ID_CACHE_BYTES, ID_TYPE
 from tillwatch.llm.viterbi import Segmenter
 from tillwatch.llm.words import WordCache, Words
@@ -59,6 +59,11 @@ class PieceVocabulary:
             return spelled
         return pc.if_else(pc.starts_with(spelled, " "), pc.binary_slice(spelled, 1, 2**31), spelled)
 
+    def encode_checked(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text, and whether decoding them gives exactly that text."""
+        ids = self.encode(texts)
+        return struct_column(ids=ids, exact=pc.equal(self.decode(ids), texts.cast(pa.binary())))
+
     @cached_property
     def segmenter(self) -> Segmenter:
         """The search over this vocabulary. Whole-number scores are ranks of merges."""
@@ -121,3 +126,14 @@ def with_decoded_text(
     decode = column_function(encoded.sparkSession, vocabulary.decode, "binary")
     spelled = decode(F.coalesce(ids, F.lit(b"")))
     return encoded.withColumn(name, F.make_valid_utf8(spelled.cast("string")))
+
+
+def encode_and_verify(docs: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
+    """Each document's ``doc_id``, its ``ids``, and whether they make the ``round_trip``.
+
+    This is ``with_piece_ids`` and ``with_decoded_text`` in one step, which needs half the workers.
+    """
+    result = "ids binary, exact boolean"
+    encode = column_function(docs.sparkSession, vocabulary.encode_checked, result)
+    encoded = docs.select(document_id(), encode(whole_text()).alias("found"))
+    return encoded.select("doc_id", "found.ids", F.col("found.exact").alias("round_trip"))
