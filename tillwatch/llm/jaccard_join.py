@@ -24,8 +24,8 @@ from tillwatch.operators.joins import lookup
 from tillwatch.workspace import stash
 
 # One side of a tile has about this many sets, of which a long one counts several times.
-TILE_SETS = 512
-_TOKENS_PER_SET = 1024
+TILE_SETS = 128
+_TOKENS_PER_SET = 4096
 
 
 def jaccard_join(
