@@ -13,8 +13,12 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.session import fallback_settings
 from tillwatch.sources.storage import Folder
 
+# Nothing reads the shuffles behind a stash again, yet they would stay until a garbage collection.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 # The folders made in the innermost `scratch_space` of this thread, each with its parent.
 _scratch: ContextVar[list[tuple[Folder, str]] | None] = ContextVar("scratch", default=None)
 
@@ -74,5 +78,6 @@ def stash(df: DataFrame, folder: str | None = None) -> DataFrame:
     may be a ``new_folder`` from outside a scratch space, for a result that is to outlive it.
     """
     path = folder or new_folder(df.sparkSession, "stash")
-    df.write.parquet(path)
+    with fallback_settings(df.sparkSession, _RELEASE_SHUFFLES):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
