@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tillwatch.llm.arrays import list_column, offsets_of
+from tillwatch.llm.arrays import binary_column, binary_runs, list_column, offsets_of
 from tillwatch.llm.words import WordCache, Words
 
 ID_TYPE = np.dtype("<u4")
@@ -43,14 +43,17 @@ class DocumentEncoder:
         self._tokenizer.no_padding()
         self.end_id = end_id
         self.id_count = max(*self._tokenizer.get_vocab().values(), end_id) + 1
-        by_words = self._encode_words(_SPACING_PROBE.split()).flatten().to_pylist()
-        drops_spacing = by_words == self._encode_text(_SPACING_PROBE).tolist()
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = " ".join([_SPACING_PROBE, *added])
+        words = _separate_words(pa.array([probe]))
+        by_words = words.expand(self._encode_words(words.distinct.to_pylist()))[0]
+        drops_spacing = np.array_equal(by_words, self._encode_text(probe))
         self._word_ids = WordCache(self._encode_words, ID_CACHE_BYTES) if drops_spacing else None
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts, as runs."""
         if self._word_ids:
-            words = Words.of(texts)
+            words = _separate_words(texts)
             ids, offsets = words.expand(self._word_ids(words.distinct))
         else:
             encoded = [self._encode_text(text) for text in texts.to_pylist()]
@@ -69,3 +72,16 @@ class DocumentEncoder:
             owners += [start + word for word in encoding.word_ids]
         lengths = np.bincount(np.array(owners, np.int64), minlength=len(words))
         return list_column(np.array(ids, ID_TYPE), offsets_of(lengths))
+
+
+def _separate_words(texts: pa.Array) -> Words:
+    """Split at white space, and between an ASCII letter and a comma or full stop.
+
+    That spares encoding most words again for each punctuation mark that follows them.
+    """
+    data, offsets = binary_runs(texts)
+    marks = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord("."))) + 1
+    folded = data[marks - 1] | 0x20
+    cuts = marks[(folded >= ord("a")) & (folded <= ord("z"))]
+    spaced = binary_column(np.insert(data, cuts, ord(" ")), offsets + cuts.searchsorted(offsets))
+    return Words.of(spaced.view(pa.string()))
