@@ -1,7 +1,7 @@
 import math
 import random
 from collections import Counter, defaultdict
-from string import ascii_letters
+from string import ascii_letters, punctuation
 
 import pytest
 
@@ -97,6 +97,17 @@ def test_each_rule_rejects_its_own_kind_of_text(spark):
     assert [by_id[8][name] for name in STATISTICS] == [6, 23, 6, 1, 0]
 
 
+def test_marks_that_stand_alone_do_not_dilute_the_perplexity(spark):
+    # Made-up junk: a list of keywords between bars, and marks without any word.
+    keywords = " | ".join(dict.fromkeys(prose(40, 200).split()))
+    marks = " ".join(random.Random(0).choices(punctuation, k=200))
+    with_dashes = " - ".join(prose(seed, 40) for seed in range(50, 55))
+    texts = [keywords, marks, with_dashes, *(prose(seed, 200) for seed in range(20))]
+    verdicts = apply_quality_rules(documents(spark, enumerate(texts))).where("NOT kept")
+    reasons = verdicts.selectExpr("doc_id", "base_failed", "lowest_quarter > band_high")
+    assert_rows(reasons, [(0, False, True), (1, False, True)])
+
+
 def test_the_sample_matches_sql_and_keeps_its_good_documents(spark, sample_dir):
     verdicts = plans.quality_verdicts(spark, sample_dir)
     statistics = verdicts.select("doc_id", *STATISTICS, "base_failed")
@@ -105,3 +116,5 @@ def test_the_sample_matches_sql_and_keeps_its_good_documents(spark, sample_dir):
     out_of_band = rows(verdicts.where("NOT base_failed AND NOT kept").select("doc_id"))
     labels = Counter(quality.get(doc_id) for (doc_id,) in out_of_band)
     assert labels[0] > 5 * labels[1]
+    kept = Counter(quality.get(doc_id) for doc_id, *_ in rows(verdicts.where("kept")))
+    assert labels[0] > 5 * kept[0]

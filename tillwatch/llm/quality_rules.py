@@ -3,6 +3,9 @@
 Text that its language's model finds far more surprising than usual is garbled or mislabelled. Text
 that it finds far less surprising is filler. Both ends are rejected, but only if every quarter
 of the text lies beyond that end: one foreign passage or serial number does not condemn good prose.
+
+Perplexity is per *term*, a word with a letter or a digit. Marks that stand alone add to the cost of
+a text but not to its length, or cheap separators would make a list of keywords look like prose.
 """
 
 from dataclasses import dataclass
@@ -32,10 +35,10 @@ from tillwatch.workspace import stash
 
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
-_MEASURES = ddl(
-    {**dict.fromkeys(STATISTICS, "long"), "costs": "array<long>", "rare": "array<array<long>>"}
-)
+_COUNTS = dict.fromkeys([*STATISTICS, "n_terms"], "long")
+_MEASURES = ddl({**_COUNTS, "costs": "array<long>", "rare": "array<array<long>>"})
 _SYMBOL = r"[#*$%&|<>]"
+_TERM_CHARACTER = r"[\p{L}\p{N}]"
 _WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 _REPEAT_WIDTH = 3
 
@@ -47,7 +50,7 @@ _BINS_PER_DOUBLING = 256
 class Rules:
     """The limits of the rules.
 
-    Perplexity is per word, and is handled as its logarithm, in bits. A language's band reaches
+    Perplexity is per term, and is handled as its logarithm, in bits. A language's band reaches
     ``fence`` interquartile ranges beyond its quartiles, and at least ``margin`` times each
     quartile's own value. A mean over few words varies more, so for a text that is shorter than
     usual the reach grows as the standard error does. ``array_ngrams`` bounds a broadcast and never
@@ -63,18 +66,20 @@ class Rules:
 
 
 def text_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
-    """The ``STATISTICS`` of each text.
+    """The ``STATISTICS`` of each text, and its ``n_terms``.
 
     They are its words, their code points, its symbols, its lines with a word that equal an earlier
     line, and its words that lie in a three-word window which occurs in it more than once.
     """
     words = Words.of(texts)
+    is_term = pc.match_substring_regex(words.distinct, _TERM_CHARACTER)
     return {
         "n_words": words.counts,
         "word_chars": words.total(pc.utf8_length(words.distinct).to_numpy()),
         "n_symbols": words.total(pc.count_substring_regex(words.distinct, _SYMBOL).to_numpy()),
         "n_dup_lines": _repeated_lines(texts),
         "n_repeat_words": _repeated_words(words),
+        "n_terms": words.total(is_term.to_numpy(zero_copy_only=False)),
     }
 
 
@@ -84,8 +89,9 @@ def apply_quality_rules(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     Returns ``doc_id``, the ``STATISTICS``, ``base_failed`` (too short or too repetitive), ``kept``,
     ``log2_perplexity`` with its ``lowest_quarter`` and ``highest_quarter``, ``band_low``,
     ``band_high`` and ``row_key``. Documents with a null ``lang`` are one language. A text without
-    words fails the base rules and has no perplexity. Bands come from the documents that pass those
-    rules, are null without any, and include their ends, so a language's only document is kept.
+    words fails the base rules and has no perplexity; one of marks alone counts as a single term.
+    Bands come from the documents that pass those rules, are null without any, and include their
+    ends, so a language's only document is kept.
     """
     model = fit_kneser_ney(docs, rules.order)
     arrays = model.hash_arrays(rules.array_ngrams)
@@ -94,16 +100,17 @@ def apply_quality_rules(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     measured = docs.select(*keys, measure(whole_text(), language_key()).alias("found"))
 
     n_words = F.col("n_words")
+    n_terms = F.when(n_words > 0, F.greatest("n_terms", F.lit(1)))
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
     costs = {
         "log2_perplexity": sum(F.col("costs")[part] for part in range(PARTS)),
         "lowest_quarter": PARTS * F.array_min("costs"),
         "highest_quarter": PARTS * F.array_max("costs"),
     }
-    per_word = {name: F.try_divide(cost / UNITS_PER_BIT, n_words) for name, cost in costs.items()}
+    per_term = {name: cost / UNITS_PER_BIT / n_terms for name, cost in costs.items()}
     scored = stash(
         model.settle(measured.select("doc_id", "row_key", "language", "found.*"))
-        .withColumns({"base_failed": (n_words < max(rules.min_words, 1)) | repetitive, **per_word})
+        .withColumns({"base_failed": (n_words < max(rules.min_words, 1)) | repetitive, **per_term})
         .drop("costs")
     )
     widening = F.sqrt(F.greatest(F.try_divide("usual_words", n_words), F.lit(1)))
@@ -115,7 +122,7 @@ def apply_quality_rules(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
         *STATISTICS,
         "base_failed",
         (~F.col("base_failed") & in_band).alias("kept"),
-        *per_word,
+        *per_term,
         low.alias("band_low"),
         high.alias("band_high"),
         "row_key",
