@@ -108,6 +108,25 @@ def test_marks_that_stand_alone_do_not_dilute_the_perplexity(spark):
     assert_rows(reasons, [(0, False, True), (1, False, True)])
 
 
+@pytest.mark.parametrize("copied", [0, 50], ids=["common language", "rare language"])
+def test_a_text_on_a_third_of_the_rows_changes_no_verdict(spark, copied):
+    pick = random.Random(0)
+    # Made-up junk: random letters, and a shuffle of the shortest words.
+    garbled = " ".join("".join(pick.choices(ascii_letters, k=6)) for _ in range(80))
+    filler = " ".join(pick.choices("ta ko mi ru pa lo ni ke du ti".split(), k=80))
+    texts = [(prose(n, 80, name), name) for n, name in enumerate(["aa"] * 50 + ["cc"] * 7)]
+    texts += [(garbled, "aa"), (filler, "aa"), (texts[copied][0], None)]
+
+    def verdicts(corpus):
+        docs = documents(spark, [(doc_id, *text) for doc_id, text in enumerate(corpus)])
+        return apply_quality_rules(docs).drop("row_key")
+
+    alone = verdicts(texts).orderBy("doc_id").collect()
+    assert [row.doc_id for row in alone if not row.kept] == [57, 58]
+    copies = [(doc_id, *alone[copied][1:]) for doc_id in range(60, 90)]
+    assert_rows(verdicts(texts + [texts[copied]] * 30), [*alone, *copies])
+
+
 def test_the_sample_matches_sql_and_keeps_its_good_documents(spark, sample_dir):
     verdicts = plans.quality_verdicts(spark, sample_dir)
     statistics = verdicts.select("doc_id", *STATISTICS, "base_failed")

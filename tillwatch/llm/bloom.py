@@ -26,19 +26,30 @@ _SEGMENT_WORDS = 2**13
 _SEGMENTS = "segment int, seen binary, twice binary"
 
 Test = Callable[[Column], Column]
+ArrayTest = Callable[[pa.Array], pa.Array]
 
 
 def possibly_repeated(hashes: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> Test:
     """A test that holds for every value found twice in the one column, and for few others."""
-    return _build(hashes, "twice", max_bytes)
+    return column_test(repeat_filter(hashes, max_bytes))
 
 
 def possibly_present(hashes: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> Test:
     """A test that holds for every value of the one column, and for few others."""
-    return _build(hashes, "seen", max_bytes)
+    return column_test(_build(hashes, "seen", max_bytes))
+
+
+def repeat_filter(hashes: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> ArrayTest:
+    """Like ``possibly_repeated``, for array code that already runs in a task."""
+    return _build(hashes, "twice", max_bytes)
+
+
+def column_test(test: ArrayTest) -> Test:
+    """The same test for a column."""
+    return F.arrow_udf(test, "boolean")
 
 
-def _build(hashes: DataFrame, which: str, max_bytes: int) -> Test:
+def _build(hashes: DataFrame, which: str, max_bytes: int) -> ArrayTest:
     size = max(min(hashes.count() * _BYTES_PER_HASH, max_bytes) // 8, 1)
     filled = map_batches(hashes, partial(_fill, size=size), _SEGMENTS)
     merged = map_batches(filled.repartition("segment"), _merge, _SEGMENTS)
@@ -47,7 +58,6 @@ def _build(hashes: DataFrame, which: str, max_bytes: int) -> Test:
         words[segment * _SEGMENT_WORDS : (segment + 1) * _SEGMENT_WORDS] = _inflate(bits)
     shared = hashes.sparkSession.sparkContext.broadcast(words)
 
-    @F.arrow_udf("boolean")
     def in_filter(values: pa.Array) -> pa.Array:
         word, mask = _locate(_bits(values, size))
         return pa.array((shared.value[word] & mask).all(axis=0))

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import binary_runs, list_column, mix, ranges, sum_runs
+from tillwatch.llm.bloom import column_test, repeat_filter
 from tillwatch.llm.tasks import Batches, map_batches, slices, split_by, whole_text
 from tillwatch.operators.joins import lookup
 from tillwatch.workspace import stash
@@ -51,6 +52,11 @@ def language_key() -> Column:
     return F.xxhash64(F.col("lang").cast("string")).alias("language")
 
 
+def text_key() -> Column:
+    """A 64-bit key that the copies of a text within one language share."""
+    return F.xxhash64(language_key(), whole_text()).alias("text_key")
+
+
 def text_ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     """Runs of the n-gram that ends at each byte of each text, and at its end mark."""
     parts = [_BOUNDARY * (order - 1), texts.cast(pa.binary()), _BOUNDARY, b""]
@@ -160,11 +166,10 @@ class KneserNey:
 
 
 def fit_kneser_ney(docs: DataFrame, order: int = 5) -> KneserNey:
-    """Count every n-gram of every document, by ``lang``, and estimate the model."""
+    """Count every n-gram of every distinct text, by ``lang``, and estimate the model."""
     if not 2 <= order <= 7:
         raise ValueError(f"order must be from 2 to 7, got {order}")
-    texts = docs.select(whole_text(), language_key())
-    tallies = map_batches(texts, partial(_tally, order=order), "language long, gram long, n long")
+    tallies = _tally_distinct_texts(docs, order)
     longest = stash(tallies.groupBy("language", "gram").agg(F.sum("n").alias("n")))
     counts = stash(_adjusted_counts(longest, order))
 
@@ -224,6 +229,22 @@ def _discounts(counts: DataFrame) -> DataFrame:
     return counts.groupBy(*_LEVEL).agg(discounts.alias("discounts"))
 
 
+def _tally_distinct_texts(docs: DataFrame, order: int) -> DataFrame:
+    """Partial counts of each text once per language. Only possible repeats are shuffled."""
+    texts = docs.select(whole_text(), language_key(), text_key())
+    suspect = repeat_filter(texts.select("text_key"))
+    thinned = texts.where(column_test(suspect)("text_key")).distinct()
+
+    # Filtering here spares each task a second Python worker, and its memory.
+    def tally_unique(batches: Batches) -> Batches:
+        unique = (batch.filter(pc.invert(suspect(batch["text_key"]))) for batch in batches)
+        return _tally(unique, order)
+
+    schema = "language long, gram long, n long"
+    repeated = map_batches(thinned, partial(_tally, order=order), schema)
+    return map_batches(texts, tally_unique, schema).union(repeated)
+
+
 def _tally(batches: Batches, order: int) -> Batches:
     nothing = np.zeros(0, np.int64)
     tallies = defaultdict(lambda: (nothing, nothing))

@@ -6,6 +6,9 @@ of the text lies beyond that end: one foreign passage or serial number does not
 
 Perplexity is per *term*, a word with a letter or a digit. Marks that stand alone add to the cost of
 a text but not to its length, or cheap separators would make a list of keywords look like prose.
+
+The model and the bands count each distinct text of a language once. A much-copied text would
+otherwise predict itself and draw the quartiles to its own perplexity.
 """
 
 from dataclasses import dataclass
@@ -14,7 +17,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import factorize, owners_of, ranges, sum_runs
@@ -25,6 +28,7 @@ from tillwatch.llm.kneser_ney import (
     HashArrays,
     fit_kneser_ney,
     language_key,
+    text_key,
 )
 from tillwatch.llm.selection import keep_rows, row_key
 from tillwatch.llm.tasks import column_function, document_id, struct_column, whole_text
@@ -42,7 +46,7 @@ _TERM_CHARACTER = r"[\p{L}\p{N}]"
 _WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 _REPEAT_WIDTH = 3
 
-# Quartiles are taken from a histogram of all documents, with bins about 0.3 % wide.
+# Quartiles are taken from a histogram of all distinct texts, with bins about 0.3 % wide.
 _BINS_PER_DOUBLING = 256
 
 
@@ -84,19 +88,19 @@ def text_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
 
 
 def apply_quality_rules(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """Assess every document, by a model and bands that are estimated from all of ``docs``.
+    """Assess every document, by a model and bands estimated from all distinct texts of ``docs``.
 
     Returns ``doc_id``, the ``STATISTICS``, ``base_failed`` (too short or too repetitive), ``kept``,
     ``log2_perplexity`` with its ``lowest_quarter`` and ``highest_quarter``, ``band_low``,
     ``band_high`` and ``row_key``. Documents with a null ``lang`` are one language. A text without
     words fails the base rules and has no perplexity; one of marks alone counts as a single term.
-    Bands come from the documents that pass those rules, are null without any, and include their
+    Bands come from the texts that pass those rules, are null without any, and include their
     ends, so a language's only document is kept.
     """
     model = fit_kneser_ney(docs, rules.order)
     arrays = model.hash_arrays(rules.array_ngrams)
     measure = column_function(docs.sparkSession, partial(_measure, arrays), _MEASURES)
-    keys = document_id(), row_key("lang"), language_key()
+    keys = document_id(), row_key("lang"), text_key(), language_key()
     measured = docs.select(*keys, measure(whole_text(), language_key()).alias("found"))
 
     n_words = F.col("n_words")
@@ -109,7 +113,7 @@ def apply_quality_rules(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     }
     per_term = {name: cost / UNITS_PER_BIT / n_terms for name, cost in costs.items()}
     scored = stash(
-        model.settle(measured.select("doc_id", "row_key", "language", "found.*"))
+        model.settle(measured.select("doc_id", "row_key", "text_key", "language", "found.*"))
         .withColumns({"base_failed": (n_words < max(rules.min_words, 1)) | repetitive, **per_term})
         .drop("costs")
     )
@@ -140,6 +144,8 @@ def _bands(scored: DataFrame, rules: Rules) -> DataFrame:
     level = F.rint(F.log2(1 + F.col("log2_perplexity")) * _BINS_PER_DOUBLING)
     histogram = (
         scored.where("NOT base_failed")
+        .select("language", "text_key", "log2_perplexity", "n_words")
+        .distinct()
         .groupBy("language", (F.pow(2, level / _BINS_PER_DOUBLING) - 1).alias("bits"))
         .agg(F.count("*").alias("n"), F.sum(1 / F.col("n_words")).alias("inverse_words"))
     )
