@@ -127,6 +127,30 @@ def test_a_text_on_a_third_of_the_rows_changes_no_verdict(spark, copied):
     assert_rows(verdicts(texts + [texts[copied]] * 30), [*alone, *copies])
 
 
+def test_one_quarter_neither_saves_junk_nor_condemns_prose(spark):
+    pick = random.Random(0)
+
+    # Made-up junk: random letters, and a shuffle of the shortest words.
+    def garbled(words):
+        return " ".join("".join(pick.choices(ascii_letters, k=4)) for _ in range(words))
+
+    filler = " ".join(pick.choices("ta ko mi ru pa lo ni ke du ti".split(), k=200))
+    texts = [
+        f"{prose(100, 70)} {garbled(120)}",
+        f"{prose(101, 120)} {garbled(70)}",
+        f"{filler} {garbled(8)}",
+        f"{prose(102, 170)} {garbled(30)}",
+        *(prose(seed, 200) for seed in range(40)),
+    ]
+    verdicts = apply_quality_rules(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    for row in verdicts[:4]:
+        assert not row.base_failed
+        assert not row.band_low <= row.log2_perplexity <= row.band_high
+        assert row.lowest_quarter <= row.band_high and row.highest_quarter >= row.band_low
+    assert verdicts[2].log2_perplexity < verdicts[2].band_low
+    assert [row.doc_id for row in verdicts if not row.kept] == [0, 1, 2]
+
+
 def test_the_sample_matches_sql_and_keeps_its_good_documents(spark, sample_dir):
     verdicts = plans.quality_verdicts(spark, sample_dir)
     statistics = verdicts.select("doc_id", *STATISTICS, "base_failed")

@@ -1,8 +1,9 @@
 """Quality rules: plain text statistics, then a band of acceptable perplexity for each language.
 
 Text that its language's model finds far more surprising than usual is garbled or mislabelled. Text
-that it finds far less surprising is filler. Both ends are rejected, but only if every quarter
-of the text lies beyond that end: one foreign passage or serial number does not condemn good prose.
+that it finds far less surprising is filler. A text is rejected if its perplexity lies beyond either
+end, along with that of at least two of its quarters: a foreign passage or a serial number within
+one quarter does not condemn good prose.
 
 Perplexity is per *term*, a word with a letter or a digit. Marks that stand alone add to the cost of
 a text but not to its length, or cheap separators would make a list of keywords look like prose.
@@ -11,6 +12,7 @@ The model and the bands count each distinct text of a language once. A much-copi
 otherwise predict itself and draw the quartiles to its own perplexity.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -115,12 +117,16 @@ def apply_quality_rules(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     scored = stash(
         model.settle(measured.select("doc_id", "row_key", "text_key", "language", "found.*"))
         .withColumns({"base_failed": (n_words < max(rules.min_words, 1)) | repetitive, **per_term})
-        .drop("costs")
     )
     widening = F.sqrt(F.greatest(F.try_divide("usual_words", n_words), F.lit(1)))
     low = F.col("lower") - widening * F.col("reach_below")
     high = F.col("upper") + widening * F.col("reach_above")
-    in_band = (F.col("highest_quarter") >= low) & (F.col("lowest_quarter") <= high)
+    quarters = F.transform("costs", lambda cost: PARTS * cost / UNITS_PER_BIT / n_terms)
+
+    def lies(beyond: Callable[[Column], Column]) -> Column:
+        return beyond(F.col("log2_perplexity")) & (F.size(F.filter(quarters, beyond)) >= 2)
+
+    in_band = ~(lies(lambda bits: bits < low) | lies(lambda bits: bits > high))
     return lookup(scored, _bands(scored, rules), ["language"]).select(
         "doc_id",
         *STATISTICS,
