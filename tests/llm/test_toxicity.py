@@ -2,6 +2,7 @@
 
 from collections import Counter
 from functools import cache
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -79,6 +80,22 @@ def test_the_lexicon_is_learned_and_spares_copied_words_and_innocent_neighbours(
     assert misspelled["score"] >= THRESHOLD > innocent["score"]
 
 
+def test_a_rich_vocabulary_keeps_every_term_stem_and_innocent_neighbour(spark):
+    roots = ["".join(letters) + "zz" for letters in product("abcdefgh", repeat=4)]
+    insults = [root + ending for root in roots for ending in "wxy"]
+    names = [letter * 5 for letter in "klmnop"]
+    neighbours = [name + chr(0x4E00 + n) for name in names for n in range(17_000)]
+    toxic = [f" {n} ".join([*insults, *names]) for n in range(3)]
+    clean = [" ".join([*neighbours, "0 1 2 " * 30_000])] * 5
+    labels = [(n, int(n < len(toxic))) for n in range(len(toxic) + len(clean))]
+    terms = toxicity.fit_toxicity_model(
+        documents(spark, enumerate(toxic + clean)), frame(spark, "doc_id long, label int", labels)
+    ).terms
+    assert (len(terms.weights), len(terms.stems), len(terms.innocent)) == (12_294, 12_288, 102_000)
+    assert terms.weights.keys() == {*insults, *names}
+    assert not any(map(terms.weigh, neighbours))
+
+
 def test_clean_odd_rows_all_stay_without_a_shuffle(spark, listed):
     docs = odd_documents(spark, [(2**63 - 1, "you idiot"), (None, f"{prose(1, 30_000)} you moron")])
     kept = toxicity.drop_toxic_documents(docs, listed)

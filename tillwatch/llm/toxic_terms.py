@@ -108,10 +108,10 @@ class ToxicTerms:
         return {stem[: _STEM_LENGTHS[0]] for stem in self.stems}
 
 
-def learn_terms(sample: DataFrame, known_terms: Iterable[str], max_terms: int) -> ToxicTerms:
+def learn_terms(sample: DataFrame, known_terms: Iterable[str]) -> ToxicTerms:
     """Find the words that mark the texts with ``label`` 1, and add the ``known_terms``.
 
-    It keeps at most ``max_terms`` words and stems each, and ten times as many innocent words.
+    Every word, stem and near miss that qualifies is kept, so only the sample bounds their number.
     """
     words = stash(_word_counts(sample))
     n_words, toxic, clean = words.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
@@ -123,21 +123,21 @@ def learn_terms(sample: DataFrame, known_terms: Iterable[str], max_terms: int) -
         - math.log(max(n_words / _EXPECTED_TERMS, 100))
     )
 
-    def most_certain(counted: DataFrame) -> dict[str, float]:
+    def likely_toxic(counted: DataFrame) -> dict[str, float]:
         likely = (
             counted.where("toxic > clean")
             .select("word", log_odds.alias("log_odds"))
             .withColumn("weight", 1 / (1 + F.exp(-F.col("log_odds"))))
             .where(F.col("weight") >= _LEAST_WEIGHT)
         )
-        best = likely.orderBy(F.desc("log_odds"), "word").limit(max_terms)
-        return {row.word: row.weight for row in best.collect()}
+        return {row.word: row.weight for row in likely.collect()}
 
     known = {token: 1.0 for term in known_terms for token in tokens_of(term.lower())}
-    terms = ToxicTerms(most_certain(words) | known, stems=most_certain(_stem_counts(words)))
+    terms = ToxicTerms(likely_toxic(words) | known, stems=likely_toxic(_stem_counts(words)))
     is_near = column_function(sample.sparkSession, terms.resembles, "boolean")
-    near = words.where(is_near("word")).orderBy(F.desc("clean"), "word").limit(10 * max_terms)
-    return _with_near_misses(terms, near.collect(), base_rate)
+    # Sorted, so that the sums over them do not depend on the partitioning.
+    near = sorted(words.where(is_near("word")).collect())
+    return _with_near_misses(terms, near, base_rate)
 
 
 def _stem_counts(words: DataFrame) -> DataFrame:

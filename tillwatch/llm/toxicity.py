@@ -52,7 +52,6 @@ class Settings:
 
     window: int = 4
     known_terms: Sequence[str] = ()
-    max_terms: int = 10_000
     sample: SampleBound = SampleBound(rows=50_000, text_bytes=128 * 2**20)
 
 
@@ -110,7 +109,7 @@ def fit_toxicity_model(
     Without examples, the model is the known terms with the prior coefficients.
     """
     sample = stash(labelled_sample(docs, labels, settings.sample))
-    terms = learn_terms(sample, settings.known_terms, settings.max_terms)
+    terms = learn_terms(sample, settings.known_terms)
     model = ToxicityModel(terms, settings.window)
     assessed = sample.select("row_key", "label", _assessment(docs.sparkSession, model))
     examples = assessed.select("row_key", "label", "found.*").toArrow().sort_by("row_key")
