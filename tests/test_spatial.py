@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_matches_sql, assert_rows, rows, table
 from tests.tables import write_tables
 from tillwatch.operators import nearest, spatial, tiles
+from tillwatch.operators.keys import top_per_group
 from tillwatch.plans import investigation, investigation_sql, proximity, proximity_sql
 from tillwatch.workspace import stash
 
@@ -93,3 +94,39 @@ def test_what_terminal_assignment_stores_follows_the_drafts_not_the_pairs(spark,
         spatial.assign_near_terminal(drafts, homes, terminals).select("candidates"), [(3000,)]
     )
     assert [df.count() for df in stored] == [1, 3000]
+
+
+def test_few_terminals_per_home_are_ranked_and_by_many_tasks(spark, monkeypatch):
+    ranked = []
+    monkeypatch.setattr(tiles, "TILE_ROWS", 32)
+    monkeypatch.setattr(
+        nearest, "top_per_group", lambda df, *rest: ranked.append(df) or top_per_group(df, *rest)
+    )
+    pick = random.Random(5)
+    street = [(number, pick.uniform(4, 6), pick.uniform(4, 6)) for number in range(2000)]
+    region = [(number, pick.uniform(0, 80), pick.uniform(0, 80)) for number in range(10_000)]
+    homes, terminals = table(spark, "cardholders", street), table(spark, "terminals", region)
+    nearest.nearest_terminals(homes, terminals)
+    pairs = next(df for df in ranked if "distance" in df.columns)
+    loads = [load for _, load in rows(pairs.groupBy(F.spark_partition_id()).count())]
+    assert 3 * len(street) <= sum(loads) < 5 * len(street)
+    assert max(loads) < sum(loads) / 3
+
+
+@pytest.mark.parametrize(("count", "broadcast_rows"), [(3, 0), (20, 1000)])
+def test_nearest_terminals_are_exact_with_ties_and_repeated_ids(
+    spark, tmp_path, monkeypatch, count, broadcast_rows
+):
+    monkeypatch.setattr(nearest, "LEAF_SIZE", 16)
+    monkeypatch.setattr(nearest, "BROADCAST_ROWS", broadcast_rows)
+    pick = random.Random(7)
+
+    def register(size, reach):
+        """Points of a grid, half of them in a town; ids recur at the same place and elsewhere."""
+        spans = pick.choices([range(-4, 5), range(-reach, reach)], k=size)
+        points = [(pick.randrange(size), *map(float, pick.choices(span, k=2))) for span in spans]
+        return [*points, *points[:20], (size, -0.0, 0.0), (size + 1, None, 1.0)]
+
+    data_dir = write_tables(tmp_path, cardholders=register(300, 200), terminals=register(600, 60))
+    statement = proximity_sql.NEAREST_TERMINALS.replace("place <= 3", f"place <= {count}")
+    assert_matches_sql(proximity.nearest_terminals(spark, data_dir, count), data_dir, statement)

@@ -1,99 +1,173 @@
 """The exact nearest terminals of every home, at any distance.
 
 A branch-and-bound search that takes all homes down a tree of bounding boxes together, one level per
-step. A box with enough terminals caps how far away a home's answer can be, and boxes beyond the cap
-are dropped. Each box is divided within its own bounds, so neither a dense town nor a remote home
-makes the number of comparisons grow with the number of terminals.
+step. Each box is divided within its own bounds, so the tree is as fine as a town is dense.
+
+The homes go down twice. First each follows the closest box to a single leaf, whose terminals cap
+how far away its answer can be. Then it visits every box within that cap, which is mostly one per
+level. Every step spreads the homes anew: their rows are so small that Spark, which sizes tasks by
+bytes, would leave all the comparisons to a few tasks.
 """
 
 import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions import geometry
 from tillwatch.functions.geometry import box, point
 from tillwatch.functions.numbers import or_zero
-from tillwatch.operators.joins import lookup, spread_by
+from tillwatch.operators.joins import BROADCAST_ROWS, lookup, spread_by
 from tillwatch.operators.keys import top_per_group
 from tillwatch.operators.spatial import homes, sites
+from tillwatch.operators.tiles import tiled_join
 from tillwatch.workspace import stash
 
 # A box with more terminals than `LEAF_SIZE` is divided into `SLICES` strips along each axis.
 LEAF_SIZE = 512
 SLICES = 8
 
+_SPOT = ["x", "y"]
+_CLOSEST_FIRST = ["distance", "terminal_id"]
+
 
 def nearest_terminals(cardholders: DataFrame, terminals: DataFrame, count: int = 3) -> DataFrame:
     """The ``count`` closest terminals of each home by ``place``; ties go to the smaller id."""
     if count < 1:
         raise ValueError(f"count must be at least 1, got {count}")
-    is_leaf = F.col("size") <= max(LEAF_SIZE, count)
-    root = F.lit("")
+    levels, leaves = _tree(sites(terminals), count)
+    spots = stash(homes(cardholders).select(*_SPOT).distinct())
+
+    seekers = _at_root(stash(_first_caps(spots, levels, leaves, count)))
+    arrivals = []
+    for boxes in levels:
+        reached = stash(_descend(seekers, boxes, count))
+        arrivals.append(reached.where("is_leaf"))
+        seekers = reached.where(~F.col("is_leaf"))
+
+    measured = (
+        _with_sites(arrivals, leaves)
+        .select(*_SPOT, "cap", F.inline("sites"))
+        .withColumn("distance", geometry.distance(point(), point("to_")))
+        .where(F.col("distance") <= F.col("cap"))
+    )
+    closest = top_per_group(measured, _SPOT, _CLOSEST_FIRST, count, "place")
+    # Were the homes broadcast, all those on one spot would be answered by one task.
+    answers = closest.select(*_SPOT, *_CLOSEST_FIRST).hint("merge")
+    offered = lookup(homes(cardholders), answers, _SPOT, "inner")
+    # A client who is listed more than once still gets each place only once.
+    ranked = top_per_group(offered, ["client_id"], _CLOSEST_FIRST, count, "place")
+    return ranked.select("client_id", "place", "terminal_id", "distance")
 
+
+def _at_root(points: DataFrame) -> DataFrame:
+    return points.withColumn("node", F.lit(""))
+
+
+def _child() -> Column:
+    """The node in a ``slot`` of its ``parent``. A node is named by its path from the root."""
+    return F.concat_ws(".", "parent", "slot").alias("node")
+
+
+def _tree(located: DataFrame, count: int) -> tuple[list[DataFrame], DataFrame]:
+    """The boxes of each level from the top, and the ``sites`` of each leaf as one list."""
     # Of the terminals on one spot only the first few can win, and the rest could not be divided.
-    contenders = top_per_group(sites(terminals), ["x", "y"], ["terminal_id"], count, "place")
-    members = contenders.drop("place").withColumn("node", root)
-    extent = sites(terminals).agg(*geometry.bounds()).first().asDict()
-    enclosed = members.withColumns(
+    contenders = top_per_group(located, _SPOT, ["terminal_id"], count, "place")
+    extent = located.agg(*geometry.bounds()).first().asDict()
+    enclosed = _at_root(contenders).withColumns(
         {side: F.lit(value).cast("double") for side, value in extent.items()}
     )
-    seekers = stash(
-        spread_by(homes(cardholders), "client_id").withColumns(
-            {"parent": root, "cap": F.lit(math.inf)}
-        )
-    )
 
-    candidates = []
+    levels, settled = [], []
     while True:
         members = stash(_divide(enclosed))
         boxes = stash(
-            members.groupBy("parent", "node").agg(*geometry.bounds(), F.count("*").alias("size"))
+            members.groupBy("parent", "slot", "node")
+            .agg(*geometry.bounds(), F.count("*").alias("size"))
+            .withColumn("is_leaf", F.col("size") <= max(LEAF_SIZE, count))
         )
-        reached = _descend(seekers, boxes, count)
-        unfinished = not boxes.where(~is_leaf).isEmpty()
-        if unfinished:
-            reached = stash(reached)
-        targets = members.withColumnsRenamed({"x": "to_x", "y": "to_y"})
-        candidates.append(lookup(reached.where(is_leaf), targets, ["node"], "inner"))
-        if not unfinished:
+        crowded = boxes.where(~F.col("is_leaf")).select("node", *geometry.Box._fields)
+        levels.append(boxes)
+        settled.append(lookup(members, crowded, ["node"], "left_anti"))
+        if crowded.isEmpty():
             break
-        seekers = reached.where(~is_leaf).withColumnRenamed("node", "parent").drop("size")
-        enclosed = lookup(members, boxes.where(~is_leaf).drop("parent"), ["node"], "inner")
+        enclosed = lookup(members, crowded, ["node"], "inner")
 
-    measured = (
-        reduce(DataFrame.unionByName, candidates)
-        .withColumn("distance", geometry.distance(point(), point("to_")))
-        .where(F.col("distance") <= F.col("cap"))
-    )
-    ranked = top_per_group(measured, ["client_id"], ["distance", "terminal_id"], count, "place")
-    return ranked.select("client_id", "place", "terminal_id", "distance")
+    site = F.struct("terminal_id", F.col("x").alias("to_x"), F.col("y").alias("to_y"))
+    by_leaf = reduce(DataFrame.unionByName, settled).groupBy("node")
+    return levels, stash(by_leaf.agg(F.collect_list(site).alias("sites")))
 
 
 def _divide(enclosed: DataFrame) -> DataFrame:
-    """Move each terminal from its box to a child box. A node is named by its path from the root."""
+    """Move each terminal from its box to a child box."""
 
     def strip(axis: str) -> Column:
         value, low, high = F.col(axis), F.col(f"{axis}_low"), F.col(f"{axis}_high")
         # Halving first keeps the width finite for the largest coordinates.
         share = or_zero(F.try_divide(value / 2 - low / 2, high / 2 - low / 2))
-        return F.when(value == high, SLICES - 1).otherwise(F.floor(share * SLICES))
+        inside = F.least(F.floor(share * SLICES), F.lit(SLICES - 1))
+        return F.when(value == high, SLICES - 1).otherwise(inside)
 
-    child = F.concat_ws(".", "node", strip("x"), strip("y"))
-    return enclosed.select(
-        "terminal_id", "x", "y", F.col("node").alias("parent"), child.alias("node")
-    )
+    slot = strip("x") * SLICES + strip("y")
+    moved = enclosed.withColumns({"parent": F.col("node"), "slot": slot})
+    return moved.select("terminal_id", *_SPOT, "parent", "slot", _child())
 
 
-def _descend(seekers: DataFrame, boxes: DataFrame, count: int) -> DataFrame:
-    """Lower each home's cap by the child boxes, and keep the children that lie within it."""
+def _with_children(visits: DataFrame, boxes: DataFrame, condition: Column) -> DataFrame:
+    """Pair each visit with those child boxes of its node that meet the condition.
+
+    The boxes are broadcast if their counted rows are few, and met in tiles otherwise.
+    """
+    above = visits.withColumnRenamed("node", "parent")
+    if boxes.count() <= BROADCAST_ROWS:
+        return lookup(spread_by(above, *_SPOT), F.broadcast(boxes), ["parent"], "inner", condition)
+    return tiled_join(above, boxes, ["parent"], condition)
+
+
+def _with_sites(visits: list[DataFrame], leaves: DataFrame) -> DataFrame:
+    """Keep the visits whose node is a leaf, and add its ``sites``."""
+    return tiled_join(reduce(DataFrame.unionByName, visits), leaves, ["node"], F.lit(True))
+
 
-    def children(of: DataFrame) -> DataFrame:
-        within_cap = geometry.gap(point(), box()) <= F.col("cap")
-        return lookup(of, boxes, ["parent"], "inner", where=within_cap)
+def _first_caps(
+    spots: DataFrame, levels: list[DataFrame], leaves: DataFrame, count: int
+) -> DataFrame:
+    """Give each spot a ``cap``: the distance within which a close leaf has ``count`` terminals.
 
+    Boxes with fewer terminals are a last resort, and leave the cap infinite.
+    """
+    away = F.when(F.col("size") >= count, geometry.gap(point(), box())).otherwise(math.inf)
+    scouts, visits = _at_root(spots), []
+    for boxes in levels:
+        scouts = stash(
+            _with_children(scouts, boxes, F.lit(True))
+            .groupBy(*_SPOT, "parent")
+            .agg(F.min_by("slot", away).alias("slot"))
+            .select(*_SPOT, _child())
+        )
+        visits.append(scouts)
+
+    def distance_to(site: Column) -> Column:
+        x, y = site["to_x"], site["to_y"]
+        return geometry.distance(point(), geometry.Box(x, x, y, y))
+
+    last = F.get(F.sort_array(F.transform("sites", distance_to)), count - 1)
+    cap = F.coalesce(last, F.lit(math.inf))
+    return _with_sites(visits, leaves).select(*_SPOT, cap.alias("cap"))
+
+
+def _descend(seekers: DataFrame, boxes: DataFrame, count: int) -> DataFrame:
+    """Lower each spot's cap by the child boxes, and keep the children that lie within it.
+
+    A first cap from a sparse leaf may take in a whole town, whose own boxes then bring it down.
+    """
+    gap = geometry.gap(point(), box())
     enough = F.when(F.col("size") >= count, geometry.span(point(), box()))
-    caps = children(seekers).groupBy("client_id").agg(F.min(F.least("cap", enough)).alias("cap"))
-    capped = seekers.drop("cap").join(caps, "client_id")
-    return children(capped).select("client_id", "x", "y", "cap", "node", "size")
+    return (
+        _with_children(seekers.select(*_SPOT, "cap", "node"), boxes, gap <= F.col("cap"))
+        .select(*_SPOT, "node", "is_leaf", gap.alias("gap"), F.least("cap", enough).alias("cap"))
+        .withColumn("cap", F.min("cap").over(Window.partitionBy(*_SPOT)))
+        .where(F.col("gap") <= F.col("cap"))
+        .drop("gap")
+    )
