@@ -78,6 +78,28 @@ def test_filtering_parsed_records_does_not_parse_them_again(spark, awkward_dir):
     assert plan.count("FileScan") == 2
 
 
+@pytest.fixture
+def piece_shuffle(capsys):
+    """Find the one shuffle that deals a result's rows into pieces: its columns and its origin."""
+
+    def find(df):
+        df.explain("formatted")
+        exchange = r"\) Exchange\nInput \[\d+\]: (.*)\nArguments: .*_scatter.*\), (\w+),"
+        [(columns, origin)] = re.findall(exchange, capsys.readouterr().out)
+        return re.findall(r"(\w+)#", columns), origin
+
+    return find
+
+
+def test_rolling_spend_shuffles_and_sorts_each_amount_once(spark, awkward_dir, piece_shuffle):
+    result = detection.client_rolling_spend(spark, awkward_dir)
+    columns, origin = piece_shuffle(result)
+    payload = {name for name in columns if not re.match("_piece|_scatter|_order|micros", name)}
+    assert payload == {"trx_id", "client_id", "trx_amount"}
+    assert origin == "REPARTITION_BY_NUM"
+    assert len(re.findall(r"Sort \[.*_scatter", final_plan(result))) == 1
+
+
 @pytest.fixture
 def stored_plans(monkeypatch):
     """The physical plans of everything that is written or checkpointed from now on."""

@@ -251,6 +251,19 @@ def test_a_rolling_window_holds_ties_but_not_its_far_end(run):
     assert_rows(run(detection.client_rolling_spend, card_transactions=uses), expected)
 
 
+def test_rolling_spend_counts_copies_once_and_skips_rows_without_card_or_time(run):
+    uses = [(1, at(0), 7, 1, 10.0)] * 3 + [(2, at(1), None, 1, 99.0), (3, None, 7, 1, 99.0)]
+    # Rows that share an id but not their amount are no copies.
+    uses += [(4, at(2), 7, 1, 20.0), (4, at(2), 7, 1, 60.0), (None, at(3), 7, None, inf)]
+    expected = [
+        (1, 7, 1, 1, 1, 10.0, 10.0, 10.0),
+        *[(4, 7, 3, 3, 3, 30.0, 30.0, 30.0)] * 2,
+        (None, 7, 4, 4, 4, 30.0, 30.0, 30.0),
+    ]
+    assert_rows(run(detection.client_rolling_spend, card_transactions=[]), [])
+    assert_rows(run(detection.client_rolling_spend, card_transactions=uses), expected)
+
+
 def test_a_huge_amount_changes_no_mean_outside_its_windows(run):
     amounts = [1e30, 2e11, 12.346, 1.7e308, 1.7e308, 10.0, 5e-324]
     uses = payments(

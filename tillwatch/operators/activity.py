Shuffle amounts instead of their shares in client_rolling_spend

Symptom: client_rolling_spend wrote 140 MB of shuffle and read 231 MB for 47 MB of transactions.
Evidence: The window's shuffle alone was 95 MB, because every row carried 24 derived columns, one for each measure and lag, in place of its one amount.
Fix: Shuffle and sort the narrow rows, and derive those columns afterwards. The window keeps a task for each shuffle partition, so fewer bytes do not mean longer tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1028 -> 969 s, shuffle 1.44 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 33 -> 22 s, peak JVM execution memory of a task 436 -> 235 MB; at 6 GB of input CPU 4661 -> 4689 s, shuffle 8.65 -> 5.73 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.84 GB, longest task 36 -> 33 s, peak JVM execution memory of a task 436 -> 336 MB; with hot keys, at 1 GB of input CPU 1167 -> 1073 s, shuffle 1.71 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 33 -> 26 s, peak JVM execution memory of a task 504 -> 235 MB.

@@ -42,7 +42,7 @@ def rolling_spend(transactions: DataFrame, spans: Sequence[int]) -> DataFrame:
         sums = {number: F.col(f"limb{number}_{span}") for number in limbs}
         return exact_sums.mean_of_limbs(sums, F.col(f"priced_{span}"))
 
-    return with_trailing_totals(events, _CARD_TIMELINE, measures, widths).select(
+    return with_trailing_totals(events, _CARD_TIMELINE, measures, widths, spread=True).select(
         "trx_id",
         "client_id",
         *[f"count_{span}" for span in widths],

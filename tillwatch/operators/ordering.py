@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import ColumnOrName, as_column, integer_array
-from tillwatch.operators.joins import lookup
+from tillwatch.operators.joins import lookup, spread_by
 from tillwatch.session import shuffle_partitions
 from tillwatch.workspace import checkpoint
 
@@ -73,14 +73,19 @@ def with_running_totals(
 
 
 def with_trailing_totals(
-    df: DataFrame, series: Series, measures: Mapping[str, Column], spans: Mapping[str, int]
+    df: DataFrame,
+    series: Series,
+    measures: Mapping[str, Column],
+    spans: Mapping[str, int],
+    spread: bool = False,
 ) -> DataFrame:
     """Add ``<measure>_<span>``: the sum over the rows in ``(t - span, t]``.
 
     The series is ordered by one integer ``t``. Each sum is a difference of two running totals, so
     the cost does not depend on how many rows a span holds, as that of a sliding frame does.
+    ``spread`` keeps a task for each shuffle partition, for work that is large for its input.
     """
-    return _cumulate(df, series, measures, lags=[0, *spans.values()]).select(
+    return _cumulate(df, series, measures, lags=[0, *spans.values()], spread=spread).select(
         *df.columns,
         *[
             F.expr(f"_until0_{name} - _until{index}_{name} AS {name}_{span}")
@@ -198,21 +203,25 @@ def _with_pieces(df: DataFrame, series: Series, lags: Sequence[int]) -> DataFram
 
 
 def _cumulate(
-    df: DataFrame, series: Series, measures: Mapping[str, Column], lags: Sequence[int]
+    df: DataFrame,
+    series: Series,
+    measures: Mapping[str, Column],
+    lags: Sequence[int],
+    spread: bool = False,
 ) -> DataFrame:
     """Add ``_total_<measure>`` and ``_until<i>_<measure>``, the sum up to ``lags[i]`` earlier.
 
     For each lag, a row starts to count in the piece that holds its own place plus the lag, so it is
-    copied there. Later pieces get its share through the table of piece totals.
+    copied there. Later pieces get its share through the table of piece totals. A row has a share
+    for each measure and lag, so the shares are worked out only once it is shuffled and sorted.
     """
     pieces = F.array(*[f"_piece{index}" for index in range(len(lags))])
     homes = F.when(F.col("_divided"), F.array_distinct(pieces)).otherwise(F.array(F.lit(0)))
     shares = {f"{index}_{name}": (index, name) for index in range(len(lags)) for name in measures}
-    copies = (
-        _with_pieces(df, series, lags)
-        .withColumns({f"_value_{name}": value for name, value in measures.items()})
-        .withColumn("_piece", F.explode(homes))
-        .selectExpr(
+    values = {f"_value_{name}": value for name, value in measures.items()}
+
+    def with_shares(rows: DataFrame) -> DataFrame:
+        return rows.withColumns(values).selectExpr(
             "*",
             "_piece % 2 = 1 AS _on_cut",
             *[
@@ -220,10 +229,12 @@ def _cumulate(
                 for share, (index, name) in shares.items()
             ],
         )
-    )
+
+    copies = _with_pieces(df, series, lags).withColumn("_piece", F.explode(homes))
+    in_order = with_shares(_sort_into_pieces(copies, series, spread))
     lag_of = {share: lags[index] for share, (index, _) in shares.items()}
-    originals = _sum_within_pieces(copies, series, lag_of).where("_piece = _piece0")
-    carried = F.broadcast(_sum_across_pieces(copies, series, list(shares)))
+    originals = _sum_within_pieces(in_order, series, lag_of).where("_piece = _piece0")
+    carried = F.broadcast(_sum_across_pieces(with_shares(copies), series, list(shares)))
     return lookup(originals, carried, [*series.keys, "_piece"], nulls_match=True).selectExpr(
         "*",
         *[
@@ -234,10 +245,18 @@ def _cumulate(
     )
 
 
+def _sort_into_pieces(copies: DataFrame, series: Series, spread: bool) -> DataFrame:
+    """Shuffle and sort the rows as ``_sum_within_pieces`` needs them, adding ``_scatter``."""
+    # Rows on a cut all tie and need only the carried sums, so they may go to any task.
+    on_cut = F.col("_piece") % 2 == 1
+    scattered = copies.withColumn("_scatter", F.when(on_cut, F.hash(*series.row_id)))
+    piece = [*series.keys, "_piece", "_scatter"]
+    dealt = spread_by(scattered, *piece) if spread else scattered.repartition(*piece)
+    return dealt.sortWithinPartitions(*piece, *series.sort_columns)
+
+
 def _sum_within_pieces(copies: DataFrame, series: Series, lag_of: Mapping[str, int]) -> DataFrame:
     """Add each share's ``_local`` sum up to its lag before the row, and its ``_whole`` sum."""
-    # Rows on a cut all tie and need only the carried sums, so they may go to any task.
-    scattered = copies.withColumn("_scatter", F.when(F.col("_on_cut"), F.hash(*series.row_id)))
     piece = Window.partitionBy(*series.keys, "_piece", "_scatter").orderBy(*series.sort_columns)
     whole = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     until = {lag: piece.rangeBetween(Window.unboundedPreceding, -lag) for lag in lag_of.values()}
@@ -247,7 +266,7 @@ def _sum_within_pieces(copies: DataFrame, series: Series, lag_of: Mapping[str, i
         sums.append(summed.over(until[lag]).alias(f"_local{share}"))
         if lag == 0:
             sums.append(summed.over(whole).alias(f"_whole{share}"))
-    return scattered.select("*", *sums)
+    return copies.select("*", *sums)
 
 
 def _sum_across_pieces(copies: DataFrame, series: Series, shares: Sequence[str]) -> DataFrame:
