@@ -100,6 +100,13 @@ def test_rolling_spend_shuffles_and_sorts_each_amount_once(spark, awkward_dir, p
     assert len(re.findall(r"Sort \[.*_scatter", final_plan(result))) == 1
 
 
+def test_an_exact_sample_shuffles_ids_without_their_digests(spark, awkward_dir, piece_shuffle):
+    columns, origin = piece_shuffle(labelling.sample_exact_third(spark, awkward_dir))
+    payload = {name for name in columns if not re.match("_piece|_scatter", name)}
+    assert payload == {"trx_id", "terminal_id"}
+    assert origin == "REPARTITION_BY_NUM"
+
+
 @pytest.fixture
 def stored_plans(monkeypatch):
     """The physical plans of everything that is written or checkpointed from now on."""

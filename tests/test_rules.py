@@ -4,6 +4,7 @@ from collections import Counter
 import pytest
 
 from tests.support import assert_rows, frame, rows, table
+from tests.tables import write_tables
 from tillwatch.operators import rules, sampling, watchlists
 from tillwatch.operators.rules import Rules
 from tillwatch.plans import labelling
@@ -47,6 +48,33 @@ def test_a_sample_has_its_exact_size_under_any_partitioning(spark):
     assert Counter(size for size, _, _ in samples[0]) == {3: 1, 5: 1, 6: 2, 1000: 333}
 
 
+def first_third(group, keys):
+    def ticket(key):
+        parts = [str(part) for part in ("pick", group, key) if part is not None]
+        return hashlib.md5(":".join(parts).encode()).digest()
+
+    return [(key, group, len(keys)) for key in sorted(keys, key=ticket)[: len(keys) // 3]]
+
+
+def test_a_sample_takes_the_smallest_digests_of_large_small_and_null_groups(spark):
+    groups = {None: range(400), -1: [None, *range(900)], **{n: range(n % 8) for n in range(200)}}
+    members = [(key, group) for group, keys in groups.items() for key in keys]
+    df = frame(spark, "key int, pool int", members)
+    drawn = sampling.sample_exact_fraction(df, "pool", "key")
+    assert_rows(drawn, [row for group, keys in groups.items() for row in first_third(group, keys)])
+
+
+def test_an_audit_sample_counts_copies_once_and_skips_rows_without_ids(spark, tmp_path):
+    def draw(uses):
+        paid = [{"trx_id": trx_id, "terminal_id": terminal} for trx_id, terminal in uses]
+        return labelling.sample_exact_third(spark, write_tables(tmp_path, card_transactions=paid))
+
+    assert_rows(draw([]), [])
+    uses = [(trx_id, terminal) for trx_id in range(7) for terminal in (1, 1, 2, None)]
+    expected = first_third(1, range(7)) + first_third(2, range(7))
+    assert_rows(draw([*uses, (None, 1), *[(9, 3)] * 3]), expected)
+
+
 def test_a_daily_draw_is_exact_even_if_the_first_sift_is_too_fine(spark, monkeypatch):
     monkeypatch.setattr(sampling, "_SIFT_MARGIN", 0.5)
     monkeypatch.setattr("tillwatch.operators.tiles.TILE_ROWS", 8)

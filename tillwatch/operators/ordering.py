Keep digests out of the shuffle of sample_exact_third

Symptom: sample_exact_third wrote 130 MB of shuffle and read 173 MB for 47 MB of transactions.
Evidence: The ranking shuffle was 109 MB where the same ids took 21 MB one step earlier, because every row carried its 32-character MD5 digest, which barely compresses.
Fix: Compute a series' order after the shuffle, and before it only for groups that are cut into pieces. The ranking keeps a task for each shuffle partition, so no task sorts more rows than it did.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 298 -> 274 s, shuffle 1.28 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 235 -> 202 MB; at 6 GB of input CPU 1062 -> 960 s, shuffle 7.68 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 571 -> 571 MB; with hot keys, at 1 GB of input CPU 274 -> 313 s, shuffle 1.28 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 235 -> 202 MB.

@@ -54,6 +54,7 @@ def with_previous(df: DataFrame, series: Series, values: Mapping[str, ColumnOrNa
     in_piece = Window.partitionBy(*series.keys, "_piece").orderBy(*series.sort_columns)
     return (
         _with_pieces(df, series, lags=[0])
+        .withColumns(series.sort_columns)
         .select("*", F.posexplode(homes).alias("_copy", "_piece"))
         .withColumns({name: F.lag(value).over(in_piece) for name, value in values.items()})
         .where(F.col("_copy") == 0)
@@ -62,10 +63,13 @@ def with_previous(df: DataFrame, series: Series, values: Mapping[str, ColumnOrNa
 
 
 def with_running_totals(
-    df: DataFrame, series: Series, measures: Mapping[str, Column]
+    df: DataFrame, series: Series, measures: Mapping[str, Column], spread: bool = False
 ) -> DataFrame:
-    """Add ``running_<measure>``, up to the row and its ties, and the whole ``total_<measure>``."""
-    return _cumulate(df, series, measures, lags=[0]).select(
+    """Add ``running_<measure>``, up to the row and its ties, and the whole ``total_<measure>``.
+
+    ``spread`` keeps a task for each shuffle partition, for work that is large for its input.
+    """
+    return _cumulate(df, series, measures, lags=[0], spread=spread).select(
         *df.columns,
         *[F.col(f"_until0_{name}").alias(f"running_{name}") for name in measures],
         *[F.col(f"_total_{name}").alias(f"total_{name}") for name in measures],
@@ -185,9 +189,10 @@ def _with_pieces(df: DataFrame, series: Series, lags: Sequence[int]) -> DataFram
         f"_piece{index}": f"struct(_order0 + {lag} AS _order0)" if lag else own_place
         for index, lag in enumerate(lags)
     }
-    found = _with_cuts(df, series, count).withColumns(
-        {**series.sort_columns, **dict.fromkeys(places, F.lit(0))}
-    )
+    # The order may be costly to compute, and a group without cuts is one piece whatever its order.
+    divided = F.col("_cuts").isNotNull()
+    order = {name: F.when(divided, value) for name, value in series.sort_columns.items()}
+    found = _with_cuts(df, series, count).withColumns({**order, **dict.fromkeys(places, F.lit(0))})
     # A binary search for the number of cuts before each place, one bit at a time.
     for step in (2**bit for bit in reversed(range(count.bit_length()))):
         found = found.withColumns(
@@ -199,15 +204,11 @@ def _with_pieces(df: DataFrame, series: Series, lags: Sequence[int]) -> DataFram
     pieces = {
         n: F.expr(f"2 * {n} + if(get(_cuts, {n}) = {place}, 1, 0)") for n, place in places.items()
     }
-    return found.withColumns({**pieces, "_divided": F.col("_cuts").isNotNull()}).drop("_cuts")
+    return found.withColumns({**pieces, "_divided": divided}).drop("_cuts", *order)
 
 
 def _cumulate(
-    df: DataFrame,
-    series: Series,
-    measures: Mapping[str, Column],
-    lags: Sequence[int],
-    spread: bool = False,
+    df: DataFrame, series: Series, measures: Mapping[str, Column], lags: Sequence[int], spread: bool
 ) -> DataFrame:
     """Add ``_total_<measure>`` and ``_until<i>_<measure>``, the sum up to ``lags[i]`` earlier.
 
@@ -252,7 +253,8 @@ def _sort_into_pieces(copies: DataFrame, series: Series, spread: bool) -> DataFr
     scattered = copies.withColumn("_scatter", F.when(on_cut, F.hash(*series.row_id)))
     piece = [*series.keys, "_piece", "_scatter"]
     dealt = spread_by(scattered, *piece) if spread else scattered.repartition(*piece)
-    return dealt.sortWithinPartitions(*piece, *series.sort_columns)
+    # A computed order, such as a digest, can be far wider than the columns that it comes from.
+    return dealt.withColumns(series.sort_columns).sortWithinPartitions(*piece, *series.sort_columns)
 
 
 def _sum_within_pieces(copies: DataFrame, series: Series, lag_of: Mapping[str, int]) -> DataFrame:

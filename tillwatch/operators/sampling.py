@@ -52,7 +52,7 @@ def sample_exact_fraction(
         raise ValueError(f"denominator must be at least 1, got {denominator}")
     shuffled = Series(keys=[group], order=[digest(tag, group, key), key], row_id=[key])
     return (
-        with_running_totals(df, shuffled, {"rows": F.lit(1)})
+        with_running_totals(df, shuffled, {"rows": F.lit(1)}, spread=True)
         .where(F.col("running_rows") <= floor_div("total_rows", denominator))
         .select(*df.columns, F.col("total_rows").alias("group_size"))
     )
