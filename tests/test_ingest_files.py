@@ -3,6 +3,8 @@
 import json
 import os
 from dataclasses import replace
+from datetime import UTC, datetime
+from math import inf, nan
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -134,6 +136,32 @@ def test_watched_streams_tell_of_each_batch_and_feed_the_panels(spark, tmp_path,
     assert not rows(dashboard.store_dashboard(spark, f"{output}/served", where="client_id <> 7"))
 
 
+def test_empty_and_odd_batches_are_logged_exactly(spark, tmp_path, outputs):
+    watch = Watch(str(tmp_path / "log"))
+    # In the session's zone, both times read 01:30 on the night the clocks go back.
+    early, late = (datetime(2026, 11, 1, hour, 30, tzinfo=UTC) for hour in (5, 6))
+    batches = [
+        {early: []},
+        {early: ["no record"]},
+        {early: [line(1, 1), line(1, 2), line(2, "")], late: [line(1, 3), line("", 50)]},
+        {late: [line(3, 0.1 + 0.2)]},
+        {late: [line(4, 1.7e308)] * 2},
+    ]
+    for number, files in enumerate(batches):
+        for time, lines in files.items():
+            land(tmp_path / "in", f"{number}-{time.hour}.csv", "\n".join(lines), time.timestamp())
+        ingest.publish_staged(spark, str(tmp_path / "in"), outputs, watch=watch)
+    expected = [
+        ("ingest", 0, None, None, 0, 0, 0, None, None, None, None),
+        ("ingest", 1, early, early, 1, 0, 1, None, None, None, None),
+        ("ingest", 2, early, late, 5, 4, 1, 2.0, 1.0, 1.0, 3.0),
+        ("ingest", 3, late, late, 1, 1, 0, 0.1 + 0.2, None, 0.1 + 0.2, 0.1 + 0.2),
+        # Spark's mean and deviation overflow, and the log stores what they give.
+        ("ingest", 4, late, late, 2, 2, 0, inf, nan, 1.7e308, 1.7e308),
+    ]
+    assert_rows(read_batch_log(spark, watch.batch_log), expected, tolerance=0)
+
+
 def test_a_job_will_not_read_its_own_staging_files(spark, tmp_path, outputs):
     source = land(tmp_path / "in", "a.txt", line(1))
     with pytest.raises(ValueError, match="staging folder"):

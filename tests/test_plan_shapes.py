@@ -12,6 +12,7 @@ from tillwatch.plans import (
     backtesting,
     backtesting_sql,
     dashboard,
+    delivery,
     detection,
     detection_sql,
     ingestion,
@@ -23,6 +24,8 @@ from tillwatch.plans import (
     proximity_sql,
 )
 from tillwatch.session import temporary_settings
+from tillwatch.sources.tables import table_path
+from tillwatch.streaming.watch import Watch
 
 # What a cluster's sizes lead to: no table can be broadcast, and a hot partition is oversized.
 LARGE_TABLES = {
@@ -139,6 +142,14 @@ def test_the_labelled_data_set_is_written_once(spark, awkward_dir, stored_plans)
     assert sum("trx_seconds" in plan for plan in stored_plans) == 1
 
 
+def test_logging_a_batch_does_not_scan_it_again(spark, awkward_dir, tmp_path, stored_plans):
+    landing, watch = table_path(awkward_dir, "wire_payloads"), Watch(str(tmp_path / "log"))
+    delivery.ingest_and_score(spark, awkward_dir, landing, str(tmp_path), "parquet", watch=watch)
+    summaries = [plan for plan in stored_plans if "stddev_amount" in plan]
+    assert len(summaries) == 2
+    assert not re.search("Scan|Exchange", "".join(summaries))
+
+
 def test_a_small_frontier_reaches_the_scan_of_the_links(spark, awkward_dir, stored_plans):
     assert "Union" not in final_plan(investigation.exposure_hops(spark, awkward_dir))
     assert all("PushedFilters: [In(" in plan for plan in stored_plans[2:])

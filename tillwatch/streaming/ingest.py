@@ -75,14 +75,22 @@ def run_ingest_stream(
             batch.publish(outputs.staging, partial(feeds.write_staging_csv, usable))
         messages = encode_messages(usable, arrival_position(), "source_id", "line_format")
         write_topic(messages, outputs.topic, batch.part)
-        watch.report("ingest", batch, F.col("problem").isNull(), usable.select(*RECORD))
+        watch.report("ingest", batch, usable.select(*RECORD))
         # Last, so that a file is listed only when all its lines have been dealt with.
         if outputs.manifest:
             files = batch.files() if lists_files else None
             batch.append(feeds.ingest_manifest(batch.rows, files), outputs.manifest)
 
     create_topic(stream.sparkSession, outputs.topic)
-    run_stream(stream, outputs.checkpoint, handle, pace, prepare=normalise, even_empty=lists_files)
+    run_stream(
+        stream,
+        outputs.checkpoint,
+        handle,
+        pace,
+        prepare=normalise,
+        even_empty=lists_files,
+        figures=watch.figures(F.col("problem").isNull()),
+    )
 
 
 def arrival_position() -> Column:

@@ -1,11 +1,11 @@
 """Running a stream so that stops, restarts and replays neither lose nor double anything."""
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillwatch.operators.layout import merge_feeds
@@ -41,6 +41,7 @@ class Batch:
     number: int
     stream_id: str
     checkpoint: str
+    figures: Row
 
     @property
     def part(self) -> str:
@@ -87,10 +88,12 @@ def run_stream(
     output_mode: str = "append",
     prepare: Callable[[DataFrame], DataFrame] | None = None,
     even_empty: bool = False,
+    figures: Sequence[Column] = (),
 ) -> None:
     """Call ``handle`` for each batch that has rows, until the stream ends as ``pace`` says.
 
     ``prepare`` first transforms the batch, and may use operations that streams do not allow.
+    ``figures`` are named aggregates, taken of each batch in the pass that counts its rows.
     Whatever a batch stashes is removed when it is done.
     """
 
@@ -103,8 +106,9 @@ def run_stream(
             # Counting computes the batch once for all its outputs, and commits all of its state.
             rows.persist()
             try:
-                if (size := rows.count()) or even_empty:
-                    handle(Batch(rows, size, number, stream_id, checkpoint))
+                found = rows.agg(F.count("*").alias("size"), *figures).first()
+                if found.size or even_empty:
+                    handle(Batch(rows, found.size, number, stream_id, checkpoint, found))
             finally:
                 rows.unpersist()
 

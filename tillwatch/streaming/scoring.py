@@ -86,10 +86,11 @@ def run_scoring_stream(
         scored = classifier.score(classifier.trained(model), accepted)
         served = serving_projection(format_epoch_millis(scored), "msg_position")
         batch.merge(served, store)
-        watch.report("score", batch, F.col("status") == "ok", served.select(*SERVED))
+        watch.report("score", batch, served.select(*SERVED))
 
     required = ["trx_id", *classifier.features_of(model)]
-    run_stream(triaged(messages, required), route.checkpoint, handle, pace)
+    figures = watch.figures(F.col("status") == "ok")
+    run_stream(triaged(messages, required), route.checkpoint, handle, pace, figures=figures)
 
 
 def train_and_score(
@@ -139,10 +140,11 @@ def score_with_saved_model(
         accepted = accepted_messages(batch, route.rejects)
         scored = classifier.score(classifier.trained(fitted), accepted)
         batch.merge(scored, store)
-        watch.report("score", batch, F.col("status") == "ok", scored.select(*PROBABILITIES))
+        watch.report("score", batch, scored.select(*PROBABILITIES))
 
     layout = {field: RECORD[field] for field in required}
-    run_stream(triaged(messages, required, layout), route.checkpoint, handle, pace)
+    figures = watch.figures(F.col("status") == "ok")
+    run_stream(triaged(messages, required, layout), route.checkpoint, handle, pace, figures=figures)
 
 
 def pinned_model(

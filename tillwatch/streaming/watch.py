@@ -40,14 +40,30 @@ class Watch:
     batch_log: str | None = None
     preview_rows: int = 0
 
-    def report(self, stage: str, batch: Batch, passed: Column, result: DataFrame) -> None:
-        """Tell of a batch whose ``passed`` rows became ``result``."""
-        summary = _summary(stage, batch, passed)
+    def figures(self, passed: Column) -> list[Column]:
+        """The aggregates that ``report`` needs, for a stream that passes on the ``passed`` rows."""
+        counts = [F.count_if(passed).alias("passed"), F.count_if(~passed).alias("rejected")]
+        if not self.batch_log:
+            return counts
+        amount = F.when(passed, F.col("trx_amount"))
+        # As numbers, times reach Python whatever their year and the machine's zone.
+        micros = F.unix_micros("ingested_at")
+        return [
+            *counts,
+            F.min(micros).alias("first_micros"),
+            F.max(micros).alias("last_micros"),
+            F.avg(amount).alias("mean_amount"),
+            F.stddev_samp(amount).alias("stddev_amount"),
+            F.min(amount).alias("min_amount"),
+            F.max(amount).alias("max_amount"),
+        ]
+
+    def report(self, stage: str, batch: Batch, result: DataFrame) -> None:
+        """Tell of a batch that was counted with ``figures``, and whose rows became ``result``."""
         if self.batch_log:
-            batch.append(summary, self.batch_log)
-        if log.isEnabledFor(logging.INFO):
-            counts = summary.select("passed", "rejected").first()
-            log.info("%s batch %d: %d passed, %d rejected", stage, batch.number, *counts)
+            batch.append(_summary(stage, batch), self.batch_log)
+        counts = batch.figures.passed, batch.figures.rejected
+        log.info("%s batch %d: %d passed, %d rejected", stage, batch.number, *counts)
         if self.preview_rows:
             preview(result, self.preview_rows)
 
@@ -57,19 +73,9 @@ def read_batch_log(spark: SparkSession, batch_log: str) -> DataFrame:
     return read_parts(spark, batch_log, ddl(_BATCH_LOG))
 
 
-def _summary(stage: str, batch: Batch, passed: Column) -> DataFrame:
-    amount = F.when(passed, F.col("trx_amount"))
-    figures = batch.rows.agg(
-        F.lit(stage).alias("stage"),
-        F.lit(batch.number).alias("batch_no"),
-        F.min("ingested_at").alias("first_ingested_at"),
-        F.max("ingested_at").alias("last_ingested_at"),
-        F.count("*").alias("rows_in"),
-        F.count_if(passed).alias("passed"),
-        F.count_if(~passed).alias("rejected"),
-        F.avg(amount).alias("mean_amount"),
-        F.stddev_samp(amount).alias("stddev_amount"),
-        F.min(amount).alias("min_amount"),
-        F.max(amount).alias("max_amount"),
-    )
-    return conform(figures, _BATCH_LOG)
+def _summary(stage: str, batch: Batch) -> DataFrame:
+    known = {"stage": stage, "batch_no": batch.number, "rows_in": batch.size}
+    values = {name: F.lit(value) for name, value in (known | batch.figures.asDict()).items()}
+    times = {f"{end}_ingested_at": F.timestamp_micros(f"{end}_micros") for end in ("first", "last")}
+    row = batch.rows.sparkSession.range(1, numPartitions=1).withColumns(values)
+    return conform(row.withColumns(times), _BATCH_LOG)
